@@ -1,7 +1,7 @@
 """The jobs' results stated in plain SQL, for DuckDB.
 
 A ``.sql`` file beside a job says what the job returns with its default settings, with no thought
-for scale. The tests hold each job to its file. A first line ``-- uses: a, b`` makes the results of
+for scale. The tests hold each job to its file. A line ``-- uses: a, b`` makes the results of
 other files available under their names.
 """
 
@@ -21,9 +21,10 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """One complete query, with the files that it uses put in as common table expressions."""
     text = _paths()[name].read_text(encoding="utf-8")
-    if not text.startswith(_USES):
+    lists = [line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES)]
+    used = [part.strip() for listed in lists for part in listed.split(",")]
+    if not used:
         return text
-    used = [part.strip() for part in text.splitlines()[0].removeprefix(_USES).split(",")]
     tables = ",\n".join(f"{part} AS (\n{load(part)})" for part in used)
     return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
 
