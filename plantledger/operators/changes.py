@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.operators.joins import union_all, without
-from plantledger.operators.rules import all_present
-from plantledger.schema import DELETE, INSERT, UPDATE, Feed
+from plantledger.schema import Feed
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -33,18 +32,17 @@ def once(changes: DataFrame) -> DataFrame:
 
 def flaw(feed: Feed) -> Column:
     """Why a change is unusable whatever the tables hold, or null."""
-    op = F.col("op")
-    uses_old, uses_new = op != INSERT, op != DELETE
-    old_complete, new_complete = (
-        all_present(f"{image}_{name}" for name in feed.table.columns) for image in ("old", "new")
-    )
-    reason = F.when(~op.isin(INSERT, UPDATE, DELETE), "bad_op").when(
-        (uses_old & ~old_complete) | (uses_new & ~new_complete), "missing_field"
+
+    def lacks(image: str) -> str:
+        return " OR ".join(f"{image}_{name} IS NULL" for name in feed.table.columns)
+
+    not_positive = " OR ".join(f"new_{f.name} <= 0" for f in feed.table.fields if f.positive)
+    return F.expr(
+        f"""CASE WHEN op NOT IN ('I', 'U', 'D') THEN 'bad_op'
+                 WHEN op <> 'I' AND ({lacks("old")}) THEN 'missing_field'
+                 WHEN op <> 'D' AND ({lacks("new")}) THEN 'missing_field'
+                 WHEN op <> 'D' AND ({not_positive or "false"}) THEN 'not_positive' END"""
     )
-    for field in feed.table.fields:
-        if field.positive:
-            reason = reason.when(uses_new & (F.col(f"new_{field.name}") <= 0), "not_positive")
-    return reason
 
 
 def screen(
@@ -74,15 +72,14 @@ def screen(
 def legs(changes: DataFrame, feed: Feed) -> DataFrame:
     """The legs of the changes without a flaw: seq, changed_at, op, sign and the table's columns."""
 
-    def leg(image: str, sign: int) -> Column:
-        values = [F.col(f"{image}_{name}").alias(name) for name in feed.table.columns]
-        return F.struct(F.lit(sign).alias("sign"), *values)
+    def leg(image: str, sign: int) -> str:
+        values = ", ".join(f"{image}_{name} AS {name}" for name in feed.table.columns)
+        return f"struct({sign} AS sign, {values})"
 
-    unused_by = F.when(F.col("sign") > 0, DELETE).otherwise(INSERT)
     return (
         changes.where(flaw(feed).isNull())
-        .select("seq", "changed_at", "op", F.inline(F.array(leg("old", -1), leg("new", 1))))
-        .where(F.col("op") != unused_by)
+        .selectExpr("seq", "changed_at", "op", f"inline(array({leg('old', -1)}, {leg('new', 1)}))")
+        .where("op <> if(sign > 0, 'D', 'I')")
     )
 
 

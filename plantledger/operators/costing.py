@@ -16,6 +16,7 @@ from plantledger.functions.money import money_quotient, to_money, total_kilos
 from plantledger.operators.joins import lookup, union_all
 from plantledger.operators.rules import by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
+from plantledger.sources.scratch import materialize
 
 WAGE = Decimal(10)
 
@@ -40,6 +41,15 @@ def unit_costs(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
     return priced_lines(lines, ingredients).groupBy("recipe").agg(unit_cost().alias("unit_cost"))
 
 
+def with_recipe_facts(production: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join a derived table with one row per recipe onto production, the largest table.
+
+    The planner overestimates the result of a join by far, and would shuffle production for it. Once
+    saved, the facts have a known size and are broadcast if that is under the session's threshold.
+    """
+    return lookup(production, materialize(facts), ["recipe"], how)
+
+
 def row_cost(unit: str = "unit_cost") -> Column:
     """What one production row costs; null without a unit cost."""
     return to_money(F.col(unit) * F.col("amount"))
@@ -53,7 +63,7 @@ def shift_activity(
     A measure is null if nothing adds to it. Both tables go through one partial aggregation, so a
     busy shift shuffles no more than a quiet one.
     """
-    output = lookup(production, units, ["recipe"]).select(*SHIFT, "amount", row_cost().alias("cost"))
+    output = with_recipe_facts(production, units).select(*SHIFT, "amount", row_cost().alias("cost"))
     crews = roster.select(*SHIFT, F.lit(1).alias("workers"))
     return (
         union_all([output, crews])

@@ -6,6 +6,7 @@ under its threshold, and otherwise shuffles.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -34,22 +35,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[name] != table_types[name] for name in on):
         raise TypeError(f"the columns {list(on)} must have the same types on both sides")
-    route = F.xxhash64(F.lit(" ".join([*row_types, *table_types])), *on)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), ["_route", *on], how
-    )
+    # The label differs from join to join, so two lookups by one key do not share a shuffle either.
+    label = zlib.crc32(" ".join([*row_types, *table_types]).encode())
+    route = f"xxhash64({label}, {', '.join(map(_quoted, on))}) AS _route"
+    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *on], how)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table_types if c not in on]
-    return joined.select(*row_types, *added)
+    return joined.selectExpr(*map(_quoted, [*row_types, *added]))
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is among ``keys``."""
-    return lookup(rows, keys.select(*on), on, "left_semi")
+    return lookup(rows, keys, on, "left_semi")
 
 
 def without(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is not among ``keys``. A null key matches nothing, so it stays."""
-    return lookup(rows, keys.select(*on), on, "left_anti")
+    return lookup(rows, keys, on, "left_anti")
 
 
 def flag_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -116,3 +117,7 @@ def join_by_method(left: DataFrame, right: DataFrame, on: Sequence[str], method:
     if method == "broadcast" and right.count() > MAX_BROADCAST_ROWS:
         raise ValueError(f"more than {MAX_BROADCAST_ROWS} rows to broadcast; use another method")
     return left.join(right if method == "auto" else right.hint(method), list(on))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"

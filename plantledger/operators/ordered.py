@@ -88,14 +88,16 @@ def running(
     *,
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that look back over the rows of the same key.
 
     Each of ``sums`` is totalled up to and including the row, with nulls as 0. Each of ``previous``
-    gives its last non-null value on a strictly earlier row, or null if there is none.
+    gives its last non-null value on a strictly earlier row, or null if there is none. Where the
+    rows are costly to compute, ``sample_from`` names a cheaper table whose keys are spread alike.
     """
     sums, previous = sums or {}, previous or {}
-    block = block_number(rows, keys, order)
+    block = block_number(rows if sample_from is None else sample_from, keys, order)
     if block is None:
         return _look_back(rows, Window.partitionBy(*keys).orderBy(*order), sums, previous)
 

@@ -19,7 +19,7 @@ def count_table(
     """A table of row counts: one row per outer name, one column per inner name, 0 where absent."""
     columns = list(dict.fromkeys(column for frames in counted.values() for column in frames))
     tagged = [
-        rows.select(F.lit(name).alias(label), F.lit(column).alias("_column"))
+        rows.selectExpr(f"'{name}' AS {label}", f"'{column}' AS _column")
         for name, frames in counted.items()
         for column, rows in frames.items()
     ]

@@ -32,9 +32,10 @@ _KEY_SLOTS = {
 def typed(requests: DataFrame) -> DataFrame:
     """Turn empty text into null, and add the parsed ``shift_date`` and ``number``.
 
-    A typed request so has a column for every role that it can supply.
+    A typed request so has a column for every role that it can supply. ``date_status`` and
+    ``number_status`` are ``ok``, or say why there is no value.
     """
-    return requests.withColumns(
+    parsed = requests.withColumns(
         {
             **{name: empty_to_null(F.col(name)) for name in _TEXT_FIELDS},
             "shift_date": parse_date(F.col("date_text")),
@@ -42,30 +43,41 @@ def typed(requests: DataFrame) -> DataFrame:
         }
     )
 
+    def status(role: str, otherwise: Column | str) -> Column:
+        is_missing, is_ok = F.isnull(_SENT_AS[role]), F.isnotnull(role)
+        return F.when(is_missing, "missing").when(is_ok, "ok").otherwise(otherwise)
+
+    bad_number = F.when(is_number(F.col("number_text")), "too_large").otherwise("unreadable")
+    return parsed.withColumns(
+        {
+            "date_status": status("shift_date", "unreadable"),
+            "number_status": status("number", bad_number),
+        }
+    )
+
 
 def aimed_at(*tables: Table) -> Column:
     """Whether a request's target is one of the tables."""
-    return F.col("target_table").isin([table.name for table in tables])
+    return F.expr(_aimed_at(*tables))
 
 
 def asks(op: str, *tables: Table) -> Column:
     """Whether a request is this operation on one of the tables."""
-    return (F.col("op") == op) & aimed_at(*tables)
+    return F.expr(f"op = '{op}' AND {_aimed_at(*tables)}")
 
 
 def field_faults(tables: Iterable[Table], rules: Collection[str] = FIELD_RULES) -> Column:
     """For a typed request, an array of (``field_name``, ``rule_name``) for what its fields break."""
-    return those_that_apply(
-        (
-            aimed_at(table) & is_broken,
-            F.struct(F.lit(_sent_as(field)).alias("field_name"), F.lit(rule).alias("rule_name")),
-        )
+    findings = [
+        f"""CASE WHEN {_aimed_at(table)} AND {is_broken}
+            THEN struct('{_sent_as(field)}' AS field_name, '{rule}' AS rule_name) END"""
         for table in tables
         for field in table.fields
         if not (table.generated_id and field.role in table.key)
         for rule, is_broken in _field_rules(field).items()
         if rule in rules
-    )
+    ]
+    return F.expr(f"array_compact(array({', '.join(findings)}))")
 
 
 def fault_labels(tables: Iterable[Table]) -> Column:
@@ -95,11 +107,11 @@ def screen_parents(screened: DataFrame, data: Tables, table: Table) -> DataFrame
 
 def row_key(kind: str, roles: Sequence[str]) -> Column:
     """A key in one shape for all tables, so that one join serves them all; null if incomplete."""
-    parts = []
+    parts = [f"'{kind}' AS kind"]
     for slot, fitting in _KEY_SLOTS.items():
-        unused = F.lit(None).cast(ROLE_TYPES[fitting[0]])
-        parts.append(next((F.col(role) for role in fitting if role in roles), unused).alias(slot))
-    return F.when(all_present(roles), F.struct(F.lit(kind).alias("kind"), *parts))
+        unused = f"CAST(NULL AS {ROLE_TYPES[fitting[0]].simpleString()})"
+        parts.append(f"{next((role for role in fitting if role in roles), unused)} AS {slot}")
+    return F.when(all_present(roles), F.expr(f"struct({', '.join(parts)})"))
 
 
 def own_key(tables: Iterable[Table]) -> Column:
@@ -194,20 +206,25 @@ def _sent_as(field: Field) -> str:
     return _SENT_AS.get(field.role, field.role)
 
 
-def _field_rules(field: Field) -> dict[str, Column]:
-    sent, value = F.col(_sent_as(field)), F.col(field.role)
+def _aimed_at(*tables: Table) -> str:
+    return f"target_table IN ({', '.join(repr(table.name) for table in tables)})"
+
+
+def _field_rules(field: Field) -> dict[str, str]:
+    """The rules that apply to a field, each with the SQL condition under which it is broken."""
+    sent, value = _sent_as(field), field.role
     rules = {}
     if field.required:
-        rules["missing"] = sent.isNull()
+        rules["missing"] = f"{sent} IS NULL"
     if field.max_length:
-        rules["too_long"] = F.length(sent) > field.max_length
+        rules["too_long"] = f"length({sent}) > {field.max_length}"
     if field.role == "shift_date":
-        rules["unreadable"] = sent.isNotNull() & value.isNull()
+        rules["unreadable"] = "date_status = 'unreadable'"
     if field.role == "number":
-        rules["unreadable"] = value.isNull() & ~is_number(sent)
-        rules["too_large"] = value.isNull() & is_number(sent)
+        rules["unreadable"] = "number_status = 'unreadable'"
+        rules["too_large"] = "number_status = 'too_large'"
     if field.positive:
-        rules["not_positive"] = value <= 0
+        rules["not_positive"] = f"{value} <= 0"
     return rules
 
 

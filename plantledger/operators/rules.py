@@ -70,10 +70,7 @@ def with_broken_rules(rows: DataFrame, table: Table, parents: Tables, check_keys
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    present = F.lit(True)
-    for name in columns:
-        present &= F.col(name).isNotNull()
-    return present
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def _renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:

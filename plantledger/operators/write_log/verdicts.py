@@ -48,37 +48,58 @@ from plantledger.schema import (
     Table,
     children,
 )
-from plantledger.sources.scratch import materialize
+from plantledger.sources.scratch import materialize, materialize_all
 
 _ASKER = ("request_id", "batch_id", "step")
+_CHECK = ("request_id", "rule")
 
 
 def violations(history: History) -> DataFrame:
     """``request_id``, ``batch_id`` and ``rule`` for each rule that a statement breaks in its turn."""
     questions = materialize(_questions(history))
-    writes = matching(union_all(_writes(history)), questions.select("key").distinct(), ["key"])
-    timeline = union_all([questions, materialize(writes)])
-    failed = questions.select("batch_id").limit(0)
+    asked_about = questions.select("key").distinct()
+    writes = materialize(matching(union_all(_writes(history)), asked_about, ["key"]))
+
+    # Most checks touch nothing that another batch writes. They are judged just once.
+    contested_keys = (
+        union_all([questions, writes.dropna(subset="batch_id")])
+        .groupBy("key")
+        .agg(F.expr("count(present) > 0 AND min(batch_id) < max(batch_id)").alias("is_contested"))
+        .where("is_contested")
+    )
+    contested = materialize(matching(questions, contested_keys, ["key"]).select(*_CHECK).distinct())
+    nobody = questions.select("batch_id").limit(0)
+    settled, open_questions = materialize_all(
+        _judge(without(questions, contested, _CHECK), writes, nobody, union_all([questions, writes])),
+        matching(questions, contested, _CHECK),
+    )
+    open_writes = materialize(matching(writes, open_questions.select("key").distinct(), ["key"]))
+
+    failed = settled.select("batch_id").distinct()
     while True:
-        found = materialize(_judge(timeline, failed))
+        timeline = union_all([open_questions, open_writes])
+        found = settled.union(materialize(_judge(open_questions, open_writes, failed, timeline)))
         assumed, failed = failed, found.select("batch_id").distinct()
         if assumed.union(failed).groupBy("batch_id").count().where(F.col("count") == 1).isEmpty():
             return found
 
 
-def _judge(timeline: DataFrame, failed: DataFrame) -> DataFrame:
+def _judge(
+    questions: DataFrame, writes: DataFrame, failed: DataFrame, sample_from: DataFrame
+) -> DataFrame:
     """Answer every question from the earlier writes of its own batch and of those not ``failed``."""
     # One number orders the writes and holds their value: twice the step, plus 1 for a row that is.
     stamp = F.col("step") * 2 + F.col("present").cast("int")
     # A statement's questions, where ``present`` is null, sort ahead of its own writes.
     answered = running(
-        flag_matching(timeline, failed, ["batch_id"], "undone"),
+        union_all([questions, flag_matching(writes, failed, ["batch_id"], "undone")]),
         ["key"],
         ["step", "present"],
         previous={
             "last": F.when(stamp.isNotNull(), F.struct("batch_id", stamp.alias("stamp"))),
             "last_standing": F.when(~F.col("undone"), stamp),
         },
+        sample_from=sample_from,
     )
     is_own = F.col("last.batch_id") == F.col("batch_id")
     seen = F.when(is_own, F.col("last.stamp")).otherwise(F.zeroifnull("last_standing"))

@@ -108,7 +108,7 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
     before, after = F.col("before"), F.col("after")
     return (
-        lookup(data["production"], units, ["recipe"], "inner")
+        costing.with_recipe_facts(data["production"], units, "inner")
         .withColumns({"before": costing.row_cost("stored"), "after": costing.row_cost("latest")})
         .groupBy("department")
         .agg(

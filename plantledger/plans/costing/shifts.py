@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from plantledger.functions.money import to_money
 from plantledger.operators import costing
 from plantledger.operators.costing import WAGE
-from plantledger.operators.joins import lookup, union_all
+from plantledger.operators.joins import union_all
 from plantledger.operators.rules import Tables
 from plantledger.plans.costing.recipes import recipe_unit_cost
 from plantledger.schema import SHIFT
 from plantledger.sources.dataset import Dataset, Source
+from plantledger.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def shift_cost(
     spark: SparkSession, source: Source, target: str | None = None, wage: Decimal = WAGE
 ) -> DataFrame:
@@ -33,7 +35,7 @@ def shift_material_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Ingredient cost of each shift's output, with the number of rows that cannot be costed."""
     data = Dataset.open(spark, source)
     return (
-        lookup(data["production"], recipe_unit_cost(spark, data), ["recipe"])
+        costing.with_recipe_facts(data["production"], recipe_unit_cost(spark, data))
         .groupBy(*SHIFT)
         .agg(
             F.count("unit_cost").alias("costed_rows"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.functions.text import is_number
 from plantledger.operators import requests
 from plantledger.operators.changes import legs, once
 from plantledger.operators.joins import matching, union_all
@@ -30,22 +29,11 @@ _SIZED_FIELDS = ("name", "surname", "phone", "recipe", "ingredient", "number_tex
 
 def parse_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's hand-typed date and number as typed values, or why they cannot be used."""
-    date_status = (
-        F.when(F.col("date_text").isNull(), "missing")
-        .when(F.col("shift_date").isNotNull(), "ok")
-        .otherwise("unreadable")
-    )
-    number_status = (
-        F.when(F.col("number_text").isNull(), "missing")
-        .when(F.col("number").isNotNull(), "ok")
-        .when(is_number(F.col("number_text")), "too_large")
-        .otherwise("unreadable")
-    )
     return requests.typed(Dataset.open(spark, source)["write_requests"]).select(
         "request_id",
-        date_status.alias("date_status"),
+        "date_status",
         F.col("shift_date").alias("parsed_date"),
-        number_status.alias("number_status"),
+        "number_status",
         F.col("number").alias("parsed_number"),
     )
 
@@ -105,6 +93,7 @@ def check_change_feed(spark: SparkSession, source: Source) -> DataFrame:
         key,
         ["seq", "sign"],
         previous={"held": F.struct(F.when(is_set, F.col("amount")).alias("amount"))},
+        sample_from=writes,
     )
     problem = (
         F.when(is_set, F.when(found.isNotNull(), "key_taken"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import total_kilos
-from plantledger.operators.costing import priced_lines
-from plantledger.operators.joins import lookup, union_all, without
+from plantledger.operators.costing import priced_lines, with_recipe_facts
+from plantledger.operators.joins import union_all, without
 from plantledger.operators.profiles import estimated_profile, exact_profile
 from plantledger.operators.rules import all_present, by_role, listed_keys, with_broken_rules
 from plantledger.schema import EMPLOYEES, INGREDIENTS, PRODUCTION, ROSTER, TABLES
@@ -58,7 +58,7 @@ def check_costable(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.zeroifnull(total_kilos()).alias("weight"))
     )
     rule = F.when(F.col("weight").isNull(), "no_lines").when(F.col("weight") == 0, "no_weight")
-    judged = lookup(data["production"], weights, ["recipe"]).withColumn("rule_name", rule)
+    judged = with_recipe_facts(data["production"], weights).withColumn("rule_name", rule)
     return judged.dropna(subset="rule_name").drop("weight")
 
 

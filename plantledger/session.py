@@ -23,10 +23,18 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when the session starts.
+START_DEFAULTS = {
+    # Loops and micro-batches repeat more plan shapes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, filling in ``SQL_DEFAULTS`` where the cluster sets nothing."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
