@@ -49,7 +49,7 @@ def apply_production_changes(
         .drop("closing_cost")
     )
     written = data.into(target).write(
-        production_bookings=booked, refused_production_changes=refused(screened)
+        production_bookings=booked, refused_production_changes=Append(refused(screened))
     )
     return _publish_shifts(written, "production_bookings", "production_changes", due)
 
@@ -75,7 +75,7 @@ def apply_roster_changes(
     )
     written = data.into(target).write(
         roster_bookings=counted.withColumn("cost", to_money(cost)),
-        refused_roster_changes=refused(screened),
+        refused_roster_changes=Append(refused(screened)),
     )
     return _publish_shifts(written, "roster_bookings", "roster_changes", due)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plantledger.schema import SCHEMAS
+from plantledger.sources.dataset import Dataset
 
 NOON = datetime(2017, 8, 10, 12)
 
@@ -66,6 +70,22 @@ def request_log(*batches: Sequence[tuple[str, str, Mapping]]) -> list[dict]:
     ]
 
 
+@contextmanager
+def stop_at_publication(number: int, after: bool = False) -> Iterator[None]:
+    """Raise InterruptedError just before, or just after, the n-th publication in the block."""
+    publish, calls = Dataset.publish, itertools.count(1)
+
+    def stopping(state: Dataset, marks: Mapping | None = None) -> Dataset:
+        if next(calls) != number:
+            return publish(state, marks)
+        if after:
+            publish(state, marks)
+        raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Dataset, "publish", stopping):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows, or some of their columns, as sorted tuples."""
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
