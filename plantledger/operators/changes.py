@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import union_all, without
+from plantledger.operators.joins import lookup
 from plantledger.schema import Feed
 
 
@@ -45,30 +45,6 @@ def flaw(feed: Feed) -> Column:
     )
 
 
-def screen(
-    changes: DataFrame, feed: Feed, must_be_in: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """Each change once, with the ``reason`` to refuse it, or null.
-
-    ``must_be_in`` maps further reasons, in order of precedence, to the values that every used image
-    has to be among. One bad image refuses the whole change.
-    """
-    screened = once(changes).withColumn("reason", flaw(feed))
-    if not must_be_in:
-        return screened
-    used_images = legs(changes, feed)
-    first_miss = (
-        union_all(
-            without(used_images, known, known.columns).select("seq", F.lit(rank).alias("_miss"))
-            for rank, known in enumerate(must_be_in.values())
-        )
-        .groupBy("seq")
-        .agg(F.min("_miss").alias("_miss"))
-    )
-    reason = F.coalesce("reason", F.get(F.lit(list(must_be_in)), F.col("_miss")))
-    return screened.join(first_miss, "seq", "left").withColumn("reason", reason).drop("_miss")
-
-
 def legs(changes: DataFrame, feed: Feed) -> DataFrame:
     """The legs of the changes without a flaw: seq, changed_at, op, sign and the table's columns."""
 
@@ -83,6 +59,32 @@ def legs(changes: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The legs of each change once, with the ``reason`` to refuse the change, or null.
+
+    ``known`` maps reasons, in order of precedence, to tables in which every leg has to find its one
+    row, by the columns that they share. The leg gains that row's other columns. One leg without a
+    row refuses the whole change.
+    """
+    found, misses = legs(once(changes), feed), []
+    for rank, table in enumerate(known.values()):
+        shared = [name for name in table.columns if name in feed.table.columns]
+        found = lookup(found, table.withColumn(f"_found_{rank}", F.lit(True)), shared)
+        misses.append(F.when(F.isnull(f"_found_{rank}"), rank))
+    first_miss = F.min(F.coalesce(*misses)).over(Window.partitionBy("seq"))
+    screened = found.withColumn("reason", F.get(F.lit(list(known)), first_miss))
+    return screened.drop(*[f"_found_{rank}" for rank in range(len(known))])
+
+
+def quarantine(changes: DataFrame, feed: Feed, screened_legs: DataFrame | None = None) -> DataFrame:
+    """The whole changes, each once with its ``reason``, that have a flaw or refused legs."""
+    unusable = refused(changes.withColumn("reason", flaw(feed)))
+    if screened_legs is not None:
+        reasons = refused(screened_legs).select("seq", "reason").distinct()
+        unusable = unusable.union(lookup(changes, reasons, ["seq"], "inner"))
+    return once(unusable)
+
+
 def last_writes(changes: DataFrame, feed: Feed) -> DataFrame:
     """For each key that the changes touch, its final value, or null if it ends up removed.
 

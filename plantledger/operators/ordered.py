@@ -46,19 +46,20 @@ def block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     positions = rows.select(position.alias("position"))
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     sample = (
-        positions.sample(stride / block_rows, seed=0)
+        positions.sample(fraction=stride / block_rows, seed=1)
         .repartition(1)
         .sortWithinPartitions("position")
         .select("position._group", F.to_json("position"))
         .collect()
     )
-    cuts = [cut for earlier, cut in pairwise(sample[::stride]) if earlier[0] == cut[0]]
-    if not cuts:
+    candidates = sample[::stride]
+    cut_groups = {earlier[0] for earlier, later in pairwise(candidates) if earlier[0] == later[0]}
+    if not cut_groups:
         return None
 
-    cut_groups, cut_texts = zip(*cuts, strict=True)
+    cuts = [text for candidate_group, text in candidates if candidate_group in cut_groups]
     cut_list = F.from_json(
-        F.lit(f"[{','.join(cut_texts)}]"), ArrayType(positions.schema["position"].dataType)
+        F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema["position"].dataType)
     )
     # Binary search for the number of cuts at or before the row.
     cuts_passed = F.aggregate(
@@ -68,7 +69,7 @@ def block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             F.get(cut_list, passed + step - 1) <= position, passed + step
         ).otherwise(passed),
     )
-    return F.when(group.isin(sorted(set(cut_groups))), cuts_passed + 1).otherwise(0)
+    return F.when(group.isin(sorted(cut_groups)), cuts_passed + 1).otherwise(0)
 
 
 def is_cut() -> Column:

@@ -58,7 +58,8 @@ def with_broken_rules(rows: DataFrame, table: Table, parents: Tables, check_keys
         findings.append((F.col("_repeated"), "repeated_key"))
     for link in table.foreign_keys:
         parent, found = link.parent, f"_has_{link.parent.noun}"
-        checked = flag_matching(checked, listed_keys(parents, parent).distinct(), parent.key, found)
+        keys = listed_keys(parents, parent)
+        checked = flag_matching(checked, keys.distinct() if check_keys else keys, parent.key, found)
         findings.append((all_present(parent.key) & ~F.col(found), f"unknown_{parent.noun}"))
     if table is PRODUCTION:
         made_of_something = parents[LINES.name].select("recipe").distinct()

@@ -40,6 +40,7 @@ from plantledger.schema import (
     LINES,
     PRODUCTION,
     RECIPES,
+    ROSTER,
     SHIFT,
     SHIFTS,
     TABLES,
@@ -138,9 +139,10 @@ def _writes(history: History) -> Iterator[DataFrame]:
         return rows.select(key, "step", "batch_id", F.lit(present).alias("present"))
 
     for table in TABLES:
-        pinned = [link.parent for link in table.foreign_keys if link.on_delete is OnDelete.RESTRICT]
-        pins = [] if table in NAMED_BY else map(_used, pinned)
-        yield write(history.rows(table), True, _row(table), *pins)
+        yield write(history.rows(table), True, _row(table))
+    for table in (PRODUCTION, ROSTER):
+        pins = [_used(link.parent) for link in table.foreign_keys]
+        yield write(history.rows(table), True, *pins).distinct()
     for table in NAMED_BY:
         yield write(history.of(DELETE, table), False, _swept(table))
 

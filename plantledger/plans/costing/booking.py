@@ -1,7 +1,8 @@
 """Advancing stored shift costs by the change feeds.
 
 Booking a change twice would count it twice. So the costs are always published together with the
-last seq booked from each feed, and later runs on that state start above it.
+last seq booked from each feed, and later runs on that state start above it. Changes that cannot be
+booked are added to ``refused_bookings/<feed>`` with their reason.
 """
 
 from __future__ import annotations
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.money import to_money
 from plantledger.operators import ledger, pricing
-from plantledger.operators.changes import accepted, legs, refused
+from plantledger.operators.changes import accepted, quarantine, refused
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
-from plantledger.operators.joins import lookup, union_all
-from plantledger.operators.rules import by_name, by_role
+from plantledger.operators.joins import union_all, update_by_key
 from plantledger.schema import PRODUCTION_CHANGES, ROSTER_CHANGES, SHIFT, SHIFTS, Feed
 from plantledger.sources.dataset import Append, Dataset, Source, Upsert
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
@@ -30,28 +30,18 @@ def apply_production_changes(
 ) -> DataFrame:
     """Book production inserts, updates and deletes onto the stored costs, at the stored prices.
 
-    Returns every shift with its additions, subtractions and new cost. Writes ``shifts``, and
-    quarantines the changes that cannot be booked.
+    Writes the next ``shifts`` table, and returns it with each shift's additions and subtractions.
     """
-    data = Dataset.open(spark, source)
-    shifts = data["shifts"]
-    units = materialize(unit_costs(data["ingredients_in_recipes"], data["ingredients"]))
-    due = _unbooked(data, data, "production_changes")
-    screened = materialize(ledger.screen_production(due, shifts, units))
-    changes = accepted(screened)
-    entries = ledger.output_entries(lookup(ledger.output_legs(changes), units, ["recipe"]))
-    closing = ledger.closing_costs(entries, shifts).withColumnRenamed("cost", "closing_cost")
-    touched = F.col("additions") + F.col("subtractions") > 0
-    booked = (
-        _with_leg_counts(shifts, changes, PRODUCTION_CHANGES, "additions", "subtractions")
-        .join(closing, SHIFTS.key_columns, "left")
-        .withColumn("cost", to_money(F.when(touched, F.col("closing_cost")).otherwise(F.col("cost"))))
-        .drop("closing_cost")
-    )
-    written = data.into(target).write(
-        production_bookings=booked, refused_production_changes=Append(refused(screened))
+    state = Dataset.open(spark, source).into(target)
+    units = materialize(unit_costs(state["ingredients_in_recipes"], state["ingredients"]))
+    due = _unbooked(state, state, PRODUCTION_CHANGES.name)
+    entries = materialize(ledger.at_unit_cost(ledger.output_legs(due, state["shifts"], units)))
+    booked = ledger.per_shift(
+        ledger.post(accepted(entries)),
+        *_leg_counts("additions", "subtractions"),
+        ledger.closing_cost(),
     )
-    return _publish_shifts(written, "production_bookings", "production_changes", due)
+    return _publish_shifts(state, PRODUCTION_CHANGES, due, entries, booked)
 
 
 @scratch_scope()
@@ -60,24 +50,18 @@ def apply_roster_changes(
 ) -> DataFrame:
     """Book roster inserts, moves and deletes onto the stored costs.
 
-    Wages are whole cents, so their order does not matter and counting them is enough. Writes
-    ``shifts``, and quarantines the changes that cannot be booked.
+    The wage is a whole number of cents, so nothing is rounded and the order does not matter. Writes
+    the next ``shifts`` table, and returns it with the wages added to and removed from each shift.
     """
-    data = Dataset.open(spark, source)
-    due = _unbooked(data, data, "roster_changes")
-    screened = materialize(ledger.screen_roster(due, data["shifts"]))
-    added, removed = F.col("wages_added"), F.col("wages_removed")
-    cost = F.when(
-        added + removed > 0, F.zeroifnull("cost") + (added - removed) * F.lit(wage)
-    ).otherwise(F.col("cost"))
-    counted = _with_leg_counts(
-        data["shifts"], accepted(screened), ROSTER_CHANGES, "wages_added", "wages_removed"
+    state = Dataset.open(spark, source).into(target)
+    due = _unbooked(state, state, ROSTER_CHANGES.name)
+    entries = materialize(ledger.wage_entries(due, state["shifts"], wage))
+    booked = ledger.per_shift(
+        accepted(entries),
+        *_leg_counts("wages_added", "wages_removed"),
+        to_money(F.zeroifnull(F.first("opening")) + F.sum("delta")).alias("cost"),
     )
-    written = data.into(target).write(
-        roster_bookings=counted.withColumn("cost", to_money(cost)),
-        refused_roster_changes=Append(refused(screened)),
-    )
-    return _publish_shifts(written, "roster_bookings", "roster_changes", due)
+    return _publish_shifts(state, ROSTER_CHANGES, due, entries, booked)
 
 
 @scratch_scope()
@@ -86,14 +70,15 @@ def cost_ledger(
 ) -> DataFrame:
     """Replay the change history into a running cost per shift, each change priced as of its time.
 
-    Writes ``cost_ledger``, one row per entry, and quarantines skipped changes with their reason.
+    Writes ``cost_ledger``, one row per entry, and the skipped changes with their reason to
+    ``refused_entries/<feed>``. The stored costs stay as they are.
     """
     data = Dataset.open(spark, source)
-    feeds = {name: _unbooked(data, data, name) for name in FEEDS}
-    screened, entries = _screen_and_price(data, feeds, wage)
+    feeds = [_unbooked(data, data, name) for name in FEEDS]
+    posted, skipped = _replay(data, *feeds, wage)
     written = data.into(target).write(
-        cost_ledger=ledger.post(entries, data["shifts"]),
-        **{f"refused_{name}": refused(changes) for name, changes in screened.items()},
+        cost_ledger=posted.select("feed", "seq", "leg", *SHIFT, "delta", "balance"),
+        **{f"refused_entries/{name}": changes for name, changes in skipped.items()},
     )
     return written.publish()["cost_ledger"]
 
@@ -129,61 +114,72 @@ def refresh_shift_costs(
 
 @scratch_scope()
 def _book_instalment(data: Dataset, state: Dataset, through_seq: int, wage: Decimal) -> None:
-    feeds = {name: _unbooked(data, state, name, through_seq) for name in FEEDS}
-    screened, entries = _screen_and_price(state, feeds, wage)
-    prices = pricing.latest_prices(accepted(screened["price_changes"])).select(
-        "name", F.col("latest_price").alias("price_per_unit")
-    )
+    production, roster, prices = (_unbooked(data, state, name, through_seq) for name in FEEDS)
+    posted, skipped = _replay(state, production, roster, prices, wage)
+    new_prices = pricing.repriced(state["ingredients"], prices).where(F.col("updates") > 0)
     state.write(
-        shifts=Upsert(ledger.closing_costs(entries, state["shifts"]), SHIFTS.key_columns),
-        ingredients=Upsert(prices, ["name"]),
-        **{f"refused_{name}": Append(refused(changes)) for name, changes in screened.items()},
+        shifts=Upsert(ledger.per_shift(posted, ledger.closing_cost()), SHIFTS.key_columns),
+        ingredients=Upsert(new_prices.select("name", "price_per_unit"), ["name"]),
+        **{f"refused_bookings/{name}": Append(changes) for name, changes in skipped.items()},
     ).publish({_seq_mark(name): max(through_seq, _booked(state, name)) for name in FEEDS})
 
 
-def _seq_mark(feed: str) -> str:
-    return f"last_seq/{feed}"
+def _replay(
+    state: Dataset, production: DataFrame, roster: DataFrame, prices: DataFrame, wage: Decimal
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The posted entries of three feeds, starting from ``state``, and each feed's skipped changes."""
+    lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
+    costable, wages, screened_prices = materialize_all(
+        lines.select("recipe").distinct(),
+        ledger.wage_entries(roster, state["shifts"], wage),
+        pricing.screen_prices(prices, state["ingredients"]),
+    )
+    output, moves = materialize_all(
+        ledger.output_legs(production, state["shifts"], costable),
+        pricing.price_moves(accepted(screened_prices)),
+    )
+    priced = ledger.at_unit_cost(pricing.with_unit_cost_as_of(accepted(output), lines, moves))
+    posted = ledger.post(union_all([priced, accepted(wages)]), union_all([output, wages]))
+    skipped = [
+        quarantine(production, PRODUCTION_CHANGES, output),
+        quarantine(roster, ROSTER_CHANGES, wages),
+        refused(screened_prices),
+    ]
+    return posted, dict(zip(FEEDS, skipped, strict=True))
 
 
-def _booked(state: Dataset, feed: str) -> int:
-    return state.marks.get(_seq_mark(feed), -(2**63))
+def _leg_counts(coming: str, going: str) -> list[Column]:
+    return [F.count_if(F.col("sign") > 0).alias(coming), F.count_if(F.col("sign") < 0).alias(going)]
+
 
+def _publish_shifts(
+    state: Dataset, feed: Feed, changes: DataFrame, entries: DataFrame, booked: DataFrame
+) -> DataFrame:
+    """Publish all shifts, the ``booked`` ones with their new cost and counts, and return them."""
+    key = SHIFTS.key_columns
+    counts = {name: F.lit(0) for name in booked.columns if name not in SHIFTS.columns}
+    shifts = update_by_key(state["shifts"].withColumns(counts), booked, key).select(*booked.columns)
+    report = f"bookings/{feed.name}"
+    tables = {
+        report: shifts,
+        f"refused_bookings/{feed.name}": Append(quarantine(changes, feed, entries)),
+    }
+    last_seq = changes.agg(F.max("seq")).first()[0]
+    marks = {} if last_seq is None else {_seq_mark(feed.name): last_seq}
+    return state.write(**tables).with_columns_of(report, SHIFTS).publish(marks)[report]
 
-def _unbooked(data: Dataset, state: Dataset, feed: str, through_seq: int | None = None) -> DataFrame:
+
+def _unbooked(
+    data: Dataset, state: Dataset, feed: str, through_seq: int | None = None
+) -> DataFrame:
     """The changes in one of ``data``'s feeds that ``state`` has not booked yet."""
     changes = data[feed].where(F.col("seq") > _booked(state, feed))
     return changes if through_seq is None else changes.where(F.col("seq") <= through_seq)
 
 
-def _screen_and_price(
-    state: Dataset, feeds: dict[str, DataFrame], wage: Decimal
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The three feeds screened against the state, and the entries of their accepted changes."""
-    lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
-    production, roster, prices, lines = materialize_all(
-        ledger.screen_production(feeds["production_changes"], state["shifts"], lines),
-        ledger.screen_roster(feeds["roster_changes"], state["shifts"]),
-        pricing.screen_prices(feeds["price_changes"], state["ingredients"]),
-        lines,
-    )
-    moves = pricing.price_moves(accepted(prices))
-    entries = ledger.entries_as_of(accepted(production), accepted(roster), lines, moves, wage)
-    return dict(zip(FEEDS, (production, roster, prices), strict=True)), entries
-
-
-def _with_leg_counts(
-    shifts: DataFrame, changes: DataFrame, feed: Feed, coming: str, going: str
-) -> DataFrame:
-    counts = (
-        legs(changes, feed)
-        .groupBy(*SHIFT)
-        .agg(F.count_if(F.col("sign") > 0).alias(coming), F.count_if(F.col("sign") < 0).alias(going))
-    )
-    counted = by_role(shifts, SHIFTS).join(counts, list(SHIFT), "left").fillna(0, [coming, going])
-    return by_name(counted.select(*SHIFT, coming, going, "cost"), SHIFTS)
+def _booked(state: Dataset, feed: str) -> int:
+    return state.marks.get(_seq_mark(feed), -(2**63))
 
 
-def _publish_shifts(written: Dataset, bookings: str, feed: str, changes: DataFrame) -> DataFrame:
-    last_seq = changes.agg(F.max("seq")).first()[0]
-    marks = {} if last_seq is None else {_seq_mark(feed): last_seq}
-    return written.with_columns_of(bookings, SHIFTS).publish(marks)[bookings]
+def _seq_mark(feed: str) -> str:
+    return f"last_seq/{feed}"

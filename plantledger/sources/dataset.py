@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from plantledger.operators.joins import matching
 from plantledger.schema import SCHEMAS, Table
 from plantledger.session import side_by_side
 from plantledger.sources import files
@@ -116,6 +117,13 @@ class Dataset:
             self._frames[name] = self._read(self.tables[name])
         return self._frames[name]
 
+    def fetch(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that match ``keys``, whose columns are part of its upsert key.
+
+        Unlike a join on the whole table, this narrows the table before it applies the patches.
+        """
+        return self._read(self.tables[name], lambda rows: matching(rows, keys, keys.columns))
+
     def as_found(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have, rather than the declared ones."""
         table = self.tables[name]
@@ -173,12 +181,14 @@ class Dataset:
         """An unused folder for files of the named table."""
         return f"{self.folder}/{name}/{self.edition + 1:06d}-{uuid4().hex[:12]}"
 
-    def _read(self, table: TableFiles) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*table.paths)
+    def _read(
+        self, table: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows = narrow(self.spark.read.schema(table.schema).parquet(*table.paths))
         if not table.patches:
             return rows
         patch_schema = StructType([*table.schema.fields, *_PATCH_FIELDS])
-        patches = self.spark.read.schema(patch_schema).parquet(*table.patches)
+        patches = narrow(self.spark.read.schema(patch_schema).parquet(*table.patches))
         latest = patches.withColumn("_last", F.max("_patch").over(Window.partitionBy(*table.key)))
         kept = latest.where((F.col("_patch") == F.col("_last")) & ~F.col("_removed"))
         untouched = rows.join(patches, list(table.key), "left_anti")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from plantledger.functions.money import to_money, total_kilos
 from plantledger.operators import changes
 from plantledger.operators.costing import priced_lines
-from plantledger.operators.joins import matching
 from plantledger.operators.rules import listed_keys
 from plantledger.schema import PRODUCTION_CHANGES, RECIPES, ROSTER, ROSTER_CHANGES, SHIFT, SHIFTS
 from plantledger.sources.dataset import Append, Dataset, Source, Upsert
 from plantledger.sources.scratch import materialize, scratch_scope
-from plantledger.streaming.runner import BATCHES, FeedStream
+from plantledger.streaming.runner import BATCHES, FeedStream, of_feed
 
 
 def stream_daily_bookings(
@@ -74,16 +73,18 @@ def stream_production_quarantine(
     }
 
     def sort_out(state: Dataset, batch: DataFrame) -> Dataset:
-        screened = materialize(changes.screen(batch.drop("feed"), PRODUCTION_CHANGES, known))
+        arrived = of_feed(batch, "production_changes")
+        screened = changes.screen_legs(arrived, PRODUCTION_CHANGES, known)
+        unusable = materialize(changes.quarantine(arrived, PRODUCTION_CHANGES, screened))
         return state.write(
-            clean_changes=Append(changes.accepted(screened)),
-            quarantined_changes=Append(changes.refused(screened)),
+            clean_changes=Append(arrived.join(unusable, "seq", "left_anti")),
+            quarantined_changes=Append(unusable),
         )
 
     stream = FeedStream("production_quarantine", data, target, batches)
     nothing = data["production_changes"].limit(0)
     stream.start_with(
-        clean_changes=nothing, quarantined_changes=changes.screen(nothing, PRODUCTION_CHANGES)
+        clean_changes=nothing, quarantined_changes=changes.quarantine(nothing, PRODUCTION_CHANGES)
     )
     state = stream.run(stream.read_once("production_changes"), sort_out, poll_seconds)
     return state["quarantined_changes"].select("seq", "op", "reason")
@@ -105,10 +106,11 @@ def stream_shift_headcount(
 
     def merge_batch(state: Dataset, bookings: DataFrame) -> Dataset:
         is_removed = F.col("department").isNull()
-        leaving = matching(state[ROSTER.name], bookings, ROSTER.key)
-        moves = _headcounts(leaving, -1).union(_headcounts(bookings.where(~is_removed), 1))
+        leaving = state.fetch(ROSTER.name, bookings.select(*ROSTER.key))
+        joining = bookings.where(~is_removed)
+        moves = materialize(_headcounts(leaving, -1).union(_headcounts(joining, 1)))
         counts = (
-            moves.union(matching(state["headcounts"], moves, SHIFT))
+            moves.union(state.fetch("headcounts", moves.select(*SHIFT)))
             .groupBy(*SHIFT)
             .agg(F.sum("workers").alias("workers"))
         )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +11,15 @@ from plantledger.functions.money import cents_half_up, from_cents, to_money
 from plantledger.operators import ledger, pricing
 from plantledger.operators.changes import accepted
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
-from plantledger.operators.joins import lookup, matching, union_all
-from plantledger.operators.rules import by_name
+from plantledger.operators.joins import lookup, union_all
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.dataset import Append, Dataset, Source, Upsert
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
 from plantledger.streaming.runner import BATCHES, FeedStream, no_rows, of_feed
 
 _RUNNING_COSTS = "date_of_shift date, department bigint, legs bigint, cost decimal(18,2)"
-_ENTRIES = (
-    "feed string, seq bigint, leg int, shift_date date, department bigint, delta decimal(20,4), "
-    "recipe string, amount decimal(6,2)"
-)
+_ENTRIES = """feed string, seq bigint, leg int, sign int, shift_date date, department bigint,
+    opening decimal(18,2), recipe string, amount decimal(6,2), delta decimal(20,4)"""
 
 
 @scratch_scope()
@@ -45,25 +41,20 @@ def stream_shift_cost(
     units = materialize(unit_costs(data["ingredients_in_recipes"], data["ingredients"]).dropna())
 
     def add_batch(state: Dataset, batch: DataFrame) -> Dataset:
-        output, wages = _new_legs(batch, shifts, units, wage)
-        entries = ledger.output_entries(lookup(output, units, ["recipe"])).union(wages)
+        output = ledger.output_legs(of_feed(batch, "production_changes"), shifts, units)
+        wages = ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)
         added = materialize(
-            by_name(entries, SHIFTS)
-            .groupBy(*key)
-            .agg(
+            ledger.per_shift(
+                accepted(union_all([ledger.at_unit_cost(output), wages])),
+                F.zeroifnull(F.first("opening")).alias("opening"),
                 F.count("*").alias("new_legs"),
                 from_cents(F.sum(cents_half_up(F.col("delta")))).alias("added"),
             )
         )
-        stored = matching(shifts, added, key).withColumnRenamed("cost", "stored")
-        costs = (
-            added.join(stored, key)
-            .join(matching(state["running_costs"], added, key), key, "left")
-            .select(
-                *key,
-                (F.zeroifnull("legs") + F.col("new_legs")).alias("legs"),
-                to_money(F.coalesce("cost", "stored", F.lit(0)) + F.col("added")).alias("cost"),
-            )
+        costs = added.join(state.fetch("running_costs", added.select(*key)), key, "left").select(
+            *key,
+            (F.zeroifnull("legs") + F.col("new_legs")).alias("legs"),
+            to_money(F.coalesce("cost", "opening") + F.col("added")).alias("cost"),
         )
         return state.write(running_costs=Upsert(costs, key))
 
@@ -88,45 +79,44 @@ def stream_priced_shift_cost(
     precede, and then posts again only the shifts that these belong to.
     """
     data = Dataset.open(spark, source)
-    lines = materialize(priced_lines(data["ingredients_in_recipes"], data["ingredients"]))
+    shifts, lines = data["shifts"], data["ingredients_in_recipes"]
+    costable = materialize(priced_lines(lines, data["ingredients"]).select("recipe").distinct())
+
+    def recost(state: Dataset, batch: DataFrame) -> Dataset:
+        # Nothing before the batch's lowest seq can change, and this filter skips the older files.
+        horizon = batch.agg(F.min("seq")).first()[0]
+        if horizon is None:
+            return state
+        is_recent = F.col("seq") >= horizon
+        new_prices, history = of_feed(batch, "price_changes"), state["price_history"]
+        opening_prices = pricing.repriced(data["ingredients"], history.where(~is_recent))
+        recent_prices = history.where(is_recent).union(new_prices)
+
+        arrived = accepted(ledger.output_legs(of_feed(batch, "production_changes"), shifts, costable))
+        overtaken = _overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
+        output, wages, prices = materialize_all(
+            arrived.union(overtaken.select(*arrived.columns)),
+            accepted(ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)),
+            accepted(pricing.screen_prices(recent_prices, opening_prices)),
+        )
+        priced = pricing.with_unit_cost_as_of(
+            output, priced_lines(lines, opening_prices), pricing.price_moves(prices)
+        )
+        entries = union_all([ledger.at_unit_cost(priced), wages])
+        state = state.write(
+            priced_entries=Upsert(entries, [*SHIFT, *ledger.ENTRY_ORDER]),
+            price_history=Append(new_prices),
+        )
+        return _post_again(state, union_all([output, wages]).select(*SHIFT).distinct())
+
     stream = FeedStream("priced_shift_cost", data, target, batches)
     stream.start_with(
-        priced_costs=ledger.with_wide_cost(data["shifts"].limit(0)),
+        priced_costs=ledger.with_wide_cost(shifts.limit(0)),
         priced_entries=no_rows(data, _ENTRIES),
         price_history=data["price_changes"].limit(0),
     )
     changes = stream.read_once("production_changes", "roster_changes", "price_changes")
-    return stream.run(changes, partial(_recost, data, lines, wage), poll_seconds)["priced_costs"]
-
-
-def _recost(
-    data: Dataset, lines: DataFrame, wage: Decimal, state: Dataset, batch: DataFrame
-) -> Dataset:
-    # Nothing before the batch's lowest seq can change, and this filter skips the older files.
-    horizon = batch.agg(F.min("seq")).first()[0]
-    if horizon is None:
-        return state
-    is_recent = F.col("seq") >= horizon
-    new_prices, history = of_feed(batch, "price_changes"), state["price_history"]
-    opening = pricing.repriced(data["ingredients"], history.where(~is_recent))
-
-    output, wages = _new_legs(batch, data["shifts"], lines, wage)
-    overtaken = _overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
-    output, wages, recent_prices, opening_lines = materialize_all(
-        output.union(overtaken.select(*output.columns)),
-        wages,
-        accepted(pricing.screen_prices(history.where(is_recent).union(new_prices), opening)),
-        priced_lines(lines.drop("price_per_unit"), opening),
-    )
-    priced = pricing.with_unit_cost_as_of(output, opening_lines, pricing.price_moves(recent_prices))
-    entries = union_all([ledger.output_entries(priced, "recipe", "amount"), wages])
-    state = state.write(
-        priced_entries=Upsert(entries, ledger.ENTRY_ORDER), price_history=Append(new_prices)
-    )
-    touched = output.select(*SHIFT).union(wages.select(*SHIFT)).distinct()
-    reposted = matching(state["priced_entries"].drop("recipe", "amount"), touched, SHIFT)
-    costs = ledger.closing_costs(reposted, data["shifts"])
-    return state.write(priced_costs=Upsert(costs, SHIFTS.key_columns))
+    return stream.run(changes, recost, poll_seconds)["priced_costs"]
 
 
 def _overtaken(entries: DataFrame, lines: DataFrame, new_prices: DataFrame) -> DataFrame:
@@ -144,10 +134,7 @@ def _overtaken(entries: DataFrame, lines: DataFrame, new_prices: DataFrame) -> D
     return lookup(entries, recipes, ["recipe"], "inner").where(F.col("seq") > F.col("repriced_at"))
 
 
-def _new_legs(
-    batch: DataFrame, shifts: DataFrame, costable: DataFrame, wage: Decimal
-) -> tuple[DataFrame, DataFrame]:
-    """The output legs and the wage entries of the batch's bookable changes."""
-    production = ledger.screen_production(of_feed(batch, "production_changes"), shifts, costable)
-    roster = ledger.screen_roster(of_feed(batch, "roster_changes"), shifts)
-    return ledger.output_legs(accepted(production)), ledger.wage_entries(accepted(roster), wage)
+def _post_again(state: Dataset, shifts: DataFrame) -> Dataset:
+    posted = ledger.post(materialize(state.fetch("priced_entries", shifts)))
+    costs = ledger.per_shift(posted, ledger.closing_cost())
+    return state.write(priced_costs=Upsert(costs, SHIFTS.key_columns))

@@ -30,7 +30,8 @@ def stream_price_audit(
     def log_batch(state: Dataset, batch: DataFrame) -> Dataset:
         arrived = batch.select("seq", "name", "price_per_unit")
         earliest = arrived.groupBy("name").agg(F.min("seq").alias("earliest"))
-        logged = state["price_audit"].select("seq", "ingredient", "new_price").toDF(*arrived.columns)
+        log = state.fetch("price_audit", earliest.select(F.col("name").alias("ingredient")))
+        logged = log.select("seq", "ingredient", "new_price").toDF(*arrived.columns)
         history = lookup(logged, earliest, ["name"], "inner")
         # Only the rows from an ingredient's earliest arrival onward can change.
         is_settled = F.col("seq") < F.col("earliest")
@@ -38,8 +39,9 @@ def stream_price_audit(
             matching(data["ingredients"], earliest, ["name"]), history.where(is_settled)
         )
         unsettled = arrived.union(history.where(~is_settled).drop("earliest"))
-        moves = pricing.price_moves(materialize(accepted(pricing.screen_prices(unsettled, opening))))
-        return state.write(price_audit=Upsert(pricing.with_audit_message(moves), ["seq"]))
+        changes = materialize(accepted(pricing.screen_prices(unsettled, opening)))
+        audit = pricing.with_audit_message(pricing.price_moves(changes))
+        return state.write(price_audit=Upsert(audit, ["ingredient", "seq"]))
 
     stream = FeedStream("price_audit", data, target, batches)
     stream.start_with(price_audit=no_rows(data, _AUDIT_LOG))

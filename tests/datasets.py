@@ -13,32 +13,32 @@ from tests.support import NOON, day
 def small_plant() -> dict[str, list]:
     """One department with three shifts whose stored costs can be checked by hand.
 
-    A batch of pudding weighs 14 and costs 72, so 5.14 a kilo; smoked ham costs 15.84 a kilo.
+    A batch of pudding weighs 11 and costs 68.90, so 6.26 a kilo; smoked ham costs 15.12 a kilo.
     """
     return {
         "employees": [(1, "Orla", "Finch", None), (2, "Tam", "Reed", None)],
         "departments": [(1, "A", 1)],
         "ingredients": [
-            ("barley", "0.50"),
-            ("stock", "10.50"),
-            ("liver", "23.00"),
-            ("smoke", "100.00"),
-            ("onion", "20.00"),
-            ("leg", "15.00"),
+            ("leg", "14.00"),
+            ("oats", "0.75"),
+            ("onion", "3.00"),
+            ("pepper", "60.00"),
+            ("stock", "8.20"),
+            ("suet", "19.90"),
         ],
         "recipes": [("pudding",), ("smoked ham",)],
         "ingredients_in_recipes": [
-            ("pudding", "barley", "10"),
-            ("pudding", "stock", "2"),
-            ("pudding", "liver", "2"),
-            ("smoked ham", "leg", "1"),
-            ("smoked ham", "smoke", "0.01"),
+            ("pudding", "oats", "6"),
+            ("pudding", "stock", "3"),
+            ("pudding", "suet", "2"),
+            ("smoked ham", "leg", "2"),
+            ("smoked ham", "pepper", "0.05"),
         ],
-        "shifts": [(day(1), 1, "1308.08"), (day(2), 1, "1297.06"), (day(3), 1, "1285.21")],
+        "shifts": [(day(1), 1, "773.08"), (day(2), 1, "511.74"), (day(3), 1, "250.65")],
         "production": [
-            (day(1), 1, "pudding", "250.60"),
-            (day(2), 1, "pudding", "250.40"),
-            (day(3), 1, "pudding", "250.04"),
+            (day(1), 1, "pudding", "120.30"),
+            (day(2), 1, "pudding", "80.15"),
+            (day(3), 1, "pudding", "40.04"),
         ],
         "workers_on_shifts": [(1, day(1), 1), (2, day(1), 1), (1, day(2), 1)],
     }

@@ -28,8 +28,8 @@ def test_bad_usage_fails(line):
 
 def test_a_job_publishes_and_shows_or_saves_its_result(spark, plant, tmp_path, target, capsys):
     main(["shift_cost", "--source", plant(), "--target", target, "--wage", "0"])
-    assert "1288.08" in capsys.readouterr().out
-    assert (Decimal("1288.08"),) in rows_of(Dataset.open(spark, target)["shifts"], "cost")
+    assert "753.08" in capsys.readouterr().out
+    assert (Decimal("753.08"),) in rows_of(Dataset.open(spark, target)["shifts"], "cost")
     main(["manager_names", "--source", target, "--output", str(tmp_path / "names")])
     assert rows_of(spark.read.parquet(str(tmp_path / "names"))) == [("Orla", "Finch")]
 

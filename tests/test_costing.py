@@ -19,16 +19,16 @@ def costs(frame, column="cost"):
 
 def test_recomputed_costs_are_written_at_the_given_wage(spark, plant, target):
     source = plant()
-    assert costs(shift_cost(spark, source)) == ["1308.08", "1297.06", "1285.21"]
+    assert costs(shift_cost(spark, source)) == ["773.08", "511.74", "250.65"]
     shift_cost(spark, source, target, wage=Decimal("12.50"))
-    assert costs(Dataset.open(spark, target)["shifts"]) == ["1313.08", "1299.56", "1285.21"]
+    assert costs(Dataset.open(spark, target)["shifts"]) == ["778.08", "514.24", "250.65"]
 
 
 def test_changes_are_booked_once_however_often_the_jobs_run(spark, plant):
     source = plant(
         production_changes=[
             change(1, "U", FIRST, (*FIRST[:3], "100")),
-            change(2, "U", SECOND, (day(2), 1, "smoked ham", "250.40")),
+            change(2, "U", SECOND, (day(2), 1, "smoked ham", SECOND[3])),
             change(3, "D", THIRD),
             change(4, "U", FIRST, (day(9), *FIRST[1:])),
         ],
@@ -36,10 +36,10 @@ def test_changes_are_booked_once_however_often_the_jobs_run(spark, plant):
     )
     for _ in range(2):
         booked = booking.apply_production_changes(spark, source, source)
-        assert costs(booked) == ["534.00", "3976.34", "0.00"]
+        assert costs(booked) == ["646.00", "1221.87", "0.00"]
     booking.apply_roster_changes(spark, source, source)
-    assert costs(booking.refresh_shift_costs(spark, source, source)) == ["524.00", "3976.34", "10.00"]
-    refused = Dataset.open(spark, source)["refused_production_changes"]
+    assert costs(booking.refresh_shift_costs(spark, source, source)) == ["636.00", "1221.87", "10.00"]
+    refused = Dataset.open(spark, source)["refused_bookings/production_changes"]
     assert rows_of(refused, "seq", "reason") == [(4, "unknown_shift")]
 
 
@@ -60,10 +60,10 @@ def test_the_ledger_follows_prices_ties_and_weightless_recipes(spark, plant, tar
         roster_changes=[change(5, "I", new=(2, day(2), 1))],
     )
     ledger = booking.cost_ledger(spark, source, target)
-    assert costs(ledger, "balance") == ["1.29", "0.01", "-125.02", None, "10.00"]
+    assert costs(ledger, "balance") == ["1.57", "0.01", "-63.66", None, "10.00"]
     state = Dataset.open(spark, target)
-    assert rows_of(state["refused_production_changes"], "seq", "reason") == [(7, "no_lines")]
-    assert rows_of(state["refused_price_changes"], "seq", "reason") == [(3, "not_positive")]
+    skipped = [rows_of(state[f"refused_entries/{feed}"], "seq", "reason") for feed in booking.FEEDS]
+    assert skipped == [[(7, "no_lines")], [], [(3, "not_positive")]]
 
 
 def test_a_stopped_refresh_resumes_from_its_saved_prices(spark, plant, target):
@@ -77,4 +77,4 @@ def test_a_stopped_refresh_resumes_from_its_saved_prices(spark, plant, target):
     assert ("stock", 14) in rows_of(Dataset.open(spark, target)["ingredients"])
     for _ in range(2):
         refreshed = booking.refresh_shift_costs(spark, source, target, runs=1)
-        assert costs(refreshed) == ["1298.08", "1297.06", "-125.02"]
+        assert costs(refreshed) == ["763.08", "511.74", "-63.66"]

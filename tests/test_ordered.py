@@ -68,11 +68,13 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
         balances[key] = exact and exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
         expected.append((key, seq, delta, balances[key]))
 
-    def frame(deltas, **columns):
-        return spark.createDataFrame(
-            pa.table({**columns, "delta": pa.array(deltas, pa.decimal128(20, 4))})
-        )
-
-    entries = frame(deltas, key=keys, seq=range(len(keys)))
-    result = with_balance(entries, frame(openings.values(), key=list(openings)), ["key"], ["seq"])
-    assert_same_rows(result.collect(), expected)
+    entries = pa.table(
+        {
+            "key": keys,
+            "seq": range(len(keys)),
+            "delta": pa.array(deltas, pa.decimal128(20, 4)),
+            "opening": [openings[key] for key in keys],
+        }
+    )
+    result = with_balance(spark.createDataFrame(entries), ["key"], ["seq"])
+    assert_same_rows(result.drop("opening").collect(), expected)

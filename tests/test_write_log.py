@@ -51,7 +51,7 @@ def quarrelling_batches(seed):
                     "employee": dice.choice([None, *range(1, 8)]),
                     "name": dice.choice("ABC"),
                     "surname": "Finch",
-                    "ingredient": dice.choice(["leg", "smoke", "sage"]),
+                    "ingredient": dice.choice(["leg", "pepper", "sage"]),
                     "number_text": dice.choice(["0.25", "1.5", "7", "12.34"]),
                 },
             )
@@ -80,7 +80,7 @@ def test_later_batches_see_only_what_earlier_accepted_ones_left(spark, plant, ta
         (3, ["key_taken"]),
         (8, ["still_referred_to"]),
     ]
-    assert rows_of(result["shifts"])[2:] == [(day(3), 1, Decimal("1315.21")), (day(4), 1, 35)]
+    assert rows_of(result["shifts"])[2:] == [(day(3), 1, Decimal("278.65")), (day(4), 1, 17)]
 
 
 @pytest.mark.parametrize("seed", [1, pytest.param(2, marks=pytest.mark.thorough)])

@@ -69,7 +69,7 @@ def test_accepted_batches_are_appended_and_booked_once(spark, plant, target):
     assert rows_of(state["employees"])[2:] == [(3, "Ivy", "Moss", None)]
     assert rows_of(state["departments"])[1:] == [(2, "B", 2)]
     assert rows_of(state["production"])[3:] == [(day(4), 1, "pudding", 10)]
-    assert [row[2] for row in rows_of(state["shifts"])[2:]] == [Decimal("1295.21"), Decimal("51.40")]
+    assert [row[2] for row in rows_of(state["shifts"])[2:]] == [Decimal("260.65"), Decimal("62.60")]
     rejected = rows_of(state["rejected_inserts"], "request_id", "broken_rules")
     assert rejected == [(6, []), (7, ["key_stored"])]
 
@@ -122,9 +122,11 @@ def test_deletes_apply_together_or_not_at_all(spark, plant):
     assert rows_of(Dataset.open(spark, source)["refused_deletes"]) == [(3, "recipes", 3)]
 
 
-def test_merging_a_feed_again_changes_nothing(spark, messy, target):
+def test_merging_again_or_as_a_patch_gives_the_same_table(spark, messy, target):
     for merge in (merges.merge_production_changes, merges.merge_roster_changes):
-        assert rows_of(merge(spark, messy, target)) == rows_of(merge(spark, target, target))
+        merged = rows_of(merge(spark, messy, target))
+        assert rows_of(merge(spark, target, target)) == merged
+        assert rows_of(merge(spark, messy, target, patch=True)) == merged
 
 
 def test_a_merge_quarantines_each_flawed_change_once(spark, tmp_path, target):
