@@ -11,8 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import lookup
+from plantledger.operators.joins import lookup, matching, union_all
+from plantledger.operators.ordered import running
 from plantledger.schema import Feed
+from plantledger.sources.scratch import materialize
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -99,6 +101,29 @@ def last_writes(changes: DataFrame, feed: Feed) -> DataFrame:
 
 def merge(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
     """The table after the changes. The stored rows are not shuffled if the changes are few."""
-    final = last_writes(changes, feed)
+    final = materialize(last_writes(changes, feed))
     untouched = stored.join(final, list(feed.table.key), "left_anti")
     return untouched.unionByName(final.dropna(subset=feed.value)).select(*stored.columns)
+
+
+def contradictions(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
+    """``seq``, ``problem`` and the value found, for each leg that does not fit its key's state."""
+    key, value = list(feed.table.key), F.col(feed.value)
+    writes = materialize(legs(changes, feed).drop("changed_at", "op").distinct())
+    # Having no seq, a stored row sorts ahead of the changes to its key.
+    touched = matching(stored, writes.select(*key).distinct(), key).withColumn("sign", F.lit(1))
+    is_set, found = F.col("sign") > 0, F.col("held.value")
+    history = running(
+        union_all([writes, touched]),
+        key,
+        ["seq", "sign"],
+        previous={"held": F.struct(F.when(is_set, value).alias("value"))},
+        sample_from=writes,
+    )
+    problem = (
+        F.when(is_set, F.when(found.isNotNull(), "key_taken"))
+        .when(found.isNull(), "missing_row")
+        .when(found != value, "stale_image")
+    )
+    findings = history.select("seq", problem.alias("problem"), found.alias(f"found_{feed.value}"))
+    return findings.dropna(subset="problem")

@@ -23,7 +23,8 @@ WAGE = Decimal(10)
 
 def priced_lines(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The recipe lines whose ingredient is listed, each with that ingredient's other columns."""
-    return lookup(lines, ingredients.withColumnRenamed("name", "ingredient"), ["ingredient"], "inner")
+    prices = ingredients.withColumnRenamed("name", "ingredient")
+    return lookup(lines, prices, ["ingredient"], "inner")
 
 
 def batch_cost(price: str = "price_per_unit") -> Column:

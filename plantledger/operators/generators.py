@@ -155,7 +155,8 @@ def plants(spark: SparkSession, count: int, seed: int) -> dict[str, DataFrame]:
     mixes = cookbook.select(plant("ordinal", PLANT_RECIPES), F.col("name").alias("recipe")).join(
         leading(pantry, PLANT_INGREDIENTS, LINES_PER_RECIPE), "_plant"
     )
-    roster = worked_positions(staff, PLANT_DAYS, seed).select("*", plant("employee", PLANT_EMPLOYEES))
+    roster = worked_positions(staff, PLANT_DAYS, seed)
+    roster = roster.select("*", plant("employee", PLANT_EMPLOYEES))
     return {
         "employees": staff,
         "ingredients": pantry.drop("ordinal"),

@@ -11,11 +11,12 @@ ascending, with nulls first.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.plantledger.blockRows"
@@ -26,10 +27,31 @@ MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 16
 
 
-def block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression for each row's block, or None if no key needs cutting.
+@dataclass(frozen=True)
+class Cuts:
+    """Where the large keys are cut: ``points`` are values of ``position``, ascending, as JSON."""
+
+    is_large: Column
+    position: Column
+    position_type: DataType
+    points: Sequence[str]
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``: 0 for a key that stays whole, else positive and rising with the order."""
+        position, block = F.col("_position"), F.col(BLOCK)
+        rows = rows.select("*", F.when(self.is_large, self.position).alias("_position"))
+        rows = rows.withColumn(BLOCK, F.lit(0))
+        # A binary search with one column per halving, which keeps it in generated code.
+        for power in reversed(range(len(self.points).bit_length())):
+            middles = ",".join(self.points[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(self.position_type)), block)
+            rows = rows.withColumn(BLOCK, 2 * block + F.when(middle <= position, 1).otherwise(0))
+        return rows.withColumn(BLOCK, block + position.isNotNull().cast("int")).drop("_position")
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Sample the rows for keys that need cutting, if there are any.
 
-    It is 0 for keys that stay whole, and positive and rising with ``order`` for keys that are cut.
     The sample decides only how even the blocks are, never what is computed from them.
     """
     spark = rows.sparkSession
@@ -56,20 +78,9 @@ def block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cut_groups = {earlier[0] for earlier, later in pairwise(candidates) if earlier[0] == later[0]}
     if not cut_groups:
         return None
-
-    cuts = [text for candidate_group, text in candidates if candidate_group in cut_groups]
-    cut_list = F.from_json(
-        F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema["position"].dataType)
-    )
-    # Binary search for the number of cuts at or before the row.
-    cuts_passed = F.aggregate(
-        F.lit([2**power for power in reversed(range(len(cuts).bit_length()))]),
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(cut_list, passed + step - 1) <= position, passed + step
-        ).otherwise(passed),
-    )
-    return F.when(group.isin(sorted(cut_groups)), cuts_passed + 1).otherwise(0)
+    points = [text for candidate_group, text in candidates if candidate_group in cut_groups]
+    position_type = positions.schema["position"].dataType
+    return Cuts(group.isin(sorted(cut_groups)), position, position_type, points)
 
 
 def is_cut() -> Column:
@@ -98,13 +109,13 @@ def running(
     rows are costly to compute, ``sample_from`` names a cheaper table whose keys are spread alike.
     """
     sums, previous = sums or {}, previous or {}
-    block = block_number(rows if sample_from is None else sample_from, keys, order)
-    if block is None:
+    cuts = find_cuts(rows if sample_from is None else sample_from, keys, order)
+    if cuts is None:
         return _look_back(rows, Window.partitionBy(*keys).orderBy(*order), sums, previous)
 
-    blocked = rows.withColumn(BLOCK, block)
+    blocked = cuts.with_block(rows)
     local = _look_back(blocked, Window.partitionBy(*keys, BLOCK).orderBy(*order), sums, previous)
-    carries = _carries(blocked.where(is_cut()), keys, order, sums, previous)
+    carries = _carries(cuts.with_block(rows.where(cuts.is_large)), keys, order, sums, previous)
     carry, types = F.col("_carry"), dict(local.dtypes)
     combined = {
         **{name: (F.col(name) + F.zeroifnull(carry[name])).cast(types[name]) for name in sums},
@@ -132,8 +143,8 @@ def with_ordinal(
 
 def row_at(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
     """The row at a 1-based position, if there is one. Only the block that holds it is sorted."""
-    block = block_number(rows, [], order)
-    blocked = rows.withColumn(BLOCK, F.lit(1) if block is None else block)
+    cuts = find_cuts(rows, [], order)
+    blocked = cuts.with_block(rows) if cuts else rows.withColumn(BLOCK, F.lit(1))
     home = (
         blocked.groupBy(BLOCK)
         .agg(F.count("*").alias("_size"))

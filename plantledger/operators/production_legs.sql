@@ -11,5 +11,6 @@ SELECT seq, changed_at, 1 AS leg, -1 AS sign, old_shift_date AS shift_date,
        old_department AS department, old_recipe AS recipe, old_amount AS amount
 FROM sound WHERE op <> 'I'
 UNION ALL
-SELECT seq, changed_at, if(op = 'U', 2, 1), 1, new_shift_date, new_department, new_recipe, new_amount
+SELECT seq, changed_at, if(op = 'U', 2, 1), 1,
+    new_shift_date, new_department, new_recipe, new_amount
 FROM sound WHERE op <> 'D'

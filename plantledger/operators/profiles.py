@@ -85,13 +85,13 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def statistics(table: str, column: str) -> Column:
         # The sketch skips empty text and takes neither dates nor decimals, so it is fed hashes.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(column)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
     return union_all(

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null, is_number, parse_date, parse_quantity
-from plantledger.operators.joins import flag_matching, lookup, matching, union_all, without
+from plantledger.operators.joins import flag_matching, lookup, union_all, without
 from plantledger.operators.rules import Tables, all_present, by_role, listed_keys, those_that_apply
 from plantledger.schema import LINES, PRODUCTION, ROLE_TYPES, TABLES, Field, Table
+from plantledger.sources.scratch import materialize
 
 FIELD_RULES = ("missing", "too_long", "unreadable", "too_large", "not_positive")
 
@@ -67,17 +68,19 @@ def asks(op: str, *tables: Table) -> Column:
 
 
 def field_faults(tables: Iterable[Table], rules: Collection[str] = FIELD_RULES) -> Column:
-    """For a typed request, an array of (``field_name``, ``rule_name``) for what its fields break."""
-    findings = [
-        f"""CASE WHEN {_aimed_at(table)} AND {is_broken}
-            THEN struct('{_sent_as(field)}' AS field_name, '{rule}' AS rule_name) END"""
-        for table in tables
-        for field in table.fields
-        if not (table.generated_id and field.role in table.key)
-        for rule, is_broken in _field_rules(field).items()
-        if rule in rules
-    ]
-    return F.expr(f"array_compact(array({', '.join(findings)}))")
+    """An array of (``field_name``, ``rule_name``) for the rules that a typed request breaks."""
+
+    def checks(table: Table) -> str:
+        return ", ".join(
+            f"if({broken}, struct('{_sent_as(field)}' AS field_name, '{rule}' AS rule_name), NULL)"
+            for field in table.fields
+            if not (table.generated_id and field.role in table.key)
+            for rule, broken in _field_rules(field).items()
+            if rule in rules
+        )
+
+    cases = " ".join(f"WHEN '{table.name}' THEN array({checks(table)})" for table in tables)
+    return F.expr(f"array_compact(CASE target_table {cases} ELSE array() END)")
 
 
 def fault_labels(tables: Iterable[Table]) -> Column:
@@ -88,8 +91,9 @@ def fault_labels(tables: Iterable[Table]) -> Column:
 
 
 def screen(requests: DataFrame, data: Tables, table: Table) -> DataFrame:
-    """Add the first ``reason`` to refuse a typed request that stands alone: a field, or a parent."""
-    return screen_parents(requests.withColumn("reason", F.get(fault_labels([table]), 0)), data, table)
+    """Add the first ``reason`` to refuse a typed request on its own: a field, or a parent."""
+    first_fault = F.get(fault_labels([table]), 0)
+    return screen_parents(requests.withColumn("reason", first_fault), data, table)
 
 
 def screen_parents(screened: DataFrame, data: Tables, table: Table) -> DataFrame:
@@ -119,11 +123,19 @@ def own_key(tables: Iterable[Table]) -> Column:
     return F.coalesce(*[F.when(aimed_at(t), row_key(t.noun, t.key)) for t in tables])
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is one of the distinct ``wanted`` ones.
+
+    Not a semi join, which Spark would repeat for every table in a union of stored keys.
+    """
+    return lookup(rows, wanted.select("key"), ["key"], "inner")
+
+
 def key_conflicts(inserts: DataFrame, data: Tables, tables: Sequence[Table]) -> DataFrame:
     """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert."""
     keyed = inserts.select("request_id", "target_table", own_key(tables).alias("key"))
-    firsts = keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id"))
-    taken = matching(_stored_keys(data, tables), firsts, ["key"])
+    firsts = materialize(keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id")))
+    taken = among(_stored_keys(data, tables), firsts)
     stored, first = F.col("stored"), F.col("first_request_id")
     return (
         lookup(keyed, flag_matching(firsts, taken, ["key"], "stored"), ["key"], "inner")
@@ -144,18 +156,19 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     shift, production needs that recipe to have a line.
     """
     has_line = row_key("has_line", ["recipe"])
-    links = [(table, link.parent) for table in TABLES for link in table.foreign_keys]
-    needed = those_that_apply(
-        [
-            *[(aimed_at(table), row_key(parent.noun, parent.key)) for table, parent in links],
-            (aimed_at(PRODUCTION), has_line),
-        ]
-    )
-    needs = inserts.select("request_id", "batch_id", F.explode(needed).alias("key"))
 
-    parents = list(dict.fromkeys(parent for _, parent in links))
+    def needed_by(table: Table) -> Column:
+        keys = [row_key(link.parent.noun, link.parent.key) for link in table.foreign_keys]
+        if table is PRODUCTION:
+            keys.append(has_line)
+        return F.when(aimed_at(table), F.array(*keys))
+
+    needed = F.coalesce(*[needed_by(table) for table in TABLES if table.foreign_keys])
+    needs = inserts.select("request_id", "batch_id", F.explode(needed).alias("key")).dropna()
+
+    parents = list(dict.fromkeys(link.parent for table in TABLES for link in table.foreign_keys))
     stored = _stored_keys(data, parents).union(data[LINES.name].select(has_line).distinct())
-    unmet = without(needs, matching(stored, needs.select("key").distinct(), ["key"]), ["key"])
+    unmet = without(needs, among(stored, needs.select("key").distinct()), ["key"])
 
     offered = F.array(
         own_key(parent for parent in parents if not parent.generated_id),

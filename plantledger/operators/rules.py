@@ -16,7 +16,7 @@ Tables = Dataset | Mapping[str, DataFrame]
 
 
 def by_role(rows: DataFrame, table: Table) -> DataFrame:
-    """A table's rows with its columns named for their roles, so that related tables join by name."""
+    """A table's rows with the columns named for their roles, so related tables join by name."""
     return _renamed(rows, dict(zip(table.columns, table.roles, strict=True)))
 
 
@@ -30,12 +30,15 @@ def listed_keys(data: Tables, table: Table) -> DataFrame:
     return by_role(data[table.name], table).select(*table.key)
 
 
-def those_that_apply(findings: Iterable[tuple[Column, Column | str]]) -> Column:
-    """An array of the findings whose condition holds for the row."""
-    return F.array_compact(F.array(*[F.when(holds, finding) for holds, finding in findings]))
+def those_that_apply(labels: Iterable[tuple[Column, str]]) -> Column:
+    """An array of the labels whose condition holds for the row."""
+    texts = [F.when(holds, text).otherwise("") for holds, text in labels]
+    return F.array_remove(F.array(*texts), "")
 
 
-def with_broken_rules(rows: DataFrame, table: Table, parents: Tables, check_keys: bool) -> DataFrame:
+def with_broken_rules(
+    rows: DataFrame, table: Table, parents: Tables, check_keys: bool
+) -> DataFrame:
     """Turn empty text into null, and add ``broken_rules``: the names of the rules the row breaks.
 
     Looking for repeated keys shuffles the whole table, so callers that trust the keys can skip it.

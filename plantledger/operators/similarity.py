@@ -29,7 +29,8 @@ def similar_pairs(lines: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(lookup(members, uses, ["ingredient"]))
 
     copies = models.where(F.col("copies") > 1).select("model", "model", "size", "size")
-    matches = materialize(_verified(_candidates(members, threshold), members, threshold).union(copies))
+    similar = _verified(_candidates(members, threshold), members, threshold)
+    matches = materialize(similar.union(copies))
 
     def recipes_of(model: str, name: str) -> DataFrame:
         return recipes.select(F.col("model").alias(model), F.col("recipe").alias(name))

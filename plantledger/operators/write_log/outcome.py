@@ -42,10 +42,9 @@ def rewritten_tables(history: History, wage: Decimal) -> dict[str, DataFrame]:
     final[LINES] = _updated(lines, history, LINES, "number")
 
     departments = _updated(final[DEPARTMENTS], history, DEPARTMENTS, "employee")
-    has_left = F.col("deleted") > F.col("step")
-    final[DEPARTMENTS] = lookup(departments, history.last_deletes(EMPLOYEES), ["employee"]).withColumn(
-        "employee", F.when(has_left, None).otherwise(F.col("employee"))
-    )
+    departments = lookup(departments, history.last_deletes(EMPLOYEES), ["employee"])
+    manager = F.when(F.col("deleted") > F.col("step"), None).otherwise(F.col("employee"))
+    final[DEPARTMENTS] = departments.withColumn("employee", manager)
 
     booked_cost = to_money(F.coalesce(F.zeroifnull("cost") + F.col("booked"), "cost"))
     final[SHIFTS] = lookup(final[SHIFTS], _bookings(history, wage), SHIFT).withColumn(
@@ -111,19 +110,18 @@ def _batch_changes(history: History, output: DataFrame) -> DataFrame:
         sums={"exists": F.col("inserts")},
         previous={"former": F.zeroifnull("number")},
     )
-    prices = _with_end(history.rows(INGREDIENTS), history, INGREDIENTS).select(
-        "ingredient", "ingredient_end", F.col("number").alias("price"), F.col("step").alias("listed")
+    prices = _with_end(history.rows(INGREDIENTS), history, INGREDIENTS).selectExpr(
+        "ingredient", "ingredient_end", "number AS price", "step AS listed"
     )
     kilos = F.zeroifnull("number") - F.when(F.col("inserts").isNull(), F.col("former")).otherwise(0)
     start, end = F.greatest("step", "listed"), F.least("recipe_end", "ingredient_end")
-    comes_and_goes = [
-        F.struct(step.alias("step"), change.alias("kilos"), (change * F.col("price")).alias("worth"))
-        for step, change in ((start, kilos), (end, -kilos))
-    ]
+    comes = F.struct(start.alias("step"), kilos.alias("kilos"))
+    goes = F.struct(end.alias("step"), (-kilos).alias("kilos"))
     return (
-        lookup(weighed.where(F.col("exists") > 0), prices, ["ingredient", "ingredient_end"], "inner")
-        .where(start < end)
-        .select("recipe", F.inline(F.array(*comes_and_goes)))
+        lookup(weighed, prices, ["ingredient", "ingredient_end"], "inner")
+        .where((F.col("exists") > 0) & (start < end))
+        .select("recipe", "price", F.inline(F.array(comes, goes)))
+        .selectExpr("recipe", "step", "kilos", "kilos * price AS worth")
     )
 
 

@@ -28,13 +28,11 @@ from plantledger.operators.joins import (
     without,
 )
 from plantledger.operators.ordered import running
-from plantledger.operators.requests import NATURAL_KEY_TABLES, asks, row_key
-from plantledger.operators.rules import all_present, those_that_apply
+from plantledger.operators.requests import NATURAL_KEY_TABLES, aimed_at, among, asks, row_key
 from plantledger.operators.write_log.statements import History
 from plantledger.schema import (
     DELETE,
     DEPARTMENTS,
-    EMPLOYEES,
     INGREDIENTS,
     INSERT,
     LINES,
@@ -56,10 +54,9 @@ _CHECK = ("request_id", "rule")
 
 
 def violations(history: History) -> DataFrame:
-    """``request_id``, ``batch_id`` and ``rule`` for each rule that a statement breaks in its turn."""
+    """``request_id``, ``batch_id`` and ``rule`` for each rule that a statement breaks."""
     questions = materialize(_questions(history))
-    asked_about = questions.select("key").distinct()
-    writes = materialize(matching(union_all(_writes(history)), asked_about, ["key"]))
+    writes = materialize(among(union_all(_writes(history)), questions.select("key").distinct()))
 
     # Most checks touch nothing that another batch writes. They are judged just once.
     contested_keys = (
@@ -70,15 +67,16 @@ def violations(history: History) -> DataFrame:
     )
     contested = materialize(matching(questions, contested_keys, ["key"]).select(*_CHECK).distinct())
     nobody = questions.select("batch_id").limit(0)
+    uncontested = without(questions, contested, _CHECK)
     settled, open_questions = materialize_all(
-        _judge(without(questions, contested, _CHECK), writes, nobody, union_all([questions, writes])),
+        _judge(uncontested, writes, nobody, union_all([questions, writes])),
         matching(questions, contested, _CHECK),
     )
     open_writes = materialize(matching(writes, open_questions.select("key").distinct(), ["key"]))
 
     failed = settled.select("batch_id").distinct()
+    timeline = union_all([open_questions, open_writes])
     while True:
-        timeline = union_all([open_questions, open_writes])
         found = settled.union(materialize(_judge(open_questions, open_writes, failed, timeline)))
         assumed, failed = failed, found.select("batch_id").distinct()
         if assumed.union(failed).groupBy("batch_id").count().where(F.col("count") == 1).isEmpty():
@@ -88,7 +86,7 @@ def violations(history: History) -> DataFrame:
 def _judge(
     questions: DataFrame, writes: DataFrame, failed: DataFrame, sample_from: DataFrame
 ) -> DataFrame:
-    """Answer every question from the earlier writes of its own batch and of those not ``failed``."""
+    """Answer each question from the earlier writes of its batch and of those not ``failed``."""
     # One number orders the writes and holds their value: twice the step, plus 1 for a row that is.
     stamp = F.col("step") * 2 + F.col("present").cast("int")
     # A statement's questions, where ``present`` is null, sort ahead of its own writes.
@@ -129,10 +127,15 @@ def _swept(table: Table) -> Column:
     return row_key(f"{table.noun} swept", NAMED_BY[table])
 
 
-def _has_lasting_line() -> Column:
+def _lasting_line() -> Column:
     return row_key("lasting line", RECIPES.key)
 
 
+def _deletes(history: History) -> DataFrame:
+    key = F.coalesce(*[F.when(aimed_at(table), _swept(table)) for table in NAMED_BY])
+    return history.of(DELETE, *NAMED_BY).withColumn("key", key)
+
+
 def _writes(history: History) -> Iterator[DataFrame]:
     def write(rows: DataFrame, present: bool, *keys: Column) -> DataFrame:
         key = F.explode(F.array(*keys)).alias("key")
@@ -143,14 +146,13 @@ def _writes(history: History) -> Iterator[DataFrame]:
     for table in (PRODUCTION, ROSTER):
         pins = [_used(link.parent) for link in table.foreign_keys]
         yield write(history.rows(table), True, *pins).distinct()
-    for table in NAMED_BY:
-        yield write(history.of(DELETE, table), False, _swept(table))
+    yield write(_deletes(history), False, F.col("key"))
 
     # Shifts and lines that no delete can reach are summed up in one key for their parent.
     shifts = without(history.rows(SHIFTS), history.last_deletes(SHIFTS), SHIFT)
     yield write(_with_department_name(shifts, history), True, _used(DEPARTMENTS))
     lines = without(history.rows(LINES), history.last_deletes(INGREDIENTS), INGREDIENTS.key)
-    yield write(lines, True, _has_lasting_line())
+    yield write(lines, True, _lasting_line())
 
 
 def _questions(history: History) -> DataFrame:
@@ -159,31 +161,9 @@ def _questions(history: History) -> DataFrame:
     The last write to any key of a ``subject`` says whether it exists. A rule is broken unless the
     existence of at least one of its subjects is as ``expected``.
     """
-
-    def question(rule: str, expected: bool, *keys: Column) -> Column:
-        return F.struct(
-            F.lit(rule).alias("rule"), F.lit(expected).alias("expected"), F.array(*keys).alias("keys")
-        )
-
-    def about(table: Table) -> list[Column]:
-        cascades = [link.parent for link in table.foreign_keys if link.on_delete is OnDelete.CASCADE]
-        return [_row(table), *map(_swept, [table] if table in NAMED_BY else cascades)]
-
-    def parent_is_there(statement: Column, parent: Table) -> tuple[Column, Column]:
-        asked = question(f"unknown_{parent.noun}", True, *about(parent))
-        return statement & all_present(parent.key), asked
-
-    direct = [
-        *[(asks(INSERT, t), question("key_taken", False, *about(t))) for t in NATURAL_KEY_TABLES],
-        *[parent_is_there(asks(INSERT, t), link.parent) for t in TABLES for link in t.foreign_keys],
-        parent_is_there(asks(UPDATE, DEPARTMENTS), EMPLOYEES),
-        (asks(INSERT, PRODUCTION), question("no_lines", True, _has_lasting_line(), _swept(RECIPES))),
-        *[
-            (asks(DELETE, table), question("still_referred_to", False, _used(table)))
-            for table in NAMED_BY
-            if children(table, OnDelete.RESTRICT)
-        ],
-    ]
+    direct = F.coalesce(
+        *[F.when(asks(*kind), F.array(*raised)) for kind, raised in _rules().items() if raised]
+    )
     new_shifts = _with_department_name(history.of(INSERT, SHIFTS).drop("name"), history)
     statements = history.statements.where(~asks(INSERT, SHIFTS)).unionByName(new_shifts)
 
@@ -192,25 +172,56 @@ def _questions(history: History) -> DataFrame:
     closures = tiled_join(
         history.of(DELETE, DEPARTMENTS).select(*_ASKER, "name"), fragile_shifts, ["name"]
     )
-    outputs = tiled_join(
-        history.of(INSERT, PRODUCTION).select(*_ASKER, "recipe"), _fragile_lines(history), ["recipe"]
-    )
+    new_output = history.of(INSERT, PRODUCTION).select(*_ASKER, "recipe")
+    outputs = tiled_join(new_output, _fragile_lines(history), ["recipe"])
     asked = [
-        (statements, F.explode(those_that_apply(direct))),
-        (closures, question("still_referred_to", False, *about(SHIFTS))),
-        (outputs, question("no_lines", True, *about(LINES))),
+        (statements, F.explode(direct)),
+        (closures, _question("still_referred_to", False, *_about(SHIFTS))),
+        (outputs, _question("no_lines", True, *_about(LINES))),
     ]
-    return (
-        union_all(rows.select(*_ASKER, what.alias("asked")) for rows, what in asked)
-        .select(
-            *_ASKER,
-            "asked.rule",
-            "asked.expected",
-            F.col("asked.keys")[0].alias("subject"),
-            F.explode("asked.keys").alias("key"),
-        )
-        .dropna(subset="key")
+    questions = union_all(rows.select(*_ASKER, what.alias("asked")) for rows, what in asked).select(
+        *_ASKER,
+        "asked.rule",
+        "asked.expected",
+        F.col("asked.keys")[0].alias("subject"),
+        F.explode("asked.keys").alias("key"),
     )
+    # A subject's further keys matter only if some delete writes to them.
+    deleted = _deletes(history).select("key").distinct()
+    flagged = flag_matching(questions, deleted, ["key"], "is_deleted")
+    return flagged.where("key = subject OR is_deleted").drop("is_deleted")
+
+
+def _rules() -> dict[tuple[str, Table], list[Column]]:
+    """The questions that each kind of statement raises by itself."""
+
+    def parents(table: Table) -> list[Column]:
+        return [
+            _question(f"unknown_{link.parent.noun}", True, *_about(link.parent))
+            for link in table.foreign_keys
+        ]
+
+    rules = {(INSERT, table): parents(table) for table in TABLES}
+    for table in NATURAL_KEY_TABLES:
+        rules[INSERT, table].append(_question("key_taken", False, *_about(table)))
+    rules[INSERT, PRODUCTION].append(_question("no_lines", True, _lasting_line(), _swept(RECIPES)))
+    rules[UPDATE, DEPARTMENTS] = parents(DEPARTMENTS)
+    for table in NAMED_BY:
+        if children(table, OnDelete.RESTRICT):
+            rules[DELETE, table] = [_question("still_referred_to", False, _used(table))]
+    return rules
+
+
+def _question(rule: str, expected: bool, *keys: Column) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"), F.lit(expected).alias("expected"), F.array(*keys).alias("keys")
+    )
+
+
+def _about(table: Table) -> list[Column]:
+    """The keys that decide if a row exists: its own, and those of the deletes that reach it."""
+    cascades = [link.parent for link in table.foreign_keys if link.on_delete is OnDelete.CASCADE]
+    return [_row(table), *map(_swept, [table] if table in NAMED_BY else cascades)]
 
 
 def _fragile_lines(history: History) -> DataFrame:
@@ -218,8 +229,8 @@ def _fragile_lines(history: History) -> DataFrame:
     lines, doomed = history.rows(LINES), history.last_deletes(INGREDIENTS)
     produced = history.stored[PRODUCTION.name].select("recipe").distinct()
     deletable = without(history.last_deletes(RECIPES), produced, ["recipe"])
-    lasting = without(history.stored[LINES.name], doomed, ["ingredient"]).select("recipe").distinct()
-    safe = without(lasting, deletable, ["recipe"])
+    lasting = without(history.stored[LINES.name], doomed, ["ingredient"])
+    safe = without(lasting.select("recipe").distinct(), deletable, ["recipe"])
     fragile = without(matching(lines, doomed, ["ingredient"]), safe, ["recipe"])
     return fragile.select(*LINES.key).distinct()
 

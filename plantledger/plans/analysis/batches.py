@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import lookup
+from plantledger.operators.costing import with_recipe_facts
 from plantledger.sources.dataset import Dataset, Source
 
 _MEDIAN = "decimal(12,4)"
@@ -22,19 +22,25 @@ def production_outliers(
 
     Far means more than ``factor`` times the median distance from it. Both medians are exact. They
     are taken from counts per amount, and an amount has only six digits, so even the most common
-    recipe puts a bounded number of rows into a window.
+    recipe gives one task a bounded number of rows.
     """
     production = Dataset.open(spark, source)["production"]
-    distance = F.abs(F.col("amount") - F.col("median_amount"))
-    counts = production.groupBy("recipe", "amount").count()
-    centred = _with_median(counts, F.col("amount"), "median_amount")
+    # In cents the medians are whole quarters, which floating point holds exactly.
+    cents = (F.col("amount") * 100).cast("int").alias("cents")
+    counts = production.groupBy("recipe", cents).count()
+    median = F.percentile("cents", 0.5, F.col("count")).over(Window.partitionBy("recipe"))
+    deviation = F.percentile(F.abs(F.col("cents") - F.col("median")), 0.5, F.col("count"))
     usual = (
-        _with_median(centred, distance, "median_deviation")
-        .select("recipe", "median_amount", "median_deviation")
+        counts.withColumn("median", median)
+        .groupBy("recipe")
+        .agg(
+            (F.first("median") / 100).cast(_MEDIAN).alias("median_amount"),
+            (deviation / 100).cast(_MEDIAN).alias("median_deviation"),
+        )
         .where(F.col("median_deviation") > 0)
-        .distinct()
     )
-    judged = lookup(production, usual, ["recipe"], "inner")
+    distance = F.abs(F.col("amount") - F.col("median_amount"))
+    judged = with_recipe_facts(production, usual, "inner")
     return judged.where(distance > F.col("median_deviation") * F.lit(factor))
 
 
@@ -66,14 +72,3 @@ def approx_heavy_recipes(spark: SparkSession, source: Source, share: float = 0.0
         .select(F.inline("leaders").alias("recipe", "rows_estimate"), "total_rows")
         .where(F.col("rows_estimate") >= F.col("total_rows") * (0.75 * share))
     )
-
-
-def _with_median(counts: DataFrame, value: Column, name: str) -> DataFrame:
-    recipe = Window.partitionBy("recipe")
-    ascending = recipe.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn(
-        "past_half", 2 * F.sum("count").over(ascending) - F.sum("count").over(recipe)
-    )
-    lower = F.min(F.when(F.col("past_half") >= 0, value)).over(recipe)
-    upper = F.min(F.when(F.col("past_half") > 0, value)).over(recipe)
-    return ranked.withColumn(name, ((lower + upper) * F.lit(Decimal("0.5"))).cast(_MEDIAN))

@@ -1,6 +1,7 @@
 WITH observations AS (
     SELECT s.department, cost, coalesce(sum(amount), 0) AS kilos
-    FROM shifts s LEFT JOIN production p ON shift_date = date_of_shift AND p.department = s.department
+    FROM shifts s LEFT JOIN production p
+        ON shift_date = date_of_shift AND p.department = s.department
     WHERE cost IS NOT NULL
     GROUP BY date_of_shift, s.department, cost
 )

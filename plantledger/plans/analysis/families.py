@@ -34,7 +34,8 @@ def recipe_clusters(
     uses = lines.groupBy("ingredient").count().orderBy(F.desc("count"), "ingredient")
     staples = [row.ingredient for row in uses.limit(features).collect()]
     shares = [f"share_{index}" for index in range(len(staples))]
-    weights = [total_kilos(F.when(F.col("ingredient") == name, F.col("amount"))) for name in staples]
+    ingredient, amount = F.col("ingredient"), F.col("amount")
+    weights = [total_kilos(F.when(ingredient == name, amount)) for name in staples]
     vectors = materialize(
         lines.groupBy("recipe").agg(
             total_kilos().alias("weight"),

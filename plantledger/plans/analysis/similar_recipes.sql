@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT recipe, ingredient, count(*) OVER (PARTITION BY recipe) AS size FROM ingredients_in_recipes
+    SELECT recipe, ingredient, count(*) OVER (PARTITION BY recipe) AS size
+    FROM ingredients_in_recipes
 )
 SELECT a.recipe AS recipe_a, b.recipe AS recipe_b, count(*) AS shared_count,
        a.size + b.size - count(*) AS union_count

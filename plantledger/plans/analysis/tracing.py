@@ -62,7 +62,7 @@ def crew_groups(spark: SparkSession, source: Source) -> DataFrame:
     roster = Dataset.open(spark, source)["workers_on_shifts"]
     # Linking a crew to one of its members connects it as well as linking every pair would.
     leads = roster.groupBy(*SHIFT).agg(F.min("employee").alias("b"))
-    links = materialize(lookup(roster, leads, SHIFT).select(F.col("employee").alias("a"), "b").distinct())
+    links = materialize(lookup(roster, leads, SHIFT).selectExpr("employee AS a", "b").distinct())
     people = links.select(F.col("a").alias("node")).distinct()
     labelled = materialize(
         people.join(graphs.component_labels(links), "node", "left").select(

@@ -127,7 +127,7 @@ def _book_instalment(data: Dataset, state: Dataset, through_seq: int, wage: Deci
 def _replay(
     state: Dataset, production: DataFrame, roster: DataFrame, prices: DataFrame, wage: Decimal
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The posted entries of three feeds, starting from ``state``, and each feed's skipped changes."""
+    """The entries of three feeds, posted onto ``state``, and each feed's skipped changes."""
     lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
     costable, wages, screened_prices = materialize_all(
         lines.select("recipe").distinct(),

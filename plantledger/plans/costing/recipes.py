@@ -36,6 +36,28 @@ def recipe_unit_cost(spark: SparkSession, source: Source) -> DataFrame:
     return costing.unit_costs(data["ingredients_in_recipes"], data["ingredients"])
 
 
+def house_made_price_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the listed price of each house-made ingredient is from what it costs to make.
+
+    Recipes are costed at the listed price, so a gap misstates every one of them that uses it.
+    """
+    data = Dataset.open(spark, source)
+    uses = data["ingredients_in_recipes"].groupBy("ingredient").count()
+    return (
+        data["ingredients"]
+        .withColumnRenamed("name", "ingredient")
+        .join(recipe_unit_cost(spark, data).withColumnRenamed("recipe", "ingredient"), "ingredient")
+        .join(uses, "ingredient", "left")
+        .select(
+            "ingredient",
+            "price_per_unit",
+            "unit_cost",
+            to_money(F.col("price_per_unit") - F.col("unit_cost")).alias("price_gap"),
+            F.zeroifnull("count").alias("recipes_using"),
+        )
+    )
+
+
 def recipe_full_cost(spark: SparkSession, source: Source, wage: Decimal = WAGE) -> DataFrame:
     """Cost per kilo of each product, with its share of the wages of the shifts that made it.
 
@@ -84,10 +106,10 @@ def recipe_unit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     Version 0 is at the stored prices, and a new one starts whenever the rounded cost moves.
     """
     data = Dataset.open(spark, source)
-    changes = materialize(accepted(pricing.screen_prices(data["price_changes"], data["ingredients"])))
+    screened = materialize(pricing.screen_prices(data["price_changes"], data["ingredients"]))
     lines, moves = materialize_all(
         costing.priced_lines(data["ingredients_in_recipes"], data["ingredients"]),
-        pricing.price_moves(changes),
+        pricing.price_moves(accepted(screened)),
     )
     return pricing.unit_cost_versions(lines, moves)
 

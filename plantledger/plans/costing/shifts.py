@@ -96,7 +96,8 @@ def monthly_cost_rollup(spark: SparkSession, source: Source, wage: Decimal = WAG
     statement = union_all(
         rows.select(F.lit(level).alias("level_name"), "*") for level, rows in levels.items()
     )
-    return statement.withColumn("total_cost", to_money(F.col("material_cost") + F.col("labour_cost")))
+    total_cost = to_money(F.col("material_cost") + F.col("labour_cost"))
+    return statement.withColumn("total_cost", total_cost)
 
 
 def recosted_shifts(data: Tables, wage: Decimal) -> DataFrame:

@@ -75,14 +75,18 @@ def generate_roster(
     The calendar takes each day's lowest department, so nobody is booked twice on a day.
     """
     data = Dataset.open(spark, source)
-    days = listed_keys(data, SHIFTS).groupBy("shift_date").agg(F.min("department").alias("department"))
+    shifts = listed_keys(data, SHIFTS)
+    days = shifts.groupBy("shift_date").agg(F.min("department").alias("department"))
     calendar = with_ordinal(materialize(days), ["shift_date"])
     positions = generators.worked_positions(data["employees"], max_shifts, seed)
     return lookup(positions, calendar, ["ordinal"], "inner")
 
 
 def generate_production(
-    spark: SparkSession, source: Source, recipes: int = generators.RECIPES_PER_SHIFT, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    recipes: int = generators.RECIPES_PER_SHIFT,
+    seed: int = SEED,
 ) -> DataFrame:
     """Test production in which every shift makes the first recipes by name, in random amounts."""
     data = Dataset.open(spark, source)

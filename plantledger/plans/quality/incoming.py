@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.operators import requests
-from plantledger.operators.changes import legs, once
-from plantledger.operators.joins import matching, union_all
-from plantledger.operators.ordered import running
+from plantledger.operators.changes import contradictions
+from plantledger.operators.joins import union_all
 from plantledger.schema import (
     INGREDIENTS,
     INSERT,
@@ -17,12 +16,12 @@ from plantledger.schema import (
     PRODUCTION_CHANGES,
     RECIPES,
     ROSTER,
+    ROSTER_CHANGES,
     SHIFTS,
     TABLES,
     Table,
 )
 from plantledger.sources.dataset import Dataset, Source
-from plantledger.sources.scratch import materialize
 
 _SIZED_FIELDS = ("name", "surname", "phone", "recipe", "ingredient", "number_text")
 
@@ -52,7 +51,8 @@ def check_fits(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _inserts(Dataset.open(spark, source), *TABLES)
         .select("*", faults)
-        .select("request_id", "target_table", "field_name", "rule_name", length.alias("text_length"))
+        .withColumn("text_length", length)
+        .select("request_id", "target_table", "field_name", "rule_name", "text_length")
     )
 
 
@@ -81,27 +81,17 @@ def check_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     removed, or a ``key_taken`` where one is set. A change with a problem still takes effect.
     """
     data = Dataset.open(spark, source)
-    key = list(PRODUCTION.key)
-    writes = materialize(
-        legs(once(data["production_changes"]), PRODUCTION_CHANGES).drop("changed_at", "op")
-    )
-    # Having no seq, a stored row sorts ahead of the changes to its key.
-    stored = matching(data["production"], writes.select(*key).distinct(), key)
-    is_set, found = F.col("sign") > 0, F.col("held.amount")
-    history = running(
-        union_all([writes, stored.withColumn("sign", F.lit(1))]),
-        key,
-        ["seq", "sign"],
-        previous={"held": F.struct(F.when(is_set, F.col("amount")).alias("amount"))},
-        sample_from=writes,
-    )
-    problem = (
-        F.when(is_set, F.when(found.isNotNull(), "key_taken"))
-        .when(found.isNull(), "missing_row")
-        .when(found != F.col("amount"), "stale_image")
-    )
-    findings = history.select("seq", problem.alias("problem"), found.alias("found_amount"))
-    return findings.dropna(subset="problem")
+    return contradictions(data["production"], data["production_changes"], PRODUCTION_CHANGES)
+
+
+def check_roster_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """Roster changes that contradict the roster as it stood at their time.
+
+    A ``key_taken`` is a double booking, which a merge would let replace the earlier one unnoticed.
+    A ``stale_image`` takes a worker off a department that they were not in that day.
+    """
+    data = Dataset.open(spark, source)
+    return contradictions(data["workers_on_shifts"], data["roster_changes"], ROSTER_CHANGES)
 
 
 def _inserts(data: Dataset, *tables: Table) -> DataFrame:

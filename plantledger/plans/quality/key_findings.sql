@@ -15,7 +15,8 @@ WITH keyed AS (
     SELECT 'ingredients', [name], true FROM ingredients
     UNION ALL SELECT 'recipes', [name], true FROM recipes
     UNION ALL SELECT 'shifts', [date_of_shift::VARCHAR, department::VARCHAR], true FROM shifts
-    UNION ALL SELECT 'ingredients_in_recipes', [recipe, ingredient], true FROM ingredients_in_recipes
+    UNION ALL SELECT 'ingredients_in_recipes', [recipe, ingredient], true
+    FROM ingredients_in_recipes
     UNION ALL SELECT 'production', [shift_date::VARCHAR, department::VARCHAR, recipe], true
               FROM production
     UNION ALL SELECT 'workers_on_shifts', [shift_date::VARCHAR, employee::VARCHAR], true

@@ -6,7 +6,8 @@ WITH shaped AS (
     FROM write_requests
 ), parsed AS (
     SELECT *, if(is_date, try_strptime(d[:10], ['%Y-%m-%d', '%d.%m.%Y'])::DATE, NULL) AS day,
-           if(is_number, try_cast(split_part(n, '.', 1) || '.' || rpad(split_part(n, '.', 2), 3, '0')
+           if(is_number, try_cast(split_part(n, '.', 1) || '.'
+               || rpad(split_part(n, '.', 2), 3, '0')
                                   AS DECIMAL(18, 3)), NULL) AS number
     FROM shaped
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantledger.functions.money import total_kilos
 from plantledger.operators.costing import priced_lines, with_recipe_facts
 from plantledger.operators.joins import union_all, without
-from plantledger.operators.profiles import estimated_profile, exact_profile
+from plantledger.operators.profiles import count_table, estimated_profile, exact_profile
 from plantledger.operators.rules import all_present, by_role, listed_keys, with_broken_rules
 from plantledger.schema import EMPLOYEES, INGREDIENTS, PRODUCTION, ROSTER, TABLES
 from plantledger.sources.dataset import Dataset, Source
@@ -26,9 +26,8 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
         for child in TABLES
         for link in child.foreign_keys
     )
-    return orphans.select(
-        "child_table", "parent_table", "employee", "department", "shift_date", "recipe", "ingredient"
-    )
+    values = ["employee", "department", "shift_date", "recipe", "ingredient"]
+    return orphans.select("child_table", "parent_table", *values)
 
 
 def check_positive(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,10 +42,9 @@ def check_positive(spark: SparkSession, source: Source) -> DataFrame:
         if field.positive
     )
     is_price = F.col("table_name") == INGREDIENTS.name
-    rule = F.when(is_price, "price_not_positive").otherwise("amount_not_positive").alias("rule_name")
-    return failures.select(
-        "table_name", "shift_date", "department", "recipe", "ingredient", "bad_value", rule
-    )
+    rule = F.when(is_price, "price_not_positive").otherwise("amount_not_positive")
+    values = ["shift_date", "department", "recipe", "ingredient", "bad_value"]
+    return failures.select("table_name", *values, rule.alias("rule_name"))
 
 
 def check_costable(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,6 +72,12 @@ def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return breaches.groupBy("table_name", "rule_name").agg(F.count("*").alias("broken_rows"))
 
 
+def row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of rows in each stored table, for reconciling copies. No column is read."""
+    data = Dataset.open(spark, source)
+    return count_table({table.name: {"row_count": data[table.name]} for table in TABLES})
+
+
 def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Exact statistics for every column of the eight stored tables."""
     data = Dataset.open(spark, source)

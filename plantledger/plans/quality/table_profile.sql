@@ -16,7 +16,8 @@ WITH catalogue (table_name, column_names) AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'recipes', * FROM (SELECT COLUMNS(*)::VARCHAR FROM recipes)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'ingredients_in_recipes', * FROM (SELECT COLUMNS(*)::VARCHAR FROM ingredients_in_recipes)
+    UNION ALL SELECT 'ingredients_in_recipes', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM ingredients_in_recipes)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'shifts', * FROM (SELECT COLUMNS(*)::VARCHAR FROM shifts)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))

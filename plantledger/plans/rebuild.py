@@ -25,7 +25,7 @@ def rebuild_and_report(
     seed: int = SEED,
     wage: Decimal = WAGE,
 ) -> DataFrame:
-    """Start ``target`` afresh with generated tables, add hand-entered rows, and publish the reports.
+    """Start afresh with generated tables, add hand-entered rows, and publish the reports.
 
     The hand-entered rows are the source's write requests, and go through the checked write path.
     Returns row counts by ``step`` and ``item``: the tables as generated, the batches accepted and
@@ -41,10 +41,10 @@ def rebuild_and_report(
     def counts(frames: dict[str, DataFrame]) -> DataFrame:
         return count_table({name: {"row_count": rows} for name, rows in frames.items()}, "item")
 
-    accepted = F.col("accepted")
+    verdicts = {"accepted": batches.where("accepted"), "rejected": batches.where("NOT accepted")}
     steps = {
         "generated": counts({table.name: generated[table.name] for table in TABLES}),
-        "batches": counts({"accepted": batches.where(accepted), "rejected": batches.where(~accepted)}),
+        "batches": counts(verdicts),
         "completed": counts({table.name: completed[table.name] for table in TABLES}),
         "reported": reports.withColumnRenamed("report", "item"),
     }

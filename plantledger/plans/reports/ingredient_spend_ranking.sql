@@ -4,7 +4,8 @@ WITH lines AS (
     FROM ingredients_in_recipes JOIN ingredients ON ingredient = name
     WHERE amount > 0 AND price_per_unit > 0
 ), output AS (
-    SELECT recipe, (sum(amount) * 100)::HUGEINT AS made FROM production WHERE amount > 0 GROUP BY ALL
+    SELECT recipe, (sum(amount) * 100)::HUGEINT AS made
+    FROM production WHERE amount > 0 GROUP BY ALL
 ), spends AS (
     SELECT ingredient,
            (sum((2 * made * worth + weight) // (2 * weight)) * 0.01)::DECIMAL(24, 2) AS spend

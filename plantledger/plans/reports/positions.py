@@ -43,6 +43,18 @@ def random_pick(spark: SparkSession, source: Source, seeds: int = 20, count: int
     """For each seed from 1 up, pick ``count`` employees at random; a seed always picks the same."""
     employees = Dataset.open(spark, source)["employees"]
     seed_numbers = F.explode(F.sequence(F.lit(1), F.lit(seeds), F.lit(1))).alias("seed_no")
-    tickets = employees.select(seed_numbers, "id", "name", "surname")
-    shuffled = [draw(F.col("seed_no"), "pick", "id"), "id"]
-    return top_per_group(tickets, ["seed_no"], shuffled, count, "place").drop("place")
+    tickets = employees.select(seed_numbers, "id", "name", "surname").withColumn(
+        "ticket", draw(F.col("seed_no"), "pick", "id")
+    )
+    # Deal each seed's tickets into ``count`` piles. No winner can be above all the piles' lowest
+    # tickets, which rules out nearly everyone without sorting them.
+    cutoffs = (
+        tickets.groupBy("seed_no", F.pmod("ticket", F.lit(count)))
+        .agg(F.min("ticket").alias("lowest"))
+        .groupBy("seed_no")
+        .agg(F.when(F.count("*") == count, F.max("lowest")).alias("cutoff"))
+    )
+    may_win = F.isnull("cutoff") | (F.col("ticket") <= F.col("cutoff"))
+    hopefuls = tickets.join(F.broadcast(cutoffs), "seed_no").where(may_win)
+    winners = top_per_group(hopefuls, ["seed_no"], ["ticket", "id"], count, "place")
+    return winners.select("seed_no", "id", "name", "surname")

@@ -6,7 +6,8 @@ WITH g AS (
 ), counts (table_name, rows_before, rows_after) AS (
     SELECT 'employees', (SELECT count(*) FROM employees), count(*)
     FROM employees ANTI JOIN g ON t = 'employees' AND employee = id
-    UNION ALL SELECT 'departments', (SELECT count(*) FROM departments), count(*) FROM kept_departments
+    UNION ALL SELECT 'departments', (SELECT count(*) FROM departments), count(*)
+    FROM kept_departments
     UNION ALL SELECT 'ingredients', (SELECT count(*) FROM ingredients), count(*)
     FROM ingredients i ANTI JOIN g ON t = 'ingredients' AND ingredient = i.name
     UNION ALL SELECT 'recipes', (SELECT count(*) FROM recipes), count(*)
@@ -14,7 +15,8 @@ WITH g AS (
     UNION ALL SELECT 'shifts', (SELECT count(*) FROM shifts), count(*)
     FROM shifts s ANTI JOIN g
         ON t = 'shifts' AND parsed_date = date_of_shift AND g.department = s.department
-    UNION ALL SELECT 'ingredients_in_recipes', (SELECT count(*) FROM ingredients_in_recipes), count(*)
+    UNION ALL SELECT 'ingredients_in_recipes', (SELECT count(*)
+    FROM ingredients_in_recipes), count(*)
     FROM delete_cascade
     UNION ALL SELECT 'production', count(*), count(*) FROM production
     UNION ALL SELECT 'workers_on_shifts', count(*), count(*) FROM workers_on_shifts

@@ -151,14 +151,11 @@ def upsert_recipe_lines(
     key = list(LINES.key)
     asked = data["write_requests"].where(asks(INSERT, LINES) | asks(UPDATE, LINES))
     screened = materialize(requests.screen(requests.typed(asked), data, LINES))
-    winners = (
-        accepted(screened)
-        .groupBy(*key)
-        .agg(F.max_by("number", "request_id").alias("number"), F.max("request_id").alias("request_id"))
-    )
+    last = [F.max_by(name, "request_id").alias(name) for name in ("number", "request_id")]
+    winners = by_name(accepted(screened).groupBy(*key).agg(*last), LINES)
     untouched = data[LINES.name].join(winners, key, "left_anti")
     written = data.into(target).write(
-        traced_lines=union_all([untouched, by_name(winners, LINES)]), refused_lines=refused(screened)
+        traced_lines=union_all([untouched, winners]), refused_lines=refused(screened)
     )
     return written.with_columns_of("traced_lines", LINES).publish()["traced_lines"]
 

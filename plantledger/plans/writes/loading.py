@@ -40,7 +40,8 @@ def load_dataset(
         judged = with_broken_rules(typed[table], table, parents, check_keys)
         aside = f"set_aside/{table.name}"
         route = F.when(F.size("broken_rules") == 0, table.name).otherwise(aside)
-        return parents.write_routed(judged, route, {table.name: table.columns, aside: judged.columns})
+        columns = {table.name: table.columns, aside: judged.columns}
+        return parents.write_routed(judged, route, columns)
 
     state = data.into(target)
     for tier in TIERS:

@@ -29,7 +29,8 @@ WITH inserts AS (
                WHEN 'ingredients' THEN parsed_number > 0
                WHEN 'shifts' THEN has_department
                WHEN 'ingredients_in_recipes' THEN
-                   has_recipe AND has_ingredient AND (number_status = 'missing' OR parsed_number > 0)
+                   has_recipe AND has_ingredient
+                       AND (number_status = 'missing' OR parsed_number > 0)
                WHEN 'production' THEN has_shift AND has_recipe AND has_line AND parsed_number > 0
                WHEN 'workers_on_shifts' THEN has_shift AND has_employee END AS is_sound
     FROM parents

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write loaded and set-aside rows side by side, without sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every change they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -92,7 +92,8 @@ def stream_priced_shift_cost(
         opening_prices = pricing.repriced(data["ingredients"], history.where(~is_recent))
         recent_prices = history.where(is_recent).union(new_prices)
 
-        arrived = accepted(ledger.output_legs(of_feed(batch, "production_changes"), shifts, costable))
+        new_output = of_feed(batch, "production_changes")
+        arrived = accepted(ledger.output_legs(new_output, shifts, costable))
         overtaken = _overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
         output, wages, prices = materialize_all(
             arrived.union(overtaken.select(*arrived.columns)),

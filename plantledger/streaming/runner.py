@@ -78,13 +78,11 @@ class FeedStream:
                 if number > state.marks[self._mark]:
                     apply(state, landed).publish({self._mark: number})
 
-        trigger = (
-            {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-        )
+        polling = {"processingTime": f"{poll_seconds} seconds"}
         query = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/_streams/{self._name}")
-            .trigger(**trigger)
+            .trigger(**(polling if poll_seconds else {"availableNow": True}))
             .foreachBatch(publish_batch)
             .start()
         )

@@ -98,7 +98,9 @@ def messy_tables(seed: int) -> dict[str, list]:
             (*shift, pick([None, "0.00", "0.01", "-0.02", "-10.00", "999999.99"]))
             for shift in combinations(0.8, DAYS, SITES[1:])
         ],
-        "production": [(*key, pick(AMOUNTS)) for key in combinations(0.15, DAYS, SITES, PRODUCTS[:-4])],
+        "production": [
+            (*key, pick(AMOUNTS)) for key in combinations(0.15, DAYS, SITES, PRODUCTS[:-4])
+        ],
         "workers_on_shifts": [(*key, pick(SITES)) for key in combinations(0.5, PEOPLE[3:], DAYS)],
         "production_changes": _feed(dice, 500, [DAYS[:3], SITES[:4], PRODUCTS[:8], AMOUNTS]),
         "roster_changes": _feed(dice, 150, [PEOPLE, DAYS[2:6], SITES]),

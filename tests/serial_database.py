@@ -39,7 +39,9 @@ class SerialDatabase:
                 for table in TABLES
             }
             requests = connection.sql(specs.load("typed_requests")).order("request_id")
-            self.requests = [dict(zip(requests.columns, r, strict=True)) for r in requests.fetchall()]
+            self.requests = [
+                dict(zip(requests.columns, r, strict=True)) for r in requests.fetchall()
+            ]
         sites = [key[-1] for name in ("departments", "shifts") for key in self.tables[name]]
         self.last_id = {
             "employees": max(self.tables["employees"], default=(0,))[0],

@@ -24,9 +24,11 @@ def source(request):
 
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, source):
-    amounts = dict(sql_rows(source, "SELECT recipe, list_sort(list(amount)) FROM production GROUP BY 1"))
+    amounts = dict(
+        sql_rows(source, "SELECT recipe, list_sort(list(amount)) FROM production GROUP BY 1")
+    )
     estimates = batches.approx_amount_quantiles(spark, source).collect()
-    assert {row.recipe: row.row_count for row in estimates} == {k: len(v) for k, v in amounts.items()}
+    assert {row[:2] for row in estimates} == {(name, len(made)) for name, made in amounts.items()}
     for recipe, count, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             low, high = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
@@ -37,7 +39,8 @@ def test_heavy_recipes_are_all_found(spark, source):
     counts = dict(sql_rows(source, "SELECT recipe, count(*) FROM production GROUP BY 1"))
     total = sum(counts.values())
     found = batches.approx_heavy_recipes(spark, source).collect()
-    assert {name for name, rows in counts.items() if rows >= 0.002 * total} <= {r.recipe for r in found}
+    heavy = {name for name, rows in counts.items() if rows >= 0.002 * total}
+    assert heavy <= {row.recipe for row in found}
     for recipe, estimate, total_rows in found:
         assert counts[recipe] >= 0.001 * total >= abs(estimate - counts[recipe])
         assert total_rows == total
@@ -48,7 +51,9 @@ def test_heavy_recipes_survive_more_names_than_the_sketch_holds(spark, tmp_path)
         "CASE id % 500 WHEN 0 THEN 'steady' ELSE if(id < 900, 'early', string(id)) END AS recipe"
     )
     production.write.parquet(str(tmp_path / "production.parquet"))
-    found = dict(rows_of(batches.approx_heavy_recipes(spark, str(tmp_path)), "recipe", "rows_estimate"))
+    found = dict(
+        rows_of(batches.approx_heavy_recipes(spark, str(tmp_path)), "recipe", "rows_estimate")
+    )
     assert found == pytest.approx({"steady": 800, "early": 898}, abs=400)
 
 
@@ -79,7 +84,8 @@ def test_the_forecast_beats_the_department_mean_on_held_out_shifts(spark, sample
     rows = models.shift_output_forecast(spark, sample).toPandas()
     actual = rows.actual_amount.astype(float)
     assert (rows.shift_date.max() - rows.shift_date.min()).days == 27
-    assert abs(rows.forecast_amount - actual).sum() <= 0.9 * abs(rows.baseline_amount - actual).sum()
+    baseline_error = abs(rows.baseline_amount - actual).sum()
+    assert abs(rows.forecast_amount - actual).sum() <= 0.9 * baseline_error
 
 
 def test_held_out_amounts_do_not_reach_the_forecast(spark, tmp_path, plant, empty):
@@ -87,7 +93,9 @@ def test_held_out_amounts_do_not_reach_the_forecast(spark, tmp_path, plant, empt
     production = [(past, 1, "pie", "10"), (past, 2, "pie", "30")]
     production += [(future, 1, "pie", "500"), (future, 3, "pie", "900")]
     forecast = models.shift_output_forecast(spark, write_dataset(tmp_path, production=production))
-    assert_same_rows(forecast.collect(), [(future, 1, 500, 10.0, 10.0), (future, 3, 900, 20.0, 20.0)])
+    assert_same_rows(
+        forecast.collect(), [(future, 1, 500, 10.0, 10.0), (future, 3, 900, 20.0, 20.0)]
+    )
     assert rows_of(models.shift_output_forecast(spark, plant()), "forecast_amount") == [(0,)] * 3
     assert models.shift_output_forecast(spark, empty).isEmpty()
 
@@ -102,7 +110,9 @@ def test_clusters_are_tight_and_their_distances_true(spark, sample, empty):
 
     result = families.recipe_clusters(spark, sample).toPandas()
     assert sorted(result.recipe) == sorted(mixes)
-    weights = np.array([[mixes[recipe].get(name, 0) for name in staples] for recipe in result.recipe])
+    weights = np.array(
+        [[mixes[recipe].get(name, 0) for name in staples] for recipe in result.recipe]
+    )
     vectors = weights / [[sum(mixes[recipe].values())] for recipe in result.recipe]
     means = np.array([vectors[result.cluster_id == cluster].mean(axis=0) for cluster in range(8)])
     distances = ((vectors[:, None] - means) ** 2).sum(axis=2)
@@ -118,7 +128,9 @@ def test_no_similar_pair_is_missed(spark, tmp_path, threshold):
     dice = Random(3)
     sets = {f"r{n:03}": set(dice.sample("abcdefghijkl", dice.randint(1, 12))) for n in range(300)}
     lines = [(recipe, ingredient, None) for recipe in sets for ingredient in sets[recipe]]
-    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    sizes = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
     source = write_dataset(tmp_path, ingredients_in_recipes=lines)
     found = rows_of(families.similar_recipes(spark, source, threshold))
     assert found == [pair for pair in sizes if Fraction(*pair[2:]) >= threshold]
@@ -133,17 +145,20 @@ def test_a_long_chain_of_crews_is_one_group(spark, tmp_path):
 
 def test_a_long_loop_of_recipes_ends(spark, tmp_path):
     loop = [(str(n), str((n + 1) % 21), None) for n in range(21)]
-    trace = tracing.nested_ingredient_trace(spark, write_dataset(tmp_path, ingredients_in_recipes=loop))
+    trace = tracing.nested_ingredient_trace(
+        spark, write_dataset(tmp_path, ingredients_in_recipes=loop)
+    )
     expected = [(str(n), str((n + d) % 21), d, True) for n in range(21) for d in range(1, 22)]
     assert_same_rows(trace.collect(), expected)
 
 
 def test_exposure_travels_only_forward_and_by_the_earliest_route(spark, tmp_path):
-    crews = {(1, 1): [1], (2, 2): [1, 2], (1, 2): [2, 9], (3, 2): [2, 3], (4, 2): [3, 4], (5, 1): [3]}
+    crews = [(1, 1, [1]), (2, 2, [1, 2]), (1, 2, [2, 9]), (3, 2, [2, 3]), (4, 2, [3, 4])]
+    roster = [(id_, day(number), site) for number, site, crew in crews for id_ in crew]
     source = write_dataset(
         tmp_path,
         production=[(day(number), 1, "hearth sausage", "1.1") for number in (1, 5)],
-        workers_on_shifts=[(id_, day(n), site) for (n, site), crew in crews.items() for id_ in crew],
+        workers_on_shifts=[*roster, (3, day(5), 1)],
     )
     assert rows_of(tracing.contact_trace(spark, source)) == [
         (1, day(1), 1, True),

@@ -19,7 +19,9 @@ def test_options_are_typed_like_the_parameters_of_the_job():
     assert (options.source, options.day, options.more_than) == ("in", date(2017, 5, 1), 50)
 
 
-@pytest.mark.parametrize("line", ["shift_cost --source in", "shift_labour_cost --source in --wage x"])
+@pytest.mark.parametrize(
+    "line", ["shift_cost --source in", "shift_labour_cost --source in --wage x"]
+)
 def test_bad_usage_fails(line):
     with pytest.raises(SystemExit) as stopped:
         build_parser().parse_args(line.split())

@@ -38,7 +38,8 @@ def test_changes_are_booked_once_however_often_the_jobs_run(spark, plant):
         booked = booking.apply_production_changes(spark, source, source)
         assert costs(booked) == ["646.00", "1221.87", "0.00"]
     booking.apply_roster_changes(spark, source, source)
-    assert costs(booking.refresh_shift_costs(spark, source, source)) == ["636.00", "1221.87", "10.00"]
+    refreshed = booking.refresh_shift_costs(spark, source, source)
+    assert costs(refreshed) == ["636.00", "1221.87", "10.00"]
     refused = Dataset.open(spark, source)["refused_bookings/production_changes"]
     assert rows_of(refused, "seq", "reason") == [(4, "unknown_shift")]
 

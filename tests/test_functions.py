@@ -49,7 +49,7 @@ def test_numbers_of_any_length_are_rounded_once(spark, setting, ansi):
 
 def test_short_numbers_drop_only_needless_zeros(spark):
     cases = {"10.50": "10.5", "100.00": "100", "0.50": ".5", "-0.05": "-.05", "0.00": "0"}
-    assert evaluate(spark, lambda value: text.short_number(value.cast("decimal(6,2)")), cases) == cases
+    assert evaluate(spark, lambda v: text.short_number(v.cast("decimal(6,2)")), cases) == cases
 
 
 def test_a_quotient_just_below_a_tie_is_not_lifted_to_it(spark):

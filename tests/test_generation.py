@@ -86,7 +86,9 @@ def test_shifts(spark, sample, empty):
 
 
 def test_everyone_works_the_first_shifts_of_the_calendar(spark, sample):
-    calendar = sql_rows(sample, "SELECT date_of_shift, min(department) FROM shifts GROUP BY 1 ORDER BY 1")
+    calendar = sql_rows(
+        sample, "SELECT date_of_shift, min(department) FROM shifts GROUP BY 1 ORDER BY 1"
+    )
     rows = rows_of(generation.generate_roster(spark, sample))
     worked = Counter(row[0] for row in rows)
     assert [(id_,) for id_ in worked] == sql_rows(sample, "SELECT id FROM employees ORDER BY id")
@@ -125,7 +127,8 @@ def test_a_dataset_is_sound_costed_and_the_same_on_any_cluster(spark, empty, set
     first = Dataset.open(spark, target)
     again, other = (generation.fill_tables(first, None, 3, seed, Decimal(10)) for seed in (7, 8))
     for table in TABLES:
-        assert rows_of(first[table.name]) == rows_of(again[table.name]) != rows_of(other[table.name])
+        rows = [rows_of(state[table.name]) for state in (first, again, other)]
+        assert rows[0] == rows[1] != rows[2]
 
 
 def test_a_rebuild_replaces_the_tables_and_reports_on_hand_entered_rows(spark, plant):
@@ -135,9 +138,12 @@ def test_a_rebuild_replaces_the_tables_and_reports_on_hand_entered_rows(spark, p
         [("I", "ingredients_in_recipes", {**line, "recipe": "pudding"})],
     )
     source = plant(write_requests=log)
-    counts = {(step, item): n for step, item, n in rebuild_and_report(spark, source, source).collect()}
+    counts = {
+        (step, item): n for step, item, n in rebuild_and_report(spark, source, source).collect()
+    }
     assert (counts["batches", "accepted"], counts["batches", "rejected"]) == (1, 1)
-    assert [counts[step, "recipes"] for step in ("generated", "completed", "reported")] == [128, 129, 129]
+    recipes = [counts[step, "recipes"] for step in ("generated", "completed", "reported")]
+    assert recipes == [128, 129, 129]
     batch_costs = rows_of(Dataset.open(spark, source)["reports/recipe_batch_cost"])
     assert ("pie", Decimal("2.5"), Decimal("6.25")) in batch_costs
 
@@ -152,3 +158,10 @@ def test_a_random_pick_ignores_the_order_of_rows(spark, tmp_path):
     assert [row[0] for row in forward] == list(range(1, 21))
     assert {(*row[1:], None) for row in forward} <= set(staff)
     assert len({row[1] for row in forward}) >= 10
+
+
+def test_a_larger_pick_extends_a_smaller_one(spark, messy):
+    picks = [set(rows_of(random_pick(spark, messy, count=count))) for count in (1, 3, 1000)]
+    staff = Dataset.open(spark, messy)["employees"].count()
+    assert picks[0] < picks[1] < picks[2]
+    assert [len(pick) for pick in picks] == [20, 60, 20 * staff]

@@ -33,17 +33,26 @@ def test_running_sums_and_previous_values(spark, setting, block_rows):
 
     rows = spark.createDataFrame(pa.table({"key": keys, "seq": range(600), "value": values}))
     value = F.col("value")
-    result = ordered.running(rows, ["key"], ["seq"], sums={"total": value}, previous={"last": value})
+    result = ordered.running(
+        rows, ["key"], ["seq"], sums={"total": value}, previous={"last": value}
+    )
     assert_same_rows(result.collect(), expected)
 
 
 def test_only_the_hot_key_is_cut_and_its_blocks_are_even(spark, setting):
     setting(ordered.BLOCK_ROWS_SETTING, 1000)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS seq")
-    blocked = rows.withColumn("block", ordered.block_number(rows, ["key"], ["seq"]))
-    sizes = blocked.groupBy("key", "block").count().collect()
+    blocked = ordered.find_cuts(rows, ["key"], ["seq"]).with_block(rows)
+    sizes = blocked.groupBy("key", F.col(ordered.BLOCK).alias("block")).count().collect()
     assert all((size.block > 0) == (size.key == -1) for size in sizes)
-    assert max(size["count"] for size in sizes) < 2500
+    assert max(size["count"] for size in sizes) < 2000
+
+
+def test_the_number_of_blocks_is_bounded(spark, setting):
+    setting(ordered.BLOCK_ROWS_SETTING, 1)
+    rows = spark.range(300_000)
+    assert len(ordered.find_cuts(rows, [], ["id"]).points) <= ordered.MAX_BLOCKS
+    assert ordered.with_ordinal(rows, ["id"]).where("ordinal <> id + 1").isEmpty()
 
 
 def test_numbering_and_fetching_by_position(spark):
@@ -61,7 +70,9 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
     dice = random.Random(2)
     keys = skewed_keys(dice, 1500)
     deltas = [None if dice.random() < 0.01 else Decimal(dice.randint(-8, 8)) / 400 for _ in keys]
-    openings = {key: dice.choice([None, Decimal("0.01"), Decimal("-0.03")]) for key in sorted({*keys})}
+    openings = {
+        key: dice.choice([None, Decimal("0.01"), Decimal("-0.03")]) for key in sorted({*keys})
+    }
     expected, balances = [], dict(openings)
     for seq, (key, delta) in enumerate(zip(keys, deltas, strict=True)):
         exact = None if delta is None else (balances[key] or 0) + delta

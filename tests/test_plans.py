@@ -29,7 +29,9 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, setting, final_pla
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     setting("spark.sql.shuffle.partitions", 64)
-    rows = spark.range(120_000).selectExpr("if(id % 3 = 0, 0, id % 4000) AS key", "hash(id) AS value")
+    rows = spark.range(120_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 4000) AS key", "hash(id) AS value"
+    )
     totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
     assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
     twice = joins.lookup(joins.lookup(rows, totals, ["key"]), totals.toDF("key", "again"), ["key"])
@@ -39,7 +41,9 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, setting, final_pla
 def test_a_tiled_join_spreads_one_key_over_all_tasks(spark, setting, monkeypatch):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "TILE_ROWS", 50)
-    left, right = (spark.range(600).selectExpr("id div 1000 AS key", f"id AS {side}") for side in "ab")
+    left, right = (
+        spark.range(600).selectExpr("id div 1000 AS key", f"id AS {side}") for side in "ab"
+    )
     pairs = joins.tiled_join(left, right, ["key"])
     per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert pairs.distinct().count() == sum(per_task) == 600 * 600
@@ -59,7 +63,11 @@ def test_an_update_can_set_null_and_ignores_unknown_keys(spark):
 
 @pytest.mark.parametrize(
     ("method", "node"),
-    [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"), ("broadcast", "BroadcastHash")],
+    [
+        ("merge", "SortMergeJoin"),
+        ("shuffle_hash", "ShuffledHashJoin"),
+        ("broadcast", "BroadcastHash"),
+    ],
 )
 def test_the_join_method_is_honoured(spark, messy, final_plan, method, node):
     for job in (

@@ -35,7 +35,9 @@ SLOW_STREAMS = ("stream_price_audit", "stream_priced_shift_cost", "stream_unit_c
         *[pytest.param(name, marks=pytest.mark.thorough) for name in SLOW_STREAMS],
     ],
 )
-def test_a_stream_resumes_without_losing_or_repeating_a_change(spark, messy, tmp_path, target, name):
+def test_a_stream_resumes_without_losing_or_repeating_a_change(
+    spark, messy, tmp_path, target, name
+):
     job, source, tables = catalogue()[name], tmp_path / "source", messy_tables(seed=1)
 
     def deliver(table, rows, number):

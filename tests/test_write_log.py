@@ -87,7 +87,10 @@ def test_later_batches_see_only_what_earlier_accepted_ones_left(spark, plant, ta
 def test_batches_that_depend_on_each_other(spark, plant, target, seed):
     source = plant(
         departments=[(1, "A", 1), (2, "B", 2)],
-        ingredients_in_recipes=[*small_plant()["ingredients_in_recipes"], ("smoked ham", "sage", "3")],
+        ingredients_in_recipes=[
+            *small_plant()["ingredients_in_recipes"],
+            ("smoked ham", "sage", "3"),
+        ],
         write_requests=quarrelling_batches(seed),
     )
     assert_replays_serially(spark, source, target)
