@@ -1,5 +1,8 @@
 """Every job that has a SQL statement of its result gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from plantledger import specs
@@ -13,7 +16,7 @@ JOBS = {name: job for name, job in catalogue().items() if name in specs.names()}
 
 SPLIT_LARGE_GROUPS = [
     "check_change_feed",
-    "cost_ledger",
+    "check_roster_feed",
     "nested_ingredient_trace",
     "price_change_audit",
     "recipe_unit_cost_history",
@@ -21,27 +24,62 @@ SPLIT_LARGE_GROUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark):
+    """Compare jobs with their SQL several at a time; on small tables each keeps one core busy."""
+
+    def compare(name, folder):
+        assert_matches_sql(JOBS[name](spark, folder), folder, specs.load(name))
+
+    @cache
+    def compare_all(names, folder):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(compare, name, folder) for name in reversed(names)}
+
+    return compare_all
+
+
+@pytest.fixture
+def check(request, outcomes, name):
+    """Raise this job's failure, if any. The first job of a test runs all its selected siblings."""
+    siblings = [item for item in request.session.items if item.function is request.function]
+    names = tuple(item.callspec.params["name"] for item in siblings)
+    return lambda folder: outcomes(names, folder)[name].result()
+
+
+@pytest.fixture(scope="module")
+def other_mess(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=2))
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_messy_tables(spark, messy, name):
-    assert_matches_sql(JOBS[name](spark, messy), messy, specs.load(name))
+def test_on_messy_tables(check, messy):
+    check(messy)
 
 
 @pytest.mark.parametrize("name", SPLIT_LARGE_GROUPS)
-def test_when_every_group_counts_as_large(spark, tmp_path, setting, monkeypatch, name):
-    source = write_dataset(tmp_path, **messy_tables(seed=2))
-    setting(BLOCK_ROWS_SETTING, 12 if name == "cost_ledger" else 2)
+def test_when_every_group_counts_as_large(check, other_mess, setting, monkeypatch):
+    setting(BLOCK_ROWS_SETTING, 2)
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
-    assert_matches_sql(JOBS[name](spark, source), source, specs.load(name))
+    check(other_mess)
+
+
+@pytest.mark.parametrize("name", ["apply_production_changes", "cost_ledger"])
+def test_when_shifts_are_cut_into_blocks(check, other_mess, setting):
+    setting(BLOCK_ROWS_SETTING, 12)
+    check(other_mess)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables_without_broadcasts(spark, sample, setting, name):
+def test_on_sample_tables_without_broadcasts_or_ansi_mode(check, sample, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(JOBS[name](spark, sample), sample, specs.load(name))
+    setting("spark.sql.ansi.enabled", False)
+    setting("spark.sql.session.timeZone", "Pacific/Auckland")
+    check(sample)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), empty, specs.load(name))
+def test_on_empty_tables(check, empty):
+    check(empty)
