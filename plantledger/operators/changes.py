@@ -62,13 +62,13 @@ def legs(changes: DataFrame, feed: Feed) -> DataFrame:
 
 
 def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
-    """The legs of each change once, with the ``reason`` to refuse the change, or null.
+    """The legs of distinct changes, with the ``reason`` to refuse the change, or null.
 
     ``known`` maps reasons, in order of precedence, to tables in which every leg has to find its one
     row, by the columns that they share. The leg gains that row's other columns. One leg without a
     row refuses the whole change.
     """
-    found, misses = legs(once(changes), feed), []
+    found, misses = legs(changes, feed), []
     for rank, table in enumerate(known.values()):
         shared = [name for name in table.columns if name in feed.table.columns]
         found = lookup(found, table.withColumn(f"_found_{rank}", F.lit(True)), shared)

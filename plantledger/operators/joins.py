@@ -19,6 +19,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Rows per side of one tile of a many-to-many join, which so yields about a million pairs.
 TILE_ROWS = 1000
 
+# Output rows per input row up to which Spark's own sizing of a join's tasks is good enough.
+MAX_PLAIN_FAN_OUT = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that one of them lacks are null there."""
@@ -75,17 +78,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """Inner many-to-many join whose output is spread evenly over the cluster.
 
     Adaptive execution looks at a join's input, so it misses a key that is modest on both sides and
-    huge in the result. Such a key's rows are salted into strips on each side, and every pair of
-    strips is joined on its own. Both inputs are read twice.
+    huge in the result. Both sides are counted first. If there is such a key, its rows are salted
+    into strips on each side, and every pair of strips is joined on its own.
     """
-    sides = union_all(
-        [left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right"))]
-    )
-    strips = (
-        sides.groupBy(*on)
-        .agg(*[F.ceil(F.sum(side) / TILE_ROWS).alias(side) for side in ("_left", "_right")])
-        .where(F.col("_left") * F.col("_right") > 1)
-    )
+    sides = union_all([left.selectExpr(*on, "1 AS _left"), right.selectExpr(*on, "1 AS _right")])
+    sizes = sides.groupBy(*on).agg(*[F.count(side).alias(side) for side in ("_left", "_right")])
+    pairs, fan_out = sizes.selectExpr(
+        "sum(double(_left) * _right)", "max(double(_left) * _right / (_left + _right))"
+    ).first()
+    if not pairs or fan_out <= MAX_PLAIN_FAN_OUT:
+        return left.join(right, list(on))
+
+    strips = sizes.withColumns({s: F.ceil(F.col(s) / TILE_ROWS) for s in ("_left", "_right")})
+    strips = strips.where("_left * _right > 1")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -95,8 +100,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
-    # A stated partition count keeps Spark from merging small inputs into one busy task.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks are sized by their output, some tens of full tiles each.
+    parallelism = left.sparkSession.sparkContext.defaultParallelism
+    partitions = min(max(int(pairs / (32 * TILE_ROWS**2)), 2 * parallelism), 32 * parallelism)
     tile = [*on, "_left", "_right"]
     return (
         tiled(left, "_left", "_right")

@@ -67,6 +67,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     position = F.struct(group.alias("_group"), *order)
     positions = rows.select(position.alias("position"))
     stride = min(SAMPLES_PER_BLOCK, block_rows)
+    # About MAX_BLOCKS * SAMPLES_PER_BLOCK rows at most, so one task can sort them.
     sample = (
         positions.sample(fraction=stride / block_rows, seed=1)
         .repartition(1)

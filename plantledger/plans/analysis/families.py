@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import total_kilos
 from plantledger.operators.similarity import similar_pairs
+from plantledger.session import side_by_side
 from plantledger.sources.dataset import Dataset, Source
 from plantledger.sources.scratch import materialize
 
@@ -23,35 +24,36 @@ def similar_recipes(
 
 
 def recipe_clusters(
-    spark: SparkSession, source: Source, features: int = 10, clusters: int = 8, seed: int = 1
+    spark: SparkSession,
+    source: Source,
+    features: int = 10,
+    clusters: int = 8,
+    starts: int = 4,
+    seed: int = 1,
 ) -> DataFrame:
     """Group recipes into product families by k-means on their make-up.
 
     A recipe is described by the share of its weight that each of the most used ingredients takes.
-    Returns its cluster, and its squared distance from the mean of that cluster's members.
+    K-means can settle badly, so the best of several ``starts`` is kept. Returns each recipe's
+    cluster, and its squared distance from the mean of that cluster's members.
     """
     lines = Dataset.open(spark, source)["ingredients_in_recipes"].where(F.col("amount") > 0)
     uses = lines.groupBy("ingredient").count().orderBy(F.desc("count"), "ingredient")
     staples = [row.ingredient for row in uses.limit(features).collect()]
     shares = [f"share_{index}" for index in range(len(staples))]
-    ingredient, amount = F.col("ingredient"), F.col("amount")
-    weights = [total_kilos(F.when(ingredient == name, amount)) for name in staples]
     vectors = materialize(
         lines.groupBy("recipe").agg(
             total_kilos().alias("weight"),
-            *[
-                (F.zeroifnull(weight).cast("double") / total_kilos()).alias(share)
-                for weight, share in zip(weights, shares, strict=True)
-            ],
+            *[_share_of(name).alias(share) for name, share in zip(staples, shares, strict=True)],
         )
     )
     if staples:
         points = vectors.withColumn("features", array_to_vector(F.array(*shares)))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
-        assigned = model.transform(points)
+        assigned = _best_fit(points, clusters, range(seed, seed + starts)).transform(points)
     else:
         assigned = vectors.withColumn("cluster_id", F.lit(0))
 
+    # One row per cluster.
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, shares)).alias("mean"))
     gaps = [F.col(share) - F.col("mean")[index] for index, share in enumerate(shares)]
     return assigned.join(F.broadcast(means), "cluster_id").select(
@@ -60,3 +62,16 @@ def recipe_clusters(
         "cluster_id",
         sum((gap * gap for gap in gaps), F.lit(0.0)).alias("squared_distance"),
     )
+
+
+def _share_of(ingredient: str) -> Column:
+    weight = total_kilos(F.when(F.col("ingredient") == ingredient, F.col("amount")))
+    return F.zeroifnull(weight).cast("double") / total_kilos()
+
+
+def _best_fit(points: DataFrame, clusters: int, seeds: range) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
+
+    models = side_by_side(points.sparkSession, fit, seeds)
+    return min(models, key=lambda model: model.summary.trainingCost)

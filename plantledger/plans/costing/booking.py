@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.money import to_money
 from plantledger.operators import ledger, pricing
-from plantledger.operators.changes import accepted, quarantine, refused
+from plantledger.operators.changes import accepted, once, quarantine, refused
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
 from plantledger.operators.joins import union_all, update_by_key
 from plantledger.schema import PRODUCTION_CHANGES, ROSTER_CHANGES, SHIFT, SHIFTS, Feed
@@ -35,7 +35,8 @@ def apply_production_changes(
     state = Dataset.open(spark, source).into(target)
     units = materialize(unit_costs(state["ingredients_in_recipes"], state["ingredients"]))
     due = _unbooked(state, state, PRODUCTION_CHANGES.name)
-    entries = materialize(ledger.at_unit_cost(ledger.output_legs(due, state["shifts"], units)))
+    output = ledger.output_legs(once(due), state["shifts"], units)
+    entries = materialize(ledger.at_unit_cost(output))
     booked = ledger.per_shift(
         ledger.post(accepted(entries)),
         *_leg_counts("additions", "subtractions"),
@@ -55,7 +56,7 @@ def apply_roster_changes(
     """
     state = Dataset.open(spark, source).into(target)
     due = _unbooked(state, state, ROSTER_CHANGES.name)
-    entries = materialize(ledger.wage_entries(due, state["shifts"], wage))
+    entries = materialize(ledger.wage_entries(once(due), state["shifts"], wage))
     booked = ledger.per_shift(
         accepted(entries),
         *_leg_counts("wages_added", "wages_removed"),
@@ -121,7 +122,7 @@ def _book_instalment(data: Dataset, state: Dataset, through_seq: int, wage: Deci
         shifts=Upsert(ledger.per_shift(posted, ledger.closing_cost()), SHIFTS.key_columns),
         ingredients=Upsert(new_prices.select("name", "price_per_unit"), ["name"]),
         **{f"refused_bookings/{name}": Append(changes) for name, changes in skipped.items()},
-    ).publish({_seq_mark(name): max(through_seq, _booked(state, name)) for name in FEEDS})
+    ).publish({_seq_mark(name): through_seq for name in FEEDS})
 
 
 def _replay(
@@ -131,11 +132,11 @@ def _replay(
     lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
     costable, wages, screened_prices = materialize_all(
         lines.select("recipe").distinct(),
-        ledger.wage_entries(roster, state["shifts"], wage),
+        ledger.wage_entries(once(roster), state["shifts"], wage),
         pricing.screen_prices(prices, state["ingredients"]),
     )
     output, moves = materialize_all(
-        ledger.output_legs(production, state["shifts"], costable),
+        ledger.output_legs(once(production), state["shifts"], costable),
         pricing.price_moves(accepted(screened_prices)),
     )
     priced = ledger.at_unit_cost(pricing.with_unit_cost_as_of(accepted(output), lines, moves))
@@ -173,13 +174,11 @@ def _unbooked(
     data: Dataset, state: Dataset, feed: str, through_seq: int | None = None
 ) -> DataFrame:
     """The changes in one of ``data``'s feeds that ``state`` has not booked yet."""
-    changes = data[feed].where(F.col("seq") > _booked(state, feed))
+    changes = data[feed]
+    if (booked := state.marks.get(_seq_mark(feed))) is not None:
+        changes = changes.where(F.col("seq") > booked)
     return changes if through_seq is None else changes.where(F.col("seq") <= through_seq)
 
 
-def _booked(state: Dataset, feed: str) -> int:
-    return state.marks.get(_seq_mark(feed), -(2**63))
-
-
 def _seq_mark(feed: str) -> str:
     return f"last_seq/{feed}"

@@ -12,8 +12,8 @@ from plantledger.operators.joins import union_all
 from plantledger.operators.profiles import count_table
 from plantledger.operators.requests import typed
 from plantledger.plans.writes import marks
-from plantledger.schema import EMPLOYEES, INGREDIENTS, RECIPES, TABLES, Table
-from plantledger.sources.dataset import Dataset, Source
+from plantledger.schema import DELETE, EMPLOYEES, INGREDIENTS, RECIPES, TABLES, Table
+from plantledger.sources.dataset import Append, Dataset, Source
 from plantledger.sources.scratch import materialize_all, scratch_scope
 
 
@@ -57,16 +57,16 @@ def delete_with_rules(spark: SparkSession, source: Source, target: str | None =
 @scratch_scope()
 def apply_deletes(state: Dataset, tables: Sequence[Table]) -> Dataset:
     """Publish the state after the delete requests for some tables, with ``refused_deletes``."""
-    requests = typed(state["write_requests"])
+    inbox = marks.Inbox(state["write_requests"], state, [DELETE], tables)
+    requests = typed(inbox.requests)
     verdicts = [judge(requests, state, table) for table in tables]
     doomed = materialize_all(*[verdict.doomed for verdict in verdicts])
     written = state.write(
         **carry_out(state, dict(zip(tables, doomed, strict=True))),
-        refused_deletes=union_all(verdict.refused for verdict in verdicts),
-    )
-    return written.publish(
-        {marks.id_mark(t): marks.last_id(state, t) for t in tables if t.generated_id}
+        refused_deletes=Append(union_all(verdict.refused for verdict in verdicts)),
     )
+    id_marks = {marks.id_mark(t): marks.last_id(state, t) for t in tables if t.generated_id}
+    return written.publish(id_marks | inbox.marks())
 
 
 def _with_cleared(before: Dataset, after: Dataset) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plantledger.operators import requests
 from plantledger.operators.changes import accepted, refused
 from plantledger.operators.joins import union_all, update_by_key
-from plantledger.operators.requests import asks
 from plantledger.plans.reports.staffing import with_manager_names
 from plantledger.plans.writes import marks
 from plantledger.plans.writes.deletes import apply_deletes
@@ -38,8 +37,8 @@ def department_change_cycle(
 
 @scratch_scope()
 def _insert(state: Dataset) -> Dataset:
-    pending = state["write_requests"].where(asks(INSERT, DEPARTMENTS) & marks.is_pending(state))
-    screened = materialize(requests.screen(requests.typed(pending), state, DEPARTMENTS))
+    inbox = marks.Inbox(state["write_requests"], state, [INSERT], [DEPARTMENTS])
+    screened = materialize(requests.screen(requests.typed(inbox.requests), state, DEPARTMENTS))
     rows, id_mark = marks.with_fresh_ids(
         requests.requested_rows(accepted(screened), DEPARTMENTS, "request_id"),
         DEPARTMENTS,
@@ -48,12 +47,13 @@ def _insert(state: Dataset) -> Dataset:
     written = state.write(
         departments=Append(rows.drop("request_id")), refused_departments=Append(refused(screened))
     )
-    return written.publish(id_mark | marks.handled(screened, INSERT, DEPARTMENTS.name))
+    return written.publish(id_mark | inbox.marks())
 
 
 def _set_managers(state: Dataset) -> Dataset:
-    asked = state["write_requests"].where(asks(UPDATE, DEPARTMENTS))
-    screened = requests.screen_parents(asked.withColumn("reason", F.lit(None)), state, DEPARTMENTS)
+    inbox = marks.Inbox(state["write_requests"], state, [UPDATE], [DEPARTMENTS])
+    asked = inbox.requests.withColumn("reason", F.lit(None))
+    screened = requests.screen_parents(asked, state, DEPARTMENTS)
     managers = (
         accepted(screened)
         .groupBy(F.col("department").alias("id"))
@@ -61,5 +61,5 @@ def _set_managers(state: Dataset) -> Dataset:
     )
     return state.write(
         departments=update_by_key(state["departments"], managers, ["id"]),
-        refused_managers=refused(screened),
-    ).publish()
+        refused_managers=Append(refused(screened)),
+    ).publish(inbox.marks())

@@ -1,4 +1,8 @@
-"""Adding rows from raw write requests."""
+"""Adding rows from raw write requests.
+
+These jobs carry on from the state in ``target`` if there is one, and take only the source's
+requests that it has not handled, so a rerun appends and books nothing twice.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from plantledger.operators import costing, requests
 from plantledger.operators.changes import accepted, refused
 from plantledger.operators.costing import WAGE
 from plantledger.operators.joins import flag_matching, lookup, matching, union_all
-from plantledger.operators.requests import asks, requested_rows
+from plantledger.operators.requests import requested_rows
 from plantledger.operators.rules import by_name, listed_keys
 from plantledger.plans.writes import marks
 from plantledger.schema import (
@@ -41,13 +45,13 @@ def validated_insert(
 
     One bad request rejects its batch, which goes to ``rejected_inserts`` with the rules it breaks.
     Accepted output is booked at the unit costs that hold once the accepted lines are in, and adds
-    nothing if it has none. The job carries on from the state in ``target``, skipping the requests
-    that it has judged before, so it should only be given whole batches. Returns one row per batch.
+    nothing if it has none. A batch is judged on the requests that have arrived, so the job should
+    only be given whole batches. Returns one row per batch.
     """
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
-    pending = data["write_requests"].where((F.col("op") == INSERT) & marks.is_pending(state))
-    inserts = materialize(requests.typed(pending))
+    inbox = marks.Inbox(data["write_requests"], state, [INSERT])
+    inserts = materialize(requests.typed(inbox.requests))
     judged = materialize(requests.with_broken_rules(inserts, state))
     bad_requests = F.count_if(F.size("broken_rules") > 0)
     batches = judged.groupBy("batch_id").agg(
@@ -63,7 +67,7 @@ def validated_insert(
         return marks.with_fresh_ids(rows, table, marks.last_id(state, table))
 
     new_rows = {table: requested_rows(sound, table) for table in TABLES}
-    new_marks = marks.handled(inserts, INSERT)
+    new_marks = inbox.marks()
     with_ids = (EMPLOYEES, DEPARTMENTS)
     for table, (rows, mark) in zip(with_ids, side_by_side(spark, numbered, with_ids), strict=True):
         new_rows[table] = rows.drop("request_id")
@@ -85,17 +89,16 @@ def insert_employees(
 ) -> DataFrame:
     """Append new hires with consecutive ids in request order, overwriting any id supplied.
 
-    Ids start above ``last_id``, by default the last one ever used. The job carries on from the
-    state in ``target``, so a rerun appends nothing twice. Returns all employees afterwards, the new
-    ones with their request.
+    Ids start above ``last_id``, by default the last one ever used, which is saved again so that
+    no deleted id returns. Returns all employees afterwards, the new ones with their request.
     """
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
     used = marks.last_id(state, EMPLOYEES)
     if last_id is not None and last_id < used:
         raise ValueError(f"last_id is {last_id}, but ids up to {used} have been used")
-    pending = data["write_requests"].where(asks(INSERT, EMPLOYEES) & marks.is_pending(state))
-    screened = materialize(requests.screen(requests.typed(pending), state, EMPLOYEES))
+    inbox = marks.Inbox(data["write_requests"], state, [INSERT], [EMPLOYEES])
+    screened = materialize(requests.screen(requests.typed(inbox.requests), state, EMPLOYEES))
     hires, id_mark = marks.with_fresh_ids(
         requested_rows(accepted(screened), EMPLOYEES, "request_id"),
         EMPLOYEES,
@@ -106,7 +109,7 @@ def insert_employees(
         hires=Append(hires.select("id", "request_id")),
         refused_hires=Append(refused(screened)),
     )
-    state = written.publish(id_mark | marks.handled(screened, INSERT, EMPLOYEES.name))
+    state = written.publish(id_mark | inbox.marks())
     return state["employees"].join(state["hires"], "id", "left")
 
 
@@ -118,24 +121,28 @@ def insert_shifts(spark: SparkSession, source: Source, target: str | None = None
     reason. Returns all shifts afterwards, the new ones with their request.
     """
     data = Dataset.open(spark, source)
-    asked = requests.typed(data["write_requests"].where(asks(INSERT, SHIFTS)))
+    state = data.resumed_in(target)
+    inbox = marks.Inbox(data["write_requests"], state, [INSERT], [SHIFTS])
+    asked = requests.typed(inbox.requests)
     firsts = asked.groupBy(*SHIFT).agg(F.min("request_id").alias("winner"))
-    claims = flag_matching(firsts, listed_keys(data, SHIFTS), SHIFT, "stored")
+    claims = flag_matching(firsts, listed_keys(state, SHIFTS), SHIFT, "stored")
     conflict = F.when(F.col("stored"), "key_stored").when(
         F.col("winner") != F.col("request_id"), "key_repeated"
     )
     screened = materialize(
-        lookup(requests.screen(asked, data, SHIFTS), claims, SHIFT)
+        lookup(requests.screen(asked, state, SHIFTS), claims, SHIFT)
         .withColumn("reason", F.coalesce("reason", conflict))
         .drop("winner", "stored")
     )
     planned = requested_rows(accepted(screened), SHIFTS, "request_id")
-    written = data.into(target).write(
+    state = state.write(
         shifts=Append(planned.drop("request_id")),
-        planned_shifts=planned,
-        refused_shifts=refused(screened),
-    )
-    return union_all([data["shifts"], written.publish()["planned_shifts"]])
+        planned_shifts=Append(planned.drop("cost")),
+        refused_shifts=Append(refused(screened)),
+    ).publish(inbox.marks())
+    key = SHIFTS.key_columns
+    origins = state["planned_shifts"].groupBy(*key).agg(F.max("request_id").alias("request_id"))
+    return state["shifts"].join(origins, key, "left")
 
 
 @scratch_scope()
@@ -148,16 +155,16 @@ def upsert_recipe_lines(
     touched ones with their request, and quarantines refused requests with their reason.
     """
     data = Dataset.open(spark, source)
-    key = list(LINES.key)
-    asked = data["write_requests"].where(asks(INSERT, LINES) | asks(UPDATE, LINES))
-    screened = materialize(requests.screen(requests.typed(asked), data, LINES))
+    state, key = data.resumed_in(target), list(LINES.key)
+    inbox = marks.Inbox(data["write_requests"], state, [INSERT, UPDATE], [LINES])
+    screened = materialize(requests.screen(requests.typed(inbox.requests), state, LINES))
     last = [F.max_by(name, "request_id").alias(name) for name in ("number", "request_id")]
     winners = by_name(accepted(screened).groupBy(*key).agg(*last), LINES)
-    untouched = data[LINES.name].join(winners, key, "left_anti")
-    written = data.into(target).write(
-        traced_lines=union_all([untouched, winners]), refused_lines=refused(screened)
+    untouched = state[LINES.name].join(winners, key, "left_anti")
+    written = state.write(
+        traced_lines=union_all([untouched, winners]), refused_lines=Append(refused(screened))
     )
-    return written.with_columns_of("traced_lines", LINES).publish()["traced_lines"]
+    return written.with_columns_of("traced_lines", LINES).publish(inbox.marks())["traced_lines"]
 
 
 def _with_added_costs(

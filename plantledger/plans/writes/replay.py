@@ -37,7 +37,8 @@ def replay_write_log(
     to each table.
     """
     before = Dataset.open(spark, source)
-    requests = materialize(typed(before["write_requests"].where(marks.is_pending(before))))
+    inbox = marks.Inbox(before["write_requests"], before)
+    requests = materialize(typed(inbox.requests))
     last_ids = _last_ids(before)
     statements = materialize(in_order(requests, last_ids))
 
@@ -60,7 +61,7 @@ def replay_write_log(
         marks.id_mark(table): last + History(before, statements).of(INSERT, table).count()
         for table, last in last_ids.items()
     }
-    return _summary(before, written.publish(id_marks | marks.handled(requests)))
+    return _summary(before, written.publish(id_marks | inbox.marks()))
 
 
 def _last_ids(data: Dataset) -> dict[Table, int]:

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,7 +36,7 @@ START_DEFAULTS = {
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, filling in ``SQL_DEFAULTS`` where the cluster sets nothing."""
+    """Start or join a session. ``SQL_DEFAULTS`` apply only where the cluster sets nothing."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
@@ -43,6 +45,26 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs in this one process, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose partition count suits a stream's state.
+
+    Adaptive execution cannot merge or split state partitions, and each one is saved in every batch.
+    So a cluster gets at least one per core, and a single machine no more than that.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    counts = (int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS, min(counts) if is_local(spark) else max(counts))
+    return session
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

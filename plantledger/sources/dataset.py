@@ -61,7 +61,8 @@ class TableFiles:
 class Dataset:
     """One state of a folder's tables; ``data["production"]`` reads a table.
 
-    ``marks`` are small counters, such as the last change applied, saved together with the tables.
+    ``marks`` are counters that only rise, such as the last change applied. They are published
+    together with the tables.
     """
 
     spark: SparkSession
@@ -163,9 +164,8 @@ class Dataset:
 
     def publish(self, marks: Mapping[str, int] | None = None) -> Dataset:
         """Make this state the folder's latest; fails if another job has published meanwhile."""
-        state = dataclasses.replace(
-            self, edition=self.edition + 1, marks={**self.marks, **(marks or {})}
-        )
+        raised = {name: max(to, self.marks.get(name, to)) for name, to in (marks or {}).items()}
+        state = dataclasses.replace(self, edition=self.edition + 1, marks={**self.marks, **raised})
         listing: dict[str, Any] = {
             "marks": state.marks,
             "tables": {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantledger.operators.joins import union_all
 from plantledger.schema import SCHEMAS
+from plantledger.session import streaming_session
 from plantledger.sources import files
 from plantledger.sources.dataset import Dataset, TableFiles
 from plantledger.sources.scratch import scratch_scope, write_scratch
@@ -26,9 +27,12 @@ class FeedStream:
     def __init__(self, name: str, data: Dataset, target: str | None, batches: int) -> None:
         self.data = data
         self.state = data.resumed_in(target)
-        self._name = name
         self._batches = batches
-        self._mark = f"last_batch/{name}"
+        self._session = streaming_session(data.spark)
+        # Spark's checkpoint and the tables only make sense together. Marks that name the folder are
+        # not inherited by copies of the state, and every fresh start gets a checkpoint of its own.
+        self._home = f"{self.state.folder}/_streams/{name}"
+        self._start_mark, self._mark = f"first_edition/{self._home}", f"last_batch/{self._home}"
 
     def start_with(self, **tables: DataFrame) -> None:
         """Give the job's tables their first content, unless it has run before."""
@@ -37,7 +41,7 @@ class FeedStream:
 
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream of its files, with the declared schema."""
-        spark, schema = self.data.spark, SCHEMAS[feed]
+        spark, schema = self._session, SCHEMAS[feed]
         (path,) = self.data.tables[feed].paths
         if files.is_file(spark, path):
             path = self._deliveries(feed)
@@ -66,7 +70,7 @@ class FeedStream:
         is recognised and skipped.
         """
         if self._mark not in self.state.marks:
-            self.state = self.state.publish({self._mark: -1})
+            self.state = self.state.publish({self._start_mark: self.state.edition, self._mark: -1})
         spark, folder = self.state.spark, self.state.folder
 
         def publish_batch(batch: DataFrame, number: int) -> None:
@@ -81,7 +85,7 @@ class FeedStream:
         polling = {"processingTime": f"{poll_seconds} seconds"}
         query = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{folder}/_streams/{self._name}")
+            .option("checkpointLocation", f"{self._home}/{self.state.marks[self._start_mark]}")
             .trigger(**(polling if poll_seconds else {"availableNow": True}))
             .foreachBatch(publish_batch)
             .start()

@@ -61,6 +61,7 @@ def test_on_messy_tables(check, messy):
 def test_when_every_group_counts_as_large(check, other_mess, setting, monkeypatch):
     setting(BLOCK_ROWS_SETTING, 2)
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_PLAIN_FAN_OUT", 0)
     check(other_mess)
 
 

@@ -50,7 +50,8 @@ def test_a_stream_resumes_without_losing_or_repeating_a_change(
     # The stop comes after the first batch is published, but before Spark has noted it as done.
     with stop_at_publication(2, after=True), pytest.raises(StreamingQueryException):
         job(spark, str(source), target)
-    assert not list(Path(target).glob("_streams/*/commits/0"))
+    (checkpoint,) = Path(target).glob("_streams/*/*")
+    assert (checkpoint / "offsets/0").exists() and not (checkpoint / "commits/0").exists()
     for feed in FEEDS:
         deliver(feed, tables[feed][1::2], 1)
 
