@@ -40,3 +40,8 @@ def total_kilos(amount: Column | str = "amount") -> Column:
     """Sum amounts into 18 digits, the widest total that Spark still adds as machine integers."""
     column = F.col(amount) if isinstance(amount, str) else amount
     return F.sum(column.cast(DecimalType(8, 2)))
+
+
+def total_money(value: Column) -> Column:
+    """Round each value to cents, then sum. Whole cents add up faster than wide decimals do."""
+    return from_cents(F.sum((value * 100).cast(DecimalType(18, 0)).cast("long")))

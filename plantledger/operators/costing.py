@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.functions.money import money_quotient, to_money, total_kilos
+from plantledger.functions.money import money_quotient, to_money, total_kilos, total_money
 from plantledger.operators.joins import lookup, union_all
 from plantledger.operators.rules import by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
@@ -71,7 +71,7 @@ def shift_activity(
         .groupBy(*SHIFT)
         .agg(
             total_kilos().alias("total_amount"),
-            to_money(F.sum("cost")).alias("material_cost"),
+            total_money(F.col("cost")).alias("material_cost"),
             to_money(F.sum("workers") * F.lit(wage)).alias("labour_cost"),
         )
     )

@@ -14,16 +14,18 @@ from plantledger.sources.scratch import materialize
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for the nodes that edges (``a``, ``b``) link to another node.
 
-    Connected nodes share a label, which is one of them. In each pass every node merges into a
-    random one among itself and its neighbours. The graph shrinks by a constant share whatever its
-    shape, so even a long chain takes a logarithmic number of passes (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Connected nodes share a label, which is one of them. In each pass every node merges into the
+    first among itself and its neighbours, in a random order. The graph shrinks by a constant share
+    whatever its shape, so even a long chain takes a logarithmic number of passes (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). Each order serves two passes,
+    which folds a hub of any size, and the first order is that of the nodes themselves.
     """
     merges: list[DataFrame] = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
         ends = F.explode(F.array("a", "b"))
-        chosen = F.min_by("near", draw(len(merges), "merge", "near"))
+        seed = len(merges) // 2
+        chosen = F.min_by("near", draw(seed, "merge", "near") if seed else "near")
         neighbours = edges.withColumn("node", ends).select("node", ends.alias("near"))
         merges.append(materialize(neighbours.groupBy("node").agg(chosen.alias("label"))))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))

@@ -14,13 +14,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.plantledger.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+MIN_BLOCK_ROWS = 30_000
 
 # Bounds the sample, the list of cuts and the broadcast summaries, whatever the size of the input.
 MAX_BLOCKS = 16_384
@@ -54,12 +54,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
     The sample decides only how even the blocks are, never what is computed from them.
     """
-    spark = rows.sparkSession
     count = rows.count()
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if not keys:
-        block_rows = min(block_rows, count // spark.sparkContext.defaultParallelism)
-    block_rows = max(block_rows, count // MAX_BLOCKS + 1)
+    block_rows = _block_rows(rows.sparkSession, count, is_one_group=not keys)
     if count <= block_rows:
         return None
 
@@ -101,27 +97,33 @@ def running(
     *,
     sums: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add columns that look back over the rows of the same key.
+    """Add columns that look along the rows of the same key.
 
     Each of ``sums`` is totalled up to and including the row, with nulls as 0. Each of ``previous``
-    gives its last non-null value on a strictly earlier row, or null if there is none. Where the
-    rows are costly to compute, ``sample_from`` names a cheaper table whose keys are spread alike.
+    gives its last non-null value on an earlier row. Each of ``following`` gives its value on the
+    next row, and may be null only on a key's first. Where the rows are costly to compute,
+    ``sample_from`` names a cheaper table whose keys are spread alike.
     """
-    sums, previous = sums or {}, previous or {}
+    measures = _Measures(sums or {}, previous or {}, following or {})
     cuts = find_cuts(rows if sample_from is None else sample_from, keys, order)
     if cuts is None:
-        return _look_back(rows, Window.partitionBy(*keys).orderBy(*order), sums, previous)
-
-    blocked = cuts.with_block(rows)
-    local = _look_back(blocked, Window.partitionBy(*keys, BLOCK).orderBy(*order), sums, previous)
-    carries = _carries(cuts.with_block(rows.where(cuts.is_large)), keys, order, sums, previous)
+        return rows.withColumns(measures.over(Window.partitionBy(*keys).orderBy(*order)))
+
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    local = cuts.with_block(rows).withColumns(measures.over(in_block))
+    carries = (
+        cuts.with_block(rows.where(cuts.is_large))
+        .groupBy(*keys, BLOCK)
+        .agg(*measures.summaries(order))
+        .select(*keys, BLOCK, measures.from_other_blocks(keys).alias("_carry"))
+    )
     carry, types = F.col("_carry"), dict(local.dtypes)
-    combined = {
-        **{name: (F.col(name) + F.zeroifnull(carry[name])).cast(types[name]) for name in sums},
-        **{name: F.coalesce(name, carry[name]) for name in previous},
-    }
+    combined = {name: F.coalesce(name, carry[name]) for name in measures.neighbours}
+    for name in measures.sums:
+        combined[name] = (F.col(name) + F.zeroifnull(carry[name])).cast(types[name])
     return with_block_summary(local, carries, keys).withColumns(combined).drop(BLOCK, "_carry")
 
 
@@ -172,37 +174,56 @@ def top_per_group(
     return ranked.where(F.col(rank) <= count)
 
 
-def _look_back(
-    rows: DataFrame, window: WindowSpec, sums: Mapping[str, Column], previous: Mapping[str, Column]
-) -> DataFrame:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {
-            **{name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in sums.items()},
-            **{name: F.last(value, True).over(earlier) for name, value in previous.items()},
+def _block_rows(spark: SparkSession, count: int, is_one_group: bool) -> int:
+    """Half a task's fair share of the rows, unless that is too little to be worth a cut."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fitting = max(count // (2 * tasks), MIN_BLOCK_ROWS)
+    size = int(spark.conf.get(BLOCK_ROWS_SETTING, str(fitting)))
+    if is_one_group:
+        size = min(size, count // cores)
+    return max(size, count // MAX_BLOCKS + 1)
+
+
+@dataclass(frozen=True)
+class _Measures:
+    """What ``running`` computes, as window columns within a block and as aggregates across them."""
+
+    sums: Mapping[str, Column]
+    previous: Mapping[str, Column]
+    following: Mapping[str, Column]
+
+    @property
+    def neighbours(self) -> list[str]:
+        return [*self.previous, *self.following]
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            **{name: F.sum(F.zeroifnull(value)).over(so_far) for name, value in self.sums.items()},
+            **{name: _before(value, window) for name, value in self.previous.items()},
+            **{name: F.lead(value).over(window) for name, value in self.following.items()},
         }
-    )
 
+    def summaries(self, order: Sequence[str]) -> list[Column]:
+        def place(value: Column) -> Column:
+            return F.when(value.isNotNull(), F.struct(*order))
 
-def _carries(
-    cut_rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    previous: Mapping[str, Column],
-) -> DataFrame:
-    """For each block, a struct ``_carry`` with what the key's earlier blocks come to."""
-    summaries = cut_rows.groupBy(*keys, BLOCK).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()],
-        *[
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
-            for name, value in previous.items()
-        ],
-    )
-    earlier = over_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *[F.sum(name).over(earlier).alias(name) for name in sums],
-        *[F.last(name, True).over(earlier).alias(name) for name in previous],
-    )
-    return summaries.select(*keys, BLOCK, carry.alias("_carry"))
+        return [
+            *[F.sum(value).alias(name) for name, value in self.sums.items()],
+            *[F.max_by(value, place(value)).alias(name) for name, value in self.previous.items()],
+            *[F.min_by(value, place(value)).alias(name) for name, value in self.following.items()],
+        ]
+
+    def from_other_blocks(self, keys: Sequence[str]) -> Column:
+        blocks = over_blocks(keys)
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(
+            *[F.sum(name).over(earlier).alias(name) for name in self.sums],
+            *[_before(F.col(name), blocks).alias(name) for name in self.previous],
+            *[F.lead(name).over(blocks).alias(name) for name in self.following],
+        )
+
+
+def _before(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -87,7 +87,7 @@ def _judge(
     questions: DataFrame, writes: DataFrame, failed: DataFrame, sample_from: DataFrame
 ) -> DataFrame:
     """Answer each question from the earlier writes of its batch and of those not ``failed``."""
-    # One number orders the writes and holds their value: twice the step, plus 1 for a row that is.
+    # One number orders the writes and holds their value: twice the step, plus 1 if present.
     stamp = F.col("step") * 2 + F.col("present").cast("int")
     # A statement's questions, where ``present`` is null, sort ahead of its own writes.
     answered = running(
@@ -150,9 +150,9 @@ def _writes(history: History) -> Iterator[DataFrame]:
 
     # Shifts and lines that no delete can reach are summed up in one key for their parent.
     shifts = without(history.rows(SHIFTS), history.last_deletes(SHIFTS), SHIFT)
-    yield write(_with_department_name(shifts, history), True, _used(DEPARTMENTS))
+    yield write(_with_department_name(shifts, history), True, _used(DEPARTMENTS)).distinct()
     lines = without(history.rows(LINES), history.last_deletes(INGREDIENTS), INGREDIENTS.key)
-    yield write(lines, True, _lasting_line())
+    yield write(lines, True, _lasting_line()).distinct()
 
 
 def _questions(history: History) -> DataFrame:

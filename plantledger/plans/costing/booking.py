@@ -99,8 +99,11 @@ def refresh_shift_costs(
     together, so a stop loses at most one instalment and books nothing twice.
 
     Choose ``through_seq`` so that no earlier change is still on its way. Where changes can arrive
-    later than that, use the ``stream_priced_shift_cost`` job, which corrects for them.
+    later than that, use the ``stream_priced_shift_cost`` job, which corrects for them. This job
+    advances the price list itself, so do not also merge the price feed into the same state.
     """
+    if runs < 1:
+        raise ValueError("at least one run is needed")
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
     backlog = union_all(_unbooked(data, state, name, through_seq).select("seq") for name in FEEDS)

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.functions.money import to_money, total_kilos
+from plantledger.functions.money import to_money, total_kilos, total_money
 from plantledger.operators import costing, pricing
 from plantledger.operators.changes import accepted, refused
 from plantledger.operators.costing import WAGE
@@ -134,9 +134,9 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({"before": costing.row_cost("stored"), "after": costing.row_cost("latest")})
         .groupBy("department")
         .agg(
-            to_money(F.sum(before)).alias("cost_before"),
-            to_money(F.sum(after)).alias("cost_after"),
-            to_money(F.sum(after) - F.sum(before)).alias("cost_change"),
+            total_money(before).alias("cost_before"),
+            total_money(after).alias("cost_after"),
+            to_money(total_money(after) - total_money(before)).alias("cost_change"),
             F.count_if(before != after).alias("affected_rows"),
         )
     )

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.functions.money import to_money
+from plantledger.functions.money import to_money, total_money
 from plantledger.operators import costing
 from plantledger.operators.costing import WAGE
 from plantledger.operators.joins import union_all
@@ -40,7 +40,7 @@ def shift_material_cost(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("unit_cost").alias("costed_rows"),
             F.count_if(F.col("unit_cost").isNull()).alias("skipped_rows"),
-            to_money(F.sum(costing.row_cost())).alias("material_cost"),
+            total_money(costing.row_cost()).alias("material_cost"),
         )
     )
 

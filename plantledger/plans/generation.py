@@ -78,8 +78,9 @@ def generate_roster(
     shifts = listed_keys(data, SHIFTS)
     days = shifts.groupBy("shift_date").agg(F.min("department").alias("department"))
     calendar = with_ordinal(materialize(days), ["shift_date"])
+    first_days = F.broadcast(calendar.where(F.col("ordinal") <= max_shifts))
     positions = generators.worked_positions(data["employees"], max_shifts, seed)
-    return lookup(positions, calendar, ["ordinal"], "inner")
+    return lookup(positions, first_days, ["ordinal"], "inner")
 
 
 def generate_production(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -50,19 +51,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose partition count suits a stream's state.
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, give the session a partition count that suits a new stream's state.
 
     Adaptive execution cannot merge or split state partitions, and each one is saved in every batch.
     So a cluster gets at least one per core, and a single machine no more than that.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    counts = (int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    session.conf.set(_PARTITIONS, min(counts) if is_local(spark) else max(counts))
-    return session
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    fitting = min(configured, cores) if is_local(spark) else max(configured, cores)
+    with ExitStack() as undo:
+        if fitting != configured:
+            spark.conf.set(_PARTITIONS, fitting)
+            undo.callback(spark.conf.set, _PARTITIONS, configured)
+        yield
 
 
 def side_by_side(

@@ -56,6 +56,24 @@ class TableFiles:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def to_listing(self, folder: str) -> dict[str, Any]:
+        """As saved in an edition. Paths inside the folder are relative, so that it can be moved."""
+        return {
+            "schema": self.schema.jsonValue(),
+            "paths": [path.replace(f"{folder}/", "./", 1) for path in self.paths],
+            "patches": [path.replace(f"{folder}/", "./", 1) for path in self.patches],
+            "key": self.key,
+        }
+
+    @classmethod
+    def from_listing(cls, listing: Mapping[str, Any], folder: str) -> TableFiles:
+        """The reverse of ``to_listing``."""
+        paths, patches = (
+            [folder + path[1:] if path.startswith("./") else path for path in listing[kind]]
+            for kind in ("paths", "patches")
+        )
+        return cls(StructType.fromJson(listing["schema"]), paths, patches, listing["key"])
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -79,17 +97,15 @@ class Dataset:
             return source
         folder = files.qualified(spark, str(source))
         edition = _latest_edition(spark, folder)
+        tables = {
+            name: TableFiles(schema, [f"{folder}/{name}.parquet"])
+            for name, schema in SCHEMAS.items()
+        }
         if edition == 0:
-            tables = {
-                name: TableFiles(schema, [f"{folder}/{name}.parquet"])
-                for name, schema in SCHEMAS.items()
-            }
             return cls(spark, folder, edition, tables, {})
         listing = json.loads(files.read_text(spark, _edition_path(folder, edition)))
-        tables = {
-            name: TableFiles(**{**table, "schema": StructType.fromJson(table["schema"])})
-            for name, table in listing["tables"].items()
-        }
+        for name, table in listing["tables"].items():
+            tables[name] = TableFiles.from_listing(table, folder)
         return cls(spark, folder, edition, tables, listing["marks"])
 
     @classmethod
@@ -128,7 +144,7 @@ class Dataset:
     def as_found(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have, rather than the declared ones."""
         table = self.tables[name]
-        is_plain = list(table.paths) == [f"{self.folder}/{name}.parquet"] and not table.patches
+        is_plain = all(path.endswith(".parquet") for path in [*table.paths, *table.patches])
         return self.spark.read.parquet(*table.paths) if is_plain else self[name]
 
     def write(self, **changes: DataFrame | Append | Upsert) -> Dataset:
@@ -166,13 +182,8 @@ class Dataset:
         """Make this state the folder's latest; fails if another job has published meanwhile."""
         raised = {name: max(to, self.marks.get(name, to)) for name, to in (marks or {}).items()}
         state = dataclasses.replace(self, edition=self.edition + 1, marks={**self.marks, **raised})
-        listing: dict[str, Any] = {
-            "marks": state.marks,
-            "tables": {
-                name: {**vars(table), "schema": table.schema.jsonValue()}
-                for name, table in state.tables.items()
-            },
-        }
+        tables = {name: table.to_listing(self.folder) for name, table in self.tables.items()}
+        listing = {"marks": state.marks, "tables": tables}
         path = _edition_path(state.folder, state.edition)
         files.create_text(self.spark, path, json.dumps(listing))
         return state

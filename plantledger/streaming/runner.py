@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.operators.joins import union_all
 from plantledger.schema import SCHEMAS
-from plantledger.session import streaming_session
+from plantledger.session import state_partitions
 from plantledger.sources import files
 from plantledger.sources.dataset import Dataset, TableFiles
 from plantledger.sources.scratch import scratch_scope, write_scratch
@@ -19,6 +20,7 @@ BATCHES = 3
 
 # Bounds a micro-batch, however long the backlog is.
 MAX_FILES_PER_BATCH = 4096
+REPEAT_SALTS = 4096
 
 
 class FeedStream:
@@ -28,7 +30,6 @@ class FeedStream:
         self.data = data
         self.state = data.resumed_in(target)
         self._batches = batches
-        self._session = streaming_session(data.spark)
         # Spark's checkpoint and the tables only make sense together. Marks that name the folder are
         # not inherited by copies of the state, and every fresh start gets a checkpoint of its own.
         self._home = f"{self.state.folder}/_streams/{name}"
@@ -41,7 +42,7 @@ class FeedStream:
 
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream of its files, with the declared schema."""
-        spark, schema = self._session, SCHEMAS[feed]
+        spark, schema = self.data.spark, SCHEMAS[feed]
         (path,) = self.data.tables[feed].paths
         if files.is_file(spark, path):
             path = self._deliveries(feed)
@@ -53,10 +54,15 @@ class FeedStream:
         """Several feeds as one stream, marked by ``feed``, with each change only the first time.
 
         A change may be repeated any time later, so there is no watermark and every seq is kept in
-        the state store.
+        the state store. Streams do not combine repeats before they shuffle, so a first, salted pass
+        keeps a flood of one change from landing in one task.
         """
-        marked = union_all(self.read(feed).withColumn("feed", F.lit(feed)) for feed in feeds)
-        return marked.dropDuplicates(["feed", "seq"])
+        salt = F.expr(f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {REPEAT_SALTS})")
+        marked = union_all(
+            self.read(feed).withColumns({"feed": F.lit(feed), "salt": salt}) for feed in feeds
+        )
+        thinned = marked.dropDuplicates(["feed", "seq", "salt"]).drop("salt")
+        return thinned.dropDuplicates(["feed", "seq"])
 
     def run(
         self,
@@ -72,8 +78,10 @@ class FeedStream:
         if self._mark not in self.state.marks:
             self.state = self.state.publish({self._start_mark: self.state.edition, self._mark: -1})
         spark, folder = self.state.spark, self.state.folder
+        until_first_batch = ExitStack()
 
         def publish_batch(batch: DataFrame, number: int) -> None:
+            until_first_batch.close()
             with scratch_scope():
                 # Landed and read through the job's own session, the batch is computed once, and
                 # is joined with adaptive execution, which stateful streams switch off.
@@ -83,17 +91,19 @@ class FeedStream:
                     apply(state, landed).publish({self._mark: number})
 
         polling = {"processingTime": f"{poll_seconds} seconds"}
-        query = (
+        writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._home}/{self.state.marks[self._start_mark]}")
             .trigger(**(polling if poll_seconds else {"availableNow": True}))
             .foreachBatch(publish_batch)
-            .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with until_first_batch:
+            until_first_batch.enter_context(state_partitions(spark))
+            query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return Dataset.open(spark, folder)
 
     def _deliveries(self, feed: str) -> str:

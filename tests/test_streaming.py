@@ -1,5 +1,7 @@
 """Streams reach the batch result across a crash, a restart and later deliveries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from plantledger import specs
 from plantledger.jobs import catalogue
 from plantledger.sources.dataset import Dataset
 from tests.datasets import messy_tables
-from tests.support import arrow_table, assert_matches_sql, stop_at_publication
+from tests.support import arrow_table, assert_matches_sql, price, rows_of, stop_at_publication
 
 FEEDS = ("production_changes", "roster_changes", "price_changes")
 
@@ -59,3 +61,33 @@ def test_a_stream_resumes_without_losing_or_repeating_a_change(
     if name in SIDE_TABLES:
         table, query = SIDE_TABLES[name]
         assert_matches_sql(Dataset.open(spark, target)[table], messy, query)
+
+
+def test_an_archived_feed_is_streamed_in_several_batches(spark, messy, setting, target):
+    setting("spark.sql.shuffle.partitions", 4000)
+    catalogue()["stream_daily_bookings"](spark, messy, target, batches=2)
+    (checkpoint,) = Path(target).glob("_streams/*/*")
+    assert sorted(path.name for path in checkpoint.glob("commits/[0-9]*")) == ["0", "1"]
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+
+
+def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target):
+    feed = tmp_path / "price_changes.parquet"
+    feed.mkdir()
+    pq.write_table(arrow_table("ingredients", [("oats", "1")]), tmp_path / "ingredients.parquet")
+    pq.write_table(arrow_table("price_changes", [price(9, "oats", "3")]), feed / "first")
+    pq.write_table(arrow_table("price_changes", [price(5, "oats", "2")]), tmp_path / "late")
+
+    with stop_at_publication(3, after=True), ThreadPoolExecutor(1) as pool:
+        job = catalogue()["stream_price_audit"]
+        running = pool.submit(job, spark, str(tmp_path), target, poll_seconds=1)
+        while Dataset.open(spark, target).edition < 2 and not running.done():
+            time.sleep(0.2)
+        (tmp_path / "late").rename(feed / "late")
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            running.result()
+    assert rows_of(Dataset.open(spark, target)["price_audit"], "message") == [
+        ("Price of oats has changed from 1 to 2",),
+        ("Price of oats has changed from 2 to 3",),
+    ]
