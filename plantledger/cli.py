@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -21,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("plantledger").setLevel(logging.INFO)
     result = job(open_session(f"plantledger {job.__name__}"), **options)
     if output:
         result.write.parquet(output)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.operators.joins import lookup, matching, union_all
-from plantledger.operators.ordered import running
+from plantledger.operators.ordered import Ordering
 from plantledger.schema import Feed
 from plantledger.sources.scratch import materialize
 
@@ -113,12 +113,9 @@ def contradictions(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFra
     # Having no seq, a stored row sorts ahead of the changes to its key.
     touched = matching(stored, writes.select(*key).distinct(), key).withColumn("sign", F.lit(1))
     is_set, found = F.col("sign") > 0, F.col("held.value")
-    history = running(
+    history = Ordering.sampled(writes, key, ["seq", "sign"]).running(
         union_all([writes, touched]),
-        key,
-        ["seq", "sign"],
         previous={"held": F.struct(F.when(is_set, value).alias("value"))},
-        sample_from=writes,
     )
     problem = (
         F.when(is_set, F.when(found.isNotNull(), "key_taken"))

@@ -61,13 +61,13 @@ def first_exposures(roster: DataFrame, source_shifts: DataFrame) -> DataFrame:
     every link, so the calendar bounds the number of passes.
     """
 
-    def crews(shifts: DataFrame) -> DataFrame:
-        on_duty = matching(roster, shifts.select(*SHIFT).distinct(), SHIFT)
+    def crews(bookings: DataFrame, shifts: DataFrame) -> DataFrame:
+        on_duty = matching(bookings, shifts.select(*SHIFT).distinct(), SHIFT)
         unfollowed = F.lit(None).cast("date").alias("followed_from")
         return on_duty.select("employee", F.col("shift_date").alias("exposed_on"), unfollowed)
 
     day, exposed_on, followed_from = map(F.col, ("shift_date", "exposed_on", "followed_from"))
-    findings = crews(source_shifts)
+    findings = crews(roster, source_shifts)
     while True:
         exposed = materialize(
             findings.groupBy("employee").agg(
@@ -75,12 +75,14 @@ def first_exposures(roster: DataFrame, source_shifts: DataFrame) -> DataFrame:
             )
         )
         carriers = exposed.where(~exposed_on.eqNullSafe(followed_from))
-        if carriers.isEmpty():
+        earliest = carriers.agg(F.min(F.unix_date(exposed_on))).first()[0]
+        if earliest is None:
             return exposed.drop("followed_from")
-        carried = lookup(roster, carriers, ["employee"], "inner").where(
+        later = roster.where(day > F.date_from_unix_date(F.lit(earliest)))
+        carried = lookup(later, carriers, ["employee"], "inner").where(
             (day > exposed_on) & (followed_from.isNull() | (day < followed_from))
         )
-        findings = exposed.withColumn("followed_from", exposed_on).union(crews(carried))
+        findings = exposed.withColumn("followed_from", exposed_on).union(crews(later, carried))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ A window sends all rows of a key to one task. Here a sample first finds the keys
 for that, and cuts each into *blocks* of consecutive rows. Windows run inside the blocks, and one
 summary row per block carries the result across the cuts. Without large keys this is a plain window.
 
-The input is read several times, so it should be a stored or materialized table. All orders are
-ascending, with nulls first.
+All orders are ascending, with nulls first.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.plantledger.blockRows"
@@ -28,56 +27,94 @@ SAMPLES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
-class Cuts:
-    """Where the large keys are cut: ``points`` are values of ``position``, ascending, as JSON."""
+class Ordering:
+    """An order of the rows within each key, and the places where the large keys are cut.
 
-    is_large: Column
-    position: Column
-    position_type: DataType
-    points: Sequence[str]
+    ``large`` are hashes of keys, and ``cuts`` are positions in those keys, ascending, as JSON. They
+    decide only how even the blocks are, never what is computed. So an ordering that was sampled
+    from one table serves any other whose keys are spread alike, and that is costly to compute.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    large: Sequence[int] = ()
+    cuts: Sequence[str] = ()
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+        """Count and sample the rows to find the keys that need cutting, if there are any."""
+        whole, count = cls(keys, order), rows.count()
+        block_rows = _block_rows(rows.sparkSession, count, is_one_group=not keys)
+        if count <= block_rows:
+            return whole
+        stride = min(SAMPLES_PER_BLOCK, block_rows)
+        # About MAX_BLOCKS * SAMPLES_PER_BLOCK rows at most, so one task can sort them.
+        sample = (
+            rows.select(whole._position().alias("position"))
+            .sample(fraction=stride / block_rows, seed=1)
+            .repartition(1)
+            .sortWithinPartitions("position")
+            .select("position._key", F.to_json("position"))
+            .collect()
+        )
+        candidates = sample[::stride]
+        large = {earlier[0] for earlier, later in pairwise(candidates) if earlier[0] == later[0]}
+        return cls(keys, order, sorted(large), [text for key, text in candidates if key in large])
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``: 0 for a key that stays whole, else positive and rising with the order."""
-        position, block = F.col("_position"), F.col(BLOCK)
-        rows = rows.select("*", F.when(self.is_large, self.position).alias("_position"))
         rows = rows.withColumn(BLOCK, F.lit(0))
+        if not self.cuts:
+            return rows
+        rows = rows.withColumn("_position", F.when(self._is_large(), self._position()))
+        position, block = F.col("_position"), F.col(BLOCK)
+        positions = ArrayType(rows.schema["_position"].dataType)
         # A binary search with one column per halving, which keeps it in generated code.
-        for power in reversed(range(len(self.points).bit_length())):
-            middles = ",".join(self.points[2**power - 1 :: 2 ** (power + 1)])
-            middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(self.position_type)), block)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), positions), block)
             rows = rows.withColumn(BLOCK, 2 * block + F.when(middle <= position, 1).otherwise(0))
         return rows.withColumn(BLOCK, block + position.isNotNull().cast("int")).drop("_position")
 
+    def running(
+        self,
+        rows: DataFrame,
+        sums: Mapping[str, Column] | None = None,
+        previous: Mapping[str, Column] | None = None,
+        following: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Add columns that look along the rows of the same key.
+
+        Each of ``sums`` is totalled up to and including the row, with nulls as 0. Each of
+        ``previous`` gives its last non-null value on an earlier row. Each of ``following`` gives
+        its value on the next row, and may be null only on a key's first.
+        """
+        keys, measures = self.keys, _Measures(sums or {}, previous or {}, following or {})
+        if not self.cuts:
+            return rows.withColumns(measures.over(Window.partitionBy(*keys).orderBy(*self.order)))
+
+        in_block = Window.partitionBy(*keys, BLOCK).orderBy(*self.order)
+        local = self.with_block(rows).withColumns(measures.over(in_block))
+        carries = (
+            self.with_block(rows.where(self._is_large()))
+            .groupBy(*keys, BLOCK)
+            .agg(*measures.summaries(self.order))
+            .select(*keys, BLOCK, measures.from_other_blocks(keys).alias("_carry"))
+        )
+        carry, types = F.col("_carry"), dict(local.dtypes)
+        combined = {name: F.coalesce(name, carry[name]) for name in measures.neighbours}
+        for name in measures.sums:
+            combined[name] = (F.col(name) + F.zeroifnull(carry[name])).cast(types[name])
+        return with_block_summary(local, carries, keys).withColumns(combined).drop(BLOCK, "_carry")
+
+    def _key(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.keys)
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Sample the rows for keys that need cutting, if there are any.
+    def _position(self) -> Column:
+        return F.struct(self._key().alias("_key"), *self.order)
 
-    The sample decides only how even the blocks are, never what is computed from them.
-    """
-    count = rows.count()
-    block_rows = _block_rows(rows.sparkSession, count, is_one_group=not keys)
-    if count <= block_rows:
-        return None
-
-    group = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(group.alias("_group"), *order)
-    positions = rows.select(position.alias("position"))
-    stride = min(SAMPLES_PER_BLOCK, block_rows)
-    # About MAX_BLOCKS * SAMPLES_PER_BLOCK rows at most, so one task can sort them.
-    sample = (
-        positions.sample(fraction=stride / block_rows, seed=1)
-        .repartition(1)
-        .sortWithinPartitions("position")
-        .select("position._group", F.to_json("position"))
-        .collect()
-    )
-    candidates = sample[::stride]
-    cut_groups = {earlier[0] for earlier, later in pairwise(candidates) if earlier[0] == later[0]}
-    if not cut_groups:
-        return None
-    points = [text for candidate_group, text in candidates if candidate_group in cut_groups]
-    position_type = positions.schema["position"].dataType
-    return Cuts(group.isin(sorted(cut_groups)), position, position_type, points)
+    def _is_large(self) -> Column:
+        return self._key().isin(list(self.large))
 
 
 def is_cut() -> Column:
@@ -91,40 +128,10 @@ def over_blocks(keys: Sequence[str]) -> WindowSpec:
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Mapping[str, Column]
 ) -> DataFrame:
-    """Add columns that look along the rows of the same key.
-
-    Each of ``sums`` is totalled up to and including the row, with nulls as 0. Each of ``previous``
-    gives its last non-null value on an earlier row. Each of ``following`` gives its value on the
-    next row, and may be null only on a key's first. Where the rows are costly to compute,
-    ``sample_from`` names a cheaper table whose keys are spread alike.
-    """
-    measures = _Measures(sums or {}, previous or {}, following or {})
-    cuts = find_cuts(rows if sample_from is None else sample_from, keys, order)
-    if cuts is None:
-        return rows.withColumns(measures.over(Window.partitionBy(*keys).orderBy(*order)))
-
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    local = cuts.with_block(rows).withColumns(measures.over(in_block))
-    carries = (
-        cuts.with_block(rows.where(cuts.is_large))
-        .groupBy(*keys, BLOCK)
-        .agg(*measures.summaries(order))
-        .select(*keys, BLOCK, measures.from_other_blocks(keys).alias("_carry"))
-    )
-    carry, types = F.col("_carry"), dict(local.dtypes)
-    combined = {name: F.coalesce(name, carry[name]) for name in measures.neighbours}
-    for name in measures.sums:
-        combined[name] = (F.col(name) + F.zeroifnull(carry[name])).cast(types[name])
-    return with_block_summary(local, carries, keys).withColumns(combined).drop(BLOCK, "_carry")
+    """``Ordering.running`` for stored or materialized rows, which can be sampled themselves."""
+    return Ordering.sampled(rows, keys, order).running(rows, **measures)
 
 
 def with_block_summary(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,8 +153,7 @@ def with_ordinal(
 
 def row_at(rows: DataFrame, order: Sequence[str], position: int) -> DataFrame:
     """The row at a 1-based position, if there is one. Only the block that holds it is sorted."""
-    cuts = find_cuts(rows, [], order)
-    blocked = cuts.with_block(rows) if cuts else rows.withColumn(BLOCK, F.lit(1))
+    blocked = Ordering.sampled(rows, [], order).with_block(rows)
     home = (
         blocked.groupBy(BLOCK)
         .agg(F.count("*").alias("_size"))

@@ -27,7 +27,7 @@ from plantledger.operators.joins import (
     union_all,
     without,
 )
-from plantledger.operators.ordered import running
+from plantledger.operators.ordered import Ordering
 from plantledger.operators.requests import NATURAL_KEY_TABLES, aimed_at, among, asks, row_key
 from plantledger.operators.write_log.statements import History
 from plantledger.schema import (
@@ -69,36 +69,37 @@ def violations(history: History) -> DataFrame:
     nobody = questions.select("batch_id").limit(0)
     uncontested = without(questions, contested, _CHECK)
     settled, open_questions = materialize_all(
-        _judge(uncontested, writes, nobody, union_all([questions, writes])),
+        _judge(uncontested, writes, nobody, _timelines(questions, writes)),
         matching(questions, contested, _CHECK),
     )
     open_writes = materialize(matching(writes, open_questions.select("key").distinct(), ["key"]))
 
     failed = settled.select("batch_id").distinct()
-    timeline = union_all([open_questions, open_writes])
+    timelines = _timelines(open_questions, open_writes)
     while True:
-        found = settled.union(materialize(_judge(open_questions, open_writes, failed, timeline)))
+        found = settled.union(materialize(_judge(open_questions, open_writes, failed, timelines)))
         assumed, failed = failed, found.select("batch_id").distinct()
         if assumed.union(failed).groupBy("batch_id").count().where(F.col("count") == 1).isEmpty():
             return found
 
 
+def _timelines(questions: DataFrame, writes: DataFrame) -> Ordering:
+    """A statement's questions, where ``present`` is null, sort ahead of its own writes."""
+    return Ordering.sampled(union_all([questions, writes]), ["key"], ["step", "present"])
+
+
 def _judge(
-    questions: DataFrame, writes: DataFrame, failed: DataFrame, sample_from: DataFrame
+    questions: DataFrame, writes: DataFrame, failed: DataFrame, timelines: Ordering
 ) -> DataFrame:
     """Answer each question from the earlier writes of its batch and of those not ``failed``."""
     # One number orders the writes and holds their value: twice the step, plus 1 if present.
     stamp = F.col("step") * 2 + F.col("present").cast("int")
-    # A statement's questions, where ``present`` is null, sort ahead of its own writes.
-    answered = running(
+    answered = timelines.running(
         union_all([questions, flag_matching(writes, failed, ["batch_id"], "undone")]),
-        ["key"],
-        ["step", "present"],
         previous={
             "last": F.when(stamp.isNotNull(), F.struct("batch_id", stamp.alias("stamp"))),
             "last_standing": F.when(~F.col("undone"), stamp),
         },
-        sample_from=sample_from,
     )
     is_own = F.col("last.batch_id") == F.col("batch_id")
     seen = F.when(is_own, F.col("last.stamp")).otherwise(F.zeroifnull("last_standing"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -25,6 +26,8 @@ from plantledger.session import side_by_side
 from plantledger.sources import files
 from plantledger.sources.scratch import temporary_folder
 
+log = logging.getLogger(__name__)
+
 # An upsert writes only the changed rows, as a patch. After this many, the table is written anew.
 MAX_PATCHES = 16
 
@@ -186,6 +189,7 @@ class Dataset:
         listing = {"marks": state.marks, "tables": tables}
         path = _edition_path(state.folder, state.edition)
         files.create_text(self.spark, path, json.dumps(listing))
+        log.info("published edition %d of %s, marks %s", state.edition, state.folder, raised)
         return state
 
     def new_path(self, name: str) -> str:

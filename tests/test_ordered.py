@@ -42,7 +42,7 @@ def test_running_sums_and_previous_values(spark, setting, block_rows):
 def test_only_the_hot_key_is_cut_and_its_blocks_are_even(spark, setting):
     setting(ordered.BLOCK_ROWS_SETTING, 1000)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS seq")
-    blocked = ordered.find_cuts(rows, ["key"], ["seq"]).with_block(rows)
+    blocked = ordered.Ordering.sampled(rows, ["key"], ["seq"]).with_block(rows)
     sizes = blocked.groupBy("key", F.col(ordered.BLOCK).alias("block")).count().collect()
     assert all((size.block > 0) == (size.key == -1) for size in sizes)
     assert max(size["count"] for size in sizes) < 2000
@@ -51,7 +51,7 @@ def test_only_the_hot_key_is_cut_and_its_blocks_are_even(spark, setting):
 def test_the_number_of_blocks_is_bounded(spark, setting):
     setting(ordered.BLOCK_ROWS_SETTING, 1)
     rows = spark.range(300_000)
-    assert len(ordered.find_cuts(rows, [], ["id"]).points) <= ordered.MAX_BLOCKS
+    assert len(ordered.Ordering.sampled(rows, [], ["id"]).cuts) <= ordered.MAX_BLOCKS
     assert ordered.with_ordinal(rows, ["id"]).where("ordinal <> id + 1").isEmpty()
 
 
@@ -87,5 +87,8 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
             "opening": [openings[key] for key in keys],
         }
     )
-    result = with_balance(spark.createDataFrame(entries), ["key"], ["seq"])
+    entries = spark.createDataFrame(entries)
+    accounts = ordered.Ordering.sampled(entries, ["key"], ["seq"])
+    assert bool(accounts.cuts) == (block_rows < len(keys))
+    result = with_balance(entries, accounts)
     assert_same_rows(result.drop("opening").collect(), expected)
