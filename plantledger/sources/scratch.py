@@ -6,9 +6,10 @@ A written table outlives any executor, cuts the lineage, and tells the planner i
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,18 @@ _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder in ``spark.checkpoint.dir``, which a cluster has to name.
+
+    A session that runs in one process may leave it unset, and then uses the system's folder for
+    temporary files. Its settings stay as they are, and nothing is left there when it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantledger-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
@@ -56,16 +60,18 @@ def write_scratch(rows: DataFrame) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables made inside the block, or the decorated job, when it ends.
 
-    For work that publishes its results. Scratch tables made outside any scope stay until the
-    application ends, because a returned DataFrame may still read them.
+    For work that publishes its results, or saves them with the function that the block is given,
+    whose tables outlast it. Scratch tables made outside any scope stay until the application ends,
+    because a returned DataFrame may still read them.
     """
     made: list[TemporaryFolder] = []
+    outside = copy_context()
     token = _scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scope.reset(token)
         for folder in made:
