@@ -9,6 +9,7 @@ window whose anchor occurs once in the corpus is alone in its bucket, and does n
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -41,9 +42,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>,
 _SORTED_BYTES = 1 << 19
 
 
-def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, max_bucket: int = 4096
-) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_bucket: int = 4096) -> DataFrame:
     """Cut from each ``text`` every string of ``length`` UTF-8 bytes that also starts elsewhere.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which
@@ -61,7 +60,7 @@ def remove_repeated_bytes(
 
 
 def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> DataFrame:
-    """Per ``owner``, the ``edges``: where runs of repeated windows start and end, in turn."""
+    """Per ``owner``, the ``edges`` at which windows turn repeated or back; equal ones cancel."""
     anchors = texts.select(F.col("owner.low").alias("member"), "text")
     is_crowded = (F.col("size") > max_bucket) & F.lit(windows.anchor_length < windows.length)
     wanted = materialize(
@@ -81,32 +80,35 @@ def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> D
         .sortWithinPartitions("anchor")
         .mapInArrow(windows.sort, _RANGES)
     )
+    runs = runs.withColumn("turns", F.array().cast("array<long>"))
     if not wanted.where("is_crowded").isEmpty():
-        runs = materialize(runs).union(_crowded_runs(segments("is_crowded"), windows.length))
+        runs = runs.unionByName(_crowded_runs(segments("is_crowded"), windows.length))
     starts, ends = F.collect_set("start"), F.collect_set("end")
-    edges = F.sort_array(F.concat(F.array_except(starts, ends), F.array_except(ends, starts)))
+    turns = F.flatten(F.collect_set("turns"))
+    edges = F.concat(F.array_except(starts, ends), F.array_except(ends, starts), turns)
     return runs.groupBy("owner").agg(edges.alias("edges"))
 
 
 def _crowded_runs(segments: DataFrame, length: int) -> DataFrame:
-    """The repeated windows of segments whose anchor is too frequent for one task.
+    """The segments whose anchor is too frequent for one task, as runs with corrections.
 
-    The segments become a small corpus of their own, with two copies at most of each. In it every
-    window is its own anchor, which spreads the bucket as far as its windows differ.
+    Most of them are copies of each other, and so repeated throughout. The distinct ones become a
+    small corpus in which every window is its own anchor, which spreads the bucket as far as its
+    windows differ. Only a segment without a copy needs the answer, and gets it as ``turns``.
     """
-    segments = materialize(segments.select("owner", "start", "text"))
-    corpus = materialize(
-        segments.groupBy("text")
-        .count()
-        .select(F.explode(F.array_repeat("text", F.least("count", F.lit(2)).cast("int"))))
-        .select(digest("col").alias("owner"), F.col("col").alias("text"))
-    )
+    end = F.col("start") + F.octet_length("text") - length + 1
+    segments = materialize(segments.select("owner", "start", end.alias("end"), "text"))
+    place = F.min(F.struct("owner", "start", "end")).alias("place")
+    kinds = materialize(segments.groupBy("text").agg(place, (F.count("*") > 1).alias("is_copied")))
+
+    twice_if_copied = F.explode(F.array_repeat("text", 1 + F.col("is_copied").cast("int")))
+    corpus = kinds.select(digest("text").alias("owner"), twice_if_copied.alias("text"))
     found = materialize(_repeated_windows(corpus, _Windows(length, length), 0).toDF("key", "edges"))
-    placed = attach(segments.withColumn("key", digest("text")), found, ["key"], "inner")
-    edges, run = F.col("edges"), F.col("run")
-    return placed.withColumn(
-        "run", F.explode(F.sequence(F.lit(0), F.size(edges) - 1, F.lit(2)))
-    ).select("owner", F.col("start") + edges[run], F.col("start") + edges[run + 1])
+    singles = kinds.where("NOT is_copied").select(digest("text").alias("key"), "place.*")
+    inner = F.coalesce(F.transform("edges", lambda edge: F.col("start") + edge), F.array())
+    turns = F.concat(F.array("start", "end"), inner).alias("turns")
+    corrections = attach(singles, found, ["key"]).select("owner", turns)
+    return segments.drop("text").unionByName(corrections, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ class _Windows:
             texts = chunk["text"].to_pylist()
             found = self._segments_of(texts)
             found = found[found.anchor.isin(chunk["anchors"].flatten().to_numpy())]
-            cut = [texts[row][start:end] for row, start, end in zip(found.row, found.start, found.end)]
+            cut = [texts[row][a:b] for row, a, b in zip(found.row, found.start, found.end)]
             columns = {name: found[name].values for name in ("start", "anchor", "anchor_offset")}
             owner = chunk["owner"].take(found.row.values)
             yield pa.record_batch({"owner": owner, **columns, "text": pa.array(cut, pa.binary())})
@@ -149,8 +151,8 @@ class _Windows:
             first_buckets = anchors * self.length - chunk["anchor_offset"].to_numpy()
             buckets = ranges(first_buckets[examples], counts)
             order = np.argsort(buckets, kind="stable")
-            suffixes = ranges(origins[:-1], counts)[order]
-            array, is_tied = deep_shallow_sort(data, suffixes, run_offsets(buckets[order]), self.length)
+            suffixes, bounds = ranges(origins[:-1], counts)[order], run_offsets(buckets[order])
+            array, is_tied = deep_shallow_sort(data, suffixes, bounds, self.length)
 
             is_repeated = np.zeros(len(data), bool)
             is_repeated[array[is_tied]] = True
@@ -168,7 +170,7 @@ class _Windows:
         span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
         for chunk in chunks(batches):
             texts = chunk["text"].to_pylist()
-            edges = [self._covered(window_edges or []) for window_edges in chunk["edges"].to_pylist()]
+            edges = [self._covered(turns or []) for turns in chunk["edges"].to_pylist()]
             kept = [
                 b"".join(text[a:b] for a, b in zip([0, *cuts[1::2]], [*cuts[::2], len(text)]))
                 for text, cuts in zip(texts, edges)
@@ -177,9 +179,11 @@ class _Windows:
             columns = chunk["doc_id"], list(map(len, texts)), spans, kept
             yield pa.record_batch(list(columns), ["doc_id", "n_bytes", "spans", "kept"])
 
-    def _covered(self, window_edges: list[int]) -> list[int]:
+    def _covered(self, turns: list[int]) -> list[int]:
+        """The starts and ends, in turn, of the bytes that the repeated windows cover."""
+        turns = sorted(turn for turn, count in Counter(turns).items() if count % 2)
         edges: list[int] = []
-        for start, end in zip(window_edges[::2], window_edges[1::2]):
+        for start, end in zip(turns[::2], turns[1::2]):
             if edges and start <= edges[-1]:
                 edges[-1] = end + self.length - 1
             else:
