@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JOIN_METHODS = ("auto", "merge", "shuffle_hash", "broadcast")
-MAX_BROADCAST_ROWS = 1_000_000
+JOIN_METHODS = ("auto", "merge", "shuffle_hash")
 
 # Rows per side of one tile of a many-to-many join, which so yields about a million pairs.
 TILE_ROWS = 1000
@@ -115,13 +114,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 def join_by_method(left: DataFrame, right: DataFrame, on: Sequence[str], method: str) -> DataFrame:
     """Inner join carried out as the caller asks; the rows are the same for every method.
 
-    ``right`` is the side that is hashed or broadcast. A broadcast is refused beyond
-    ``MAX_BROADCAST_ROWS``, where ``auto`` picks a way that works.
+    ``right`` is the side that is hashed. With ``auto``, Spark broadcasts a side that is small.
     """
     if method not in JOIN_METHODS:
         raise ValueError(f"unknown join method {method!r}; choose one of {JOIN_METHODS}")
-    if method == "broadcast" and right.count() > MAX_BROADCAST_ROWS:
-        raise ValueError(f"more than {MAX_BROADCAST_ROWS} rows to broadcast; use another method")
     return left.join(right if method == "auto" else right.hint(method), list(on))
 
 

@@ -35,7 +35,7 @@ def similar_pairs(lines: DataFrame, threshold: Fraction) -> DataFrame:
     def recipes_of(model: str, name: str) -> DataFrame:
         return recipes.select(F.col("model").alias(model), F.col("recipe").alias(name))
 
-    halves = matches.join(recipes_of("small", "a"), "small")
+    halves = materialize(tiled_join(matches, recipes_of("small", "a"), ["small"]))
     return (
         tiled_join(halves, recipes_of("large", "b"), ["large"])
         .where((F.col("small") != F.col("large")) | (F.col("a") < F.col("b")))
@@ -91,7 +91,8 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    offered = candidates.join(members.select(F.col("model").alias("small"), "ingredient"), "small")
+    small_sets = members.select(F.col("model").alias("small"), "ingredient")
+    offered = tiled_join(materialize(candidates), small_sets, ["small"])
     shared = F.count("*")
     return (
         matching(offered, members.withColumnRenamed("model", "large"), ["large", "ingredient"])

@@ -62,12 +62,7 @@ def test_an_update_can_set_null_and_ignores_unknown_keys(spark):
 
 
 @pytest.mark.parametrize(
-    ("method", "node"),
-    [
-        ("merge", "SortMergeJoin"),
-        ("shuffle_hash", "ShuffledHashJoin"),
-        ("broadcast", "BroadcastHash"),
-    ],
+    ("method", "node"), [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin")]
 )
 def test_the_join_method_is_honoured(spark, messy, final_plan, method, node):
     for job in (
@@ -78,9 +73,8 @@ def test_the_join_method_is_honoured(spark, messy, final_plan, method, node):
         assert node in final_plan(job(spark, messy, method=method))
 
 
-def test_a_broadcast_beyond_the_bound_is_refused(spark, messy, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
-    with pytest.raises(ValueError, match="rows to broadcast"):
+def test_no_broadcast_can_be_forced(spark, messy):
+    with pytest.raises(ValueError, match="unknown join method"):
         production.production_with_shifts(spark, messy, method="broadcast")
 
 
