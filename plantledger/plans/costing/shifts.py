@@ -28,7 +28,8 @@ def shift_cost(
     cost gets null. Writes ``shifts``.
     """
     data = Dataset.open(spark, source)
-    return data.into(target).write(shifts=recosted_shifts(data, wage)).publish()["shifts"]
+    state = data.into(target, replacing=["shifts"])
+    return state.write(shifts=recosted_shifts(data, wage)).publish()["shifts"]
 
 
 def shift_material_cost(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,6 +4,9 @@ A plain folder holds each table as ``<name>.parquet``, a file or a folder of fil
 write over those. They write to new folders, ``<name>/<unique id>``, and then publish an *edition*:
 one small file under ``_editions`` that says which folders make up each table. Readers take the
 latest edition, so a job that stops half way changes nothing and can simply be run again.
+
+A table that takes many small changes is *partitioned*, by day or by a range of its key, with a
+folder per partition. A change then reads and writes only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -24,7 +28,7 @@ from plantledger.operators.joins import matching
 from plantledger.schema import SCHEMAS, Table
 from plantledger.session import side_by_side
 from plantledger.sources import files
-from plantledger.sources.scratch import temporary_folder
+from plantledger.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,11 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 16
 
 _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
+_PART = "_part"
+
+
+class TargetAheadError(RuntimeError):
+    """Publishing would undo changes that the target has and the source lacks."""
 
 
 @dataclass(frozen=True)
@@ -43,21 +52,32 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``."""
+    """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``.
+
+    ``partition`` is SQL that gives a date or an integer for each key. From then on the table is kept
+    partitioned by it.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     removed: Column | bool = False
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are. ``patches`` override ``paths`` by ``key``, the last one winning."""
+    """Where a table's rows are. ``patches`` override ``paths`` by ``key``, the last one winning.
+
+    A table with a ``partition`` has a path per value of it, and no patches. ``copy_of`` is the
+    version of another table that this one was copied from.
+    """
 
     schema: StructType
     paths: Sequence[str]
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    partition: str | None = None
+    copy_of: str | None = None
 
     def to_listing(self, folder: str) -> dict[str, Any]:
         """As saved in an edition. Paths inside the folder are relative, so that it can be moved."""
@@ -66,6 +86,8 @@ class TableFiles:
             "paths": [path.replace(f"{folder}/", "./", 1) for path in self.paths],
             "patches": [path.replace(f"{folder}/", "./", 1) for path in self.patches],
             "key": self.key,
+            "partition": self.partition,
+            "copy_of": self.copy_of,
         }
 
     @classmethod
@@ -75,7 +97,22 @@ class TableFiles:
             [folder + path[1:] if path.startswith("./") else path for path in listing[kind]]
             for kind in ("paths", "patches")
         )
-        return cls(StructType.fromJson(listing["schema"]), paths, patches, listing["key"])
+        schema, key = StructType.fromJson(listing["schema"]), listing["key"]
+        return cls(schema, paths, patches, key, listing.get("partition"), listing.get("copy_of"))
+
+    def is_written_in(self, folder: str) -> bool:
+        """Whether a job has written some of the table's files into the folder."""
+        paths = [*self.paths, *self.patches]
+        return any(path.startswith(f"{folder}/") and not _is_plain(path) for path in paths)
+
+    def touched_by(self, keys: DataFrame) -> TableFiles:
+        """Just the partitions that can hold these keys. Only the partitions' names are collected."""
+        if not self.partition or not self.paths:
+            return self
+        parts = keys.selectExpr(f"concat('{_PART}=', {self.partition})").distinct().collect()
+        names = {part[0] for part in parts}
+        paths = [path for path in self.paths if path.rpartition("/")[2] in names]
+        return dataclasses.replace(self, paths=paths)
 
 
 @dataclass(frozen=True)
@@ -117,17 +154,30 @@ class Dataset:
         folder = files.qualified(spark, str(target or temporary_folder(spark).path))
         return cls(spark, folder, _latest_edition(spark, folder), {}, {})
 
-    def into(self, target: str | None) -> Dataset:
-        """The same tables, to be published in ``target``. Unchanged tables are not copied."""
+    def into(self, target: str | None, replacing: Collection[str] = ()) -> Dataset:
+        """The same tables, to be published in ``target``. Unchanged tables are not copied.
+
+        Results of other jobs stay in the target. It must not be ahead of this state, by a mark or by
+        changes to a stored table other than those that the caller is ``replacing`` anyway.
+        """
         home = Dataset.empty(self.spark, target)
         if home.folder == self.folder:
             return self
-        return dataclasses.replace(home, tables=self.tables, marks=self.marks)
+        held = Dataset.open(self.spark, home.folder) if home.edition else home
+        own = {name: t for name, t in held.tables.items() if t.is_written_in(home.folder)}
+        changed = [name for name in own if name in SCHEMAS and name not in replacing]
+        lost = [name for name in changed if own[name] != self.tables.get(name)]
+        lost += [name for name, at in held.marks.items() if self.marks.get(name, at - 1) < at]
+        if lost:
+            raise TargetAheadError(
+                f"{home.folder} is ahead of the source in {lost}; use it as the source instead"
+            )
+        return dataclasses.replace(home, tables={**own, **self.tables}, marks=self.marks)
 
     def resumed_in(self, target: str | None) -> Dataset:
         """The state last published in ``target``, or these tables if there is none yet."""
-        start = self.into(target)
-        return Dataset.open(self.spark, start.folder) if start.edition else start
+        home = Dataset.empty(self.spark, target)
+        return Dataset.open(self.spark, home.folder) if home.edition else self.into(home.folder)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -140,14 +190,21 @@ class Dataset:
     def fetch(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a table that match ``keys``, whose columns are part of its upsert key.
 
-        Unlike a join on the whole table, this narrows the table before it applies the patches.
+        Only the partitions that can hold the keys are read, and before any patches are applied.
         """
-        return self._read(self.tables[name], lambda rows: matching(rows, keys, keys.columns))
+        touched = self.tables[name].touched_by(keys)
+        return self._read(touched, lambda rows: matching(rows, keys, keys.columns))
+
+    def version(self, name: str) -> str:
+        """A digest that changes whenever a table does, also if its plain files are replaced."""
+        table = self.tables[name]
+        stamps = [files.stamp(self.spark, path) for path in table.paths if _is_plain(path)]
+        return sha256(repr([*table.paths, *table.patches, *stamps]).encode()).hexdigest()
 
     def as_found(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have, rather than the declared ones."""
         table = self.tables[name]
-        is_plain = all(path.endswith(".parquet") for path in [*table.paths, *table.patches])
+        is_plain = bool(table.paths) and all(map(_is_plain, [*table.paths, *table.patches]))
         return self.spark.read.parquet(*table.paths) if is_plain else self[name]
 
     def write(self, **changes: DataFrame | Append | Upsert) -> Dataset:
@@ -223,13 +280,15 @@ class Dataset:
         if name not in self:
             return self._replace(name, rows)
         table = self.tables[name]
-        if table.patches:
+        if table.patches or table.partition:
             return self._upsert(name, Upsert(rows, table.key))
         rows = self._aligned(name, rows)
         return TableFiles(rows.schema, [*table.paths, self._save(name, rows)])
 
     def _upsert(self, name: str, change: Upsert) -> TableFiles:
         removed = F.lit(change.removed)
+        if partition := change.partition or (name in self and self.tables[name].partition):
+            return self._rewrite_partitions(name, change, partition)
         if name not in self:
             return self._replace(name, change.rows.where(~removed))
         table = self.tables[name]
@@ -239,9 +298,25 @@ class Dataset:
         patched = TableFiles(rows.schema, table.paths, patches, change.key)
         return patched if len(patches) < MAX_PATCHES else self._replace(name, self._read(patched))
 
+    def _rewrite_partitions(self, name: str, change: Upsert, partition: str) -> TableFiles:
+        rows = self._aligned(name, change.rows) if name in self else change.rows
+        changed = materialize(rows.withColumn("_removed", F.lit(change.removed)))
+        table = self.tables.get(name, TableFiles(rows.schema, []))
+        stale = table.touched_by(changed) if table.partition == partition else table
+        untouched = self._read(stale).join(changed, list(change.key), "left_anti")
+        rewritten = changed.where("NOT _removed").drop("_removed").unionByName(untouched)
+
+        # Ranges of the key split a large partition over several tasks, and keep a small one whole.
+        path, tasks = self.new_path(name), self.spark.sparkContext.defaultParallelism
+        placed = rewritten.withColumn(_PART, F.expr(partition))
+        placed.repartitionByRange(tasks, _PART, *change.key).write.partitionBy(_PART).parquet(path)
+        paths = {*table.paths, *files.folders(self.spark, path)} - {*stale.paths}
+        return TableFiles(rows.schema, sorted(paths), (), change.key, partition)
+
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, each in the wider of the two types."""
-        return self[name].limit(0).unionByName(rows, allowMissingColumns=True)
+        nothing = self.spark.read.schema(self.tables[name].schema).parquet()
+        return nothing.limit(0).unionByName(rows, allowMissingColumns=True)
 
     def _save(self, name: str, rows: DataFrame) -> str:
         path = self.new_path(name)
@@ -252,6 +327,16 @@ class Dataset:
 Source = str | Dataset
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns, which the planner knows to be empty."""
+    nothing = spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
+    return nothing.select("row.*").limit(0)
+
+
+def _is_plain(path: str) -> bool:
+    return path.endswith(".parquet")
+
+
 def _edition_path(folder: str, edition: int) -> str:
     return f"{folder}/_editions/{edition:012d}.json"
 

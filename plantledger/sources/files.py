@@ -32,6 +32,21 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the partition folders, named ``column=value``, in a folder."""
+    system, location = _resolve(spark, path)
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return [f"{path}/{name}" for name in names if "=" in name]
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The total size and the last change of a file, or of the files in a folder."""
+    system, location = _resolve(spark, path)
+    statuses = list(system.listStatus(location))
+    changed = max((status.getModificationTime() for status in statuses), default=0)
+    return sum(status.getLen() for status in statuses), changed
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder unless it is there."""
     system, location = _resolve(spark, path)
