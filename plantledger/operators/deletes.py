@@ -22,6 +22,7 @@ from plantledger.schema import (
     Table,
     children,
 )
+from plantledger.sources.scratch import materialize
 
 # The tables that take deletes, and the roles by which a request names their rows.
 NAMED_BY = {
@@ -43,14 +44,16 @@ class Verdict(NamedTuple):
 def judge(requests: DataFrame, data: Tables, table: Table) -> Verdict:
     """Judge the typed delete requests for a table against the rows as they stand.
 
-    A request is refused whole if any row that it names has a child under a restrict rule.
+    A request is refused whole if any row that it names has a child under a restrict rule. The
+    children are read once, and only those of the named rows are counted.
     """
     handle, key = list(NAMED_BY[table]), list(table.key)
     asked = requests.where(asks(DELETE, table)).select("request_id", "target_table", *handle)
-    named = matching(by_role(data[table.name], table), asked.select(*handle).distinct(), handle)
-    referrers = [by_role(data[c.name], c) for c in children(table, OnDelete.RESTRICT)]
-    counts = union_all(r.select(*key) for r in referrers or [named.limit(0)]).groupBy(*key).count()
-    blocked = named.join(counts, key).groupBy(*handle).agg(F.sum("count").alias("referring_rows"))
+    stored = by_role(data[table.name], table).select(*dict.fromkeys([*key, *handle]))
+    named = materialize(matching(stored, asked.select(*handle).distinct(), handle))
+    referrers = [by_role(data[c.name], c).select(*key) for c in children(table, OnDelete.RESTRICT)]
+    referring = lookup(union_all(referrers or [named.select(*key).limit(0)]), named, key, "inner")
+    blocked = materialize(referring.groupBy(*handle).agg(F.count("*").alias("referring_rows")))
     return Verdict(
         doomed=without(named, blocked, handle).select(*key),
         refused=lookup(asked, blocked, handle, "inner").drop(*handle),

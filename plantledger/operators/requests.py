@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null, is_number, parse_date, parse_quantity
 from plantledger.operators.joins import flag_matching, lookup, union_all, without
-from plantledger.operators.rules import Tables, all_present, by_role, listed_keys, those_that_apply
-from plantledger.schema import LINES, PRODUCTION, ROLE_TYPES, TABLES, Field, Table
+from plantledger.operators.rules import (
+    Tables,
+    all_present,
+    listed_keys,
+    on_days_of,
+    those_that_apply,
+)
+from plantledger.schema import LINES, PRODUCTION, ROLE_TYPES, ROSTER, TABLES, Field, Table
 from plantledger.sources.scratch import materialize
 
 FIELD_RULES = ("missing", "too_long", "unreadable", "too_large", "not_positive")
@@ -135,7 +141,7 @@ def key_conflicts(inserts: DataFrame, data: Tables, tables: Sequence[Table]) ->
     """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert."""
     keyed = inserts.select("request_id", "target_table", own_key(tables).alias("key"))
     firsts = materialize(keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id")))
-    taken = among(_stored_keys(data, tables), firsts)
+    taken = among(_stored_keys(data, tables, inserts), firsts)
     stored, first = F.col("stored"), F.col("first_request_id")
     return (
         lookup(keyed, flag_matching(firsts, taken, ["key"], "stored"), ["key"], "inner")
@@ -167,7 +173,8 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     needs = inserts.select("request_id", "batch_id", F.explode(needed).alias("key")).dropna()
 
     parents = list(dict.fromkeys(link.parent for table in TABLES for link in table.foreign_keys))
-    stored = _stored_keys(data, parents).union(data[LINES.name].select(has_line).distinct())
+    stored = _stored_keys(data, parents, inserts)
+    stored = stored.union(data[LINES.name].select(has_line).distinct())
     unmet = without(needs, among(stored, needs.select("key").distinct()), ["key"])
 
     offered = F.array(
@@ -188,9 +195,12 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     )
 
 
-def with_broken_rules(inserts: DataFrame, data: Tables) -> DataFrame:
-    """Add ``broken_rules`` to typed inserts: every rule that the request breaks, by name."""
-    conflicts = key_conflicts(inserts, data, NATURAL_KEY_TABLES).select(
+def with_broken_rules(inserts: DataFrame, data: Tables, others: DataFrame) -> DataFrame:
+    """Add ``broken_rules`` to typed inserts: every rule that the request breaks, by name.
+
+    ``others`` are typed inserts that are not judged, but whose keys must not be sent again.
+    """
+    conflicts = key_conflicts(inserts.unionByName(others), data, NATURAL_KEY_TABLES).select(
         "request_id", F.concat(F.lit("key_"), "rule_name").alias("rule")
     )
     against_tables = (
@@ -241,7 +251,10 @@ def _field_rules(field: Field) -> dict[str, str]:
     return rules
 
 
-def _stored_keys(data: Tables, tables: Iterable[Table]) -> DataFrame:
-    return union_all(
-        by_role(data[t.name], t).select(row_key(t.noun, t.key).alias("key")) for t in tables
-    )
+def _stored_keys(data: Tables, tables: Sequence[Table], inserts: DataFrame) -> DataFrame:
+    """The tables' keys; of production and the roster, only those on the days of the inserts."""
+    keys = {table: listed_keys(data, table) for table in tables}
+    if large := [table for table in (PRODUCTION, ROSTER) if table in keys]:
+        is_requested_day = on_days_of(inserts.where(aimed_at(*large)))
+        keys |= {table: keys[table].where(is_requested_day) for table in large}
+    return union_all(rows.select(row_key(t.noun, t.key).alias("key")) for t, rows in keys.items())

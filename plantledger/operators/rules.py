@@ -14,6 +14,8 @@ from plantledger.sources.dataset import Dataset
 
 Tables = Dataset | Mapping[str, DataFrame]
 
+_MAX_LISTED_DAYS = 2000
+
 
 def by_role(rows: DataFrame, table: Table) -> DataFrame:
     """A table's rows with the columns named for their roles, so related tables join by name."""
@@ -30,6 +32,14 @@ def listed_keys(data: Tables, table: Table) -> DataFrame:
     return by_role(data[table.name], table).select(*table.key)
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter that reaches the scan, and passes at least every ``shift_date`` that the rows have."""
+    days = rows.select(F.unix_date("shift_date")).dropna().distinct().take(_MAX_LISTED_DAYS + 1)
+    if len(days) > _MAX_LISTED_DAYS or not days:
+        return F.lit(bool(days))
+    return F.expr(f"shift_date IN ({', '.join(f'date_from_unix_date({d})' for (d,) in days)})")
+
+
 def those_that_apply(labels: Iterable[tuple[Column, str]]) -> Column:
     """An array of the labels whose condition holds for the row."""
     texts = [F.when(holds, text).otherwise("") for holds, text in labels]

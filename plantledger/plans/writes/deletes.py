@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,21 @@ from plantledger.operators.profiles import count_table
 from plantledger.operators.requests import typed
 from plantledger.plans.writes import marks
 from plantledger.schema import DELETE, EMPLOYEES, INGREDIENTS, RECIPES, TABLES, Table
+from plantledger.session import side_by_side
 from plantledger.sources.dataset import Append, Dataset, Source
-from plantledger.sources.scratch import materialize_all, scratch_scope
+from plantledger.sources.scratch import scratch_scope
 
 
 def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """The delete requests that must be refused, with the number of rows that still refer."""
     data = Dataset.open(spark, source)
-    requests = typed(data["write_requests"])
-    return union_all(judge(requests, data, table).refused for table in NAMED_BY)
+    verdicts = side_by_side(spark, partial(judge, typed(data["write_requests"]), data), NAMED_BY)
+    return union_all(verdict.refused for verdict in verdicts)
 
 
 def delete_cascade(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete ingredients and never-produced recipes with their lines; returns the lines left."""
-    after = apply_deletes(Dataset.open(spark, source).into(target), [RECIPES, INGREDIENTS])
+    _, after = apply_deletes(Dataset.open(spark, source), target, [RECIPES, INGREDIENTS])
     return after["ingredients_in_recipes"]
 
 
@@ -35,8 +37,7 @@ def delete_set_null(spark: SparkSession, source: Source, target: str | None = No
 
     Returns all departments, with ``cleared`` true where this run removed the manager.
     """
-    data = Dataset.open(spark, source)
-    return _with_cleared(data, apply_deletes(data.into(target), [EMPLOYEES]))
+    return _with_cleared(*apply_deletes(Dataset.open(spark, source), target, [EMPLOYEES]))
 
 
 def delete_with_rules(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -45,8 +46,7 @@ def delete_with_rules(spark: SparkSession, source: Source, target: str | None =
     Requests for rows that others still need are refused, recipe lines follow their recipe or
     ingredient, and deleted managers are cleared. Stored costs stay as they are.
     """
-    before = Dataset.open(spark, source)
-    after = apply_deletes(before.into(target), list(NAMED_BY))
+    before, after = apply_deletes(Dataset.open(spark, source), target, list(NAMED_BY))
     counted = {t.name: {"rows_before": before[t.name], "rows_after": after[t.name]} for t in TABLES}
     counted["departments"]["rows_changed"] = _with_cleared(before, after).where("cleared")
     deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
@@ -55,18 +55,24 @@ def delete_with_rules(spark: SparkSession, source: Source, target: str | None =
 
 
 @scratch_scope()
-def apply_deletes(state: Dataset, tables: Sequence[Table]) -> Dataset:
-    """Publish the state after the delete requests for some tables, with ``refused_deletes``."""
-    inbox = marks.Inbox(state["write_requests"], state, [DELETE], tables)
-    requests = typed(inbox.requests)
-    verdicts = [judge(requests, state, table) for table in tables]
-    doomed = materialize_all(*[verdict.doomed for verdict in verdicts])
+def apply_deletes(
+    data: Dataset, target: str | None, tables: Sequence[Table]
+) -> tuple[Dataset, Dataset]:
+    """The target's state before and after the new delete requests for some tables.
+
+    The latter is published, with ``refused_deletes``.
+    """
+    state = data.resumed_in(target)
+    inbox = marks.Inbox(data["write_requests"], state, [DELETE], tables)
+    verdicts = side_by_side(data.spark, partial(judge, typed(inbox.requests), state), tables)
+    refused = union_all(verdict.refused for verdict in verdicts)
     written = state.write(
-        **carry_out(state, dict(zip(tables, doomed, strict=True))),
-        refused_deletes=Append(union_all(verdict.refused for verdict in verdicts)),
+        **carry_out(state, {table: verdict.doomed for table, verdict in zip(tables, verdicts)}),
+        **marks.refusals(refused),
+        refused_deletes=Append(refused),
     )
     id_marks = {marks.id_mark(t): marks.last_id(state, t) for t in tables if t.generated_id}
-    return written.publish(id_marks | inbox.marks())
+    return state, written.publish(id_marks | inbox.marks())
 
 
 def _with_cleared(before: Dataset, after: Dataset) -> DataFrame:

@@ -23,10 +23,11 @@ def department_change_cycle(
 
     Every step publishes the departments and the requests that it refused.
     """
-    states = {"before": Dataset.open(spark, source).into(target)}
-    states["after_insert"] = _insert(states["before"])
-    states["after_update"] = _set_managers(states["after_insert"])
-    states["after_delete"] = apply_deletes(states["after_update"], [DEPARTMENTS])
+    data = Dataset.open(spark, source)
+    states = {"before": data.resumed_in(target)}
+    states["after_insert"] = _insert(data, states["before"])
+    states["after_update"] = _set_managers(data, states["after_insert"])
+    _, states["after_delete"] = apply_deletes(data, states["before"].folder, [DEPARTMENTS])
     listings = union_all(
         state["departments"].select(F.lit(stage).alias("stage"), "*")
         for stage, state in states.items()
@@ -36,8 +37,8 @@ def department_change_cycle(
 
 
 @scratch_scope()
-def _insert(state: Dataset) -> Dataset:
-    inbox = marks.Inbox(state["write_requests"], state, [INSERT], [DEPARTMENTS])
+def _insert(data: Dataset, state: Dataset) -> Dataset:
+    inbox = marks.Inbox(data["write_requests"], state, [INSERT], [DEPARTMENTS])
     screened = materialize(requests.screen(requests.typed(inbox.requests), state, DEPARTMENTS))
     rows, id_mark = marks.with_fresh_ids(
         requests.requested_rows(accepted(screened), DEPARTMENTS, "request_id"),
@@ -45,13 +46,15 @@ def _insert(state: Dataset) -> Dataset:
         marks.last_id(state, DEPARTMENTS),
     )
     written = state.write(
-        departments=Append(rows.drop("request_id")), refused_departments=Append(refused(screened))
+        departments=Append(rows.drop("request_id")),
+        refused_departments=Append(refused(screened)),
+        **marks.refusals(refused(screened)),
     )
     return written.publish(id_mark | inbox.marks())
 
 
-def _set_managers(state: Dataset) -> Dataset:
-    inbox = marks.Inbox(state["write_requests"], state, [UPDATE], [DEPARTMENTS])
+def _set_managers(data: Dataset, state: Dataset) -> Dataset:
+    inbox = marks.Inbox(data["write_requests"], state, [UPDATE], [DEPARTMENTS])
     asked = inbox.requests.withColumn("reason", F.lit(None))
     screened = requests.screen_parents(asked, state, DEPARTMENTS)
     managers = (
@@ -62,4 +65,5 @@ def _set_managers(state: Dataset) -> Dataset:
     return state.write(
         departments=update_by_key(state["departments"], managers, ["id"]),
         refused_managers=Append(refused(screened)),
+        **marks.refusals(refused(screened)),
     ).publish(inbox.marks())

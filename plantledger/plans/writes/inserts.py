@@ -15,7 +15,7 @@ from plantledger.functions.money import to_money
 from plantledger.operators import costing, requests
 from plantledger.operators.changes import accepted, refused
 from plantledger.operators.costing import WAGE
-from plantledger.operators.joins import flag_matching, lookup, matching, union_all
+from plantledger.operators.joins import flag_matching, lookup, matching, union_all, without
 from plantledger.operators.requests import requested_rows
 from plantledger.operators.rules import by_name, listed_keys
 from plantledger.plans.writes import marks
@@ -45,21 +45,22 @@ def validated_insert(
 
     One bad request rejects its batch, which goes to ``rejected_inserts`` with the rules it breaks.
     Accepted output is booked at the unit costs that hold once the accepted lines are in, and adds
-    nothing if it has none. A batch is judged on the requests that have arrived, so the job should
-    only be given whole batches. Returns one row per batch.
+    nothing if it has none. A batch is judged on all its requests that have arrived, including those
+    that an earlier run or another job has handled, which are not written again. Returns one row
+    per batch.
     """
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
     inbox = marks.Inbox(data["write_requests"], state, [INSERT])
-    inserts = materialize(requests.typed(inbox.requests))
-    judged = materialize(requests.with_broken_rules(inserts, state))
+    judged = materialize(_judged_batches(inbox, state))
     bad_requests = F.count_if(F.size("broken_rules") > 0)
     batches = judged.groupBy("batch_id").agg(
         F.count("*").alias("requests"),
         bad_requests.alias("bad_requests"),
         (bad_requests == 0).alias("accepted"),
     )
-    decided = materialize(lookup(judged, batches.select("batch_id", "accepted"), ["batch_id"]))
+    verdicts = batches.select("batch_id", "accepted")
+    decided = materialize(lookup(judged.where(~inbox.is_handled), verdicts, ["batch_id"]))
     sound = decided.where("accepted")
 
     def numbered(table: Table) -> tuple[DataFrame, dict[str, int]]:
@@ -75,7 +76,8 @@ def validated_insert(
 
     appended = state.write(
         **{table.name: Append(rows) for table, rows in new_rows.items()},
-        insert_batches=Append(batches),
+        **marks.refusals(decided.where(F.size("broken_rules") > 0)),
+        insert_batches=Upsert(batches, ["batch_id"]),
         rejected_inserts=Append(decided.where(~F.col("accepted")).drop("accepted")),
     )
     booked = _with_added_costs(appended, new_rows[PRODUCTION], new_rows[ROSTER], wage)
@@ -108,6 +110,7 @@ def insert_employees(
         employees=Append(hires.drop("request_id")),
         hires=Append(hires.select("id", "request_id")),
         refused_hires=Append(refused(screened)),
+        **marks.refusals(refused(screened)),
     )
     state = written.publish(id_mark | inbox.marks())
     return state["employees"].join(state["hires"], "id", "left")
@@ -139,6 +142,7 @@ def insert_shifts(spark: SparkSession, source: Source, target: str | None = None
         shifts=Append(planned.drop("request_id")),
         planned_shifts=Append(planned.drop("cost")),
         refused_shifts=Append(refused(screened)),
+        **marks.refusals(refused(screened)),
     ).publish(inbox.marks())
     key = SHIFTS.key_columns
     origins = state["planned_shifts"].groupBy(*key).agg(F.max("request_id").alias("request_id"))
@@ -162,11 +166,31 @@ def upsert_recipe_lines(
     winners = by_name(accepted(screened).groupBy(*key).agg(*last), LINES)
     untouched = state[LINES.name].join(winners, key, "left_anti")
     written = state.write(
-        traced_lines=union_all([untouched, winners]), refused_lines=Append(refused(screened))
+        traced_lines=union_all([untouched, winners]),
+        refused_lines=Append(refused(screened)),
+        **marks.refusals(refused(screened)),
     )
     return written.with_columns_of("traced_lines", LINES).publish(inbox.marks())["traced_lines"]
 
 
+def _judged_batches(inbox: marks.Inbox, state: Dataset) -> DataFrame:
+    """All inserts of the batches that have a new one, typed and with their ``broken_rules``.
+
+    A handled request keeps its verdict. Judged again, it would clash with the row that it added.
+    """
+    open_batches = inbox.requests.select("batch_id").distinct()
+    inserts = inbox.requests.union(matching(inbox.handled, open_batches, ["batch_id"]))
+    others = requests.typed(without(inbox.handled, open_batches, ["batch_id"]))
+    judged = requests.with_broken_rules(materialize(requests.typed(inserts)), state, others)
+    rules = (
+        F.when(F.col("was_refused"), F.array(F.lit("refused_earlier")))
+        .when(inbox.is_handled, F.array())
+        .otherwise(F.col("broken_rules"))
+    )
+    flagged = flag_matching(judged, inbox.refused, ["request_id"], "was_refused")
+    return flagged.withColumn("broken_rules", rules).drop("was_refused")
+
+
 def _with_added_costs(
     state: Dataset, production: DataFrame, roster: DataFrame, wage: Decimal
 ) -> DataFrame:
