@@ -58,8 +58,11 @@ def in_order(requests: DataFrame, last_ids: Mapping[Table, int]) -> DataFrame:
         for table, last in last_ids.items()
         for role in table.key
     }
+    # A bad name in an update is no fault; it just names no row.
+    bad_amount = F.filter(fault_labels([LINES]), lambda label: label.startswith("number_text"))
     faults = (
-        F.when(asks(INSERT, *TABLES) | asks(UPDATE, LINES), fault_labels(TABLES))
+        F.when(asks(INSERT, *TABLES), fault_labels(TABLES))
+        .when(asks(UPDATE, LINES), bad_amount)
         .when(asks(DELETE, *NAMED_BY) | asks(UPDATE, DEPARTMENTS), F.array())
         .otherwise(F.array(F.lit("unknown_statement")))
     )

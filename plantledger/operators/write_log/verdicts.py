@@ -8,12 +8,13 @@ That is found by iteration: assume that no batch fails, judge them all, and judg
 writes of those that failed, until the verdicts stand. A verdict depends only on earlier batches, so
 every pass settles at least the earliest wrong one, and the end result is that of running the
 batches one by one. The number of passes follows the longest chain of batches that overturn each
-other, not the number of batches.
+other, not the number of batches. Deletes that match no row are found, and left out, in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from plantledger.operators.joins import (
 )
 from plantledger.operators.ordered import Ordering
 from plantledger.operators.requests import NATURAL_KEY_TABLES, aimed_at, among, asks, row_key
+from plantledger.operators.rules import on_days_of
 from plantledger.operators.write_log.statements import History
 from plantledger.schema import (
     DELETE,
@@ -49,38 +51,65 @@ from plantledger.schema import (
 )
 from plantledger.sources.scratch import materialize, materialize_all
 
+# Not a violation: what an update or a delete gets instead of any, if the row it names is not there.
+IDLE = "matches_no_row"
+
 _ASKER = ("request_id", "batch_id", "step")
 _CHECK = ("request_id", "rule")
 
+# Stored rows may refer to one of these that is not listed, and that a delete so does not reach.
+_DELETED_BY_KEY = tuple(table for table, roles in NAMED_BY.items() if roles == table.key)
+
+
+class Verdicts(NamedTuple):
+    """Each ``rule`` that a statement breaks, and the ``step`` of each that matches no row."""
+
+    violations: DataFrame
+    idle: DataFrame
+
+    @classmethod
+    def of(cls, findings: DataFrame) -> Verdicts:
+        """Sort out findings, of which those about an idle statement do not count."""
+        idle = findings.where(F.col("rule") == IDLE).select("step")
+        return cls(without(findings, idle, ["step"]).drop("step"), idle)
+
+    def assumptions(self) -> DataFrame:
+        """What the next pass goes by: a row per failed ``batch_id``, and one per idle ``step``."""
+        return union_all([self.violations.select("batch_id").distinct(), self.idle])
+
 
-def violations(history: History) -> DataFrame:
-    """``request_id``, ``batch_id`` and ``rule`` for each rule that a statement breaks."""
+def judge_log(history: History) -> Verdicts:
+    """The verdicts that running the batches one by one would give."""
     questions = materialize(_questions(history))
-    writes = materialize(among(union_all(_writes(history)), questions.select("key").distinct()))
+    asked_days = on_days_of(history.statements)
+    keys = questions.select("key").distinct()
+    writes = materialize(among(union_all(_writes(history, asked_days)), keys))
 
-    # Most checks touch nothing that another batch writes. They are judged just once.
+    # Most checks touch nothing that another batch, or a delete, writes. They are judged just once.
+    is_contested = "count(present) > 0 AND (min(batch_id) < max(batch_id) OR NOT every(present))"
     contested_keys = (
         union_all([questions, writes.dropna(subset="batch_id")])
         .groupBy("key")
-        .agg(F.expr("count(present) > 0 AND min(batch_id) < max(batch_id)").alias("is_contested"))
+        .agg(F.expr(is_contested).alias("is_contested"))
         .where("is_contested")
     )
     contested = materialize(matching(questions, contested_keys, ["key"]).select(*_CHECK).distinct())
-    nobody = questions.select("batch_id").limit(0)
+    nothing = questions.select("batch_id", "step").limit(0)
     uncontested = without(questions, contested, _CHECK)
     settled, open_questions = materialize_all(
-        _judge(uncontested, writes, nobody, _timelines(questions, writes)),
+        _judge(uncontested, writes, nothing, _timelines(questions, writes)),
         matching(questions, contested, _CHECK),
     )
     open_writes = materialize(matching(writes, open_questions.select("key").distinct(), ["key"]))
 
-    failed = settled.select("batch_id").distinct()
+    concluded = materialize(Verdicts.of(settled).assumptions())
     timelines = _timelines(open_questions, open_writes)
     while True:
-        found = settled.union(materialize(_judge(open_questions, open_writes, failed, timelines)))
-        assumed, failed = failed, found.select("batch_id").distinct()
-        if assumed.union(failed).groupBy("batch_id").count().where(F.col("count") == 1).isEmpty():
-            return found
+        found = materialize(_judge(open_questions, open_writes, concluded, timelines))
+        verdicts = Verdicts.of(settled.union(found))
+        assumed, concluded = concluded, materialize(verdicts.assumptions())
+        if assumed.union(concluded).groupBy(*assumed.columns).count().where("count = 1").isEmpty():
+            return verdicts
 
 
 def _timelines(questions: DataFrame, writes: DataFrame) -> Ordering:
@@ -89,9 +118,11 @@ def _timelines(questions: DataFrame, writes: DataFrame) -> Ordering:
 
 
 def _judge(
-    questions: DataFrame, writes: DataFrame, failed: DataFrame, timelines: Ordering
+    questions: DataFrame, writes: DataFrame, assumed: DataFrame, timelines: Ordering
 ) -> DataFrame:
-    """Answer each question from the earlier writes of its batch and of those not ``failed``."""
+    """Answer each question from the earlier writes of its batch and of those that did not fail."""
+    failed = assumed.dropna(subset="batch_id")
+    writes = without(writes, assumed.select("step").dropna(), ["step"])
     # One number orders the writes and holds their value: twice the step, plus 1 if present.
     stamp = F.col("step") * 2 + F.col("present").cast("int")
     answered = timelines.running(
@@ -105,12 +136,12 @@ def _judge(
     seen = F.when(is_own, F.col("last.stamp")).otherwise(F.zeroifnull("last_standing"))
     return (
         answered.where(F.col("present").isNull())
-        .groupBy("request_id", "batch_id", "rule", "expected", "subject")
+        .groupBy(*_ASKER, "rule", "expected", "subject")
         .agg((F.max(seen) % 2 == 1).alias("found"))
-        .groupBy("request_id", "batch_id", "rule", "expected")
+        .groupBy(*_ASKER, "rule", "expected")
         .agg(F.bool_or("found").alias("found"))
         .where(F.col("found") != F.col("expected"))
-        .select("request_id", "batch_id", "rule")
+        .select(*_ASKER, "rule")
     )
 
 
@@ -137,16 +168,21 @@ def _deletes(history: History) -> DataFrame:
     return history.of(DELETE, *NAMED_BY).withColumn("key", key)
 
 
-def _writes(history: History) -> Iterator[DataFrame]:
+def _writes(history: History, asked_days: Column) -> Iterator[DataFrame]:
     def write(rows: DataFrame, present: bool, *keys: Column) -> DataFrame:
         key = F.explode(F.array(*keys)).alias("key")
         return rows.select(key, "step", "batch_id", F.lit(present).alias("present"))
 
     for table in TABLES:
-        yield write(history.rows(table), True, _row(table))
+        rows = history.rows(table)
+        yield write(rows.where(asked_days) if "shift_date" in table.key else rows, True, _row(table))
+    # A parent that the log never deletes needs no pin.
     for table in (PRODUCTION, ROSTER):
-        pins = [_used(link.parent) for link in table.foreign_keys]
-        yield write(history.rows(table), True, *pins).distinct()
+        for parent in (link.parent for link in table.foreign_keys):
+            rows = history.rows(table).where(asked_days if parent is SHIFTS else F.lit(True))
+            users = rows.select(*parent.key, "step", "batch_id")
+            pinning = lookup(users, history.last_deletes(parent), parent.key, "inner")
+            yield write(pinning.distinct(), True, _used(parent))
     yield write(_deletes(history), False, F.col("key"))
 
     # Shifts and lines that no delete can reach are summed up in one key for their parent.
@@ -166,7 +202,9 @@ def _questions(history: History) -> DataFrame:
         *[F.when(asks(*kind), F.array(*raised)) for kind, raised in _rules().items() if raised]
     )
     new_shifts = _with_department_name(history.of(INSERT, SHIFTS).drop("name"), history)
-    statements = history.statements.where(~asks(INSERT, SHIFTS)).unionByName(new_shifts)
+    names_no_row = asks(UPDATE, DEPARTMENTS) & F.isnull("department")
+    others = history.statements.where(~asks(INSERT, SHIFTS) & ~names_no_row)
+    statements = others.unionByName(new_shifts)
 
     # Shifts and lines that a delete can reach are asked about one by one.
     fragile_shifts = _with_department_name(history.last_deletes(SHIFTS).select(*SHIFT), history)
@@ -206,10 +244,13 @@ def _rules() -> dict[tuple[str, Table], list[Column]]:
     for table in NATURAL_KEY_TABLES:
         rules[INSERT, table].append(_question("key_taken", False, *_about(table)))
     rules[INSERT, PRODUCTION].append(_question("no_lines", True, _lasting_line(), _swept(RECIPES)))
-    rules[UPDATE, DEPARTMENTS] = parents(DEPARTMENTS)
+    rules[UPDATE, DEPARTMENTS] = [_question(IDLE, True, *_about(DEPARTMENTS)), *parents(DEPARTMENTS)]
     for table in NAMED_BY:
+        rules[DELETE, table] = []
+        if table in _DELETED_BY_KEY:
+            rules[DELETE, table].append(_question(IDLE, True, *_about(table)))
         if children(table, OnDelete.RESTRICT):
-            rules[DELETE, table] = [_question("still_referred_to", False, _used(table))]
+            rules[DELETE, table].append(_question("still_referred_to", False, _used(table)))
     return rules
 
 

@@ -13,7 +13,7 @@ from plantledger.operators.profiles import count_table
 from plantledger.operators.requests import aimed_at, requested_rows, typed
 from plantledger.operators.write_log.outcome import rewritten_tables
 from plantledger.operators.write_log.statements import History, in_order
-from plantledger.operators.write_log.verdicts import violations
+from plantledger.operators.write_log.verdicts import judge_log
 from plantledger.plans.writes import marks
 from plantledger.schema import DEPARTMENTS, EMPLOYEES, INSERT, PRODUCTION, ROSTER, TABLES, Table
 from plantledger.sources.dataset import Append, Dataset, Source
@@ -29,30 +29,34 @@ def replay_write_log(
     A request sees the stored tables, all earlier accepted batches and the earlier requests of its
     own batch. Its batch is rejected whole if it is not a known kind of statement, has a bad field,
     repeats a key, lacks a parent, produces a recipe without lines, or deletes something that rows
-    still refer to. An update or delete that matches no row does nothing. Delete rules go by the
-    name that a request gives, so they also reach stored rows whose parent was never listed.
+    still refer to. An update or delete that matches no row does nothing at all. The job carries on
+    from the target, and rejects the rest of a batch of which another job has refused a request.
 
     Output is booked at the unit cost of its moment, and adds nothing if there is none. Publishes
     the eight tables with ``accepted_requests`` and ``rejected_requests``, and returns what happened
     to each table.
     """
-    before = Dataset.open(spark, source)
-    inbox = marks.Inbox(before["write_requests"], before)
+    data = Dataset.open(spark, source)
+    before = data.resumed_in(target)
+    inbox = marks.Inbox(data["write_requests"], before)
     requests = materialize(typed(inbox.requests))
     last_ids = _last_ids(before)
     statements = materialize(in_order(requests, last_ids))
 
     faults = statements.select("request_id", "batch_id", F.explode("faults").alias("rule"))
+    faults = faults.union(inbox.refused.select("request_id", "batch_id", F.lit("refused_earlier")))
     candidates = materialize(without(statements.drop("faults"), _batches(faults), ["batch_id"]))
-    broken = faults.union(violations(History(before, candidates)))
+    violations, idle = judge_log(History(before, candidates))
+    broken = materialize(faults.union(violations))
     reasons = broken.groupBy("request_id").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
     rejected = matching(statements.drop("faults"), _batches(broken), ["batch_id"])
-    logged = before.into(target).write(
+    logged = before.write(
         accepted_requests=without(candidates, _batches(broken), ["batch_id"]),
         rejected_requests=rejected.join(reasons, "request_id", "left"),
+        **marks.refusals(reasons),
     )
 
-    history = History(before, logged["accepted_requests"])
+    history = History(before, materialize(without(logged["accepted_requests"], idle, ["step"])))
     written = logged.write(
         **rewritten_tables(history, wage),
         **{t.name: Append(requested_rows(history.of(INSERT, t), t)) for t in (PRODUCTION, ROSTER)},

@@ -94,7 +94,8 @@ class SerialDatabase:
             require(r["parsed_date"] and self.has("departments", r["department"]))
             key, values = shift, (None,)
         elif table == "ingredients_in_recipes":
-            self.check_line(r)
+            self.check_amount(r)
+            require(fits(r["recipe"]) and fits(r["ingredient"]))
             require(self.has("recipes", r["recipe"]) and self.has("ingredients", r["ingredient"]))
             key, values = (r["recipe"], r["ingredient"]), (number,)
         elif table == "production":
@@ -114,16 +115,24 @@ class SerialDatabase:
 
     def update(self, table: str, r: dict) -> None:
         if table == "departments":
-            require(self.is_manager_known(r))
             key, value = (r["department"],), r["employee"]
+            require(self.is_manager_known(r) or not self.has(table, *key))
         else:
             require(table == "ingredients_in_recipes")
-            self.check_line(r)
+            self.check_amount(r)
             key, value = (r["recipe"], r["ingredient"]), r["parsed_number"]
         if self.has(table, *key):
             self.tables[table][key] = (*self.tables[table][key][:-1], value)
 
     def delete(self, table: str, r: dict) -> None:
+        named_key = {
+            "employees": (r["employee"],),
+            "ingredients": (r["ingredient"],),
+            "recipes": (r["recipe"],),
+            "shifts": (r["parsed_date"], r["department"]),
+        }
+        if table in named_key and not self.has(table, *named_key[table]):
+            return
         if table == "employees":
             require(all(key[0] != r["employee"] for key in self.tables["workers_on_shifts"]))
             self.remove(table, 0, r["employee"])
@@ -154,8 +163,7 @@ class SerialDatabase:
     def is_manager_known(self, r: dict) -> bool:
         return r["employee"] is None or self.has("employees", r["employee"])
 
-    def check_line(self, r: dict) -> None:
-        require(fits(r["recipe"]) and fits(r["ingredient"]))
+    def check_amount(self, r: dict) -> None:
         require(r["number_status"] == "missing" or (r["parsed_number"] or 0) > 0)
 
     def unit_cost(self, recipe: str) -> Decimal | None:

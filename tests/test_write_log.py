@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from plantledger.plans.writes.deletes import delete_with_rules
 from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import TABLES
 from plantledger.sources.dataset import Dataset
@@ -83,6 +84,29 @@ def test_later_batches_see_only_what_earlier_accepted_ones_left(spark, plant, ta
     assert rows_of(result["shifts"])[2:] == [(day(3), 1, Decimal("278.65")), (day(4), 1, 17)]
 
 
+def test_statements_that_match_no_row_do_nothing(spark, plant, target):
+    tables, ghost = small_plant(), {"ingredient": "ghost", "recipe": "ghost pie"}
+    orphans = {
+        "departments": [(1, "A", 8)],
+        "ingredients_in_recipes": [*tables["ingredients_in_recipes"], ("ghost pie", "ghost", "1")],
+        "workers_on_shifts": [*tables["workers_on_shifts"], (9, day(9), 1)],
+    }
+    log = request_log(
+        [("D", "ingredients", ghost), ("D", "recipes", ghost)],
+        [("D", "employees", {"employee": 8})],
+        [("D", "employees", {"employee": 9})],
+        [("D", "shifts", {"date_text": "2017-08-09", "department": 1})],
+        [("U", "departments", {"department": 7, "employee": 99})],
+        [("U", "departments", {"employee": 99})],
+        [("U", "ingredients_in_recipes", {"recipe": "pudding", "number_text": "1"})],
+    )
+    source = plant(**orphans, write_requests=log)
+    before, after = Dataset.open(spark, source), assert_replays_serially(spark, source, target)
+    assert after["rejected_requests"].isEmpty()
+    assert all(rows_of(after[table.name]) == rows_of(before[table.name]) for table in TABLES)
+    assert set(rows_of(delete_with_rules(spark, source), "rows_deleted", "rows_changed")) == {(0, 0)}
+
+
 @pytest.mark.parametrize("seed", [1, pytest.param(2, marks=pytest.mark.thorough)])
 def test_batches_that_depend_on_each_other(spark, plant, target, seed):
     source = plant(
