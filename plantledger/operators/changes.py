@@ -6,9 +6,10 @@ with ``sign`` -1 for the row that goes and 1 for the row that comes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.operators.joins import lookup, matching, union_all
@@ -16,6 +17,8 @@ from plantledger.operators.ordered import Ordering
 from plantledger.schema import Feed
 from plantledger.sources.scratch import materialize
 
+_OP_WITHOUT = {"old": "I", "new": "D"}
+
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened rows that have no ``reason`` against them."""
@@ -49,33 +52,43 @@ def flaw(feed: Feed) -> Column:
 
 def legs(changes: DataFrame, feed: Feed) -> DataFrame:
     """The legs of the changes without a flaw: seq, changed_at, op, sign and the table's columns."""
+    return split_into_legs(changes.where(flaw(feed).isNull()), feed.table.columns)
+
+
+def split_into_legs(changes: DataFrame, columns: Sequence[str], *shared: str) -> DataFrame:
+    """A row per used image, with its ``columns`` and the ``shared`` ones of its change."""
 
     def leg(image: str, sign: int) -> str:
-        values = ", ".join(f"{image}_{name} AS {name}" for name in feed.table.columns)
-        return f"struct({sign} AS sign, {values})"
+        return f"struct({sign} AS sign, {', '.join(f'{image}_{c} AS {c}' for c in columns)})"
 
-    return (
-        changes.where(flaw(feed).isNull())
-        .selectExpr("seq", "changed_at", "op", f"inline(array({leg('old', -1)}, {leg('new', 1)}))")
-        .where("op <> if(sign > 0, 'D', 'I')")
-    )
+    both = f"inline(array({leg('old', -1)}, {leg('new', 1)}))"
+    images = changes.selectExpr("seq", "changed_at", "op", both, *shared)
+    return images.where("op <> if(sign > 0, 'D', 'I')")
 
 
-def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
-    """The legs of distinct changes, with the ``reason`` to refuse the change, or null.
+def screen_images(
+    changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame], images: Sequence[str]
+) -> DataFrame:
+    """Give a ``reason`` to the changes that have none yet and name something unknown.
 
-    ``known`` maps reasons, in order of precedence, to tables in which every leg has to find its one
-    row, by the columns that they share. The leg gains that row's other columns. One leg without a
-    row refuses the whole change.
+    ``known`` maps reasons, in order of precedence, to tables in which each of the used ``images``
+    has to find its one row, by the columns that they share. The image gains the row's other columns.
     """
-    found, misses = legs(changes, feed), []
-    for rank, table in enumerate(known.values()):
-        shared = [name for name in table.columns if name in feed.table.columns]
-        found = lookup(found, table.withColumn(f"_found_{rank}", F.lit(True)), shared)
-        misses.append(F.when(F.isnull(f"_found_{rank}"), rank))
-    first_miss = F.min(F.coalesce(*misses)).over(Window.partitionBy("seq"))
-    screened = found.withColumn("reason", F.get(F.lit(list(known)), first_miss))
-    return screened.drop(*[f"_found_{rank}" for rank in range(len(known))])
+    for (reason, table), image in product(known.items(), images):
+        shared = [f"{image}_{name}" for name in table.columns if name in feed.table.columns]
+        renamed = table.selectExpr(*[f"{c} AS {image}_{c}" for c in table.columns], "1 AS _found")
+        is_missing = f"op <> '{_OP_WITHOUT[image]}' AND _found IS NULL"
+        first_reason = F.expr(f"coalesce(reason, if({is_missing}, '{reason}', NULL))")
+        changes = lookup(changes, renamed, shared).withColumn("reason", first_reason).drop("_found")
+    return changes
+
+
+def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The legs of the changes without a flaw, after ``screen_images`` on both images."""
+    sound = changes.where(flaw(feed).isNull()).withColumn("reason", F.lit(None).cast("string"))
+    gained = [name for table in known.values() for name in table.columns]
+    columns = list(dict.fromkeys([*feed.table.columns, *gained]))
+    return split_into_legs(screen_images(sound, feed, known, list(_OP_WITHOUT)), columns, "reason")
 
 
 def quarantine(changes: DataFrame, feed: Feed, screened_legs: DataFrame | None = None) -> DataFrame:
@@ -99,9 +112,8 @@ def last_writes(changes: DataFrame, feed: Feed) -> DataFrame:
     return legs(changes, feed).groupBy(*feed.table.key).agg(final_value.alias(feed.value))
 
 
-def merge(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
-    """The table after the changes. The stored rows are not shuffled if the changes are few."""
-    final = materialize(last_writes(changes, feed))
+def merge(stored: DataFrame, final: DataFrame, feed: Feed) -> DataFrame:
+    """The table after saved ``last_writes``. The stored rows are not shuffled if those are few."""
     untouched = stored.join(final, list(feed.table.key), "left_anti")
     return untouched.unionByName(final.dropna(subset=feed.value)).select(*stored.columns)
 

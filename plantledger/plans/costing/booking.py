@@ -1,27 +1,37 @@
 """Advancing stored shift costs by the change feeds.
 
-Booking a change twice would count it twice. So the costs are always published together with the
-last seq booked from each feed, and later runs on that state start above it. Changes that cannot be
-booked are added to ``refused_bookings/<feed>`` with their reason.
+These jobs carry on from the state in ``target``, and publish the costs together with the journal of
+what they booked. So each change is booked or quarantined exactly once, and one that arrives late
+takes its proper place: however a feed is delivered, the costs end as if it had come all at once.
+Changes that cannot be booked are added to ``refused_bookings/<feed>`` with their reason.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.functions.money import to_money
 from plantledger.operators import ledger, pricing
 from plantledger.operators.changes import accepted, once, quarantine, refused
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
-from plantledger.operators.joins import union_all, update_by_key
+from plantledger.operators.joins import matching, union_all, update_by_key, without
+from plantledger.operators.rules import by_name
 from plantledger.schema import PRODUCTION_CHANGES, ROSTER_CHANGES, SHIFT, SHIFTS, Feed
+from plantledger.sources import journal
 from plantledger.sources.dataset import Append, Dataset, Source, Upsert
+from plantledger.sources.journal import FEEDS, Rewound
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
 
-FEEDS = ("production_changes", "roster_changes", "price_changes")
+
+class _Replay(NamedTuple):
+    """Saved, priced entries; the price moves; and each feed's skipped changes."""
+
+    entries: DataFrame
+    moves: DataFrame
+    skipped: dict[str, DataFrame]
 
 
 @scratch_scope()
@@ -30,19 +40,15 @@ def apply_production_changes(
 ) -> DataFrame:
     """Book production inserts, updates and deletes onto the stored costs, at the stored prices.
 
-    Writes the next ``shifts`` table, and returns it with each shift's additions and subtractions.
+    Writes the next ``shifts`` table, and returns it with this run's additions and subtractions.
     """
-    state = Dataset.open(spark, source).into(target)
+    data = Dataset.open(spark, source)
+    state = data.resumed_in(target)
+    due = journal.unhandled(data, state, PRODUCTION_CHANGES.name)
+    before = journal.rewind(state, journal.first_seq(due), ["production"])
     units = materialize(unit_costs(state["ingredients_in_recipes"], state["ingredients"]))
-    due = _unbooked(state, state, PRODUCTION_CHANGES.name)
-    output = ledger.output_legs(once(due), state["shifts"], units)
-    entries = materialize(ledger.at_unit_cost(output))
-    booked = ledger.per_shift(
-        ledger.post(accepted(entries)),
-        *_leg_counts("additions", "subtractions"),
-        ledger.closing_cost(),
-    )
-    return _publish_shifts(state, PRODUCTION_CHANGES, due, entries, booked)
+    entries = ledger.at_unit_cost(ledger.output_legs(once(due), before.shifts, units))
+    return _book_feed(state, before, PRODUCTION_CHANGES, due, entries, "additions", "subtractions")
 
 
 @scratch_scope()
@@ -52,17 +58,13 @@ def apply_roster_changes(
     """Book roster inserts, moves and deletes onto the stored costs.
 
     The wage is a whole number of cents, so nothing is rounded and the order does not matter. Writes
-    the next ``shifts`` table, and returns it with the wages added to and removed from each shift.
+    the next ``shifts`` table, and returns it with the wages that this run added and removed.
     """
-    state = Dataset.open(spark, source).into(target)
-    due = _unbooked(state, state, ROSTER_CHANGES.name)
-    entries = materialize(ledger.wage_entries(once(due), state["shifts"], wage))
-    booked = ledger.per_shift(
-        accepted(entries),
-        *_leg_counts("wages_added", "wages_removed"),
-        to_money(F.zeroifnull(F.first("opening")) + F.sum("delta")).alias("cost"),
-    )
-    return _publish_shifts(state, ROSTER_CHANGES, due, entries, booked)
+    data = Dataset.open(spark, source)
+    state = data.resumed_in(target)
+    due, now = journal.unhandled(data, state, ROSTER_CHANGES.name), journal.rewind(state, None)
+    entries = ledger.wage_entries(once(due), now.shifts, wage)
+    return _book_feed(state, now, ROSTER_CHANGES, due, entries, "wages_added", "wages_removed")
 
 
 @scratch_scope()
@@ -72,14 +74,16 @@ def cost_ledger(
     """Replay the change history into a running cost per shift, each change priced as of its time.
 
     Writes ``cost_ledger``, one row per entry, and the skipped changes with their reason to
-    ``refused_entries/<feed>``. The stored costs stay as they are.
+    ``refused_entries/<feed>``. The stored costs stay as they are. The ledger starts before the
+    feeds' first change, also where the source has booked some of them.
     """
     data = Dataset.open(spark, source)
-    feeds = [_unbooked(data, data, name) for name in FEEDS]
-    posted, skipped = _replay(data, *feeds, wage)
-    written = data.into(target).write(
+    state, feeds = data.into(target), [data[name] for name in FEEDS]
+    replay = _replay(data, journal.before_feeds(data), *feeds, wage)
+    posted = ledger.post(replay.entries.drop("sign", "recipe", "amount"))
+    written = state.write(
         cost_ledger=posted.select("feed", "seq", "leg", *SHIFT, "delta", "balance"),
-        **{f"refused_entries/{name}": changes for name, changes in skipped.items()},
+        **{f"refused_entries/{name}": changes for name, changes in replay.skipped.items()},
     )
     return written.publish()["cost_ledger"]
 
@@ -95,18 +99,15 @@ def refresh_shift_costs(
     """Bring the shift costs kept in ``target`` up to date, booking only changes not yet applied.
 
     The backlog, up to ``through_seq`` or else all of it, is booked in ``runs`` instalments of about
-    equal size. Each starts from the saved state and publishes costs, prices and its last seq
-    together, so a stop loses at most one instalment and books nothing twice.
-
-    Choose ``through_seq`` so that no earlier change is still on its way. Where changes can arrive
-    later than that, use the ``stream_priced_shift_cost`` job, which corrects for them. This job
-    advances the price list itself, so do not also merge the price feed into the same state.
+    equal size. Each starts from the saved state and publishes costs, prices and the journal
+    together, so a stop loses at most one instalment and books nothing twice. What was booked after a
+    change that arrives late is priced and posted again.
     """
     if runs < 1:
         raise ValueError("at least one run is needed")
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
-    backlog = union_all(_unbooked(data, state, name, through_seq).select("seq") for name in FEEDS)
+    backlog = union_all(journal.unhandled(data, state, f, through_seq).select("seq") for f in FEEDS)
     shares = [run / runs for run in range(1, runs + 1)]
     cuts, last = backlog.agg(F.approx_percentile("seq", shares), F.max("seq")).first()
     if last is not None:
@@ -116,72 +117,89 @@ def refresh_shift_costs(
     return ledger.with_wide_cost(state["shifts"])
 
 
+def booked_tables(
+    due: dict[str, DataFrame], entries: DataFrame, moves: DataFrame, before: Rewound
+) -> dict[str, Upsert]:
+    """The writes that post saved entries and price moves: costs, prices and the journal.
+
+    Undone entries that are not among them stay undone.
+    """
+    posted, key = materialize(ledger.post(entries)), SHIFTS.key_columns
+    closed = ledger.per_shift(posted, ledger.closing_cost())
+    withdrawn = without(before.entries, posted, ledger.ENTRY_ORDER)
+    reopened = matching(before.shifts, by_name(without(withdrawn, posted, SHIFT), SHIFTS), key)
+    last_price = F.max_by("new_price", "seq").alias("price_per_unit")
+    new_prices = moves.groupBy(F.col("ingredient").alias("name")).agg(last_price)
+    return {
+        "shifts": Upsert(closed.unionByName(reopened), key),
+        "ingredients": Upsert(new_prices, ["name"]),
+        **journal.record(due, union_all([posted, withdrawn]), moves),
+    }
+
+
 @scratch_scope()
 def _book_instalment(data: Dataset, state: Dataset, through_seq: int, wage: Decimal) -> None:
-    production, roster, prices = (_unbooked(data, state, name, through_seq) for name in FEEDS)
-    posted, skipped = _replay(state, production, roster, prices, wage)
-    new_prices = pricing.repriced(state["ingredients"], prices).where(F.col("updates") > 0)
+    due = {name: journal.unhandled(data, state, name, through_seq) for name in FEEDS}
+    before = journal.rewind(state, journal.first_seq(*due.values()))
+    replay = _replay(state, before, *due.values(), wage)
     state.write(
-        shifts=Upsert(ledger.per_shift(posted, ledger.closing_cost()), SHIFTS.key_columns),
-        ingredients=Upsert(new_prices.select("name", "price_per_unit"), ["name"]),
-        **{f"refused_bookings/{name}": Append(changes) for name, changes in skipped.items()},
-    ).publish({_seq_mark(name): through_seq for name in FEEDS})
+        **booked_tables(due, replay.entries, replay.moves, before),
+        **{f"refused_bookings/{name}": Append(rows) for name, rows in replay.skipped.items()},
+    ).publish(journal.marks(due) | journal.APART)
 
 
 def _replay(
-    state: Dataset, production: DataFrame, roster: DataFrame, prices: DataFrame, wage: Decimal
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The entries of three feeds, posted onto ``state``, and each feed's skipped changes."""
-    lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
+    state: Dataset,
+    before: Rewound,
+    production: DataFrame,
+    roster: DataFrame,
+    prices: DataFrame,
+    wage: Decimal,
+) -> _Replay:
+    """Screen and price the changes of three feeds, together with those that were undone."""
+    lines = priced_lines(state["ingredients_in_recipes"], before.ingredients)
     costable, wages, screened_prices = materialize_all(
         lines.select("recipe").distinct(),
-        ledger.wage_entries(once(roster), state["shifts"], wage),
-        pricing.screen_prices(prices, state["ingredients"]),
+        ledger.wage_entries(once(roster), before.shifts, wage),
+        pricing.screen_prices(union_all([prices, before.price_changes]), before.ingredients),
     )
     output, moves = materialize_all(
-        ledger.output_legs(once(production), state["shifts"], costable),
+        ledger.output_legs(once(production), before.shifts, costable),
         pricing.price_moves(accepted(screened_prices)),
     )
-    priced = ledger.at_unit_cost(pricing.with_unit_cost_as_of(accepted(output), lines, moves))
-    posted = ledger.post(union_all([priced, accepted(wages)]), union_all([output, wages]))
+    undone = ledger.with_opening(before.entries, before.shifts)
+    entries = ledger.priced(union_all([accepted(output), accepted(wages), undone]), lines, moves)
     skipped = [
         quarantine(production, PRODUCTION_CHANGES, output),
         quarantine(roster, ROSTER_CHANGES, wages),
         refused(screened_prices),
     ]
-    return posted, dict(zip(FEEDS, skipped, strict=True))
-
-
-def _leg_counts(coming: str, going: str) -> list[Column]:
-    return [F.count_if(F.col("sign") > 0).alias(coming), F.count_if(F.col("sign") < 0).alias(going)]
+    return _Replay(entries, moves, dict(zip(FEEDS, skipped, strict=True)))
 
 
-def _publish_shifts(
-    state: Dataset, feed: Feed, changes: DataFrame, entries: DataFrame, booked: DataFrame
+def _book_feed(
+    state: Dataset,
+    before: Rewound,
+    feed: Feed,
+    due: DataFrame,
+    screened: DataFrame,
+    coming: str,
+    going: str,
 ) -> DataFrame:
-    """Publish all shifts, the ``booked`` ones with their new cost and counts, and return them."""
-    key = SHIFTS.key_columns
-    counts = {name: F.lit(0) for name in booked.columns if name not in SHIFTS.columns}
-    shifts = update_by_key(state["shifts"].withColumns(counts), booked, key).select(*booked.columns)
+    """Post one feed's entries, and publish all shifts with counts of the new ones by sign."""
+    screened = materialize(screened)
+    new = accepted(screened).withColumn("new_sign", F.col("sign"))
+    undone = ledger.with_opening(before.entries, before.shifts)
+    posted = materialize(ledger.post(union_all([new, undone])))
+    counts = {coming: F.count_if(F.col("new_sign") > 0), going: F.count_if(F.col("new_sign") < 0)}
+    measures = [count.alias(name) for name, count in counts.items()]
+    booked = ledger.per_shift(posted, *measures, ledger.closing_cost())
+    untouched = state["shifts"].withColumns(dict.fromkeys(counts, F.lit(0)))
     report = f"bookings/{feed.name}"
     tables = {
-        report: shifts,
-        f"refused_bookings/{feed.name}": Append(quarantine(changes, feed, entries)),
+        report: update_by_key(untouched, booked, SHIFTS.key_columns).select(*booked.columns),
+        f"refused_bookings/{feed.name}": Append(quarantine(due, feed, screened)),
+        **journal.record({feed.name: due}, posted),
     }
-    last_seq = changes.agg(F.max("seq")).first()[0]
-    marks = {} if last_seq is None else {_seq_mark(feed.name): last_seq}
+    marks = journal.marks({feed.name: due}) | journal.APART
     return state.write(**tables).with_columns_of(report, SHIFTS).publish(marks)[report]
-
-
-def _unbooked(
-    data: Dataset, state: Dataset, feed: str, through_seq: int | None = None
-) -> DataFrame:
-    """The changes in one of ``data``'s feeds that ``state`` has not booked yet."""
-    changes = data[feed]
-    if (booked := state.marks.get(_seq_mark(feed))) is not None:
-        changes = changes.where(F.col("seq") > booked)
-    return changes if through_seq is None else changes.where(F.col("seq") <= through_seq)
-
-
-def _seq_mark(feed: str) -> str:
-    return f"last_seq/{feed}"

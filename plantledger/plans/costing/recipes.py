@@ -14,6 +14,7 @@ from plantledger.operators.costing import WAGE
 from plantledger.operators.joins import lookup, union_all
 from plantledger.schema import SHIFT
 from plantledger.sources.dataset import Dataset, Source
+from plantledger.sources.journal import opening_prices
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
 
 
@@ -89,13 +90,14 @@ def recipe_full_cost(spark: SparkSession, source: Source, wage: Decimal = WAGE)
 def price_change_audit(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Log every accepted price update with its old price, new price and a message.
 
-    An update that repeats the current price is logged too. Writes ``price_audit``.
+    An update that repeats the current price is logged too. Writes ``price_audit``, and the refused
+    updates to ``unaudited_price_changes``.
     """
     data = Dataset.open(spark, source)
-    screened = materialize(pricing.screen_prices(data["price_changes"], data["ingredients"]))
+    screened = materialize(pricing.screen_prices(data["price_changes"], opening_prices(data)))
     written = data.into(target).write(
         price_audit=pricing.with_audit_message(pricing.price_moves(accepted(screened))),
-        refused_price_changes=refused(screened),
+        unaudited_price_changes=refused(screened),
     )
     return written.publish()["price_audit"]
 
@@ -106,9 +108,10 @@ def recipe_unit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     Version 0 is at the stored prices, and a new one starts whenever the rounded cost moves.
     """
     data = Dataset.open(spark, source)
-    screened = materialize(pricing.screen_prices(data["price_changes"], data["ingredients"]))
+    prices = opening_prices(data)
+    screened = materialize(pricing.screen_prices(data["price_changes"], prices))
     lines, moves = materialize_all(
-        costing.priced_lines(data["ingredients_in_recipes"], data["ingredients"]),
+        costing.priced_lines(data["ingredients_in_recipes"], prices),
         pricing.price_moves(accepted(screened)),
     )
     return pricing.unit_cost_versions(lines, moves)
@@ -118,7 +121,7 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What each department's recorded output costs at the stored prices and at the latest ones."""
     data = Dataset.open(spark, source)
     prices = (
-        data["ingredients"]
+        opening_prices(data)
         .join(pricing.latest_prices(data["price_changes"]), "name", "left")
         .withColumn("latest_price", F.coalesce("latest_price", "price_per_unit"))
     )

@@ -15,13 +15,7 @@ from plantledger.operators.rules import with_broken_rules
 from plantledger.schema import TABLES, TIERS, Table
 from plantledger.session import side_by_side
 from plantledger.sources.dataset import Dataset, Source, TableFiles
-
-# Each copy's table and the columns that it is looked up by.
-LAYOUTS = {
-    "employees_by_name": ("employees", ["name", "surname"]),
-    "production_by_amount": ("production", ["amount"]),
-    "production_by_recipe": ("production", ["recipe"]),
-}
+from plantledger.sources.layouts import LAYOUTS, with_copies
 
 
 def load_dataset(
@@ -43,7 +37,7 @@ def load_dataset(
         columns = {table.name: table.columns, aside: judged.columns}
         return parents.write_routed(judged, route, columns)
 
-    state = data.into(target)
+    state = data.into(target, replacing=[table.name for table in TABLES])
     for tier in TIERS:
         for tables in side_by_side(spark, partial(load, state), tier):
             state = state.with_tables(tables)
@@ -70,13 +64,11 @@ def clustered_write(
 ) -> DataFrame:
     """Store copies of employees and production sorted by their lookup keys, in place of indexes.
 
-    Each file covers one range of the key, so Parquet statistics let a lookup skip the others.
+    The lookups by name, amount and recipe use these copies for as long as they are current.
     Returns, per copy as read back, its rows, its distinct keys and the rows that a trial lookup of
     ``first_name``, ``amount`` or ``recipe`` finds.
     """
-    data = Dataset.open(spark, source)
-    copies = {name: clustered(data[table], key) for name, (table, key) in LAYOUTS.items()}
-    state = data.into(target).write(**copies).publish()
+    state = with_copies(Dataset.open(spark, source).into(target), LAYOUTS).publish()
     sought = {"name": first_name, "amount": amount, "recipe": recipe}
     rows = F.col("count")
     return union_all(
@@ -93,11 +85,6 @@ def clustered_write(
     ).fillna(0)
 
 
-def clustered(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows in key ranges. The other columns break ties, so a hot key spans several files."""
-    return rows.orderBy(*key, *[name for name in rows.columns if name not in key])
-
-
 def _typed(data: Dataset, table: Table) -> DataFrame:
     """The table in its declared types. A declared schema alone reads a missing column as nulls."""
     rows = data.as_found(table.name)

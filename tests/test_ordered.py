@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plantledger.operators import ordered
+from plantledger.operators import balances, ordered
 from plantledger.operators.balances import with_balance
 from tests.support import assert_same_rows, rows_of
 
@@ -92,3 +92,14 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
     assert bool(accounts.cuts) == (block_rows < len(keys))
     result = with_balance(entries, accounts)
     assert_same_rows(result.drop("opening").collect(), expected)
+
+
+def test_accounts_that_stay_above_zero_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(balances, "_settler", lambda: lambda batches: (b[:0] for b in batches))
+    entries = spark.sql(
+        """VALUES ('above', 1, -1.285, 5.00), ('above', 2, 0.005, 5.00),
+                  ('below', 1, -1.285, 1.00), ('wiped', 1, NULL, 5.00)"""
+    ).toDF("key", "seq", "delta", "opening")
+    not_swallowed = with_balance(entries, ordered.Ordering(["key"], ["seq"]))
+    found = rows_of(not_swallowed, "key", "balance")
+    assert found == [("above", Decimal("3.72")), ("above", Decimal("3.73"))]

@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from plantledger.plans.costing.shifts import shift_cost
 from plantledger.plans.reports.publishing import publish_reports
 from plantledger.plans.writes import deletes, inserts, loading, merges
 from plantledger.schema import TABLES
-from plantledger.sources.dataset import Dataset
+from plantledger.sources.dataset import Dataset, TargetAheadError
 from tests.support import change, day, request_log, rows_of, stop_at_publication, write_dataset
 
 # A made-up person.
@@ -74,6 +75,43 @@ def test_accepted_batches_are_appended_and_booked_once(spark, plant, target):
     assert rejected == [(6, []), (7, ["key_stored"])]
 
 
+def test_a_batch_is_judged_whole_after_another_job_took_part_of_it(spark, plant, target):
+    def batch(date_text, recipe):
+        shift = ("I", "shifts", {"date_text": date_text, "department": 1})
+        return [shift, ("I", "recipes", {"recipe": recipe})]
+
+    log = [batch("today", "pie"), batch("2017-08-05", "roll"), batch("2017-08-06", "pie")]
+    source = plant(write_requests=request_log(*log[:2]))
+    inserts.insert_shifts(spark, source, target)
+    first_run = rows_of(inserts.validated_insert(spark, source, target))
+    assert first_run == [(1, 2, 1, False), (2, 2, 0, True)]
+
+    batches = inserts.validated_insert(spark, plant(write_requests=request_log(*log)), target)
+    assert rows_of(batches) == [*first_run, (3, 2, 1, False)]
+    state = Dataset.open(spark, target)
+    assert rows_of(state["recipes"]) == [("pudding",), ("roll",), ("smoked ham",)]
+    assert rows_of(state["shifts"])[3:] == [(day(5), 1, None)]
+    rejected = rows_of(state["rejected_inserts"], "request_id", "broken_rules")
+    assert rejected == [(2, []), (5, []), (6, ["key_repeated"])]
+
+
+def test_no_job_discards_what_its_target_has_and_its_source_lacks(spark, plant, target):
+    source = plant(write_requests=request_log([HIRE]))
+    loading.clustered_write(spark, source, target)
+    for _ in range(2):
+        shift_cost(spark, source, target)
+    assert "employees_by_name" in Dataset.open(spark, target)
+    with pytest.raises(TargetAheadError, match="shifts"):
+        loading.clustered_write(spark, source, target)
+
+    inserts.insert_employees(spark, source, target)
+    with pytest.raises(TargetAheadError, match="last_id/employees"):
+        shift_cost(spark, source, target)
+    shift_cost(spark, target, target)
+    state = Dataset.open(spark, target)
+    assert (state["employees"].count(), state.marks["last_id/employees"]) == (3, 3)
+
+
 def test_the_id_of_a_deleted_employee_is_never_given_again(spark, plant):
     log = [[HIRE], [("D", "employees", {"employee": 3})], [HIRE]]
     source = plant(write_requests=request_log(*log[:2]))
