@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -21,7 +20,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write loaded and set-aside rows side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember every change they have seen, which outgrows the heap.
+    # A stream's state has a row per booking or ingredient, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -51,20 +50,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, give the session a partition count that suits a new stream's state.
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with settings that suit a stream; the caller's own stay as they are.
 
     Adaptive execution cannot merge or split state partitions, and each one is saved in every batch.
     So a cluster gets at least one per core, and a single machine no more than that.
     """
     configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
     fitting = min(configured, cores) if is_local(spark) else max(configured, cores)
-    with ExitStack() as undo:
-        if fitting != configured:
-            spark.conf.set(_PARTITIONS, fitting)
-            undo.callback(spark.conf.set, _PARTITIONS, configured)
-        yield
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**SQL_DEFAULTS, **spark.conf.getAll, _PARTITIONS: str(fitting)}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def side_by_side(

@@ -5,6 +5,6 @@ default it works off what has arrived, in about ``batches`` micro-batches, and r
 With ``poll_seconds`` it keeps running. Either way it can be stopped and started again, and late or
 repeated changes make no difference to the outcome.
 
-A live feed is a folder that gains files. A feed in a single file counts as a finished archive. The
-stored tables that changes are checked against are read as they are when the job starts.
+A feed is a folder that gains files, or a single file that is replaced by a longer one. The stored
+tables that changes are checked against are read as they are when the job starts.
 """

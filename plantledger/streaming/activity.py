@@ -43,13 +43,17 @@ def stream_daily_bookings(
             )
         )
 
-    def save(state: Dataset, batch: DataFrame) -> Dataset:
-        return state.write(daily_bookings=Upsert(batch, key))
+    def add_batch(state: Dataset, batch: DataFrame) -> Dataset:
+        added = materialize(totals(batch))
+        both = added.union(state.fetch("daily_bookings", added.select(*key)))
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in key]
+        days = Upsert(both.groupBy(*key).agg(*sums), key, partition="entry_date")
+        return state.write(daily_bookings=days)
 
     stream = FeedStream("daily_bookings", data, target, batches)
     stream.start_with(daily_bookings=totals(data["production_changes"].limit(0)))
-    updated = totals(stream.read_once("production_changes"))
-    return stream.run(updated, save, poll_seconds)["daily_bookings"]
+    state = stream.run_on_new_changes(["production_changes"], add_batch, poll_seconds)
+    return state["daily_bookings"]
 
 
 @scratch_scope()
@@ -86,7 +90,7 @@ def stream_production_quarantine(
     stream.start_with(
         clean_changes=nothing, quarantined_changes=changes.quarantine(nothing, PRODUCTION_CHANGES)
     )
-    state = stream.run(stream.read_once("production_changes"), sort_out, poll_seconds)
+    state = stream.run_on_new_changes(["production_changes"], sort_out, poll_seconds)
     return state["quarantined_changes"].select("seq", "op", "reason")
 
 
@@ -100,7 +104,7 @@ def stream_shift_headcount(
     """Keep the roster and ``headcounts``, the workers per shift, current from the roster feed.
 
     The stream's state remembers the highest seq of each booking, removed ones included, so a late
-    insert never revives one.
+    insert never revives one. Both tables are partitioned by day from the first batch on.
     """
     data = Dataset.open(spark, source)
 
@@ -115,8 +119,8 @@ def stream_shift_headcount(
             .agg(F.sum("workers").alias("workers"))
         )
         return state.write(
-            workers_on_shifts=Upsert(bookings, ROSTER.key, removed=is_removed),
-            headcounts=Upsert(counts, SHIFT, removed=F.col("workers") == 0),
+            workers_on_shifts=Upsert(bookings, ROSTER.key, is_removed, partition="shift_date"),
+            headcounts=Upsert(counts, SHIFT, F.col("workers") == 0, partition="shift_date"),
         )
 
     stream = FeedStream("shift_headcount", data, target, batches)

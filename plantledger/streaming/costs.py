@@ -1,4 +1,8 @@
-"""Streams that keep shift costs current."""
+"""Streams that keep shift costs current.
+
+They start from the costs and prices before the feeds, also where the source has booked some changes
+already. Their tables are partitioned by day, so a batch rewrites only the days that it concerns.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +17,10 @@ from plantledger.operators.changes import accepted
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
 from plantledger.operators.joins import lookup, union_all
 from plantledger.schema import SHIFT, SHIFTS
-from plantledger.sources.dataset import Append, Dataset, Source, Upsert
+from plantledger.sources.dataset import Append, Dataset, Source, Upsert, no_rows
+from plantledger.sources.journal import FEEDS, opening_prices, opening_shifts
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
-from plantledger.streaming.runner import BATCHES, FeedStream, no_rows, of_feed
+from plantledger.streaming.runner import BATCHES, FeedStream, of_feed
 
 _RUNNING_COSTS = "date_of_shift date, department bigint, legs bigint, cost decimal(18,2)"
 _ENTRIES = """feed string, seq bigint, leg int, sign int, shift_date date, department bigint,
@@ -37,8 +42,8 @@ def stream_shift_cost(
     in any order. While a cost stays positive, that is the same as rounding it after every leg.
     """
     data = Dataset.open(spark, source)
-    shifts, key = data["shifts"], SHIFTS.key_columns
-    units = materialize(unit_costs(data["ingredients_in_recipes"], data["ingredients"]).dropna())
+    shifts, key = opening_shifts(data), SHIFTS.key_columns
+    units = materialize(unit_costs(data["ingredients_in_recipes"], opening_prices(data)).dropna())
 
     def add_batch(state: Dataset, batch: DataFrame) -> Dataset:
         output = ledger.output_legs(of_feed(batch, "production_changes"), shifts, units)
@@ -56,12 +61,12 @@ def stream_shift_cost(
             (F.zeroifnull("legs") + F.col("new_legs")).alias("legs"),
             to_money(F.coalesce("cost", "opening") + F.col("added")).alias("cost"),
         )
-        return state.write(running_costs=Upsert(costs, key))
+        return state.write(running_costs=Upsert(costs, key, partition="date_of_shift"))
 
     stream = FeedStream("shift_cost", data, target, batches)
-    stream.start_with(running_costs=no_rows(data, _RUNNING_COSTS))
-    changes = stream.read_once("production_changes", "roster_changes")
-    return stream.run(changes, add_batch, poll_seconds)["running_costs"]
+    stream.start_with(running_costs=no_rows(spark, _RUNNING_COSTS))
+    feeds = ["production_changes", "roster_changes"]
+    return stream.run_on_new_changes(feeds, add_batch, poll_seconds)["running_costs"]
 
 
 @scratch_scope()
@@ -79,8 +84,9 @@ def stream_priced_shift_cost(
     precede, and then posts again only the shifts that these belong to.
     """
     data = Dataset.open(spark, source)
-    shifts, lines = data["shifts"], data["ingredients_in_recipes"]
-    costable = materialize(priced_lines(lines, data["ingredients"]).select("recipe").distinct())
+    shifts, stored_prices = opening_shifts(data), opening_prices(data)
+    lines = data["ingredients_in_recipes"]
+    costable = materialize(priced_lines(lines, stored_prices).select("recipe").distinct())
 
     def recost(state: Dataset, batch: DataFrame) -> Dataset:
         # Nothing before the batch's lowest seq can change, and this filter skips the older files.
@@ -89,7 +95,7 @@ def stream_priced_shift_cost(
             return state
         is_recent = F.col("seq") >= horizon
         new_prices, history = of_feed(batch, "price_changes"), state["price_history"]
-        opening_prices = pricing.repriced(data["ingredients"], history.where(~is_recent))
+        earlier_prices = pricing.repriced(stored_prices, history.where(~is_recent))
         recent_prices = history.where(is_recent).union(new_prices)
 
         new_output = of_feed(batch, "production_changes")
@@ -98,14 +104,14 @@ def stream_priced_shift_cost(
         output, wages, prices = materialize_all(
             arrived.union(overtaken.select(*arrived.columns)),
             accepted(ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)),
-            accepted(pricing.screen_prices(recent_prices, opening_prices)),
+            accepted(pricing.screen_prices(recent_prices, earlier_prices)),
         )
         priced = pricing.with_unit_cost_as_of(
-            output, priced_lines(lines, opening_prices), pricing.price_moves(prices)
+            output, priced_lines(lines, earlier_prices), pricing.price_moves(prices)
         )
         entries = union_all([ledger.at_unit_cost(priced), wages])
         state = state.write(
-            priced_entries=Upsert(entries, [*SHIFT, *ledger.ENTRY_ORDER]),
+            priced_entries=Upsert(entries, [*SHIFT, *ledger.ENTRY_ORDER], partition="shift_date"),
             price_history=Append(new_prices),
         )
         return _post_again(state, union_all([output, wages]).select(*SHIFT).distinct())
@@ -113,11 +119,10 @@ def stream_priced_shift_cost(
     stream = FeedStream("priced_shift_cost", data, target, batches)
     stream.start_with(
         priced_costs=ledger.with_wide_cost(shifts.limit(0)),
-        priced_entries=no_rows(data, _ENTRIES),
+        priced_entries=no_rows(spark, _ENTRIES),
         price_history=data["price_changes"].limit(0),
     )
-    changes = stream.read_once("production_changes", "roster_changes", "price_changes")
-    return stream.run(changes, recost, poll_seconds)["priced_costs"]
+    return stream.run_on_new_changes(list(FEEDS), recost, poll_seconds)["priced_costs"]
 
 
 def _overtaken(entries: DataFrame, lines: DataFrame, new_prices: DataFrame) -> DataFrame:
@@ -138,4 +143,4 @@ def _overtaken(entries: DataFrame, lines: DataFrame, new_prices: DataFrame) -> D
 def _post_again(state: Dataset, shifts: DataFrame) -> Dataset:
     posted = ledger.post(materialize(state.fetch("priced_entries", shifts)))
     costs = ledger.per_shift(posted, ledger.closing_cost())
-    return state.write(priced_costs=Upsert(costs, SHIFTS.key_columns))
+    return state.write(priced_costs=Upsert(costs, SHIFTS.key_columns, partition="date_of_shift"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from plantledger.operators import costing, pricing
 from plantledger.operators.changes import accepted
-from plantledger.operators.joins import lookup, matching
-from plantledger.sources.dataset import Dataset, Source, Upsert
+from plantledger.operators.joins import matching
+from plantledger.sources.dataset import Dataset, Source, Upsert, no_rows
+from plantledger.sources.journal import SEQ_RANGE, first_seq, opening_prices
 from plantledger.sources.scratch import materialize
-from plantledger.streaming.runner import BATCHES, FeedStream, no_rows
+from plantledger.streaming.runner import BATCHES, FeedStream
 
 _AUDIT_LOG = (
     "seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2), message string"
@@ -24,27 +25,32 @@ def stream_price_audit(
     batches: int = BATCHES,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Write ``price_audit`` as price updates arrive. A late one corrects the row after it."""
+    """Write ``price_audit`` as price updates arrive. A late one corrects the row after it.
+
+    ``audited_prices`` holds the prices after the log. A batch goes back from those only as far as
+    its own earliest change, so it reads and rewrites just the end of the log.
+    """
     data = Dataset.open(spark, source)
 
     def log_batch(state: Dataset, batch: DataFrame) -> Dataset:
-        arrived = batch.select("seq", "name", "price_per_unit")
-        earliest = arrived.groupBy("name").agg(F.min("seq").alias("earliest"))
-        log = state.fetch("price_audit", earliest.select(F.col("name").alias("ingredient")))
-        logged = log.select("seq", "ingredient", "new_price").toDF(*arrived.columns)
-        history = lookup(logged, earliest, ["name"], "inner")
-        # Only the rows from an ingredient's earliest arrival onward can change.
-        is_settled = F.col("seq") < F.col("earliest")
-        opening = pricing.repriced(
-            matching(data["ingredients"], earliest, ["name"]), history.where(is_settled)
-        )
-        unsettled = arrived.union(history.where(~is_settled).drop("earliest"))
+        arrived, horizon = batch.select("seq", "name", "price_per_unit"), first_seq(batch)
+        if horizon is None:
+            return state
+        names = arrived.select("name").distinct()
+        recent = state["price_audit"].where(F.col("seq") >= horizon)
+        undone = matching(recent, names.toDF("ingredient"), ["ingredient"])
+        opening = pricing.before_moves(state.fetch("audited_prices", names), undone)
+        unsettled = arrived.union(pricing.as_price_changes(undone))
         changes = materialize(accepted(pricing.screen_prices(unsettled, opening)))
         audit = pricing.with_audit_message(pricing.price_moves(changes))
-        return state.write(price_audit=Upsert(audit, ["ingredient", "seq"]))
+        latest = pricing.latest_prices(changes).selectExpr("name", "latest_price AS price_per_unit")
+        return state.write(
+            price_audit=Upsert(audit, ["seq"], partition=SEQ_RANGE),
+            audited_prices=Upsert(latest, ["name"]),
+        )
 
     stream = FeedStream("price_audit", data, target, batches)
-    stream.start_with(price_audit=no_rows(data, _AUDIT_LOG))
+    stream.start_with(price_audit=no_rows(spark, _AUDIT_LOG), audited_prices=opening_prices(data))
     return stream.run(stream.read("price_changes"), log_batch, poll_seconds)["price_audit"]
 
 
@@ -72,7 +78,7 @@ def stream_unit_cost(
         return state.write(unit_costs=Upsert(costs, ["recipe"]))
 
     stream = FeedStream("unit_cost", data, target, batches)
-    stored = data["ingredients"].withColumn("last_seq", F.lit(None).cast("long"))
+    stored = opening_prices(data).withColumn("last_seq", F.lit(None).cast("long"))
     stream.start_with(current_prices=stored, unit_costs=_unit_costs(lines, stored))
     prices = pricing.latest_prices(stream.read("price_changes")).select(
         "name", F.col("latest_price").alias("price_per_unit"), "last_seq"

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import union_all
+from plantledger.operators.joins import union_all, without
 from plantledger.schema import SCHEMAS
-from plantledger.session import state_partitions
+from plantledger.session import side_by_side, stream_session
 from plantledger.sources import files
-from plantledger.sources.dataset import Dataset, TableFiles
-from plantledger.sources.scratch import scratch_scope, write_scratch
+from plantledger.sources.dataset import Dataset, Upsert
+from plantledger.sources.journal import SEQ_RANGE
+from plantledger.sources.scratch import materialize, scratch_scope, write_scratch
 
 BATCHES = 3
 
 # Bounds a micro-batch, however long the backlog is.
 MAX_FILES_PER_BATCH = 4096
-REPEAT_SALTS = 4096
+
+Step = Callable[[Dataset, DataFrame], Dataset]
+
+_CHANGE_KEY = ["feed", "seq"]
 
 
 class FeedStream:
@@ -29,11 +33,16 @@ class FeedStream:
     def __init__(self, name: str, data: Dataset, target: str | None, batches: int) -> None:
         self.data = data
         self.state = data.resumed_in(target)
-        self._batches = batches
+        self._session, self._batches = stream_session(data.spark), batches
         # Spark's checkpoint and the tables only make sense together. Marks that name the folder are
         # not inherited by copies of the state, and every fresh start gets a checkpoint of its own.
-        self._home = f"{self.state.folder}/_streams/{name}"
-        self._start_mark, self._mark = f"first_edition/{self._home}", f"last_batch/{self._home}"
+        home = f"{self.state.folder}/_streams/{name}"
+        self._start_mark, self._mark = f"first_edition/{home}", f"last_batch/{home}"
+        start = self.state.marks.get(self._start_mark, self.state.edition)
+        self._checkpoint = f"{home}/{start}"
+        self._deliveries = f"{self.state.folder}/_deliveries/{name}/{start}"
+        self._seen = f"seen/{name}"
+        self._stamps: dict[str, tuple[int, int]] = {}
 
     def start_with(self, **tables: DataFrame) -> None:
         """Give the job's tables their first content, unless it has run before."""
@@ -42,35 +51,27 @@ class FeedStream:
 
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream of its files, with the declared schema."""
-        spark, schema = self.data.spark, SCHEMAS[feed]
+        spark, schema = self._session, SCHEMAS[feed]
         (path,) = self.data.tables[feed].paths
         if files.is_file(spark, path):
-            path = self._deliveries(feed)
+            path = self._deliver(feed)
         waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
         per_batch = min(max(math.ceil(waiting / self._batches), 1), MAX_FILES_PER_BATCH)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
-    def read_once(self, *feeds: str) -> DataFrame:
-        """Several feeds as one stream, marked by ``feed``, with each change only the first time.
+    def run_on_new_changes(self, feeds: list[str], step: Step, poll_seconds: int | None) -> Dataset:
+        """``run`` on several feeds, marked by ``feed``, with each change only the first time.
 
-        A change may be repeated any time later, so there is no watermark and every seq is kept in
-        the state store. Streams do not combine repeats before they shuffle, so a first, salted pass
-        keeps a flood of one change from landing in one task.
+        A change may be repeated any time later, so every seq is kept. They are in a table that is
+        partitioned by ranges of seq, of which a batch reads and writes only its own.
         """
-        salt = F.expr(f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {REPEAT_SALTS})")
-        marked = union_all(
-            self.read(feed).withColumns({"feed": F.lit(feed), "salt": salt}) for feed in feeds
-        )
-        thinned = marked.dropDuplicates(["feed", "seq", "salt"]).drop("salt")
-        return thinned.dropDuplicates(["feed", "seq"])
+        blank = self.data[feeds[0]].limit(0).withColumn("feed", F.lit(feeds[0]))
+        self.start_with(**{self._seen: blank.select(*_CHANGE_KEY)})
+        marked = union_all(self.read(feed).withColumn("feed", F.lit(feed)) for feed in feeds)
+        return self.run(marked, partial(self._on_new_changes, step), poll_seconds)
 
-    def run(
-        self,
-        rows: DataFrame,
-        apply: Callable[[Dataset, DataFrame], Dataset],
-        poll_seconds: int | None,
-    ) -> Dataset:
-        """Advance the state by ``apply`` for each micro-batch, and return the last state.
+    def run(self, rows: DataFrame, step: Step, poll_seconds: int | None) -> Dataset:
+        """Advance the state by ``step`` for each micro-batch, and return the last state.
 
         The batch's number is published with its tables, so a batch that Spark replays after a stop
         is recognised and skipped.
@@ -78,51 +79,56 @@ class FeedStream:
         if self._mark not in self.state.marks:
             self.state = self.state.publish({self._start_mark: self.state.edition, self._mark: -1})
         spark, folder = self.state.spark, self.state.folder
-        until_first_batch = ExitStack()
 
         def publish_batch(batch: DataFrame, number: int) -> None:
-            until_first_batch.close()
             with scratch_scope():
                 # Landed and read through the job's own session, the batch is computed once, and
                 # is joined with adaptive execution, which stateful streams switch off.
                 landed = spark.read.schema(batch.schema).parquet(write_scratch(batch))
                 state = Dataset.open(spark, folder)
                 if number > state.marks[self._mark]:
-                    apply(state, landed).publish({self._mark: number})
+                    step(state, landed).publish({self._mark: number})
 
         polling = {"processingTime": f"{poll_seconds} seconds"}
-        writer = (
+        query = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._home}/{self.state.marks[self._start_mark]}")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**(polling if poll_seconds else {"availableNow": True}))
             .foreachBatch(publish_batch)
+            .start()
         )
-        with until_first_batch:
-            until_first_batch.enter_context(state_partitions(spark))
-            query = writer.start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        try:
+            while poll_seconds and not query.awaitTermination(poll_seconds):
+                for feed in self._stamps:
+                    self._deliver(feed)
+            query.awaitTermination()
+        finally:
+            query.stop()
         return Dataset.open(spark, folder)
 
-    def _deliveries(self, feed: str) -> str:
-        """A feed that is archived as one file, split once into a folder that a stream can read."""
-        name = f"deliveries/{feed}"
-        if name not in self.state:
-            changes, path = self.data[feed], self.state.new_path(name)
-            per_file = math.ceil(changes.count() / self._batches)
-            changes.write.option("maxRecordsPerFile", per_file).parquet(path)
-            self.state = self.state.with_tables({name: TableFiles(changes.schema, [path])})
-        return self.state.tables[name].paths[0]
-
-
-def no_rows(data: Dataset, schema: str) -> DataFrame:
-    """An empty table with the given columns."""
-    nothing = data.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-    return nothing.select("row.*")
+    def _on_new_changes(self, step: Step, state: Dataset, batch: DataFrame) -> Dataset:
+        seen = state.fetch(self._seen, batch.select(*_CHANGE_KEY))
+        new = materialize(batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti"))
+        note = {self._seen: Upsert(new.select(*_CHANGE_KEY), _CHANGE_KEY, partition=SEQ_RANGE)}
+        writes = [partial(step, state, new), partial(state.write, **note)]
+        advanced, noted = side_by_side(state.spark, lambda write: write(), writes)
+        return advanced.with_tables({self._seen: noted.tables[self._seen]})
+
+    def _deliver(self, feed: str) -> str:
+        """The folder that stands in for a feed kept as one file, with what that file has gained."""
+        spark, (path,) = self.data.spark, self.data.tables[feed].paths
+        folder, stamp = f"{self._deliveries}/{feed}", files.stamp(spark, path)
+        if self._stamps.get(feed) != stamp:
+            self._stamps[feed] = stamp
+            files.make_folder(spark, folder)
+            gained, delivered = (spark.read.schema(SCHEMAS[feed]).parquet(p) for p in (path, folder))
+            if delivered.inputFiles():
+                gained = without(gained, delivered.select("seq").distinct(), ["seq"])
+            if per_file := math.ceil(gained.count() / self._batches):
+                gained.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="append")
+        return folder
 
 
 def of_feed(batch: DataFrame, feed: str) -> DataFrame:
-    """One feed's changes out of a batch of ``FeedStream.read_once``."""
+    """One feed's changes out of a batch of ``FeedStream.run_on_new_changes``."""
     return batch.where(F.col("feed") == feed).select(*SCHEMAS[feed].names)

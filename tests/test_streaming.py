@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,15 @@ from plantledger import specs
 from plantledger.jobs import catalogue
 from plantledger.sources.dataset import Dataset
 from tests.datasets import messy_tables
-from tests.support import arrow_table, assert_matches_sql, price, rows_of, stop_at_publication
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    change,
+    day,
+    price,
+    rows_of,
+    stop_at_publication,
+)
 
 FEEDS = ("production_changes", "roster_changes", "price_changes")
 
@@ -25,18 +34,10 @@ SIDE_TABLES = {
             ANTI JOIN ({specs.load("stream_production_quarantine")}) USING (seq)""",
     ),
 }
-SLOW_STREAMS = ("stream_price_audit", "stream_priced_shift_cost", "stream_unit_cost")
+STREAMS = [name for name in catalogue() if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        *SIDE_TABLES,
-        "stream_daily_bookings",
-        "stream_shift_cost",
-        *[pytest.param(name, marks=pytest.mark.thorough) for name in SLOW_STREAMS],
-    ],
-)
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_repeating_a_change(
     spark, messy, tmp_path, target, name
 ):
@@ -63,31 +64,58 @@ def test_a_stream_resumes_without_losing_or_repeating_a_change(
         assert_matches_sql(Dataset.open(spark, target)[table], messy, query)
 
 
-def test_an_archived_feed_is_streamed_in_several_batches(spark, messy, setting, target):
-    setting("spark.sql.shuffle.partitions", 4000)
-    catalogue()["stream_daily_bookings"](spark, messy, target, batches=2)
+def test_an_archived_feed_is_streamed_in_several_batches(spark, plant, setting, target):
+    prices = [price(1, "oats", "1"), price(2, "oats", "2")]
+    setting("spark.sql.shuffle.partitions", 400)
+    catalogue()["stream_unit_cost"](spark, plant(price_changes=prices), target, batches=2)
     (checkpoint,) = Path(target).glob("_streams/*/*")
     assert sorted(path.name for path in checkpoint.glob("commits/[0-9]*")) == ["0", "1"]
     assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
 
 
-def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target):
-    feed = tmp_path / "price_changes.parquet"
-    feed.mkdir()
+@pytest.mark.parametrize("is_one_file", [False, True])
+def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target, is_one_file):
+    feed, prices = tmp_path / "price_changes.parquet", [price(9, "oats", "3"), price(5, "oats", "2")]
+    first, second = (feed, feed) if is_one_file else (feed / "first", feed / "late")
+    first.parent.mkdir(exist_ok=True)
     pq.write_table(arrow_table("ingredients", [("oats", "1")]), tmp_path / "ingredients.parquet")
-    pq.write_table(arrow_table("price_changes", [price(9, "oats", "3")]), feed / "first")
-    pq.write_table(arrow_table("price_changes", [price(5, "oats", "2")]), tmp_path / "late")
+    pq.write_table(arrow_table("price_changes", prices[:1]), first)
+    pq.write_table(arrow_table("price_changes", prices), tmp_path / "late")
 
     with stop_at_publication(3, after=True), ThreadPoolExecutor(1) as pool:
         job = catalogue()["stream_price_audit"]
         running = pool.submit(job, spark, str(tmp_path), target, poll_seconds=1)
         while Dataset.open(spark, target).edition < 2 and not running.done():
             time.sleep(0.2)
-        (tmp_path / "late").rename(feed / "late")
+        (tmp_path / "late").rename(second)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             running.result()
     assert rows_of(Dataset.open(spark, target)["price_audit"], "message") == [
         ("Price of oats has changed from 1 to 2",),
         ("Price of oats has changed from 2 to 3",),
     ]
+
+
+def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, plant, target):
+    job, feed = catalogue()["stream_shift_headcount"], [change(1, "I", new=(1, day(3), 1))]
+    job(spark, plant(roster_changes=feed), target)
+
+    def partitions():
+        tables = Dataset.open(spark, target).tables
+        return {path for name in ("workers_on_shifts", "headcounts") for path in tables[name].paths}
+
+    # The files of the other days are spoilt for the test, so that reading one would fail.
+    before = partitions()
+    other_days = {path for path in before if not path.endswith(str(day(2)))}
+    files = [file for path in other_days for file in Path(urlparse(path).path).glob("*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"spoilt")
+    job(spark, plant(roster_changes=[*feed, change(2, "I", new=(2, day(2), 1))]), target)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert len(before) == 6 and before & partitions() == other_days
+    counts = rows_of(Dataset.open(spark, target)["headcounts"])
+    assert counts == [(day(1), 1, 2), (day(2), 1, 2), (day(3), 1, 1)]
