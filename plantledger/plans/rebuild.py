@@ -16,6 +16,21 @@ from plantledger.plans.writes.inserts import validated_insert
 from plantledger.schema import TABLES
 from plantledger.sources.dataset import Dataset, Source
 
+# A made-up product. A batch weighs 10 kilos and costs 89.00, so its first shift costs 356.00 for the
+# output and a wage for the one worker.
+_PRODUCT = {"recipe": "house terrine"}
+_FIRST_SHIFT = {"date_text": "30.09.2016", "department": 1}
+STARTER_BATCH = (
+    ("ingredients", {"ingredient": "house belly", "number_text": "8.00"}),
+    ("ingredients", {"ingredient": "house herbs", "number_text": "26.00"}),
+    ("recipes", _PRODUCT),
+    ("ingredients_in_recipes", {**_PRODUCT, "ingredient": "house belly", "number_text": "9.5"}),
+    ("ingredients_in_recipes", {**_PRODUCT, "ingredient": "house herbs", "number_text": "0.5"}),
+    ("shifts", _FIRST_SHIFT),
+    ("workers_on_shifts", {**_FIRST_SHIFT, "employee": 1}),
+    ("production", {**_FIRST_SHIFT, **_PRODUCT, "number_text": "40"}),
+)
+
 
 def rebuild_and_report(
     spark: SparkSession,
@@ -27,13 +42,16 @@ def rebuild_and_report(
 ) -> DataFrame:
     """Start afresh with generated tables, add hand-entered rows, and publish the reports.
 
-    The hand-entered rows are the source's write requests, and go through the checked write path.
+    The hand-entered rows go through the checked write path. They are ``STARTER_BATCH``, which enters
+    a new product with its first output and fits any generated tables, and then the source's write
+    requests, of which those that name a row that was not generated are rejected.
+
     Returns row counts by ``step`` and ``item``: the tables as generated, the batches accepted and
     rejected, the tables afterwards, and the reports.
     """
     data = Dataset.open(spark, source)
-    requests = {"write_requests": data.tables["write_requests"]}
-    generated = fill_tables(data, target, plants, seed, wage).with_tables(requests).publish()
+    filled = fill_tables(data, target, plants, seed, wage)
+    generated = filled.write(write_requests=_after_starter_batch(data["write_requests"])).publish()
     batches = validated_insert(spark, generated, generated.folder, wage)
     completed = Dataset.open(spark, generated.folder)
     reports = publish_reports(spark, completed, completed.folder)
@@ -49,3 +67,13 @@ def rebuild_and_report(
         "reported": reports.withColumnRenamed("report", "item"),
     }
     return union_all(rows.select(F.lit(step).alias("step"), "*") for step, rows in steps.items())
+
+
+def _after_starter_batch(requests: DataFrame) -> DataFrame:
+    """The requests, preceded by the starter batch under ids that none of them has."""
+    lowest = requests.agg(F.min(F.least("request_id", "batch_id"))).first()[0] or 0
+    starter = [
+        {"request_id": number, "batch_id": lowest - 1, "target_table": table, "op": "I", **fields}
+        for number, (table, fields) in enumerate(STARTER_BATCH, lowest - len(STARTER_BATCH))
+    ]
+    return requests.sparkSession.createDataFrame(starter, requests.schema).union(requests)

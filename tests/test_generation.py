@@ -141,11 +141,13 @@ def test_a_rebuild_replaces_the_tables_and_reports_on_hand_entered_rows(spark, p
     counts = {
         (step, item): n for step, item, n in rebuild_and_report(spark, source, source).collect()
     }
-    assert (counts["batches", "accepted"], counts["batches", "rejected"]) == (1, 1)
+    assert (counts["batches", "accepted"], counts["batches", "rejected"]) == (2, 1)
     recipes = [counts[step, "recipes"] for step in ("generated", "completed", "reported")]
-    assert recipes == [128, 129, 129]
+    assert recipes == [128, 130, 130]
     batch_costs = rows_of(Dataset.open(spark, source)["reports/recipe_batch_cost"])
     assert ("pie", Decimal("2.5"), Decimal("6.25")) in batch_costs
+    assert counts["completed", "production"] == counts["generated", "production"] + 1
+    assert rows_of(Dataset.open(spark, source)["shifts"])[0][1:] == (1, Decimal("366.00"))
 
 
 def test_a_random_pick_ignores_the_order_of_rows(spark, tmp_path):
