@@ -1,18 +1,4 @@
-"""Classes of similar texts: the connected components of a verified MinHash self-join.
-
-No step lists the pairs of a bucket, and a text is shipped once per neighbourhood, not per partner:
-
-1. Exact copies are set aside, and join the class of one of them at the end.
-2. The index's buckets are merged into *neighbourhoods*, each bucket lying wholly in one.
-3. A task takes a neighbourhood's texts, confirms colliding pairs on their full shingle sets, and
-   returns only the links that connect something new.
-4. A neighbourhood that is too large for a task is first linked in random *tiles*, which connects a
-   crowd of near copies in linear time. What that may have missed is then found exactly: texts are
-   regrouped by their rarest shingles, which parts those that merely share boilerplate, and whatever
-   is outside a group's largest class is compared with the whole group.
-
-The last step is quadratic only in texts that nearly reach the threshold with a whole crowd.
-"""
+"""Confirming which of the texts in one task are similar."""
 
 from __future__ import annotations
 
@@ -22,28 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import chunks, list_sums, owners, run_offsets, whole_groups
 from plantledger.llm.minhash import Bands, MultiIndex, Shingles
-from plantledger.llm.tables import attach, shared_keys
 from plantledger.llm.words import blank_separated
-from plantledger.operators.graphs import component_labels
-from plantledger.operators.joins import lookup
-from plantledger.sources.scratch import materialize
-
-# Up to this many links are followed in the memory of one task, and more in distributed passes.
-MAX_TASK_LINKS = 1_000_000
-
-_MAX_STRIP_TEXTS, _MIN_STRIP_TEXTS = 512, 4
 
 
 @dataclass(frozen=True)
 class Linker:
     """Links texts that collide in ``index`` and whose shingle sets have ``percent`` in common.
 
-    A task's unit of work is two strips of texts, each of about ``strip_bytes``.
+    A shingle is ``width`` words. A task's unit of work is a *tile*: two strips of texts, each of
+    about ``strip_bytes``.
     """
 
     index: Bands | MultiIndex
@@ -51,103 +27,27 @@ class Linker:
     percent: int = 75
     strip_bytes: int = 1 << 20
 
-    def classes(self, items: DataFrame, sources: DataFrame) -> DataFrame:
-        """A saved table of ``item`` and ``label``, for the items that are linked to another.
-
-        ``items`` is a saved table with a unique ``item``, its ``content`` and ``signature``, and
-        its place: the bytes from ``start`` to ``end`` of the ``text`` of a ``document`` in
-        ``sources``. A label is one of its class's items.
-        """
-        contents = items.select(F.col("content").alias("key"), F.col("item").alias("member"))
-        copies = materialize(shared_keys(contents).select(F.col("member").alias("item"), "head"))
-        distinct = attach(items, copies.where("item != head"), ["item"], "left_anti")
-        number = F.explode(F.sequence(F.lit(0), F.lit(self.index.key_count - 1)))
-        keys = distinct.withColumn("number", number).select(
-            self.index.key(F.col("signature"), F.col("number")).alias("key"),
-            F.col("item").alias("member"),
-        )
-        texts = materialize(_with_texts(_neighbourhoods(keys), items, sources))
-        tiles = F.ceil(F.sum(self._strip_share()) / 2).alias("tiles")
-        crowded = materialize(texts.groupBy("group").agg(tiles).where("tiles > 1"))
-
-        links = self._link(_random_tiles(texts, crowded))
-        labels = _components(links)
-        if not crowded.isEmpty():
-            crowd = attach(texts, crowded, ["group"], "left_semi").select("item", "text").distinct()
-            crowd = materialize(_labelled(crowd, labels))
-            regrouped = attach(_neighbourhoods(self._rarest_shingles(crowd)), crowd, ["item"])
-            labels = _components(links.union(self._link(self._open_tiles(materialize(regrouped)))))
-
-        of_copies = _labelled(copies.toDF("copy", "item"), labels).select("copy", "label")
-        return materialize(labels.union(of_copies).distinct())
-
     def shingle_sets(self, texts: pa.Array) -> Shingles:
         """The distinct shingles of whole texts, whose case is folded from A to Z."""
         words = blank_separated(texts)
-        return Shingles.of(words.hashes, words.offsets[:-1], words.offsets[1:], self.width).distinct()
-
-    def _strip_share(self) -> Column:
-        share = F.octet_length("text") / self.strip_bytes
-        return F.least(F.greatest(share, F.lit(1 / _MAX_STRIP_TEXTS)), F.lit(1 / _MIN_STRIP_TEXTS))
-
-    def _rarest_shingles(self, texts: DataFrame) -> DataFrame:
-        """``key`` and ``member`` such that any two similar texts share a key (prefix filtering)."""
-
-        def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                sets = self.shingle_sets(chunk["text"])
-                members = chunk["item"].take(owners(np.diff(sets.offsets)))
-                yield pa.record_batch({"key": sets.values.view(np.int64), "member": members})
-
-        uses = texts.select("item", "text").mapInArrow(shingles, "key long, member long")
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))
-        spare = F.floor(F.count("*") * (100 - self.percent) / 100).cast("int")
-        return (
-            lookup(uses, uses.groupBy("key").count(), ["key"], "inner")
-            .groupBy("member")
-            .agg(F.slice(by_rarity, 1, spare + 1).alias("prefix"))
-            .select(F.inline("prefix"), "member")
-            .where("count > 1")
-            .drop("count")
-            .transform(materialize)
-        )
-
-    def _open_tiles(self, texts: DataFrame) -> DataFrame:
-        """Tiles in which all pairs of a group meet, except for those within its largest class."""
-        share, strip, loose = F.col("share"), F.col("strip"), F.col("loose")
-        layouts = (
-            texts.groupBy("group", "label")
-            .agg(F.sum(self._strip_share()).alias("share"))
-            .groupBy("group")
-            .agg(
-                F.max_by("label", F.struct(share, "label")).alias("core"),
-                F.ceil(F.sum(share) - F.max(share)).alias("loose"),
-                F.ceil(F.max(share)).alias("bound"),
-            )
-            .where(loose > 0)
-        )
-        draw, last = F.xxhash64("item"), loose + F.col("bound") - 1
-        in_core = F.when(F.col("label") == F.col("core"), loose + F.pmod(draw, "bound"))
-        partners = F.sequence(F.lit(0), F.when(strip < loose, last).otherwise(loose - 1))
-        tile = F.xxhash64("group", F.least(strip, "partner"), F.greatest(strip, "partner"))
-        return (
-            attach(texts, materialize(layouts), ["group"], "inner")
-            .withColumn("strip", in_core.otherwise(F.pmod(draw, loose)))
-            .withColumn("partner", F.explode(F.array_remove(partners, strip)))
-            .withColumn("tile", tile)
-        )
-
-    def _link(self, tiled: DataFrame) -> DataFrame:
-        rows = tiled.select("tile", "label", "text").repartition("tile").sortWithinPartitions("tile")
-        return materialize(rows.mapInArrow(self._link_tiles, "a long, b long"))
-
-    def _link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, ends = words.offsets[:-1], words.offsets[1:]
+        return Shingles.of(words.hashes, starts, ends, self.width).distinct()
+
+    def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct shingle of each ``item`` as a ``key``, with the item as its ``member``."""
+        for chunk in chunks(batches):
+            sets = self.shingle_sets(chunk["text"])
+            members = chunk["item"].take(owners(np.diff(sets.offsets)))
+            yield pa.record_batch({"key": sets.values.view(np.int64), "member": members})
+
+    def link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For rows of ``tile``, ``label`` and ``text``, the labels ``a`` and ``b`` to merge."""
         for chunk in whole_groups(batches, "tile"):
             links = np.array(list(self._spanning_links(chunk)), np.int64).reshape(-1, 2)
             yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
 
     def _spanning_links(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        """Pairs of labels that confirmed links merge, for each tile of the chunk."""
+        """Only pairs that are not connected yet, and that pass the cheap tests, are compared."""
         sets, labels = self.shingle_sets(chunk["text"]), chunk["label"].to_numpy().copy()
         signatures, sizes = sets.signatures(self.index.size), np.diff(sets.offsets)
         members = np.split(sets.values, sets.offsets[1:-1])
@@ -175,57 +75,3 @@ class Linker:
 
     def _suffices(self, shared: np.ndarray | int, both_sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (both_sizes - shared)
-
-
-def _neighbourhoods(keys: DataFrame) -> DataFrame:
-    """A saved table of ``group`` and ``item`` in which the members of each key share a group.
-
-    A key's members follow its smallest one, and that one follows the smallest that it has met.
-    """
-    followers = materialize(shared_keys(keys).select("head", "member").distinct())
-    leaders = followers.groupBy("member").agg(F.min("head")).toDF("head", "group")
-    grouped = lookup(followers, leaders, ["head"], "inner")
-    return materialize(grouped.select("group", F.col("member").alias("item")).distinct())
-
-
-def _with_texts(groups: DataFrame, items: DataFrame, sources: DataFrame) -> DataFrame:
-    places = lookup(groups, items.select("item", "document", "start", "end"), ["item"], "inner")
-    parts = F.collect_list(F.struct("group", "item", "start", "end")).alias("parts")
-    wanted = materialize(places.groupBy("document").agg(parts))
-
-    def cut(part: Column) -> Column:
-        text = F.substring("text", (part.start + 1).cast("int"), (part.end - part.start).cast("int"))
-        return F.struct(part["group"].alias("group"), part["item"].alias("item"), text.alias("text"))
-
-    found = attach(sources.select("document", "text"), wanted, ["document"], "inner")
-    return found.select(F.inline(F.transform("parts", cut))).distinct()
-
-
-def _random_tiles(texts: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A small group is one tile. A crowded one is dealt into tiles twice, so that they overlap."""
-    deals = F.when(F.col("tiles").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
-    tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("item", "deal"), "tiles"))
-    dealt = attach(texts, crowded, ["group"]).withColumn("deal", F.explode(deals))
-    return dealt.withColumns({"tile": tile, "label": F.col("item")})
-
-
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    return attach(rows, labels, ["item"]).withColumn("label", F.coalesce("label", "item"))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    if links.count() > MAX_TASK_LINKS:
-        return materialize(component_labels(links).toDF("item", "label"))
-    return materialize(links.coalesce(1).mapInArrow(_follow_links, "item long, label long"))
-
-
-def _follow_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of each link to the smaller, and shorten the paths, until none is left."""
-    ends = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
-    numbers, items = pd.factorize(np.concatenate([np.empty(0, np.int64), *ends]))
-    roots = np.arange(len(items))
-    while ((a := roots[numbers[::2]]) != (b := roots[numbers[1::2]])).any():
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    yield pa.record_batch({"item": items, "label": items[roots]})

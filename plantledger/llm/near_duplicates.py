@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantledger.llm.arrays import chunks
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import MultiIndex
+from plantledger.llm.similar_texts import similar_classes
 from plantledger.llm.tables import attach, keyed_bytes, with_findings
 from plantledger.sources.scratch import materialize, scratch_scope
 
@@ -86,7 +87,8 @@ def _classes(docs: DataFrame, linker: Linker) -> DataFrame:
     sources = keyed_bytes(docs)
     sketches = sources.withColumn("end", F.octet_length("text")).mapInArrow(sketch, _SKETCHES)
     items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
-    classes = linker.classes(items.where("n_shingles > 0").withColumn("start", F.lit(0)), sources)
+    whole_texts = items.where("n_shingles > 0").withColumn("start", F.lit(0))
+    classes = similar_classes(whole_texts, sources, linker)
 
     labelled = attach(items, classes, ["item"])
     linked = labelled.where("label IS NOT NULL")

@@ -32,6 +32,7 @@ from plantledger.llm.arrays import (
 )
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import Bands, Shingles
+from plantledger.llm.similar_texts import similar_classes
 from plantledger.llm.tables import attach, keyed_bytes, shared_keys
 from plantledger.llm.words import Words, blank_separated
 from plantledger.sources.scratch import materialize, scratch_scope
@@ -87,7 +88,7 @@ def _later_paragraphs(sources: DataFrame, cutter: _Cutter) -> DataFrame:
     """Per ``document``, the starts of its ``paragraphs`` that are not the first of their class."""
     sketches = sources.drop("doc_id").mapInArrow(cutter.paragraphs, _PARAGRAPHS)
     items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
-    linked = attach(items, cutter.linker.classes(items, sources), ["item"], "inner")
+    linked = attach(items, similar_classes(items, sources, cutter.linker), ["item"], "inner")
     place = F.struct("rank", "start")
     firsts = materialize(linked.groupBy("label").agg(F.min(place).alias("first")))
     later = attach(linked, firsts, ["label"], "inner").where(place != F.col("first"))

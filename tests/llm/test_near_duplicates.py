@@ -41,7 +41,7 @@ def test_signatures_within_the_radius_always_share_a_key(spark):
 
 def test_crowds_chains_and_the_threshold_in_split_groups(spark, setting, monkeypatch):
     setting(BROADCAST_BYTES_SETTING, 0)
-    monkeypatch.setattr("plantledger.llm.linking.MAX_TASK_LINKS", 150)
+    monkeypatch.setattr("plantledger.llm.similar_texts.MAX_TASK_LINKS", 150)
     draw, centre, chain, edge = random.Random(1), prose(1, 100), prose(2, 400).split(), prose(3, 44).split()
     texts = [
         *[edited(centre, draw.sample(range(100), draw.randint(1, 5)), f"m{n}") for n in range(150)],
