@@ -20,7 +20,6 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 1 << 20
 _REMEMBERED_IDS = 6_000_000
-_WORDS_PER_CALL = 2000
 _FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 _PROBE = "Two  Words,\tand THEN it's\r\nover... Ünï 42x (end)!".encode()
 
@@ -48,12 +47,16 @@ class Encoder:
         return self._by_word(texts) if self._is_wordwise and is_plain else self._whole(texts)
 
     def _whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lists = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            decoded = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            lists += [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+        return _flattened([self._ids_of_text(text) for text in texts])
+
+    def _ids_of_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def _ids_of_word(self, word: bytes) -> list[int]:
+        """A word of just a to z needs no normalising or splitting, which take most of the time."""
+        if word.isalpha() and word.islower():
+            return [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        return self._ids_of_text(word)
 
     def _by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = _words_and_punctuation(texts)
@@ -72,7 +75,7 @@ class Encoder:
         is_new = self._hashes[places] != words.hashes[examples]
         new, joined = examples[is_new], words.symbols.tobytes()
         bounds = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        ids, offsets = self._whole([joined[start:end] for start, end in bounds])
+        ids, offsets = _flattened([self._ids_of_word(joined[start:end]) for start, end in bounds])
         spans = np.column_stack([offsets[:-1], offsets[1:]]) + len(self._ids)
         self._hashes = np.insert(self._hashes, places[is_new], words.hashes[new])
         self._spans = np.insert(self._spans, places[is_new], spans, axis=0)
@@ -119,6 +122,10 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+
+
 def _words_and_punctuation(texts: Sequence[bytes]) -> Words:
     """Words between white space, cut once more where a sentence mark follows a letter a to z.
 
