@@ -1,9 +1,9 @@
 """Finding benchmark items in training texts by spaced seeds, even with some words replaced.
 
 Both sides are hashed under fixed masks that ignore some word positions (Ma, Tromp and Li,
-"PatternHunter", 2002). Where hashes meet, the item is laid along the text and compared word by word.
-The benchmark is joined in blocks of bounded size, each held by every task, so no training text and
-none of its hashes is ever shuffled.
+"PatternHunter", 2002). Where hashes meet, the item is laid along the text and compared word by
+word. The benchmark is joined in blocks of bounded size, each held by every task, so no training
+text and none of its hashes is ever shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from plantledger.operators.joins import union_all
 from plantledger.sources.scratch import materialize, scratch_scope
 
 # An overlap is this many consecutive words of an item, or all of a shorter one, with at most
-# ``allowed_substitutions`` of them replaced. Still shorter items are everyday phrases, not evidence.
+# ``allowed_substitutions`` of them replaced. Still shorter items are everyday phrases, not
+# evidence.
 OVERLAP_WORDS, MIN_ITEM_WORDS = 15, 8
 
 # Words are hashed at the ones. However the substitutions fall, one of the masks fits between them.
@@ -40,7 +41,9 @@ def allowed_substitutions(window: int) -> int:
     return (window - 6) // 3
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20
+) -> DataFrame:
     """``doc_id``, ``contaminated`` and the ``overlaps`` with the benchmark, for each row.
 
     The benchmark has ``item_id`` and ``text``, and is joined about ``block_bytes`` at a time. Words
@@ -54,7 +57,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     return rows.select("row.doc_id", (F.size(overlaps) > 0).alias("contaminated"), overlaps)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20
+) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
     found = _overlaps(docs, benchmark, block_bytes).select("document")
     return with_findings(docs, found, "left_anti").select("row.*")
@@ -120,7 +125,7 @@ class _SeedIndex:
         return [(*key, *overlap) for key, overlap in best.items()]
 
     def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the word at which the item would start, for all hits of seeds, in order."""
+        """Text, item and the word at which the item would start, for all hits, in order."""
         found = []
         for ours, theirs in (hits for mask in MASKS for hits in self._hits(words, mask)):
             items = np.searchsorted(self._offsets, theirs, "right") - 1
@@ -144,18 +149,20 @@ class _SeedIndex:
             yield np.repeat(places[a:b], counts[a:b]), theirs
 
     def _verified(self, words: Words, row: int, item: int, shift: int) -> tuple[int, ...] | None:
-        """Start, end, matched words and item length, if some window has few enough substitutions."""
+        """Start, end, matched words and item length, if a window has few enough substitutions."""
         wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
         first, end = np.clip(words.offsets[row : row + 2] - shift, 0, len(wanted))
         agrees = np.zeros(len(wanted), np.int64)
         agrees[first:end] = words.hashes[shift + first : shift + end] == wanted[first:end]
         window = np.ones(min(len(wanted), OVERLAP_WORDS), np.int64)
-        passes = np.convolve(agrees, window, "valid") >= len(window) - allowed_substitutions(len(window))
+        needed = len(window) - allowed_substitutions(len(window))
+        passes = np.convolve(agrees, window, "valid") >= needed
         if not passes.any():
             return None
         matched = shift + np.flatnonzero(agrees * np.convolve(passes, window))
         origin = words.origins[row] + 1
-        return words.starts[matched[0]] - origin, words.ends[matched[-1]] - origin, len(matched), len(wanted)
+        start, end = words.starts[matched[0]], words.ends[matched[-1]]
+        return start - origin, end - origin, len(matched), len(wanted)
 
 
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:

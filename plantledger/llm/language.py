@@ -62,7 +62,7 @@ class FeatureTable:
         return cls(index, offsets, entries.language.values[order], entries.gain.values[order])
 
     def mean_gains(self, hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-        """Per word and language, the mean over the word's known features; ``counts`` are by word."""
+        """Per word and language, the mean over the known ones of its ``counts`` features."""
         found = self.hashes.get_indexer(hashes)
         word, found = owners(counts)[found >= 0], found[found >= 0]
         spread = self.offsets[found + 1] - self.offsets[found]
@@ -174,8 +174,13 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def drain() -> Iterator[pa.RecordBatch]:
         while counters:
             lang, counts = counters.popitem()
-            columns = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), np.int64)
-            yield pa.record_batch([pa.repeat(lang, len(counts)), *columns], ["lang", "feature", "count"])
+            yield pa.record_batch(
+                {
+                    "lang": pa.repeat(lang, len(counts)),
+                    "feature": pa.array(list(counts), pa.string()),
+                    "count": np.fromiter(counts.values(), np.int64),
+                }
+            )
 
     for chunk in chunks(batches):
         words = runs_of(chunk["text"], str.isalpha)

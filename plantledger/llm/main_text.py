@@ -38,7 +38,9 @@ _CAPACITY_UNITS = 100
 _HEADLINE_BONUS = 4
 
 _NOTICE_LENGTH = 200
-_NOTICE = re.compile(r"©|all rights reserved|uses? cookies|^advertisement|^sponsored", re.IGNORECASE)
+_NOTICE = re.compile(
+    r"©|all rights reserved|uses? cookies|^advertisement|^sponsored", re.IGNORECASE
+)
 _PARTS_OF_TEXT = set("section blockquote pre figure ul ol li dl dd thead tbody p".split())
 
 
@@ -87,7 +89,9 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> BlockCla
     return BlockClassifier({row[:3]: row[3:] for row in counts})
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier()
+) -> DataFrame:
     """The rows with their whole ``html`` replaced by ``text``, the main text of the page.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
@@ -177,8 +181,9 @@ def _headline(page: Page, container: set[Element]) -> Block | None:
 
     def evidence(block: Block) -> int:
         element = block.element
-        in_title = page.title.startswith(block.text) and not element.in_link
-        return 2 * element.in_article + (element in container) + in_title - element.in_furniture
+        speaks_for = 2 * element.in_article + (element in container)
+        speaks_against = element.in_furniture + element.in_link
+        return speaks_for + page.title.startswith(block.text) - speaks_against
 
     headings = [block for block in page.blocks if block.element.box.tag == "h1"]
     best = max(reversed(headings), key=evidence, default=None)

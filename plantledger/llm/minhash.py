@@ -26,7 +26,9 @@ class Shingles:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, word_hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> Shingles:
+    def of(
+        cls, word_hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+    ) -> Shingles:
         """All runs of ``width`` words. A shorter sequence is one shingle, and an empty one none."""
         counts = np.maximum(ends - starts - width + 1, ends > starts)
         firsts = ranges(starts, counts)
@@ -71,7 +73,7 @@ class Bands:
 
     @classmethod
     def for_recall(cls, similarity: float, recall: float, max_size: int = 64) -> Bands:
-        """The longest bands within ``max_size`` symbols that find this share of the weakest pairs."""
+        """The longest bands within ``max_size`` symbols that reach a recall at a similarity."""
         for rows in range(max_size, 0, -1):
             missed = math.log1p(-(similarity**rows)) if similarity < 1 else -math.inf
             bands = max(math.ceil(math.log1p(-recall) / missed), 1)

@@ -18,7 +18,8 @@ from plantledger.sources.scratch import materialize, scratch_scope
 
 HAMMING_JOIN = Linker(MultiIndex())
 
-# What ``near_duplicate_classes`` returns with its defaults, for DuckDB and with no thought of scale.
+# What ``near_duplicate_classes`` returns with its defaults, for DuckDB and with no thought of
+# scale.
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
@@ -30,7 +31,8 @@ WITH RECURSIVE words AS (
                                     FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM shingles a JOIN shingles b USING (shingle)

@@ -38,9 +38,9 @@ def pack_pieces(
     many sequences they exceed their lower bound: 0 proves that no packing of them has fewer. Up to
     ``pool_size`` partitions exchange pieces at a time.
 
-    Every row is placed, also a repeated one, and equal lengths go in the order of the rows. A length
-    that is null, or not from 1 to ``capacity``, gets nulls. Other columns pass through, except for
-    those with the names of the results.
+    Every row is placed, also a repeated one, and equal lengths go in the order of the rows. A
+    length that is null, or not from 1 to ``capacity``, gets nulls. Other columns pass through,
+    except for those with the names of the results.
     """
     if pool_size < 2:
         raise ValueError("a pool needs at least two partitions")
@@ -72,13 +72,12 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the ``ids`` of its pieces end to end, and their ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its pieces' ``ids`` end to end, their ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     placed = packed.where("sequence_id IS NOT NULL")
+    ids = F.aggregate(pieces["ids"], F.lit(b""), lambda sofar, more: F.concat(sofar, more))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["ids"], F.lit(b""), lambda sofar, ids: F.concat(sofar, ids)).alias("ids"),
-        pieces["doc_id"].alias("doc_ids"),
-        pieces["offset"].alias("offsets"),
+        ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
     )
 
 
@@ -132,7 +131,8 @@ class _Packer:
         """The pieces in new sequences, or in those that they came in if these are no more."""
         pieces = pieces.sort_values(["length", "item"], ascending=[False, True], ignore_index=True)
         if self._gap(pieces):
-            repacked = pieces["item"].values[best_fit_decreasing(pieces.length.values, self.capacity)]
+            openers = best_fit_decreasing(pieces.length.values, self.capacity)
+            repacked = pieces["item"].values[openers]
             if len(set(repacked)) < pieces.sequence_id.nunique():
                 pieces["sequence_id"] = repacked
         lengths = pieces.groupby("sequence_id").length

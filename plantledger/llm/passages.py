@@ -57,12 +57,12 @@ def remove_repeated_passages(
     excerpt_words: int = 40,
     linker: Linker = PARAGRAPH_BANDING,
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed_words``, the removed byte ``spans`` and the ``text`` left.
+    """``doc_id``, ``n_words``, ``n_removed_words``, the removed byte ``spans`` and the ``text``.
 
-    A paragraph is a line of ``paragraph_words`` words or more. It goes if it is linked to an earlier
-    one, by id and then by place. A passage of ``passage_words`` or more that an earlier document has
-    word for word goes wherever it stands, but for at most ``passage_words - excerpt_words`` words
-    at either end. Shorter matches, down to ``excerpt_words``, may go too.
+    A paragraph is a line of ``paragraph_words`` words or more. It goes if it is linked to an
+    earlier one, by id and then by place. A passage of ``passage_words`` or more that an earlier
+    document has word for word goes wherever it stands, but for at most ``passage_words -
+    excerpt_words`` words at either end. Shorter matches, down to ``excerpt_words``, may go too.
 
     Null is the empty text, and a null id comes last. Rows with the same id are one document, so
     repeated rows get the same result and do not remove each other's text.
@@ -80,7 +80,7 @@ def remove_repeated_passages(
             .agg(F.collect_set("key").alias("excerpts"))
         )
     marked = attach(attach(sources, paragraphs, ["document"]), excerpts, ["rank"])
-    cut = marked.select("doc_id", "text", "paragraphs", "excerpts").mapInArrow(cutter.remove, _RESULT)
+    cut = marked.drop("document", "rank").mapInArrow(cutter.remove, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -126,7 +126,9 @@ class _Cutter:
         for chunk in chunks(batches):
             words = blank_separated(chunk["text"])
             firsts, hashes = self._excerpts_of(words)
-            yield pa.record_batch({"key": hashes, "member": chunk["rank"].take(words.texts_of(firsts))})
+            yield pa.record_batch(
+                {"key": hashes, "member": chunk["rank"].take(words.texts_of(firsts))}
+            )
 
     def remove(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text without its marked words, and without the white space after each."""

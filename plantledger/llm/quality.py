@@ -1,8 +1,9 @@
 """Quality filtering by weak supervision, in column expressions alone.
 
-Each rule votes that a text is good or bad, or abstains. Without any labels, expectation-maximisation
-estimates how each rule votes on good and on bad texts (Dawid and Skene, 1979). A text is then judged
-by its posterior probability, so no single rule can sink it, and unreliable rules count for little.
+Each rule votes that a text is good or bad, or abstains. Without any labels,
+expectation-maximisation estimates how each rule votes on good and on bad texts (Dawid and Skene,
+1979). A text is then judged by its posterior probability, so no single rule can sink it, and
+unreliable rules count for little.
 """
 
 from __future__ import annotations
@@ -51,7 +52,9 @@ class Rule:
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.01 * n_words"),
     Rule("stop_words", bad="n_stop_words < 0.04 * n_words", good="n_stop_words > 0.1 * n_words"),
-    Rule("letters", bad="n_other_chars > 0.1 * word_chars", good="n_other_chars < 0.06 * word_chars"),
+    Rule(
+        "letters", bad="n_other_chars > 0.1 * word_chars", good="n_other_chars < 0.06 * word_chars"
+    ),
     Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("repeated_words", bad="n_repeat_words > 0.2 * n_words", good="n_repeat_words = 0"),
@@ -121,7 +124,9 @@ class LabelModel:
     @classmethod
     def _most_likely(cls, patterns: Mapping, beliefs: Mapping, rule_count: int) -> LabelModel:
         prior = _PRIOR_SHARE * sum(patterns.values()) + _PRIOR_TEXTS
-        bad, good = ([[prior * p for p in votes] for _ in range(rule_count)] for votes in _PRIOR_VOTES)
+        bad, good = (
+            [[prior * p for p in votes] for _ in range(rule_count)] for votes in _PRIOR_VOTES
+        )
         for votes, texts in patterns.items():
             for rule, vote in enumerate(votes):
                 good[rule][vote] += texts * beliefs[votes]
@@ -156,7 +161,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_other_chars": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
         "n_sentences": F.regexp_count(text, F.lit(r"[.!?]")),
     }
-    return parsed.select("doc_id", *[count.cast("long").alias(name) for name, count in counts.items()])
+    return parsed.select(
+        "doc_id", *[count.cast("long").alias(name) for name, count in counts.items()]
+    )
 
 
 def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

@@ -67,7 +67,7 @@ def best_fit_packing(spark: SparkSession, source: str, tokenizer: str | None = N
 
 
 def suffix_array_dedup(spark: SparkSession, source: str, length: int = 200) -> DataFrame:
-    """What removing all repeated byte strings takes from each document, and a digest of the rest."""
+    """What removing repeated byte strings takes from each document, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, source, "documents"), length).select(
         "doc_id",
         "n_bytes",
@@ -96,10 +96,12 @@ def decontamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
-    """The secrets in every document as ``kind:start:end``, with counts and a digest of known shapes."""
+    """The secrets in every document as ``kind:start:end``, and a summary of the known shapes."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")

@@ -34,7 +34,8 @@ class Pattern:
 PATTERNS = (
     Pattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -50,7 +51,8 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
 _CODES = 128
 _SAMPLE_WORDS_PER_TEXT = 100
 
-# Added to every count. A model that has seen nothing finds no token more likely than the other does.
+# Added to every count. A model that has seen nothing finds no token more likely than the other
+# does.
 _SMOOTHING = 0.5
 
 # The most that one unusual step, such as the seam in a compound name, can count towards random.
@@ -167,7 +169,9 @@ def _spans(regex: str, verdicts: Column, kind: str, order: int) -> Column:
     def placed(pieces: Column) -> Column:
         def span(piece: Column, end: Column) -> Column:
             start = (end - piece.length).alias("start")
-            return F.struct(start, F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
+            return F.struct(
+                start, F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind")
+            )
 
         return F.zip_with(pieces, running(pieces.with_gap, operator.add), span)
 

@@ -97,7 +97,9 @@ def _prefixes(texts: DataFrame, linker: Linker) -> DataFrame:
     spare = F.floor(F.count("*") * (100 - linker.percent) / 100).cast("int")
     counted = lookup(uses, uses.groupBy("key").count(), ["key"], "inner")
     prefixes = counted.groupBy("member").agg(F.slice(by_rarity, 1, spare + 1).alias("prefix"))
-    return materialize(prefixes.select(F.inline("prefix"), "member").where("count > 1").drop("count"))
+    return materialize(
+        prefixes.select(F.inline("prefix"), "member").where("count > 1").drop("count")
+    )
 
 
 def _random_tiles(texts: DataFrame, crowded: DataFrame) -> DataFrame:

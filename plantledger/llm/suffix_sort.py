@@ -122,7 +122,7 @@ class _BlindTries:
         self._slots[slots] = new
 
     def _descend(self, new: np.ndarray, roots: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """The slot on each suffix's way that holds a leaf, or a node testing a bit past its limit."""
+        """The slot on each suffix's way with a leaf, or a node that tests a bit past its limit."""
         slots, moving = roots.copy(), np.arange(len(new))
         while len(moving):
             nodes = self._slots[slots[moving]]

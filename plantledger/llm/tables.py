@@ -108,7 +108,9 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
         return sum((_bytes_in_memory(value[f.name], f.dataType) for f in kind), header)
     if isinstance(kind, ArrayType):
         return F.zeroifnull(
-            F.aggregate(value, header, lambda sofar, x: sofar + _bytes_in_memory(x, kind.elementType))
+            F.aggregate(
+                value, header, lambda sofar, x: sofar + _bytes_in_memory(x, kind.elementType)
+            )
         )
     if isinstance(kind, StringType | BinaryType):
         return header + F.zeroifnull(F.octet_length(value))

@@ -16,7 +16,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = "row document key member item label lines count score kept words spans owner rank".split()
+CLASHING = "row document key member item label lines count score kept words spans rank".split()
 
 
 def prose(seed: Hashable, words: int, language: str = "north") -> str:
@@ -77,10 +77,12 @@ def shingle_set(text: str | None) -> set[tuple[bytes, ...]]:
 
 def smallest_reachable(texts: Mapping) -> dict:
     """For each key, the smallest key that links of Jaccard similarity 0.75 lead to."""
-    sets, labels = {key: shingle_set(text) for key, text in texts.items()}, {key: key for key in texts}
+    sets, labels = {
+        key: shingle_set(text) for key, text in texts.items()
+    }, {key: key for key in texts}
     for (a, ours), (b, theirs) in combinations(sets.items(), 2):
         shared = len(ours & theirs)
-        if shared and labels[a] != labels[b] and 4 * shared >= 3 * (len(ours) + len(theirs) - shared):
+        if shared and labels[a] != labels[b] and 4 * shared >= 3 * len(ours | theirs):
             low, high = sorted([labels[a], labels[b]])
             labels = {key: low if label == high else label for key, label in labels.items()}
     return labels

@@ -16,14 +16,18 @@ from tests.llm.corpus import by_id, documents, edited, odd_rows, prose
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, 0) for item in items], "item_id long, text string, start int")
+    return spark.createDataFrame(
+        [(*item, 0) for item in items], "item_id long, text string, start int"
+    )
 
 
 def naive_overlap(text, item):
     ours, theirs = (re.findall(r"[^\W_]+", side.lower()) for side in (text, item))
     window, padded = min(len(theirs), OVERLAP_WORDS), [None] * 3 + ours + [None] * 3
     return len(theirs) >= MIN_ITEM_WORDS and any(
-        sum(a != b for a, b in zip(padded[i : i + window], theirs[j:])) <= allowed_substitutions(window)
+        sum(
+            a != b for a, b in zip(padded[i : i + window], theirs[j:])
+        ) <= allowed_substitutions(window)
         for i in range(len(padded) - window + 1)
         for j in range(len(theirs) - window + 1)
     )
@@ -46,7 +50,9 @@ def test_it_equals_trying_every_alignment_in_several_blocks(spark):
         return " ".join([prose(n, n % 5), *edited(item, places).split()[n % 3 :], prose(-n, n % 7)])
 
     texts = [text(n) for n in range(200)]
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), 400)
+    found = find_contamination(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), 400
+    )
     expected = [[i for i, item in enumerate(items) if naive_overlap(text, item)] for text in texts]
     assert [[o.item_id for o in row.overlaps] for row in sorted(found.collect())] == expected
     assert 30 < sum(map(bool, expected)) < 170
@@ -55,7 +61,9 @@ def test_it_equals_trying_every_alignment_in_several_blocks(spark):
 def test_places_and_odd_rows(spark):
     item, chant = prose("item", 20), "la " * 30
     quoted = item.upper().replace(" ", ",\n", 3)
-    items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (None, prose("twice", 30)), (4, chant)])
+    items = benchmark(
+        spark, [(1, item), (1, item), (2, None), (3, ""), (None, prose("twice", 30)), (4, chant)]
+    )
     docs = documents(spark, [*odd_rows(), (1, f"😀 é «{quoted}» and {item}"), (2, chant * 1000)])
     found = by_id(find_contamination(docs, items))
     assert {n for n, row in found.items() if row.contaminated} == {1, 2, 9003}
@@ -67,4 +75,5 @@ def test_places_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).isEmpty()
-    assert drop_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1
+    docs = documents(spark, [(1, prose(1, 20))])
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 1

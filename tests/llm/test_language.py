@@ -46,7 +46,9 @@ def test_odd_rows(spark, model):
     assert {key for key, row in found.items() if row.lang_pred == "und"} == {9000, 9001, 9002}
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.where("score = 'score'").collect()) == [0, 9003, 9003, 9004]
+    assert sorted(
+        row.doc_id or 0 for row in kept.where("score = 'score'").collect()
+    ) == [0, 9003, 9003, 9004]
 
 
 def test_a_tie_goes_to_the_first_name_and_the_model_stays_in_bounds(spark):

@@ -22,8 +22,9 @@ def naive_templates(line):
 
 def test_variable_fields_are_generalised(spark):
     def page(n):
-        name, topic = prose(("name", n), 3).replace(" ", ""), prose(("topic", n), 3).replace(" ", "")
-        return f"Page {n} of 12\n{prose(n, 30)}\n\nPosted by {name} in the section {topic} of this site"
+        name, topic = (prose((field, n), 3).replace(" ", "") for field in ("name", "topic"))
+        byline = f"Posted by {name} in the section {topic} of this site"
+        return f"Page {n} of 12\n{prose(n, 30)}\n\n{byline}"
 
     docs = documents(spark, [(n, page(n)) for n in range(12)])
     found = by_id(drop_template_lines(docs, count_as="count"))
@@ -35,9 +36,12 @@ def test_variable_fields_are_generalised(spark):
 def test_it_equals_counting_every_template(spark, setting):
     setting(BROADCAST_BYTES_SETTING, 0)
     draw = random.Random(1)
-    lines = [" ".join(draw.choices(["a", "b", "é", "7", "x/y"], k=draw.randint(0, 9))) for _ in range(2400)]
+    tokens = ["a", "b", "é", "7", "x/y"]
+    lines = [" ".join(draw.choices(tokens, k=draw.randint(0, 9))) for _ in range(2400)]
     texts = {n: lines[n::300] for n in range(300)}
-    counts = Counter(t for own in texts.values() for t in {t for x in own for t in naive_templates(x)})
+    counts = Counter(
+        t for own in texts.values() for t in {t for x in own for t in naive_templates(x)}
+    )
     expected = {
         n: "\n".join(line for line in own if all(counts[t] < 4 for t in naive_templates(line)))
         for n, own in texts.items()

@@ -6,7 +6,12 @@ from itertools import product
 import pytest
 
 from plantledger.llm import queries
-from plantledger.llm.main_text import BlockClassifier, extract_main_text, fit_block_classifier, main_text
+from plantledger.llm.main_text import (
+    BlockClassifier,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from plantledger.llm.min_cut import source_side
 from plantledger.llm.tables import read_table
 from tests.llm.corpus import prose
@@ -71,7 +76,9 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(seed):
 
     def cost(labels):
         against = sum(abs(odds) for odds, label in zip(terminals, labels) if label != (odds > 0))
-        return against + sum(weight for a, b, weight in edges if labels[a] != labels[b]), sum(labels)
+        return against + sum(
+            weight for a, b, weight in edges if labels[a] != labels[b]
+        ), sum(labels)
 
     assert tuple(source_side(terminals, edges)) == min(product([False, True], repeat=9), key=cost)
 
@@ -88,7 +95,11 @@ def test_the_sample_pages_give_their_articles(spark, sample):
 def test_odd_rows(spark):
     deep = "<div>" * 20_000 + "<p>Deep down here.</p>" * 20_000
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, FIRST), (None, FIRST), (4, deep)]
-    pages = spark.createDataFrame([(*row, 0, 1) for row in rows], "id long, html string, text int, size int")
+    pages = spark.createDataFrame(
+        [(*row, 0, 1) for row in rows], "id long, html string, text int, size int"
+    )
     found = extract_main_text(pages, fit_block_classifier(pages)).orderBy("id").collect()
-    assert [row.text for row in found] == [FIRST, FIRST, "", "", "", "\n\n".join(["Deep down here."] * 20_000)]
+    assert [row.text for row in found] == [
+        FIRST, FIRST, "", "", "", "\n\n".join(["Deep down here."] * 20_000)
+    ]
     assert extract_main_text(pages.limit(0), fit_block_classifier(pages.limit(0))).isEmpty()

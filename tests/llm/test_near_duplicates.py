@@ -13,7 +13,15 @@ from plantledger.llm.near_duplicates import (
     near_duplicate_classes,
 )
 from plantledger.llm.tables import BROADCAST_BYTES_SETTING
-from tests.llm.corpus import by_id, documents, edited, odd_rows, prose, shingle_set, smallest_reachable
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    shingle_set,
+    smallest_reachable,
+)
 from tests.support import assert_same_rows
 
 
@@ -29,7 +37,9 @@ def test_signatures_within_the_radius_always_share_a_key(spark):
     rows = []
     for errors in [index.radius] * 50 + [index.radius + 1]:
         ours = draw.integers(1 << 16, size=index.size).astype(SYMBOL)
-        worst = [5 * chunk + place for chunk in range(index.chunks) for place in draw.permutation(5)[:2]]
+        worst = [
+            5 * chunk + place for chunk in range(index.chunks) for place in draw.permutation(5)[:2]
+        ]
         theirs = ours.copy()
         theirs[draw.permutation(worst)[:errors]] ^= 1
         rows.append((ours.tobytes(), theirs.tobytes()))
@@ -42,7 +52,8 @@ def test_signatures_within_the_radius_always_share_a_key(spark):
 def test_crowds_chains_and_the_threshold_in_split_groups(spark, setting, monkeypatch):
     setting(BROADCAST_BYTES_SETTING, 0)
     monkeypatch.setattr("plantledger.llm.similar_texts.MAX_TASK_LINKS", 150)
-    draw, centre, chain, edge = random.Random(1), prose(1, 100), prose(2, 400).split(), prose(3, 44).split()
+    draw, centre = random.Random(1), prose(1, 100)
+    chain, edge = prose(2, 400).split(), prose(3, 44).split()
     texts = [
         *[edited(centre, draw.sample(range(100), draw.randint(1, 5)), f"m{n}") for n in range(150)],
         *[" ".join(chain[start : start + 100]) for start in range(0, 300, 12)],
@@ -51,7 +62,9 @@ def test_crowds_chains_and_the_threshold_in_split_groups(spark, setting, monkeyp
         *["Two  words", "two\nWORDS", "É", "é", *[prose("copy", 30)] * 40],
     ]
     draw.shuffle(texts)
-    classes = near_duplicate_classes(documents(spark, enumerate(texts)), Linker(MultiIndex(), strip_bytes=3000))
+    classes = near_duplicate_classes(
+        documents(spark, enumerate(texts)), Linker(MultiIndex(), strip_bytes=3000)
+    )
     expected = smallest_reachable(dict(enumerate(texts)))
     assert sorted(map(tuple, classes.collect())) == [
         (n, len(shingle_set(text)), expected[n], expected[n] == n) for n, text in enumerate(texts)
@@ -63,7 +76,9 @@ def test_odd_rows(spark):
     docs = documents(spark, [*odd_rows(), long_copy, (2, prose("no id", 60))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.where("kept = 'kept'").collect()) == [1, 2, 9000, 9001, 9002, 9003]
+    assert sorted(
+        row.doc_id for row in kept.where("kept = 'kept'").collect()
+    ) == [1, 2, 9000, 9001, 9002, 9003]
 
 
 def test_an_empty_table(spark):

@@ -26,15 +26,20 @@ def test_paragraphs_go_as_if_all_pairs_were_compared(spark):
     firsts = smallest_reachable(paragraphs)
 
     def text(n, keeps=lambda key: True):
-        return "".join(f"{paragraphs[n, i]}\n" * keeps((n, i)) + f"Line {n} {i}\n" for i in range(3))
+        return "".join(
+            f"{paragraphs[n, i]}\n" * keeps((n, i)) + f"Line {n} {i}\n" for i in range(3)
+        )
 
-    found = remove_repeated_passages(documents(spark, [(n, text(n)) for n in range(100)]), excerpt_words=50)
+    found = remove_repeated_passages(
+        documents(spark, [(n, text(n)) for n in range(100)]), excerpt_words=50
+    )
     expected = {n: text(n, lambda key: firsts[key] == key) for n in range(100)}
     assert {n: row.text for n, row in by_id(found).items()} == expected
 
 
 def test_pasted_passages_and_odd_rows(spark):
-    passage, phrase = prose("passage", 30, "south") + "\n" + prose("more", 21, "south"), prose("phrase", 39)
+    passage = prose("passage", 30, "south") + "\n" + prose("more", 21, "south")
+    phrase = prose("phrase", 39)
     pasted = [(n, f"{prose(n, 80)} {passage} {prose(-n, 80)}") for n in range(1, 20)]
     clean = [(n, f"{prose(n, 80)} <{n}> {phrase} <{n}> {prose(-n, 80)}") for n in range(20, 30)]
     rows = [*pasted, *clean, *odd_rows(), (30, prose("no id", 60))]

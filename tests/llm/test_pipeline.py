@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert ids("near_dedup") == sorted([*clean, 21])
     assert ids("decontamination") == sorted(set(ids("best_fit_packing"))) == clean
     assert [row.doc_id for row in kept["decontamination"] if "Page" in row.text] == [0]
-    assert all((row.n_chars, row.kept) == (len(row.text), "kept") for row in kept["decontamination"])
+    assert all((r.n_chars, r.kept) == (len(r.text), "kept") for r in kept["decontamination"])
 
 
 def test_an_empty_corpus(spark, folder):

@@ -17,7 +17,9 @@ def naive_measures(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     counts = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+    repeats = len(
+        {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+    )
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -26,11 +28,17 @@ def naive_measures(text):
 def test_measures_equal_plain_counting_on_odd_rows_too(spark):
     draw = random.Random(1)
     parts = ["a ", "a ", "b ", "b\n", "\n", " \n", "😀\xa0#\t", "<é>\r\n", "\x1c "]
-    texts = ["".join(draw.choices(parts[: draw.randint(1, 9)], k=draw.randint(0, 150))) for _ in range(200)]
+    texts = [
+        "".join(draw.choices(parts[: draw.randint(1, 9)], k=draw.randint(0, 150)))
+        for _ in range(200)
+    ]
     at_the_limit = f"{prose(1, 15)} < {prose(2, 68)} > {prose(1, 15)}"
     rows = [*enumerate([*texts, at_the_limit, "again and " * 50_000]), *odd_rows()]
-    found = judge_quality(documents(spark, rows)).select("doc_id", *COUNTS, "base_failed", "kept").collect()
-    assert Counter(row[:-1] for row in found) == Counter((n, *naive_measures(text or "")) for n, text in rows)
+    found = judge_quality(documents(spark, rows)).select(
+        "doc_id", *COUNTS, "base_failed", "kept"
+    ).collect()
+    expected = Counter((n, *naive_measures(text or "")) for n, text in rows)
+    assert Counter(row[:-1] for row in found) == expected
     assert not any(row.kept and row.base_failed for row in found)
 
 
@@ -49,7 +57,8 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample):
     labels = read_table(spark, sample, "labels").selectExpr("doc_id", "quality = 1 AS is_good")
-    rows = queries.quality_rules(spark, sample).join(labels, "doc_id").where("NOT base_failed").collect()
+    judged = queries.quality_rules(spark, sample).where("NOT base_failed")
+    rows = judged.join(labels, "doc_id").collect()
     for label in (True, False):
         verdicts = [row.kept == label for row in rows if row.is_good == label]
         assert sum(verdicts) >= 0.95 * len(verdicts) > 0

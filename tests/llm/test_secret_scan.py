@@ -16,7 +16,9 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 
 def naive_spans(text):
     found = {
-        "assign": [m for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8],
+        "assign": [
+            m for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8
+        ],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
@@ -27,12 +29,13 @@ def naive_spans(text):
 
 def test_known_shapes_equal_plain_matching_on_odd_rows_too(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["token=", "SeCrEt", "ſecret=", "api_key': '", " = ", "AKIA", "ZZ99ZZ", "0123456789abcdef", *"😀 \n\"x"]
+    parts = ["token=", "SeCrEt", "ſecret=", "api_key': '", " = ", "AKIA", "ZZ99ZZ"]
+    parts += ["0123456789abcdef", *"😀 \n\"x"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(300)]
     rows = [*enumerate([*texts, "é passwd: made-up-1 " * 20_000]), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = Counter(
-        (*row[:-1], ",".join(span for span in row.spans.split(",") if not span.startswith("random")))
+        (*row[:-1], ",".join(s for s in row.spans.split(",") if not s.startswith("random")))
         for row in queries.secret_scan(spark, str(tmp_path)).collect()
     )
     assert found == Counter((n, *naive_spans(text or "")) for n, text in rows)
@@ -46,9 +49,14 @@ def test_unseen_random_tokens_are_told_from_unseen_names(spark, sample):
     names = [draw.choice("_-/").join(draw.sample(words, 3)) for _ in range(200)]
     names += ["".join(draw.sample(words, 3)).title() for _ in range(100)] + ["4000123412341234"]
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
-    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 44))) for _ in range(300)]
+    keys = [
+        "".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 44))) for _ in range(300)
+    ]
     found = by_id(scan_secrets(documents(spark, enumerate(f"é {t}." for t in keys + names)), model))
-    caught = [list(map(tuple, found[n].spans)) == [(2, 2 + len(key), "random")] for n, key in enumerate(keys)]
+    caught = [
+        list(map(tuple, found[n].spans)) == [(2, 2 + len(key), "random")]
+        for n, key in enumerate(keys)
+    ]
     assert sum(caught) >= 0.97 * len(keys)
     assert sum(bool(row.spans) for n, row in found.items() if n >= len(keys)) <= 0.01 * len(names)
 
@@ -56,7 +64,9 @@ def test_unseen_random_tokens_are_told_from_unseen_names(spark, sample):
 def test_the_labelled_samples_decide(spark):
     rows = [("ab" * 50, True), ("cd" * 50, False), (None, True), ("ef" * 50, None)]
     model = fit_randomness_model(spark.createDataFrame(rows, "token string, is_random boolean"))
-    (row,) = scan_secrets(documents(spark, [(1, f"{'cd' * 8} {'ab' * 8} {'ef' * 8}")]), model).collect()
+    (row,) = scan_secrets(
+        documents(spark, [(1, f"{'cd' * 8} {'ab' * 8} {'ef' * 8}")]), model
+    ).collect()
     assert list(map(tuple, row.spans)) == [(17, 33, "random")]
 
 
