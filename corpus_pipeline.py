@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, saving each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, each reading the Parquet of the last."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with scratch_scope() as lasting:
