@@ -72,7 +72,8 @@ def screen_images(
     """Give a ``reason`` to the changes that have none yet and name something unknown.
 
     ``known`` maps reasons, in order of precedence, to tables in which each of the used ``images``
-    has to find its one row, by the columns that they share. The image gains the row's other columns.
+    has to find its one row, by the columns that they share. The image gains the row's other
+    columns.
     """
     for (reason, table), image in product(known.items(), images):
         shared = [f"{image}_{name}" for name in table.columns if name in feed.table.columns]

@@ -33,7 +33,7 @@ def listed_keys(data: Tables, table: Table) -> DataFrame:
 
 
 def on_days_of(rows: DataFrame) -> Column:
-    """A filter that reaches the scan, and passes at least every ``shift_date`` that the rows have."""
+    """A filter that reaches the scan, and passes at least every ``shift_date`` of the rows."""
     days = rows.select(F.unix_date("shift_date")).dropna().distinct().take(_MAX_LISTED_DAYS + 1)
     if len(days) > _MAX_LISTED_DAYS or not days:
         return F.lit(bool(days))

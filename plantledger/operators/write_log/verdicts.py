@@ -8,7 +8,8 @@ That is found by iteration: assume that no batch fails, judge them all, and judg
 writes of those that failed, until the verdicts stand. A verdict depends only on earlier batches, so
 every pass settles at least the earliest wrong one, and the end result is that of running the
 batches one by one. The number of passes follows the longest chain of batches that overturn each
-other, not the number of batches. Deletes that match no row are found, and left out, in the same way.
+other, not the number of batches. Deletes that match no row are found, and left out, in the same
+way.
 """
 
 from __future__ import annotations
@@ -175,7 +176,9 @@ def _writes(history: History, asked_days: Column) -> Iterator[DataFrame]:
 
     for table in TABLES:
         rows = history.rows(table)
-        yield write(rows.where(asked_days) if "shift_date" in table.key else rows, True, _row(table))
+        yield write(
+            rows.where(asked_days) if "shift_date" in table.key else rows, True, _row(table)
+        )
     # A parent that the log never deletes needs no pin.
     for table in (PRODUCTION, ROSTER):
         for parent in (link.parent for link in table.foreign_keys):
@@ -244,7 +247,9 @@ def _rules() -> dict[tuple[str, Table], list[Column]]:
     for table in NATURAL_KEY_TABLES:
         rules[INSERT, table].append(_question("key_taken", False, *_about(table)))
     rules[INSERT, PRODUCTION].append(_question("no_lines", True, _lasting_line(), _swept(RECIPES)))
-    rules[UPDATE, DEPARTMENTS] = [_question(IDLE, True, *_about(DEPARTMENTS)), *parents(DEPARTMENTS)]
+    rules[UPDATE, DEPARTMENTS] = [
+        _question(IDLE, True, *_about(DEPARTMENTS)), *parents(DEPARTMENTS)
+    ]
     for table in NAMED_BY:
         rules[DELETE, table] = []
         if table in _DELETED_BY_KEY:

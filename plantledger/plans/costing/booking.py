@@ -100,8 +100,8 @@ def refresh_shift_costs(
 
     The backlog, up to ``through_seq`` or else all of it, is booked in ``runs`` instalments of about
     equal size. Each starts from the saved state and publishes costs, prices and the journal
-    together, so a stop loses at most one instalment and books nothing twice. What was booked after a
-    change that arrives late is priced and posted again.
+    together, so a stop loses at most one instalment and books nothing twice. What was booked after
+    a change that arrives late is priced and posted again.
     """
     if runs < 1:
         raise ValueError("at least one run is needed")

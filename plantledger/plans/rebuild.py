@@ -16,8 +16,8 @@ from plantledger.plans.writes.inserts import validated_insert
 from plantledger.schema import TABLES
 from plantledger.sources.dataset import Dataset, Source
 
-# A made-up product. A batch weighs 10 kilos and costs 89.00, so its first shift costs 356.00 for the
-# output and a wage for the one worker.
+# A made-up product. A batch weighs 10 kilos and costs 89.00, so its first shift costs 356.00 for
+# the output and a wage for the one worker.
 _PRODUCT = {"recipe": "house terrine"}
 _FIRST_SHIFT = {"date_text": "30.09.2016", "department": 1}
 STARTER_BATCH = (
@@ -42,9 +42,9 @@ def rebuild_and_report(
 ) -> DataFrame:
     """Start afresh with generated tables, add hand-entered rows, and publish the reports.
 
-    The hand-entered rows go through the checked write path. They are ``STARTER_BATCH``, which enters
-    a new product with its first output and fits any generated tables, and then the source's write
-    requests, of which those that name a row that was not generated are rejected.
+    The hand-entered rows go through the checked write path. They are ``STARTER_BATCH``, which
+    enters a new product with its first output and fits any generated tables, and then the source's
+    write requests, of which those that name a row that was not generated are rejected.
 
     Returns row counts by ``step`` and ``item``: the tables as generated, the batches accepted and
     rejected, the tables afterwards, and the reports.

@@ -54,8 +54,8 @@ class Append:
 class Upsert:
     """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``.
 
-    ``partition`` is SQL that gives a date or an integer for each key. From then on the table is kept
-    partitioned by it.
+    ``partition`` is SQL that gives a date or an integer for each key. From then on the table is
+    kept partitioned by it.
     """
 
     rows: DataFrame
@@ -106,7 +106,7 @@ class TableFiles:
         return any(path.startswith(f"{folder}/") and not _is_plain(path) for path in paths)
 
     def touched_by(self, keys: DataFrame) -> TableFiles:
-        """Just the partitions that can hold these keys. Only the partitions' names are collected."""
+        """Just the partitions that can hold these keys. Only their names are collected."""
         if not self.partition or not self.paths:
             return self
         parts = keys.selectExpr(f"concat('{_PART}=', {self.partition})").distinct().collect()
@@ -157,8 +157,8 @@ class Dataset:
     def into(self, target: str | None, replacing: Collection[str] = ()) -> Dataset:
         """The same tables, to be published in ``target``. Unchanged tables are not copied.
 
-        Results of other jobs stay in the target. It must not be ahead of this state, by a mark or by
-        changes to a stored table other than those that the caller is ``replacing`` anyway.
+        Results of other jobs stay in the target. It must not be ahead of this state, by a mark or
+        by changes to a stored table other than those that the caller is ``replacing`` anyway.
         """
         home = Dataset.empty(self.spark, target)
         if home.folder == self.folder:

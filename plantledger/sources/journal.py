@@ -72,7 +72,9 @@ def rewind_prices(state: Dataset, to_seq: int | None) -> tuple[DataFrame, DataFr
 
 def before_feeds(data: Dataset) -> Rewound:
     """The start for replaying a dataset's whole feeds, which bring all undone changes back."""
-    return replace(rewind(data, None), shifts=opening_shifts(data), ingredients=opening_prices(data))
+    return replace(
+        rewind(data, None), shifts=opening_shifts(data), ingredients=opening_prices(data)
+    )
 
 
 def opening_shifts(data: Dataset) -> DataFrame:
@@ -125,7 +127,9 @@ def record(
 
 def marks(handled: Mapping[str, DataFrame]) -> dict[str, int]:
     """The marks to publish with ``record``: the highest seq of each feed that had a change."""
-    seqs = union_all(rows.select(F.lit(feed).alias("feed"), "seq") for feed, rows in handled.items())
+    seqs = union_all(
+        rows.select(F.lit(feed).alias("feed"), "seq") for feed, rows in handled.items()
+    )
     return {_seq_mark(feed): last for feed, last in seqs.groupBy("feed").max("seq").collect()}
 
 

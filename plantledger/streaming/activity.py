@@ -46,7 +46,9 @@ def stream_daily_bookings(
     def add_batch(state: Dataset, batch: DataFrame) -> Dataset:
         added = materialize(totals(batch))
         both = added.union(state.fetch("daily_bookings", added.select(*key)))
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in key]
+        sums = [
+            F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in key
+        ]
         days = Upsert(both.groupBy(*key).agg(*sums), key, partition="entry_date")
         return state.write(daily_bookings=days)
 

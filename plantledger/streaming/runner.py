@@ -121,7 +121,9 @@ class FeedStream:
         if self._stamps.get(feed) != stamp:
             self._stamps[feed] = stamp
             files.make_folder(spark, folder)
-            gained, delivered = (spark.read.schema(SCHEMAS[feed]).parquet(p) for p in (path, folder))
+            gained, delivered = (
+                spark.read.schema(SCHEMAS[feed]).parquet(p) for p in (path, folder)
+            )
             if delivered.inputFiles():
                 gained = without(gained, delivered.select("seq").distinct(), ["seq"])
             if per_file := math.ceil(gained.count() / self._batches):

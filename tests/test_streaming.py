@@ -76,7 +76,9 @@ def test_an_archived_feed_is_streamed_in_several_batches(spark, plant, setting,
 
 @pytest.mark.parametrize("is_one_file", [False, True])
 def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target, is_one_file):
-    feed, prices = tmp_path / "price_changes.parquet", [price(9, "oats", "3"), price(5, "oats", "2")]
+    feed, prices = tmp_path / "price_changes.parquet", [
+        price(9, "oats", "3"), price(5, "oats", "2")
+    ]
     first, second = (feed, feed) if is_one_file else (feed / "first", feed / "late")
     first.parent.mkdir(exist_ok=True)
     pq.write_table(arrow_table("ingredients", [("oats", "1")]), tmp_path / "ingredients.parquet")

@@ -104,7 +104,9 @@ def test_statements_that_match_no_row_do_nothing(spark, plant, target):
     before, after = Dataset.open(spark, source), assert_replays_serially(spark, source, target)
     assert after["rejected_requests"].isEmpty()
     assert all(rows_of(after[table.name]) == rows_of(before[table.name]) for table in TABLES)
-    assert set(rows_of(delete_with_rules(spark, source), "rows_deleted", "rows_changed")) == {(0, 0)}
+    assert set(
+        rows_of(delete_with_rules(spark, source), "rows_deleted", "rows_changed")
+    ) == {(0, 0)}
 
 
 @pytest.mark.parametrize("seed", [1, pytest.param(2, marks=pytest.mark.thorough)])
