@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import GOLDEN, chunks, offsets_of, ranges, run_offsets
-from plantledger.llm.tables import broadcast_model, bytes_of, keyed_bytes, with_findings
+from plantledger.llm.tables import (
+    broadcast_model,
+    bytes_of,
+    keyed_bytes,
+    map_batches,
+    with_findings,
+)
 from plantledger.llm.words import Words, runs_of
 from plantledger.operators.joins import union_all
 from plantledger.sources.scratch import materialize, scratch_scope
@@ -90,7 +96,7 @@ def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
     id_type = items.schema["item_id"].dataType.simpleString()
     measures = ", ".join(f"{name} long" for name in _OVERLAP[1:])
     schema = f"document struct<high long, low long>, item_id {id_type}, {measures}"
-    found = materialize(keyed_bytes(docs).mapInArrow(search, schema))
+    found = materialize(map_batches(keyed_bytes(docs), search, schema))
     shared.unpersist()
     return found
 

@@ -27,7 +27,7 @@ from plantledger.llm.arrays import (
     ranges,
     run_offsets,
 )
-from plantledger.llm.tables import broadcast_model, bytes_of
+from plantledger.llm.tables import broadcast_model, bytes_of, map_batches
 from plantledger.llm.words import Words, code_points, runs_of
 from plantledger.sources.scratch import materialize, scratch_scope
 
@@ -120,7 +120,7 @@ def fit_language_model(
     count again. Without a labelled word, the model knows no language.
     """
     texts = labelled.select(F.col("lang").cast("string"), bytes_of().alias("text"))
-    counted = texts.dropna().mapInArrow(_count_words, "lang string, feature string, count long")
+    counted = map_batches(texts.dropna(), _count_words, "lang string, feature string, count long")
     with scratch_scope():
         words = materialize(_summed(counted.withColumn("level", F.lit(_WORDS))))
         grams = materialize(_gram_counts(words, longest_gram))
@@ -148,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": names, "score": scores})
 
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
-    return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -165,7 +165,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
             yield chunk.filter((word_counts > 0) & (scores >= least))
 
     typed = docs.withColumn("text", F.col("text").cast("string"))
-    return typed.mapInArrow(keep, typed.schema)
+    return map_batches(typed, keep, typed.schema)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import SpanHasher, chunks, list_array, list_sums, mix, offsets_of
 from plantledger.llm.expressions import bind, positions
-from plantledger.llm.tables import attach, keyed_bytes, with_findings
+from plantledger.llm.tables import attach, keyed_bytes, map_batches, with_findings
 from plantledger.llm.words import NEWLINE, Words, blank_separated, is_between
 from plantledger.sources.scratch import materialize, scratch_scope
 
@@ -102,7 +102,7 @@ def drop_template_lines(
     often the row has it; repeated rows each count. A null id is never the smallest.
     """
     with scratch_scope() as lasting:
-        lines = materialize(keyed_bytes(docs).mapInArrow(tree.parse, _LINES))
+        lines = materialize(map_batches(keyed_bytes(docs), tree.parse, _LINES))
         fits = lines.select("document", "doc_id", "line", F.inline("fits"))
         recurring = materialize(
             fits.where("is_new")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plantledger.llm.arrays import chunks
 from plantledger.llm.html_blocks import Block, Element, Page
 from plantledger.llm.min_cut import source_side
-from plantledger.llm.tables import sample_of, text_of
+from plantledger.llm.tables import map_batches, sample_of, text_of
 
 # Log odds that a block's place and markup add to those of its wording.
 IN_CONTAINER, OUTSIDE_CONTAINER, IN_ARTICLE, HEADLINE = 3.5, -2.5, 1.0, 20.0
@@ -84,7 +84,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> BlockCla
 
     sample = sample_of(pages.select(F.make_valid_utf8(text_of("html")).alias("html")), sample_pages)
     schema = "size long, is_sentence boolean, is_linked boolean, is_content boolean"
-    shapes = sample.mapInArrow(labelled_shapes, schema).groupBy(*names[:-1])
+    shapes = map_batches(sample, labelled_shapes, schema).groupBy(*names[:-1])
     counts = shapes.agg(F.count_if("is_content"), F.count("*")).collect()
     return BlockClassifier({row[:3]: row[3:] for row in counts})
 
@@ -107,7 +107,7 @@ def extract_main_text(
             yield chunk.set_column(place, "text", pa.array(texts, pa.string()))
 
     markup = pages.withColumn("text", F.make_valid_utf8(text_of("html"))).drop("html")
-    return markup.mapInArrow(extract, markup.schema)
+    return map_batches(markup, extract, markup.schema)
 
 
 def main_text(markup: str, classifier: BlockClassifier) -> str:

@@ -13,7 +13,7 @@ from plantledger.llm.arrays import chunks
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import MultiIndex
 from plantledger.llm.similar_texts import similar_classes
-from plantledger.llm.tables import attach, keyed_bytes, with_findings
+from plantledger.llm.tables import attach, keyed_bytes, map_batches, with_findings
 from plantledger.sources.scratch import materialize, scratch_scope
 
 HAMMING_JOIN = Linker(MultiIndex())
@@ -87,7 +87,7 @@ def _classes(docs: DataFrame, linker: Linker) -> DataFrame:
             yield pa.record_batch({**places, "n_shingles": np.diff(sets.offsets), **sketches})
 
     sources = keyed_bytes(docs)
-    sketches = sources.withColumn("end", F.octet_length("text")).mapInArrow(sketch, _SKETCHES)
+    sketches = map_batches(sources.withColumn("end", F.octet_length("text")), sketch, _SKETCHES)
     items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
     whole_texts = items.where("n_shingles > 0").withColumn("start", F.lit(0))
     classes = similar_classes(whole_texts, sources, linker)

@@ -33,7 +33,7 @@ from plantledger.llm.arrays import (
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import Bands, Shingles
 from plantledger.llm.similar_texts import similar_classes
-from plantledger.llm.tables import attach, keyed_bytes, shared_keys
+from plantledger.llm.tables import attach, keyed_bytes, map_batches, shared_keys
 from plantledger.llm.words import Words, blank_separated
 from plantledger.sources.scratch import materialize, scratch_scope
 
@@ -72,7 +72,9 @@ def remove_repeated_passages(
     with scratch_scope() as lasting:
         paragraphs = lasting(_later_paragraphs(sources, cutter))
     with scratch_scope() as lasting:
-        found = sources.select("rank", "text").mapInArrow(cutter.excerpts, "key long, member long")
+        found = map_batches(
+            sources.select("rank", "text"), cutter.excerpts, "key long, member long"
+        )
         excerpts = lasting(
             shared_keys(found)
             .where("member != head")
@@ -80,13 +82,13 @@ def remove_repeated_passages(
             .agg(F.collect_set("key").alias("excerpts"))
         )
     marked = attach(attach(sources, paragraphs, ["document"]), excerpts, ["rank"])
-    cut = marked.drop("document", "rank").mapInArrow(cutter.remove, _RESULT)
+    cut = map_batches(marked.drop("document", "rank"), cutter.remove, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _later_paragraphs(sources: DataFrame, cutter: _Cutter) -> DataFrame:
     """Per ``document``, the starts of its ``paragraphs`` that are not the first of their class."""
-    sketches = sources.drop("doc_id").mapInArrow(cutter.paragraphs, _PARAGRAPHS)
+    sketches = map_batches(sources.drop("doc_id"), cutter.paragraphs, _PARAGRAPHS)
     items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
     linked = attach(items, similar_classes(items, sources, cutter.linker), ["item"], "inner")
     place = F.struct("rank", "start")

@@ -31,7 +31,7 @@ from plantledger.llm.arrays import (
     whole_groups,
 )
 from plantledger.llm.suffix_sort import deep_shallow_sort
-from plantledger.llm.tables import attach, bytes_of, digest, shared_keys
+from plantledger.llm.tables import attach, bytes_of, digest, map_batches, shared_keys
 from plantledger.sources.scratch import materialize, scratch_scope
 
 _OWNER = "owner struct<high long, low long>"
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_bucket: int =
     with scratch_scope() as lasting:
         found = lasting(_repeated_windows(texts.drop("doc_id"), windows, max_bucket))
     rows = attach(texts, found, ["owner"]).select(F.col("doc_id").cast("long"), "text", "edges")
-    return rows.mapInArrow(windows.remove, _RESULT)
+    return map_batches(rows, windows.remove, _RESULT)
 
 
 def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> DataFrame:
@@ -64,7 +64,7 @@ def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> D
     anchors = texts.select(F.col("owner.low").alias("member"), "text")
     is_crowded = (F.col("size") > max_bucket) & F.lit(windows.anchor_length < windows.length)
     wanted = materialize(
-        shared_keys(anchors.mapInArrow(windows.anchors, "key long, member long"))
+        shared_keys(map_batches(anchors, windows.anchors, "key long, member long"))
         .groupBy("member", is_crowded.alias("is_crowded"))
         .agg(F.collect_set("key").alias("anchors"))
     )
@@ -72,14 +72,10 @@ def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> D
     def segments(condition: str) -> DataFrame:
         keyed = texts.withColumn("member", F.col("owner.low"))
         chosen = attach(keyed, wanted.where(condition), ["member"], "inner")
-        return chosen.select("owner", "text", "anchors").mapInArrow(windows.segments, _SEGMENTS)
+        return map_batches(chosen.select("owner", "text", "anchors"), windows.segments, _SEGMENTS)
 
-    runs = (
-        segments("NOT is_crowded")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(windows.sort, _RANGES)
-    )
+    by_anchor = segments("NOT is_crowded").repartition("anchor").sortWithinPartitions("anchor")
+    runs = map_batches(by_anchor, windows.sort, _RANGES)
     runs = runs.withColumn("turns", F.array().cast("array<long>"))
     if not wanted.where("is_crowded").isEmpty():
         runs = runs.unionByName(_crowded_runs(segments("is_crowded"), windows.length))

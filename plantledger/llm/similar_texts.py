@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.linking import Linker
-from plantledger.llm.tables import attach, shared_keys
+from plantledger.llm.tables import attach, map_batches, shared_keys
 from plantledger.operators.graphs import component_labels
 from plantledger.operators.joins import lookup
 from plantledger.sources.scratch import materialize
@@ -92,7 +92,7 @@ def _with_texts(groups: DataFrame, items: DataFrame, sources: DataFrame) -> Data
 
 def _prefixes(texts: DataFrame, linker: Linker) -> DataFrame:
     """Each text's rarest shingles as keys: so many that any two similar texts share one."""
-    uses = texts.select("item", "text").mapInArrow(linker.list_shingles, "key long, member long")
+    uses = map_batches(texts.select("item", "text"), linker.list_shingles, "key long, member long")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))
     spare = F.floor(F.count("*") * (100 - linker.percent) / 100).cast("int")
     counted = lookup(uses, uses.groupBy("key").count(), ["key"], "inner")
@@ -146,7 +146,7 @@ def _strip_share(linker: Linker) -> Column:
 
 def _links(tiled: DataFrame, linker: Linker) -> DataFrame:
     rows = tiled.select("tile", "label", "text").repartition("tile").sortWithinPartitions("tile")
-    return materialize(rows.mapInArrow(linker.link_tiles, "a long, b long"))
+    return materialize(map_batches(rows, linker.link_tiles, "a long, b long"))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     if links.count() > MAX_TASK_LINKS:
         return materialize(component_labels(links).toDF("item", "label"))
-    return materialize(links.coalesce(1).mapInArrow(_follow_links, "item long, label long"))
+    return materialize(map_batches(links.coalesce(1), _follow_links, "item long, label long"))
 
 
 def _follow_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ BROADCAST_BYTES_SETTING = "spark.plantledger.broadcastBytes"
 BROADCAST_BYTES = 48 << 20
 _HASH_TABLE_BYTES_PER_ROW = 32
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -48,6 +51,18 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.col("doc_id").cast("long"), bytes_of().alias("text"))
 
 
+def map_batches(rows: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches that suit texts.
+
+    Spark's default lets a batch of documents grow to 64 MB, of which a task holds several copies
+    outside the heap. Unless the session has chosen a size, it is given a smaller one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def attach(rows: DataFrame, saved: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a saved table that has one row per key.
 

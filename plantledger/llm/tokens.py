@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plantledger.llm.arrays import chunks, offsets_of, owners, ranges
-from plantledger.llm.tables import broadcast_model, text_of
+from plantledger.llm.tables import broadcast_model, map_batches, text_of
 from plantledger.llm.words import Words, is_between, is_blank, joined_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -119,7 +119,7 @@ def token_pieces(
 
     text = F.make_valid_utf8(text_of()).cast("binary").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), text)
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
