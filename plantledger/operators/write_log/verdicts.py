@@ -31,7 +31,7 @@ from plantledger.operators.joins import (
 )
 from plantledger.operators.ordered import Ordering
 from plantledger.operators.requests import NATURAL_KEY_TABLES, aimed_at, among, asks, row_key
-from plantledger.operators.rules import on_days_of
+from plantledger.operators.rules import listed_keys, on_days_of
 from plantledger.operators.write_log.statements import History
 from plantledger.schema import (
     DELETE,
@@ -58,9 +58,6 @@ IDLE = "matches_no_row"
 _ASKER = ("request_id", "batch_id", "step")
 _CHECK = ("request_id", "rule")
 
-# Stored rows may refer to one of these that is not listed, and that a delete so does not reach.
-_DELETED_BY_KEY = tuple(table for table, roles in NAMED_BY.items() if roles == table.key)
-
 
 class Verdicts(NamedTuple):
     """Each ``rule`` that a statement breaks, and the ``step`` of each that matches no row."""
@@ -74,22 +71,24 @@ class Verdicts(NamedTuple):
         idle = findings.where(F.col("rule") == IDLE).select("step")
         return cls(without(findings, idle, ["step"]).drop("step"), idle)
 
-    def assumptions(self) -> DataFrame:
-        """What the next pass goes by: a row per failed ``batch_id``, and one per idle ``step``."""
-        return union_all([self.violations.select("batch_id").distinct(), self.idle])
+    def assumptions(self, doubtful: DataFrame) -> DataFrame:
+        """What the next pass goes by: each failed ``batch_id`` and doubtful, idle ``step``."""
+        failed = self.violations.select("batch_id").distinct()
+        return union_all([failed, matching(doubtful, self.idle, ["step"])])
 
 
 def judge_log(history: History) -> Verdicts:
     """The verdicts that running the batches one by one would give."""
-    questions = materialize(_questions(history))
+    questions, doubtful = materialize_all(_questions(history), _doubtful_deletes(history))
     asked_days = on_days_of(history.statements)
     keys = questions.select("key").distinct()
     writes = materialize(among(union_all(_writes(history, asked_days)), keys))
 
-    # Most checks touch nothing that another batch, or a delete, writes. They are judged just once.
-    is_contested = "count(present) > 0 AND (min(batch_id) < max(batch_id) OR NOT every(present))"
+    # Most checks touch nothing that another batch or a doubtful delete writes, and are judged once.
+    is_contested = "count(present) > 0 AND (min(batch_id) < max(batch_id) OR any(is_doubtful))"
+    logged = flag_matching(writes.dropna(subset="batch_id"), doubtful, ["step"], "is_doubtful")
     contested_keys = (
-        union_all([questions, writes.dropna(subset="batch_id")])
+        union_all([questions, logged])
         .groupBy("key")
         .agg(F.expr(is_contested).alias("is_contested"))
         .where("is_contested")
@@ -103,16 +102,27 @@ def judge_log(history: History) -> Verdicts:
     )
     open_writes = materialize(matching(writes, open_questions.select("key").distinct(), ["key"]))
 
-    concluded = materialize(Verdicts.of(settled).assumptions())
+    concluded = materialize(Verdicts.of(settled).assumptions(doubtful))
     timelines = _timelines(open_questions, open_writes)
     while True:
         found = materialize(_judge(open_questions, open_writes, concluded, timelines))
         verdicts = Verdicts.of(settled.union(found))
-        assumed, concluded = concluded, materialize(verdicts.assumptions())
+        assumed, concluded = concluded, materialize(verdicts.assumptions(doubtful))
         if assumed.union(concluded).groupBy(*assumed.columns).count().where("count = 1").isEmpty():
             return verdicts
 
 
+def _doubtful_deletes(history: History) -> DataFrame:
+    """The steps of the deletes that would sweep stored lines away even if they matched no row."""
+
+    def of(table: Table) -> DataFrame:
+        unlisted = without(history.of(DELETE, table), listed_keys(history.stored, table), table.key)
+        in_lines = history.stored[LINES.name].select(*table.key).distinct()
+        return matching(unlisted, in_lines, table.key).select("step")
+
+    return union_all(of(link.parent) for link in LINES.foreign_keys)
+
+
 def _timelines(questions: DataFrame, writes: DataFrame) -> Ordering:
     """A statement's questions, where ``present`` is null, sort ahead of its own writes."""
     return Ordering.sampled(union_all([questions, writes]), ["key"], ["step", "present"])
@@ -204,10 +214,11 @@ def _questions(history: History) -> DataFrame:
     direct = F.coalesce(
         *[F.when(asks(*kind), F.array(*raised)) for kind, raised in _rules().items() if raised]
     )
-    new_shifts = _with_department_name(history.of(INSERT, SHIFTS).drop("name"), history)
-    names_no_row = asks(UPDATE, DEPARTMENTS) & F.isnull("department")
-    others = history.statements.where(~asks(INSERT, SHIFTS) & ~names_no_row)
-    statements = others.unionByName(new_shifts)
+    # Departments are deleted by name, so a question about one needs the name that goes with its id.
+    names_department = asks(INSERT, SHIFTS) | asks(UPDATE, DEPARTMENTS)
+    by_id = history.statements.where(names_department & F.isnotnull("department")).drop("name")
+    others = history.statements.where(~names_department)
+    statements = others.unionByName(_with_department_name(by_id, history))
 
     # Shifts and lines that a delete can reach are asked about one by one.
     fragile_shifts = _with_department_name(history.last_deletes(SHIFTS).select(*SHIFT), history)
@@ -247,13 +258,11 @@ def _rules() -> dict[tuple[str, Table], list[Column]]:
     for table in NATURAL_KEY_TABLES:
         rules[INSERT, table].append(_question("key_taken", False, *_about(table)))
     rules[INSERT, PRODUCTION].append(_question("no_lines", True, _lasting_line(), _swept(RECIPES)))
-    rules[UPDATE, DEPARTMENTS] = [
-        _question(IDLE, True, *_about(DEPARTMENTS)), *parents(DEPARTMENTS)
-    ]
-    for table in NAMED_BY:
-        rules[DELETE, table] = []
-        if table in _DELETED_BY_KEY:
-            rules[DELETE, table].append(_question(IDLE, True, *_about(table)))
+    rules[UPDATE, DEPARTMENTS] = parents(DEPARTMENTS)
+    rules[UPDATE, DEPARTMENTS].append(_question(IDLE, True, *_about(DEPARTMENTS)))
+    for table, roles in NAMED_BY.items():
+        # Stored rows can refer to a key that is not listed, but not to a name.
+        rules[DELETE, table] = [_question(IDLE, True, *_about(table))] if roles == table.key else []
         if children(table, OnDelete.RESTRICT):
             rules[DELETE, table].append(_question("still_referred_to", False, _used(table)))
     return rules

@@ -85,7 +85,9 @@ def test_later_batches_see_only_what_earlier_accepted_ones_left(spark, plant, ta
 
 
 def test_statements_that_match_no_row_do_nothing(spark, plant, target):
-    tables, ghost = small_plant(), {"ingredient": "ghost", "recipe": "ghost pie"}
+    tables, ghost = small_plant(), {
+        "ingredient": "ghost", "recipe": "ghost pie", "number_text": "1"
+    }
     orphans = {
         "departments": [(1, "A", 8)],
         "ingredients_in_recipes": [*tables["ingredients_in_recipes"], ("ghost pie", "ghost", "1")],
@@ -99,10 +101,12 @@ def test_statements_that_match_no_row_do_nothing(spark, plant, target):
         [("U", "departments", {"department": 7, "employee": 99})],
         [("U", "departments", {"employee": 99})],
         [("U", "ingredients_in_recipes", {"recipe": "pudding", "number_text": "1"})],
+        [("I", table, ghost) for table in ("ingredients", "recipes", "ingredients_in_recipes")],
     )
     source = plant(**orphans, write_requests=log)
     before, after = Dataset.open(spark, source), assert_replays_serially(spark, source, target)
-    assert after["rejected_requests"].isEmpty()
+    reasons = rows_of(after["rejected_requests"].dropna(subset="rules"), "batch_id", "rules")
+    assert reasons == [(8, ["key_taken"])]
     assert all(rows_of(after[table.name]) == rows_of(before[table.name]) for table in TABLES)
     assert set(
         rows_of(delete_with_rules(spark, source), "rows_deleted", "rows_changed")
