@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # An upsert writes only the changed rows, as a patch. After this many, the table is written anew.
 MAX_PATCHES = 16
 
+# Beyond a few spare ones, a table spans no more ranges than it has rows to fill.
+_MIN_RANGE_WIDTH, _MIN_RANGE_ROWS, _SPARE_RANGES = 2**24, 250_000, 16
+
 _PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
 _PART = "_part"
 
@@ -50,18 +53,25 @@ class Append:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Partitions by ranges of an integer column, which are widened if its values are sparse."""
+
+    column: str
+
+
 @dataclass(frozen=True)
 class Upsert:
     """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``.
 
-    ``partition`` is SQL that gives a date or an integer for each key. From then on the table is
-    kept partitioned by it.
+    ``partition`` is SQL that gives each key's day, or else ``Ranges`` of a key column. From then on
+    the table is kept partitioned by it.
     """
 
     rows: DataFrame
     key: Sequence[str]
     removed: Column | bool = False
-    partition: str | None = None
+    partition: str | Ranges | None = None
 
 
 @dataclass(frozen=True)
@@ -298,10 +308,12 @@ class Dataset:
         patched = TableFiles(rows.schema, table.paths, patches, change.key)
         return patched if len(patches) < MAX_PATCHES else self._replace(name, self._read(patched))
 
-    def _rewrite_partitions(self, name: str, change: Upsert, partition: str) -> TableFiles:
+    def _rewrite_partitions(self, name: str, change: Upsert, partition: str | Ranges) -> TableFiles:
         rows = self._aligned(name, change.rows) if name in self else change.rows
         changed = materialize(rows.withColumn("_removed", F.lit(change.removed)))
         table = self.tables.get(name, TableFiles(rows.schema, []))
+        if isinstance(partition, Ranges):
+            partition = self._fitting_ranges(table, changed, partition.column)
         stale = table.touched_by(changed) if table.partition == partition else table
         untouched = self._read(stale).join(changed, list(change.key), "left_anti")
         rewritten = changed.where("NOT _removed").drop("_removed").unionByName(untouched)
@@ -313,6 +325,17 @@ class Dataset:
         paths = {*table.paths, *files.folders(self.spark, path)} - {*stale.paths}
         return TableFiles(rows.schema, sorted(paths), (), change.key, partition)
 
+    def _fitting_ranges(self, table: TableFiles, changed: DataFrame, column: str) -> str:
+        """The table's present ranges, unless the change would leave too many of them too empty."""
+        width = int(table.partition.split()[-1]) if table.partition else _MIN_RANGE_WIDTH
+        held = [int(path.rpartition("=")[2]) * width for path in table.paths if table.partition]
+        low, high, count = changed.agg(F.min(column), F.max(column), F.count("*")).first()
+        if count and not (held and min(held) <= low and high < max(held) + width):
+            allowed = _SPARE_RANGES + (count + self._read(table).count()) // _MIN_RANGE_ROWS
+            while (max([high, *held]) - min([low, *held])) // width > allowed:
+                width *= 16
+        return f"{column} DIV {width}"
+
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, each in the wider of the two types."""
         nothing = self.spark.read.schema(self.tables[name].schema).parquet()

@@ -25,11 +25,11 @@ from plantledger.operators.joins import union_all, without
 from plantledger.operators.pricing import as_price_changes, before_moves
 from plantledger.operators.rules import by_name
 from plantledger.schema import SHIFT, SHIFTS
-from plantledger.sources.dataset import Dataset, Upsert, no_rows
+from plantledger.sources.dataset import Dataset, Ranges, Upsert, no_rows
 
 FEEDS = ("production_changes", "roster_changes", "price_changes")
 ENTRIES, PRICE_LOG = "booked_entries", "price_log"
-SEQ_RANGE = f"seq DIV {2**24}"
+SEQ_RANGE = Ranges("seq")
 
 # Marks a state in which a feed has moved the rows without the costs, or the costs without the rows.
 APART = {"rows_and_costs_apart": 1}
