@@ -5,8 +5,8 @@ write over those. They write to new folders, ``<name>/<unique id>``, and then pu
 one small file under ``_editions`` that says which folders make up each table. Readers take the
 latest edition, so a job that stops half way changes nothing and can simply be run again.
 
-A table that takes many small changes is *partitioned*, by day or by a range of its key, with a
-folder per partition. A change then reads and writes only the partitions that it touches.
+A large table that takes many small changes is *partitioned*, by day or by a range of its key, with
+a folder per partition. A change then reads and writes only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # An upsert writes only the changed rows, as a patch. After this many, the table is written anew.
 MAX_PATCHES = 16
 
+# Under this many rows, reading a whole table is cheaper than keeping a folder for each day of it.
+MIN_PARTITIONED_ROWS = 2_000_000
+
 # Beyond a few spare ones, a table spans no more ranges than it has rows to fill.
 _MIN_RANGE_WIDTH, _MIN_RANGE_ROWS, _SPARE_RANGES = 2**24, 250_000, 16
 
@@ -64,8 +67,8 @@ class Ranges:
 class Upsert:
     """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``.
 
-    ``partition`` is SQL that gives each key's day, or else ``Ranges`` of a key column. From then on
-    the table is kept partitioned by it.
+    ``partition`` is SQL that gives each key's day, or else ``Ranges`` of a key column. Once the
+    table is large, it is kept partitioned by that.
     """
 
     rows: DataFrame
@@ -297,11 +300,11 @@ class Dataset:
 
     def _upsert(self, name: str, change: Upsert) -> TableFiles:
         removed = F.lit(change.removed)
-        if partition := change.partition or (name in self and self.tables[name].partition):
-            return self._rewrite_partitions(name, change, partition)
         if name not in self:
             return self._replace(name, change.rows.where(~removed))
         table = self.tables[name]
+        if table.partition or (change.partition and self._file_rows(table) >= MIN_PARTITIONED_ROWS):
+            return self._rewrite_partitions(name, change, change.partition or table.partition)
         rows = self._aligned(name, change.rows)
         patch = rows.withColumns({"_patch": F.lit(len(table.patches)), "_removed": removed})
         patches = [*table.patches, self._save(name, patch)]
@@ -309,9 +312,8 @@ class Dataset:
         return patched if len(patches) < MAX_PATCHES else self._replace(name, self._read(patched))
 
     def _rewrite_partitions(self, name: str, change: Upsert, partition: str | Ranges) -> TableFiles:
-        rows = self._aligned(name, change.rows) if name in self else change.rows
+        table, rows = self.tables[name], self._aligned(name, change.rows)
         changed = materialize(rows.withColumn("_removed", F.lit(change.removed)))
-        table = self.tables.get(name, TableFiles(rows.schema, []))
         if isinstance(partition, Ranges):
             partition = self._fitting_ranges(table, changed, partition.column)
         stale = table.touched_by(changed) if table.partition == partition else table
@@ -331,11 +333,14 @@ class Dataset:
         held = [int(path.rpartition("=")[2]) * width for path in table.paths if table.partition]
         low, high, count = changed.agg(F.min(column), F.max(column), F.count("*")).first()
         if count and not (held and min(held) <= low and high < max(held) + width):
-            allowed = _SPARE_RANGES + (count + self._read(table).count()) // _MIN_RANGE_ROWS
+            allowed = _SPARE_RANGES + (count + self._file_rows(table)) // _MIN_RANGE_ROWS
             while (max([high, *held]) - min([low, *held])) // width > allowed:
                 width *= 16
         return f"{column} DIV {width}"
 
+    def _file_rows(self, table: TableFiles) -> int:
+        return self.spark.read.schema(table.schema).parquet(*table.paths, *table.patches).count()
+
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, each in the wider of the two types."""
         nothing = self.spark.read.schema(self.tables[name].schema).parquet()

@@ -9,7 +9,7 @@ advances costs or prices from the feeds publishes with them:
 
 The last two let a state be *rewound*. A late change is booked by rewinding to its seq and posting
 again what came after, and a job that replays a feed rewinds to the feed's start, so nothing counts
-twice. All three are partitioned by ranges of seq, so a run touches only its own stretch.
+twice. Once large, all three are partitioned by seq, so a run touches only its own stretch.
 """
 
 from __future__ import annotations

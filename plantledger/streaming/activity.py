@@ -106,7 +106,7 @@ def stream_shift_headcount(
     """Keep the roster and ``headcounts``, the workers per shift, current from the roster feed.
 
     The stream's state remembers the highest seq of each booking, removed ones included, so a late
-    insert never revives one. Both tables are partitioned by day from the first batch on.
+    insert never revives one. Both tables are partitioned by day once they are large.
     """
     data = Dataset.open(spark, source)
 

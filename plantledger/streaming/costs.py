@@ -1,7 +1,7 @@
 """Streams that keep shift costs current.
 
 They start from the costs and prices before the feeds, also where the source has booked some changes
-already. Their tables are partitioned by day, so a batch rewrites only the days that it concerns.
+already. Large tables are partitioned by day, so a batch rewrites only the days that it concerns.
 """
 
 from __future__ import annotations

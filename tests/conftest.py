@@ -51,6 +51,12 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def partitioned(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Let even the tiniest table count as large enough to be partitioned."""
+    monkeypatch.setattr("plantledger.sources.dataset.MIN_PARTITIONED_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The supplied sample tables, about 60,000 production rows."""

@@ -22,6 +22,7 @@ JOBS = catalogue()
         ("apply_roster_changes", FEEDS[1:2]),
     ],
 )
+@pytest.mark.usefixtures("partitioned")
 def test_a_feed_in_two_parts_costs_the_same_as_in_one(spark, tmp_path, target, name, feeds):
     tables, options = messy_tables(seed=3), {"runs": 1} if feeds == FEEDS else {}
     early = {feed: tables[feed][::2] for feed in FEEDS}

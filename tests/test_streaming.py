@@ -38,6 +38,7 @@ STREAMS = [name for name in catalogue() if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.usefixtures("partitioned")
 def test_a_stream_resumes_without_losing_or_repeating_a_change(
     spark, messy, tmp_path, target, name
 ):
@@ -99,6 +100,7 @@ def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target, is_o
     ]
 
 
+@pytest.mark.usefixtures("partitioned")
 def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, plant, target):
     job, feed = catalogue()["stream_shift_headcount"], [change(1, "I", new=(1, day(3), 1))]
     job(spark, plant(roster_changes=feed), target)
