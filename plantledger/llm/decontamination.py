@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.llm.arrays import GOLDEN, chunks, offsets_of, ranges, run_offsets
+from plantledger.llm.arrays import GOLDEN, chunks, ranges, run_offsets
 from plantledger.llm.tables import (
     broadcast_model,
     bytes_of,
