@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from plantledger.operators.joins import lookup
+from plantledger.llm.sieve import Sieve
+from plantledger.operators.joins import lookup, union_all
 from plantledger.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.plantledger.broadcastBytes"
@@ -67,13 +68,20 @@ def attach(rows: DataFrame, saved: DataFrame, on: Sequence[str], how: str = "lef
     """Join rows to a saved table that has one row per key.
 
     The table is measured first. It is broadcast if it takes no more memory than
-    ``BROADCAST_BYTES_SETTING`` allows, and otherwise shuffled in a form that splits hot keys.
+    ``BROADCAST_BYTES_SETTING`` allows. Otherwise a sieve of its keys is, if one fits, and only the
+    rows that pass it are shuffled, in a form that splits hot keys. The result is always the same.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     row_bytes = _bytes_in_memory(F.struct("*"), saved.schema) + _HASH_TABLE_BYTES_PER_ROW
-    if (saved.agg(F.sum(row_bytes)).first()[0] or 0) > limit:
+    size, count = saved.agg(F.zeroifnull(F.sum(row_bytes)), F.count("*")).first()
+    if size <= limit:
+        return rows.join(F.broadcast(saved), list(on), how)
+    sieve = Sieve.of(saved.select(*on), count, limit)
+    if sieve is None:
         return lookup(rows, saved, on, how)
-    return rows.join(F.broadcast(saved), list(on), how)
+    likely, unmatched = sieve.split(rows)
+    joined = lookup(likely, saved, on, how)
+    return union_all([joined, unmatched]) if how in ("left", "left_anti") else joined
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
