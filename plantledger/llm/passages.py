@@ -4,9 +4,9 @@ Paragraphs that collide in a band, and whose shingle sets are confirmed to be si
 into components. The first paragraph of each component stays.
 
 A passage pasted into the middle of other paragraphs makes none of them similar as a whole. For
-those the same idea is applied to a sliding window: the *excerpt* of smallest hash in each stretch
-of text stands for that stretch, as a band of one row (Schleimer, Wilkerson and Aiken, "Winnowing",
-2003). An excerpt stays only in the first document that has it.
+those the same idea is applied to a sliding *window* of words: its excerpt of smallest hash, the
+*anchor*, is a band of one row (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Windows whose
+anchors collide are then compared in full. Consecutive windows with one anchor are a *segment*.
 """
 
 from __future__ import annotations
@@ -35,14 +35,14 @@ from plantledger.llm.minhash import Bands, Shingles
 from plantledger.llm.similar_texts import similar_classes
 from plantledger.llm.tables import attach, keyed_bytes, map_batches, shared_keys
 from plantledger.llm.words import Words, blank_separated
+from plantledger.operators.joins import union_all
 from plantledger.sources.scratch import materialize, scratch_scope
 
 PARAGRAPH_BANDING = Linker(Bands.for_recall(similarity=0.75, recall=0.995))
 
-_PARAGRAPHS = (
-    "document struct<high long, low long>, rank long, start long, end long, "
-    "content binary, signature binary"
-)
+_OWNER = "document struct<high long, low long>, rank long"
+_PARAGRAPHS = f"{_OWNER}, start long, end long, content binary, signature binary"
+_SEGMENTS = f"{_OWNER}, segment long, windows array<long>"
 _RESULT = (
     "doc_id long, n_words long, n_removed_words long, "
     "spans array<struct<start long, end long>>, text binary"
@@ -54,47 +54,107 @@ def remove_repeated_passages(
     docs: DataFrame,
     paragraph_words: int = 25,
     passage_words: int = 50,
-    excerpt_words: int = 40,
     linker: Linker = PARAGRAPH_BANDING,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed_words``, the removed byte ``spans`` and the ``text``.
 
     A paragraph is a line of ``paragraph_words`` words or more. It goes if it is linked to an
     earlier one, by id and then by place. A passage of ``passage_words`` or more that an earlier
-    document has word for word goes wherever it stands, but for at most ``passage_words -
-    excerpt_words`` words at either end. Shorter matches, down to ``excerpt_words``, may go too.
+    document has word for word goes whole, wherever it stands. A shorter match inside a paragraph
+    stays. Case is folded from A to Z, and the white space between words makes no difference.
 
     Null is the empty text, and a null id comes last. Rows with the same id are one document, so
-    repeated rows get the same result and do not remove each other's text.
+    repeated rows get the same result and do not remove each other's text. Other columns are unused.
     """
-    cutter = _Cutter(linker, paragraph_words, passage_words, excerpt_words)
+    cutter = _Cutter(linker, paragraph_words, passage_words)
     sources = keyed_bytes(docs).withColumn("rank", F.coalesce("doc_id", F.lit(_LAST_RANK)))
     with scratch_scope() as lasting:
-        paragraphs = lasting(_later_paragraphs(sources, cutter))
-    with scratch_scope() as lasting:
-        found = map_batches(
-            sources.select("rank", "text"), cutter.excerpts, "key long, member long"
-        )
-        excerpts = lasting(
-            shared_keys(found)
-            .where("member != head")
-            .groupBy(F.col("member").alias("rank"))
-            .agg(F.collect_set("key").alias("excerpts"))
-        )
-    marked = attach(attach(sources, paragraphs, ["document"]), excerpts, ["rank"])
-    cut = map_batches(marked.drop("document", "rank"), cutter.remove, _RESULT)
+        later = union_all([_later_paragraphs(sources, cutter), _later_passages(sources, cutter)])
+        lists = [F.collect_set(name).alias(f"{name}s") for name in ("paragraph", "passage")]
+        findings = lasting(later.groupBy("document").agg(*lists))
+    marked = attach(sources.drop("rank"), findings, ["document"])
+    cut = map_batches(marked.drop("document"), cutter.remove, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _later_paragraphs(sources: DataFrame, cutter: _Cutter) -> DataFrame:
-    """Per ``document``, the starts of its ``paragraphs`` that are not the first of their class."""
-    sketches = map_batches(sources.drop("doc_id"), cutter.paragraphs, _PARAGRAPHS)
-    items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
-    linked = attach(items, similar_classes(items, sources, cutter.linker), ["item"], "inner")
-    place = F.struct("rank", "start")
-    firsts = materialize(linked.groupBy("label").agg(F.min(place).alias("first")))
-    later = attach(linked, firsts, ["label"], "inner").where(place != F.col("first"))
-    return later.groupBy("document").agg(F.collect_set("start").alias("paragraphs"))
+    """``document`` and the start of each ``paragraph`` that is not the first of its class."""
+    with scratch_scope() as lasting:
+        sketches = map_batches(sources.drop("doc_id"), cutter.paragraphs, _PARAGRAPHS)
+        items = materialize(sketches.withColumn("item", F.monotonically_increasing_id()))
+        linked = attach(items, similar_classes(items, sources, cutter.linker), ["item"], "inner")
+        place = F.struct("rank", "start")
+        firsts = materialize(linked.groupBy("label").agg(F.min(place).alias("first")))
+        later = attach(linked, firsts, ["label"], "inner").where(place != F.col("first"))
+        return lasting(later.select("document", F.col("start").alias("paragraph")))
+
+
+def _later_passages(sources: DataFrame, cutter: _Cutter) -> DataFrame:
+    """``document`` and the hash of each ``passage``, a segment or a window, that is not its own.
+
+    A segment that an earlier document has is repeated throughout. So the windows of a segment are
+    compared only once, on behalf of the first document that has it.
+    """
+    with scratch_scope() as lasting:
+        segments = _colliding_segments(sources, cutter)
+        first, windows = F.min("rank").alias("first"), F.any_value("windows").alias("windows")
+        kinds = materialize(segments.groupBy("segment").agg(first, windows))
+        uses = kinds.select("segment", "first", F.explode("windows").alias("window"))
+        ends = F.min("first").alias("earliest"), F.max("first").alias("latest")
+        shared = materialize(uses.groupBy("window").agg(*ends).where("earliest < latest"))
+        taken = attach(uses, shared.drop("latest"), ["window"], "inner").where("earliest < first")
+        parts = materialize(taken.groupBy("segment").agg(F.collect_set("window").alias("parts")))
+
+        verdicts = materialize(attach(kinds.drop("windows"), parts, ["segment"]))
+        marked = attach(segments.drop("windows"), verdicts, ["segment"], "inner")
+        is_copy = F.col("first") < F.col("rank")
+        passages = F.when(is_copy, F.array("segment")).otherwise(F.col("parts"))
+        return lasting(marked.select("document", F.explode(passages).alias("passage")))
+
+
+def _colliding_segments(sources: DataFrame, cutter: _Cutter) -> DataFrame:
+    """A saved table of the segments whose anchor occurs more than once."""
+    keyed = sources.drop("doc_id").withColumn("member", F.col("document.low"))
+    with scratch_scope() as lasting:
+        found = map_batches(keyed.select("member", "text"), cutter.anchors, "key long, member long")
+        anchors = F.collect_set("key").alias("anchors")
+        wanted = materialize(shared_keys(found).groupBy("member").agg(anchors))
+        chosen = attach(keyed, wanted, ["member"], "inner")
+        return lasting(map_batches(chosen.drop("member"), cutter.segments, _SEGMENTS))
+
+
+@dataclass(frozen=True)
+class _Segments:
+    """The windows of some texts, and their ``offsets`` by segment.
+
+    A window has its first word in ``starts`` and its hash in ``windows``. A segment has the number
+    of its text in ``rows``, its anchor in ``anchors`` and the hash of all its words in ``hashes``.
+    """
+
+    starts: np.ndarray
+    windows: np.ndarray
+    offsets: np.ndarray
+    rows: np.ndarray
+    anchors: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, width: int) -> _Segments:
+        """For windows of ``width`` words, with anchors half as long."""
+        hasher, anchor_words = SpanHasher(words.hashes), (width + 1) // 2
+        excerpts = hasher.windows(anchor_words)
+        starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - width + 1, 0))
+        chosen = smallest_in_windows(excerpts, width - anchor_words + 1)[starts]
+        offsets = run_offsets(chosen)
+        firsts = starts[offsets[:-1]]
+        return cls(
+            starts=starts,
+            windows=hasher.windows(width)[starts].view(np.int64),
+            offsets=offsets,
+            rows=words.texts_of(firsts),
+            anchors=excerpts[chosen[offsets[:-1]]].view(np.int64),
+            hashes=hasher.spans(firsts, firsts + np.diff(offsets) + width - 1).view(np.int64),
+        )
 
 
 @dataclass(frozen=True)
@@ -104,7 +164,6 @@ class _Cutter:
     linker: Linker
     paragraph_words: int
     passage_words: int
-    excerpt_words: int
 
     def paragraphs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The place and the sketch of every paragraph."""
@@ -123,14 +182,21 @@ class _Cutter:
                 }
             )
 
-    def excerpts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hash of every excerpt, with the rank of its document."""
+    def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchor of every segment as a ``key``, with the ``member`` that its text is."""
         for chunk in chunks(batches):
-            words = blank_separated(chunk["text"])
-            firsts, hashes = self._excerpts_of(words)
-            yield pa.record_batch(
-                {"key": hashes, "member": chunk["rank"].take(words.texts_of(firsts))}
-            )
+            found = _Segments.of(blank_separated(chunk["text"]), self.passage_words)
+            members = chunk["member"].take(found.rows)
+            yield pa.record_batch({"key": found.anchors, "member": members})
+
+    def segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The segments that have one of their text's wanted ``anchors``."""
+        for chunk in chunks(batches):
+            found = _Segments.of(blank_separated(chunk["text"]), self.passage_words)
+            owner = {name: chunk[name].take(found.rows) for name in ("document", "rank")}
+            windows = list_array(found.windows, found.offsets)
+            every = pa.record_batch({**owner, "segment": found.hashes, "windows": windows})
+            yield every.filter(_is_listed(chunk["anchors"], found.rows, found.anchors))
 
     def remove(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text without its marked words, and without the white space after each."""
@@ -162,24 +228,25 @@ class _Cutter:
         rows = words.texts_of(firsts)
         hit = _is_listed(chunk["paragraphs"], rows, words.starts[firsts] - words.origins[rows])
         is_marked[ranges(firsts[hit], (ends - firsts)[hit])] = True
-        firsts, hashes = self._excerpts_of(words)
-        firsts = firsts[_is_listed(chunk["excerpts"], words.texts_of(firsts), hashes)]
-        is_marked[firsts[:, None] + np.arange(self.excerpt_words)] = True
-        return is_marked
+        return is_marked | self._in_passages(chunk["passages"], words)
+
+    def _in_passages(self, passages: pa.ListArray, words: Words) -> np.ndarray:
+        """Whether each word is in a window that is listed, itself or with its whole segment."""
+        found = _Segments.of(words, self.passage_words)
+        counts = np.diff(found.offsets)
+        in_segment = np.repeat(_is_listed(passages, found.rows, found.hashes), counts)
+        alone = _is_listed(passages, np.repeat(found.rows, counts), found.windows)
+        starts = found.starts[in_segment | alone]
+        opened = np.zeros(len(words.hashes) + 1, np.int64)
+        opened[starts] += 1
+        opened[starts + self.passage_words] -= 1
+        return np.cumsum(opened[:-1]) > 0
 
     def _paragraph_bounds(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         lines = words.line_offsets()
         is_long = np.diff(lines) >= self.paragraph_words
         return lines[:-1][is_long], lines[1:][is_long]
 
-    def _excerpts_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        hashes = SpanHasher(words.hashes).windows(self.excerpt_words)
-        smallest = smallest_in_windows(hashes, self.passage_words - self.excerpt_words + 1)
-        stretches = np.maximum(np.diff(words.offsets) - self.passage_words + 1, 0)
-        chosen = smallest[ranges(words.offsets[:-1], stretches)]
-        firsts = chosen[run_offsets(chosen)[:-1]]
-        return firsts, hashes[firsts].view(np.int64)
-
 
 def _is_listed(lists: pa.ListArray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value is in the list of its row."""

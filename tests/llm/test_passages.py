@@ -4,6 +4,7 @@ import pytest
 
 from plantledger.llm.minhash import Bands
 from plantledger.llm.passages import remove_repeated_passages
+from plantledger.llm.tables import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import by_id, documents, edited, odd_rows, prose, smallest_reachable
 
 
@@ -30,16 +31,14 @@ def test_paragraphs_go_as_if_all_pairs_were_compared(spark):
             f"{paragraphs[n, i]}\n" * keeps((n, i)) + f"Line {n} {i}\n" for i in range(3)
         )
 
-    found = remove_repeated_passages(
-        documents(spark, [(n, text(n)) for n in range(100)]), excerpt_words=50
-    )
+    found = remove_repeated_passages(documents(spark, [(n, text(n)) for n in range(100)]))
     expected = {n: text(n, lambda key: firsts[key] == key) for n in range(100)}
     assert {n: row.text for n, row in by_id(found).items()} == expected
 
 
 def test_pasted_passages_and_odd_rows(spark):
     passage = prose("passage", 30, "south") + "\n" + prose("more", 21, "south")
-    phrase = prose("phrase", 39)
+    phrase = prose("phrase", 49)
     pasted = [(n, f"{prose(n, 80)} {passage} {prose(-n, 80)}") for n in range(1, 20)]
     clean = [(n, f"{prose(n, 80)} <{n}> {phrase} <{n}> {prose(-n, 80)}") for n in range(20, 30)]
     rows = [*pasted, *clean, *odd_rows(), (30, prose("no id", 60))]
@@ -52,10 +51,32 @@ def test_pasted_passages_and_odd_rows(spark):
         if row.doc_id is None or 1 < row.doc_id < 20:
             ((start, end),) = row.spans
             assert row.text.encode() == original[:start] + original[end:]
-            assert 40 <= row.n_removed_words == len(original[start:end].split()) <= 60
+            assert 51 <= row.n_removed_words == len(original[start:end].split()) <= 60
         else:
             assert (row.text.encode(), row.spans, row.n_removed_words) == (original, [], 0)
 
 
+def test_passages_go_as_if_all_windows_were_compared(spark, setting):
+    setting(BROADCAST_BYTES_SETTING, 4000)
+    draw, width = random.Random(2), 12
+    stock = prose("stock", 300).split() + ["again"] * 30
+
+    def patchwork(n):
+        starts = (draw.randrange(len(stock)) for _ in range(draw.randrange(6)))
+        pieces = (stock[start : start + draw.randint(8, 40)] for start in starts)
+        return [word for piece in pieces for word in [*piece, *[f"<{n}>"] * draw.randrange(2)]]
+
+    texts, seen, expected = [patchwork(n) for n in range(120)], set(), {}
+    for n, words in enumerate(texts):
+        windows = [" ".join(words[i : i + width]).lower() for i in range(len(words) - width + 1)]
+        gone = {i + j for i, window in enumerate(windows) if window in seen for j in range(width)}
+        expected[n] = [word for i, word in enumerate(words) if i not in gone]
+        seen.update(windows)
+
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    found = remove_repeated_passages(docs, paragraph_words=1000, passage_words=width)
+    assert {n: row.text.split() for n, row in by_id(found).items()} == expected
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
