@@ -8,8 +8,8 @@ That is found by iteration: assume that no batch fails, judge them all, and judg
 writes of those that failed, until the verdicts stand. A verdict depends only on earlier batches, so
 every pass settles at least the earliest wrong one, and the end result is that of running the
 batches one by one. The number of passes follows the longest chain of batches that overturn each
-other, not the number of batches. Deletes that match no row are found, and left out, in the same
-way.
+other, not the number of batches, and a pass looks only at the keys that a newly overturned batch
+writes. Deletes that match no row are found, and left out, in the same way.
 """
 
 from __future__ import annotations
@@ -104,12 +104,29 @@ def judge_log(history: History) -> Verdicts:
 
     concluded = materialize(Verdicts.of(settled).assumptions(doubtful))
     timelines = _timelines(open_questions, open_writes)
+    found = materialize(_judge(open_questions, open_writes, concluded, timelines))
     while True:
-        found = materialize(_judge(open_questions, open_writes, concluded, timelines))
         verdicts = Verdicts.of(settled.union(found))
         assumed, concluded = concluded, materialize(verdicts.assumptions(doubtful))
-        if assumed.union(concluded).groupBy(*assumed.columns).count().where("count = 1").isEmpty():
+        overturned = assumed.union(concluded).groupBy(*assumed.columns).count().where("count = 1")
+        reopened = materialize(_checks_reached(overturned, open_writes, open_questions))
+        if reopened.isEmpty():
             return verdicts
+        again = matching(open_questions, reopened, _CHECK)
+        their_writes = matching(open_writes, again.select("key").distinct(), ["key"])
+        rejudged = _judge(again, their_writes, concluded, timelines)
+        found = materialize(without(found, reopened, _CHECK).union(rejudged))
+
+
+def _checks_reached(overturned: DataFrame, writes: DataFrame, questions: DataFrame) -> DataFrame:
+    """The checks that ask about a key after an overturned batch or step has written to it."""
+    changed = union_all(
+        matching(writes.dropna(subset="batch_id"), overturned.select(name).dropna(), [name])
+        for name in ("batch_id", "step")
+    )
+    since = changed.groupBy("key").agg(F.min("step").alias("since"))
+    later = lookup(questions, since, ["key"], "inner").where("step > since")
+    return later.select(*_CHECK).distinct()
 
 
 def _doubtful_deletes(history: History) -> DataFrame:
