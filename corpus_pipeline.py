@@ -22,7 +22,7 @@ from plantledger.llm.queries import read_tokenizer
 from plantledger.llm.tables import read_table
 from plantledger.llm.tokens import token_pieces
 from plantledger.session import open_session
-from plantledger.sources.scratch import materialize, scratch_scope
+from plantledger.sources.scratch import scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,13 +74,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each reading the Parquet of the last."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with scratch_scope() as lasting:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return lasting(last(spark, docs, sf_dir))
+    """Apply the stages to the folder's ``documents``, each reading the Parquet of the last.
+
+    A stage's table goes once the next is written, so at most two are ever on disk together.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        with scratch_scope() as lasting:
+            return lasting(stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:

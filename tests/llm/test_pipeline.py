@@ -1,9 +1,10 @@
 import os
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from plantledger.sources.scratch import materialize
+from plantledger.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
@@ -40,6 +41,20 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert all((r.n_chars, r.kept) == (len(r.text), "kept") for r in kept["decontamination"])
 
 
+def test_only_the_latest_stage_stays_on_disk(spark, folder, monkeypatch):
+    shared, on_disk = Path(shared_folder(spark)), []
+    before = set(shared.iterdir())
+
+    def doubling(spark, docs, sf_dir):
+        on_disk.append(len(set(shared.iterdir()) - before))
+        return materialize(docs).union(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("doubling", doubling)] * 4)
+    documents(spark, [(1, "text")]).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 16
+    assert [*on_disk, len(set(shared.iterdir()) - before)] == [0, 1, 1, 1, 1]
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
