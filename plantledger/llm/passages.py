@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import (
@@ -33,7 +33,7 @@ from plantledger.llm.arrays import (
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import Bands, Shingles
 from plantledger.llm.similar_texts import similar_classes
-from plantledger.llm.tables import attach, keyed_bytes, map_batches, shared_keys
+from plantledger.llm.tables import attach, keyed_bytes, map_batches
 from plantledger.llm.words import Words, blank_separated
 from plantledger.operators.joins import union_all
 from plantledger.sources.scratch import materialize, scratch_scope
@@ -42,7 +42,8 @@ PARAGRAPH_BANDING = Linker(Bands.for_recall(similarity=0.75, recall=0.995))
 
 _OWNER = "document struct<high long, low long>, rank long"
 _PARAGRAPHS = f"{_OWNER}, start long, end long, content binary, signature binary"
-_SEGMENTS = f"{_OWNER}, segment long, windows array<long>"
+_WINDOWS = f"{_OWNER}, passage long"
+_SEGMENTS = f"{_WINDOWS}, anchor long"
 _RESULT = (
     "doc_id long, n_words long, n_removed_words long, "
     "spans array<struct<start long, end long>>, text binary"
@@ -92,35 +93,42 @@ def _later_paragraphs(sources: DataFrame, cutter: _Cutter) -> DataFrame:
 def _later_passages(sources: DataFrame, cutter: _Cutter) -> DataFrame:
     """``document`` and the hash of each ``passage``, a segment or a window, that is not its own.
 
-    A segment that an earlier document has is repeated throughout. So the windows of a segment are
-    compared only once, on behalf of the first document that has it.
+    A segment that an earlier document has is repeated throughout. Any other can share windows only
+    with a different segment of the same anchor, so only such segments are taken apart.
     """
     with scratch_scope() as lasting:
         segments = _colliding_segments(sources, cutter)
-        first, windows = F.min("rank").alias("first"), F.any_value("windows").alias("windows")
-        kinds = materialize(segments.groupBy("segment").agg(first, windows))
-        uses = kinds.select("segment", "first", F.explode("windows").alias("window"))
-        ends = F.min("first").alias("earliest"), F.max("first").alias("latest")
-        shared = materialize(uses.groupBy("window").agg(*ends).where("earliest < latest"))
-        taken = attach(uses, shared.drop("latest"), ["window"], "inner").where("earliest < first")
-        parts = materialize(taken.groupBy("segment").agg(F.collect_set("window").alias("parts")))
-
-        verdicts = materialize(attach(kinds.drop("windows"), parts, ["segment"]))
-        marked = attach(segments.drop("windows"), verdicts, ["segment"], "inner")
-        is_copy = F.col("first") < F.col("rank")
-        passages = F.when(is_copy, F.array("segment")).otherwise(F.col("parts"))
-        return lasting(marked.select("document", F.explode(passages).alias("passage")))
+        rivals = segments.where("has_rival AND NOT is_copy").groupBy("document")
+        wanted = materialize(rivals.agg(F.collect_set("passage").alias("wanted")))
+        chosen = attach(sources.drop("doc_id"), wanted, ["document"], "inner")
+        windows = materialize(map_batches(chosen, cutter.windows, _WINDOWS))
+        taken = attach(windows, _firsts(windows, "passage"), ["passage"], "inner")
+        later = union_all([segments.where("is_copy"), taken.where("first < rank")])
+        return lasting(later.select("document", "passage"))
 
 
 def _colliding_segments(sources: DataFrame, cutter: _Cutter) -> DataFrame:
-    """A saved table of the segments whose anchor occurs more than once."""
-    keyed = sources.drop("doc_id").withColumn("member", F.col("document.low"))
+    """A saved table of the segments whose anchor is in several documents.
+
+    A segment ``is_copy`` if an earlier document has it, and ``has_rival`` if a different segment
+    has its anchor. Where there is no rival, the anchor's first document is also the segment's.
+    """
     with scratch_scope() as lasting:
-        found = map_batches(keyed.select("member", "text"), cutter.anchors, "key long, member long")
-        anchors = F.collect_set("key").alias("anchors")
-        wanted = materialize(shared_keys(found).groupBy("member").agg(anchors))
-        chosen = attach(keyed, wanted, ["member"], "inner")
-        return lasting(map_batches(chosen.drop("member"), cutter.segments, _SEGMENTS))
+        every = materialize(map_batches(sources.drop("doc_id"), cutter.segments, _SEGMENTS))
+        has_rival = (F.min("passage") != F.max("passage")).alias("has_rival")
+        colliding = attach(every, _firsts(every, "anchor", has_rival), ["anchor"], "inner")
+        colliding = materialize(colliding.where("has_rival OR first < rank").drop("anchor"))
+        rivals = colliding.where("has_rival").drop("first")
+        rivals = attach(rivals, _firsts(rivals, "passage"), ["passage"])
+        placed = colliding.where("NOT has_rival").unionByName(rivals)
+        is_copy = F.expr("(first < rank) IS TRUE").alias("is_copy")
+        return lasting(placed.select("document", "passage", "has_rival", is_copy))
+
+
+def _firsts(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """A saved table of the keys that several documents have, with the ``first`` one's rank."""
+    ends = F.min("rank").alias("first"), F.max("rank").alias("last")
+    return materialize(rows.groupBy(key).agg(*ends, *measures).where("first < last").drop("last"))
 
 
 @dataclass(frozen=True)
@@ -182,21 +190,22 @@ class _Cutter:
                 }
             )
 
-    def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchor of every segment as a ``key``, with the ``member`` that its text is."""
+    def segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash and the anchor of every segment."""
         for chunk in chunks(batches):
             found = _Segments.of(blank_separated(chunk["text"]), self.passage_words)
-            members = chunk["member"].take(found.rows)
-            yield pa.record_batch({"key": found.anchors, "member": members})
+            owner = {name: chunk[name].take(found.rows) for name in ("document", "rank")}
+            yield pa.record_batch({**owner, "passage": found.hashes, "anchor": found.anchors})
 
-    def segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The segments that have one of their text's wanted ``anchors``."""
+    def windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hash of every window in its text's ``wanted`` segments."""
         for chunk in chunks(batches):
             found = _Segments.of(blank_separated(chunk["text"]), self.passage_words)
-            owner = {name: chunk[name].take(found.rows) for name in ("document", "rank")}
-            windows = list_array(found.windows, found.offsets)
-            every = pa.record_batch({**owner, "segment": found.hashes, "windows": windows})
-            yield every.filter(_is_listed(chunk["anchors"], found.rows, found.anchors))
+            counts = np.diff(found.offsets)
+            is_wanted = np.repeat(_is_listed(chunk["wanted"], found.rows, found.hashes), counts)
+            rows = np.repeat(found.rows, counts)[is_wanted]
+            owner = {name: chunk[name].take(rows) for name in ("document", "rank")}
+            yield pa.record_batch({**owner, "passage": found.windows[is_wanted]})
 
     def remove(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text without its marked words, and without the white space after each."""

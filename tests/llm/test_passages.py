@@ -78,5 +78,15 @@ def test_passages_go_as_if_all_windows_were_compared(spark, setting):
     assert {n: row.text.split() for n, row in by_id(found).items()} == expected
 
 
+def test_texts_under_one_id_lose_passages_only_to_earlier_ids(spark):
+    earlier, own = prose("earlier", 200), prose("own", 200)
+    rows = [(1, f"{prose(1, 30)} {earlier}"), (3, f"<3> {own} <3>")]
+    rows += [(2, f"<{mark}> {earlier} <{mark}> {own} <{mark}> {own}") for mark in "ab"]
+    found = remove_repeated_passages(documents(spark, rows), paragraph_words=1000).collect()
+    expected = [rows[0], (3, "<3> <3>")]
+    expected += [(2, f"<{mark}> <{mark}> {own} <{mark}> {own}") for mark in "ab"]
+    assert sorted((row.doc_id, row.text) for row in found) == sorted(expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
