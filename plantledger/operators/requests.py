@@ -42,9 +42,10 @@ def typed(requests: DataFrame) -> DataFrame:
     A typed request so has a column for every role that it can supply. ``date_status`` and
     ``number_status`` are ``ok``, or say why there is no value.
     """
+    texts = [name for name in _TEXT_FIELDS if name in requests.columns]
     parsed = requests.withColumns(
         {
-            **{name: empty_to_null(F.col(name)) for name in _TEXT_FIELDS},
+            **{name: empty_to_null(F.col(name)) for name in texts},
             "shift_date": parse_date(F.col("date_text")),
             "number": parse_quantity(F.col("number_text")),
         }
@@ -129,6 +130,15 @@ def own_key(tables: Iterable[Table]) -> Column:
     return F.coalesce(*[F.when(aimed_at(t), row_key(t.noun, t.key)) for t in tables])
 
 
+def stored_keys(data: Tables, tables: Sequence[Table], requests: DataFrame) -> DataFrame:
+    """The tables' keys; of production and the roster, only those on the days of the requests."""
+    keys = {table: listed_keys(data, table) for table in tables}
+    if large := [table for table in (PRODUCTION, ROSTER) if table in keys]:
+        is_requested_day = on_days_of(requests.where(aimed_at(*large)))
+        keys |= {table: keys[table].where(is_requested_day) for table in large}
+    return union_all(rows.select(row_key(t.noun, t.key).alias("key")) for t, rows in keys.items())
+
+
 def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is one of the distinct ``wanted`` ones.
 
@@ -141,7 +151,7 @@ def key_conflicts(inserts: DataFrame, data: Tables, tables: Sequence[Table]) ->
     """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert."""
     keyed = inserts.select("request_id", "target_table", own_key(tables).alias("key"))
     firsts = materialize(keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id")))
-    taken = among(_stored_keys(data, tables, inserts), firsts)
+    taken = among(stored_keys(data, tables, inserts), firsts)
     stored, first = F.col("stored"), F.col("first_request_id")
     return (
         lookup(keyed, flag_matching(firsts, taken, ["key"], "stored"), ["key"], "inner")
@@ -173,7 +183,7 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     needs = inserts.select("request_id", "batch_id", F.explode(needed).alias("key")).dropna()
 
     parents = list(dict.fromkeys(link.parent for table in TABLES for link in table.foreign_keys))
-    stored = _stored_keys(data, parents, inserts)
+    stored = stored_keys(data, parents, inserts)
     stored = stored.union(data[LINES.name].select(has_line).distinct())
     unmet = without(needs, among(stored, needs.select("key").distinct()), ["key"])
 
@@ -249,12 +259,3 @@ def _field_rules(field: Field) -> dict[str, str]:
     if field.positive:
         rules["not_positive"] = f"{value} <= 0"
     return rules
-
-
-def _stored_keys(data: Tables, tables: Sequence[Table], inserts: DataFrame) -> DataFrame:
-    """The tables' keys; of production and the roster, only those on the days of the inserts."""
-    keys = {table: listed_keys(data, table) for table in tables}
-    if large := [table for table in (PRODUCTION, ROSTER) if table in keys]:
-        is_requested_day = on_days_of(inserts.where(aimed_at(*large)))
-        keys |= {table: keys[table].where(is_requested_day) for table in large}
-    return union_all(rows.select(row_key(t.noun, t.key).alias("key")) for t, rows in keys.items())

@@ -245,6 +245,18 @@ SCHEMAS = {
         date_text=TEXT,
         number_text=TEXT,
     ),
+    "correction_requests": _struct(
+        request_id=ID,
+        batch_id=ID,
+        target_table=TEXT,
+        op=TEXT,
+        employee=ID,
+        department=ID,
+        recipe=TEXT,
+        ingredient=TEXT,
+        date_text=TEXT,
+        number_text=TEXT,
+    ),
 }
 
 
