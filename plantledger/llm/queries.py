@@ -1,11 +1,13 @@
 """Each corpus operator with its production settings, applied to a whole table of a folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and ``benchmark``
-(item_id, text). What happens to nulls, repeats and the like is stated by the operators.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding). What happens to nulls, repeats and the like is stated by the operators.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.llm.decontamination import find_contamination
+from plantledger.llm.filter_audit import TEXT_FILTERS, audit_filters, text_filter_failures
 from plantledger.llm.language import fit_language_model, identify_languages
 from plantledger.llm.line_templates import drop_template_lines
 from plantledger.llm.main_text import extract_main_text, fit_block_classifier
@@ -20,6 +23,7 @@ from plantledger.llm.near_duplicates import near_duplicate_classes
 from plantledger.llm.packing import pack_pieces
 from plantledger.llm.passages import remove_repeated_passages
 from plantledger.llm.quality import judge_quality
+from plantledger.llm.quality_classifier import fit_quality_model, score_quality
 from plantledger.llm.repeated_bytes import remove_repeated_bytes
 from plantledger.llm.secret_scan import (
     PATTERNS,
@@ -30,9 +34,13 @@ from plantledger.llm.secret_scan import (
 )
 from plantledger.llm.tables import read_table
 from plantledger.llm.tokens import token_pieces
+from plantledger.llm.whitening import fit_whitening, whiten
+from plantledger.operators.joins import lookup
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_GRID_STEPS = 64
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
@@ -42,9 +50,8 @@ def read_tokenizer(path: str | None = None) -> str:
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, by a model that has not seen the fifth that is held out."""
     docs = read_table(spark, source, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = identify_languages(docs, fit_language_model(docs.where(~_is_held_out())))
+    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def line_dedup(spark: SparkSession, source: str, min_docs: int = 10) -> DataFrame:
@@ -118,3 +125,61 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
 def near_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The class of near duplicates that every document is in, and whether it is the one kept."""
     return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, source: str, components: int = 32) -> DataFrame:
+    """Every usable embedding, rounded down to a grid of 1/64, on each whitened component.
+
+    With it come the number ``n`` of vectors, each component's share of the variance, and how far
+    the result is from white. ``deviation`` is n squared times the vector's squared distance from
+    the mean in grid steps, which is an integer; it is null if that takes more than 64 bits. All of
+    these are centred, so it does not matter from where the grid's steps are counted.
+    """
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * _GRID_STEPS))
+    is_finite = F.forall("embedding", lambda c: F.abs(c) < math.inf)
+    vectors = read_table(spark, source, "embeddings").where(is_finite)
+    vectors = vectors.select("vec_id", on_grid.alias("embedding"))
+    model = fit_whitening(vectors, components)
+
+    def squared_gap(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(model.count)), total)
+        return F.try_multiply(gap, gap)
+
+    sums = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    gaps = F.zip_with("embedding", totals, squared_gap)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda sofar, gap: F.try_add(sofar, gap))
+    white = whiten(vectors.withColumn("deviation", deviation), model)
+    return white.select("*", F.posexplode("embedding").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, source: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and which labels they cost."""
+    failures = text_filter_failures(read_table(spark, source, "documents"))
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg(*marks)
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(lookup(failures, labels, ["doc_id"]), TEXT_FILTERS, losses)
+
+
+def quality_classifier(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
+    """The quality of every document, by a model that has seen no label of the held-out fifth."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    return score_quality(docs, fit_quality_model(docs, labels.where(~_is_held_out()))).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
