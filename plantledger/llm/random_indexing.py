@@ -15,12 +15,13 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plantledger.llm.arrays import chunks, list_sums, mix, owners, run_offsets
+from plantledger.llm.arrays import chunks, mix, owners, run_offsets
 from plantledger.llm.tables import bytes_of, map_batches
 from plantledger.llm.words import Words, blank_separated
 
@@ -59,10 +60,13 @@ class WordVectors:
         text, row = np.divmod(pairs[runs[:-1]], size)
         offsets = np.searchsorted(text, np.arange(len(lengths) + 1))
 
-        vectors = self.table[row]
-        weighted = vectors * (np.diff(runs) / lengths[text]).astype(np.float32)[:, None]
-        mean = list_sums(weighted, offsets)
-        spread = np.sqrt(np.maximum(list_sums(weighted * vectors, offsets) - mean * mean, 0))
+        shares = (np.diff(runs) / lengths[text]).astype(np.float32)
+        mean, squares = np.zeros((2, len(lengths), self.table.shape[1]), np.float32)
+        for number, (start, end) in enumerate(pairwise(offsets.tolist())):
+            vectors = self.table.take(row[start:end], axis=0)
+            mean[number] = shares[start:end] @ vectors
+            squares[number] = shares[start:end] @ np.square(vectors, out=vectors)
+        spread = np.sqrt(np.maximum(squares - mean * mean, 0))
         counts = np.column_stack([np.log1p(lengths), np.diff(offsets) / np.maximum(lengths, 1)])
         return np.hstack([mean, spread, counts], dtype=np.float32)
 
