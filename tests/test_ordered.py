@@ -76,8 +76,9 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
     expected, balances = [], dict(openings)
     for seq, (key, delta) in enumerate(zip(keys, deltas, strict=True)):
         exact = None if delta is None else (balances[key] or 0) + delta
-        balances[key] = exact and exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
-        expected.append((key, seq, delta, balances[key]))
+        balance = exact and exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        expected.append((key, seq, delta, balance, (balance or 0) - (balances[key] or 0)))
+        balances[key] = balance
 
     entries = pa.table(
         {
@@ -90,7 +91,7 @@ def test_balances_that_hover_around_zero(spark, setting, block_rows):
     entries = spark.createDataFrame(entries)
     accounts = ordered.Ordering.sampled(entries, ["key"], ["seq"])
     assert bool(accounts.cuts) == (block_rows < len(keys))
-    result = with_balance(entries, accounts)
+    result = with_balance(entries, accounts, with_gain=True)
     assert_same_rows(result.drop("opening").collect(), expected)
 
 
