@@ -113,12 +113,6 @@ def last_writes(changes: DataFrame, feed: Feed) -> DataFrame:
     return legs(changes, feed).groupBy(*feed.table.key).agg(final_value.alias(feed.value))
 
 
-def merge(stored: DataFrame, final: DataFrame, feed: Feed) -> DataFrame:
-    """The table after saved ``last_writes``. The stored rows are not shuffled if those are few."""
-    untouched = stored.join(final, list(feed.table.key), "left_anti")
-    return untouched.unionByName(final.dropna(subset=feed.value)).select(*stored.columns)
-
-
 def contradictions(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
     """``seq``, ``problem`` and the value found, for each leg that does not fit its key's state."""
     key, value = list(feed.table.key), F.col(feed.value)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.money import money_quotient, to_money, total_kilos, total_money
 from plantledger.operators.joins import lookup, union_all
-from plantledger.operators.rules import by_name, by_role
+from plantledger.operators.rules import Tables, by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.scratch import materialize
 
@@ -83,3 +83,23 @@ def with_recomputed_cost(shifts: DataFrame, activity: DataFrame) -> DataFrame:
     total = to_money(F.coalesce(material + labour, material, labour))
     costs = activity.select(*SHIFT, total.alias("recomputed_cost"))
     return by_name(by_role(shifts, SHIFTS).join(costs, list(SHIFT), "left"), SHIFTS)
+
+
+def shift_sheets(data: Tables) -> DataFrame:
+    """Every shift with its ``production_rows``, ``total_amount``, ``workers`` and stored cost."""
+    output = data["production"].groupBy(*SHIFT)
+    totals = output.agg(F.count("*").alias("rows"), total_kilos().alias("kilos"))
+    crews = data["workers_on_shifts"].groupBy(*SHIFT).count()
+    sheets = (
+        by_role(data["shifts"], SHIFTS)
+        .join(totals, list(SHIFT), "left")
+        .join(crews, list(SHIFT), "left")
+        .select(
+            *SHIFT,
+            F.zeroifnull("rows").alias("production_rows"),
+            to_money(F.zeroifnull("kilos")).alias("total_amount"),
+            F.zeroifnull("count").alias("workers"),
+            to_money(F.col("cost")).alias("cost"),
+        )
+    )
+    return by_name(sheets, SHIFTS)

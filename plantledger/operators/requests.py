@@ -16,7 +16,7 @@ from plantledger.operators.rules import (
     on_days_of,
     those_that_apply,
 )
-from plantledger.schema import LINES, PRODUCTION, ROLE_TYPES, ROSTER, TABLES, Field, Table
+from plantledger.schema import LINES, PRODUCTION, ROLE_TYPES, TABLES, Field, Table
 from plantledger.sources.scratch import materialize
 
 FIELD_RULES = ("missing", "too_long", "unreadable", "too_large", "not_positive")
@@ -29,7 +29,7 @@ _SENT_AS = {"shift_date": "date_text", "number": "number_text"}
 
 # The slots of a row key, and the roles that can fill each. No key has two roles of one slot.
 _KEY_SLOTS = {
-    "id": ("employee", "department"),
+    "id": ("employee", "department", "request_id"),
     "day": ("shift_date",),
     "name": ("recipe", "name"),
     "part": ("ingredient",),
@@ -131,11 +131,11 @@ def own_key(tables: Iterable[Table]) -> Column:
 
 
 def stored_keys(data: Tables, tables: Sequence[Table], requests: DataFrame) -> DataFrame:
-    """The tables' keys; of production and the roster, only those on the days of the requests."""
+    """The tables' keys; of those that grow by the day, only the keys on the requests' days."""
     keys = {table: listed_keys(data, table) for table in tables}
-    if large := [table for table in (PRODUCTION, ROSTER) if table in keys]:
-        is_requested_day = on_days_of(requests.where(aimed_at(*large)))
-        keys |= {table: keys[table].where(is_requested_day) for table in large}
+    if dated := [table for table in tables if table.day]:
+        is_requested_day = on_days_of(requests.where(aimed_at(*[t for t in TABLES if t.day])))
+        keys |= {table: keys[table].where(is_requested_day) for table in dated}
     return union_all(rows.select(row_key(t.noun, t.key).alias("key")) for t, rows in keys.items())
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null
-from plantledger.operators.joins import flag_matching
+from plantledger.operators.joins import flag_matching, without
 from plantledger.schema import LINES, PRODUCTION, TEXT, Table
 from plantledger.sources.dataset import Dataset
 
 Tables = Dataset | Mapping[str, DataFrame]
 
-_MAX_LISTED_DAYS = 2000
+ORPHAN_COLUMNS = "child_table parent_table employee department shift_date recipe ingredient".split()
+
+# A filter lists at most this many values. With more, it lets all rows through to the join.
+_MAX_LISTED = 2000
 
 
 def by_role(rows: DataFrame, table: Table) -> DataFrame:
@@ -34,12 +37,25 @@ def listed_keys(data: Tables, table: Table) -> DataFrame:
 
 def on_days_of(rows: DataFrame) -> Column:
     """A filter that reaches the scan, and passes at least every ``shift_date`` of the rows."""
-    days = rows.select(F.unix_date("shift_date")).dropna().distinct().take(_MAX_LISTED_DAYS + 1)
-    if len(days) > _MAX_LISTED_DAYS or not days:
+    days = rows.select(F.unix_date("shift_date")).dropna().distinct().take(_MAX_LISTED + 1)
+    if len(days) > _MAX_LISTED or not days:
         return F.lit(bool(days))
     return F.expr(f"shift_date IN ({', '.join(f'date_from_unix_date({d})' for (d,) in days)})")
 
 
+def named_in(rows: DataFrame, column: str) -> Column:
+    """A filter that reaches the scan, and passes at least every id or name in a column of rows."""
+    values = rows.select(column).dropna().distinct().take(_MAX_LISTED + 1)
+    return F.lit(True) if len(values) > _MAX_LISTED else F.col(column).isin([v for (v,) in values])
+
+
+def orphans(children: DataFrame, child: Table, parents: DataFrame, parent: Table) -> DataFrame:
+    """The rows of a child table, by role, whose key is complete and is none of the parents'."""
+    referring = by_role(children, child).where(all_present(parent.key))
+    found = without(referring, by_role(parents, parent).select(*parent.key), parent.key)
+    return found.withColumns({"child_table": F.lit(child.name), "parent_table": F.lit(parent.name)})
+
+
 def those_that_apply(labels: Iterable[tuple[Column, str]]) -> Column:
     """An array of the labels whose condition holds for the row."""
     texts = [F.when(holds, text).otherwise("") for holds, text in labels]

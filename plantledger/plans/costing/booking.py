@@ -9,7 +9,7 @@ Changes that cannot be booked are added to ``refused_bookings/<feed>`` with thei
 from __future__ import annotations
 
 from decimal import Decimal
-from typing import NamedTuple
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +17,16 @@ from pyspark.sql import functions as F
 from plantledger.operators import ledger, pricing
 from plantledger.operators.changes import accepted, once, quarantine, refused
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
-from plantledger.operators.joins import matching, union_all, update_by_key, without
-from plantledger.operators.rules import by_name
+from plantledger.operators.joins import union_all
+from plantledger.plans.costing.posting import post_entries, reprice
 from plantledger.schema import PRODUCTION_CHANGES, ROSTER_CHANGES, SHIFT, SHIFTS, Feed
+from plantledger.session import side_by_side
 from plantledger.sources import journal
-from plantledger.sources.dataset import Append, Dataset, Source, Upsert
-from plantledger.sources.journal import FEEDS, Rewound
+from plantledger.sources.dataset import Append, Dataset, Source
+from plantledger.sources.journal import FEEDS, Backlog
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
 
 
-class _Replay(NamedTuple):
-    """Saved, priced entries; the price moves; and each feed's skipped changes."""
-
-    entries: DataFrame
-    moves: DataFrame
-    skipped: dict[str, DataFrame]
-
-
 @scratch_scope()
 def apply_production_changes(
     spark: SparkSession, source: Source, target: str | None = None
@@ -44,11 +37,12 @@ def apply_production_changes(
     """
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
-    due = journal.unhandled(data, state, PRODUCTION_CHANGES.name)
-    before = journal.rewind(state, journal.first_seq(due), ["production"])
+    due = Backlog.of(data, state, [PRODUCTION_CHANGES.name])
+    (changes,) = due.changes.values()
     units = materialize(unit_costs(state["ingredients_in_recipes"], state["ingredients"]))
-    entries = ledger.at_unit_cost(ledger.output_legs(once(due), before.shifts, units))
-    return _book_feed(state, before, PRODUCTION_CHANGES, due, entries, "additions", "subtractions")
+    shifts = ledger.on_changed_days(state["shifts"], changes)
+    entries = ledger.at_unit_cost(ledger.output_legs(changes, shifts, units))
+    return _book_feed(state, PRODUCTION_CHANGES, due, entries, "additions", "subtractions")
 
 
 @scratch_scope()
@@ -62,9 +56,10 @@ def apply_roster_changes(
     """
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
-    due, now = journal.unhandled(data, state, ROSTER_CHANGES.name), journal.rewind(state, None)
-    entries = ledger.wage_entries(once(due), now.shifts, wage)
-    return _book_feed(state, now, ROSTER_CHANGES, due, entries, "wages_added", "wages_removed")
+    due = Backlog.of(data, state, [ROSTER_CHANGES.name])
+    (changes,) = due.changes.values()
+    entries = ledger.wage_entries(changes, ledger.on_changed_days(state["shifts"], changes), wage)
+    return _book_feed(state, ROSTER_CHANGES, due, entries, "wages_added", "wages_removed")
 
 
 @scratch_scope()
@@ -78,16 +73,30 @@ def cost_ledger(
     feeds' first change, also where the source has booked some of them.
     """
     data = Dataset.open(spark, source)
-    state, feeds = data.into(target), [data[name] for name in FEEDS]
-    replay = _replay(data, journal.before_feeds(data), *feeds, wage)
-    posted = ledger.post(replay.entries.drop("sign", "recipe", "amount"))
+    state, opening = data.into(target), journal.opening_prices(data)
+    production, roster, prices = (data[name] for name in FEEDS)
+    shifts = journal.opening_shifts(data)
+
+    def screen_prices() -> tuple[DataFrame, DataFrame]:
+        screened = materialize(pricing.screen_prices(prices, opening))
+        return materialize(pricing.price_moves(accepted(screened))), refused(screened)
+
+    def screen_legs() -> tuple[DataFrame, list[DataFrame]]:
+        return _screened_entries(data, shifts, production, roster, wage)
+
+    (moves, bad_prices), (entries, skipped) = side_by_side(
+        spark, lambda screen: screen(), [screen_prices, screen_legs]
+    )
+    entries = ledger.priced(entries, priced_lines(data["ingredients_in_recipes"], opening), moves)
+    posted = ledger.post(entries.drop("sign", "recipe", "amount"))
     written = state.write(
         cost_ledger=posted.select("feed", "seq", "leg", *SHIFT, "delta", "balance"),
-        **{f"refused_entries/{name}": changes for name, changes in replay.skipped.items()},
+        **{f"refused_entries/{name}": rows for name, rows in zip(FEEDS, [*skipped, bad_prices])},
     )
     return written.publish()["cost_ledger"]
 
 
+@scratch_scope()
 def refresh_shift_costs(
     spark: SparkSession,
     source: Source,
@@ -100,106 +109,73 @@ def refresh_shift_costs(
 
     The backlog, up to ``through_seq`` or else all of it, is booked in ``runs`` instalments of about
     equal size. Each starts from the saved state and publishes costs, prices and the journal
-    together, so a stop loses at most one instalment and books nothing twice. What was booked after
-    a change that arrives late is priced and posted again.
+    together, so a stop loses at most one instalment and books nothing twice. In the shifts that a
+    late change reaches, what was booked after it is posted again.
     """
     if runs < 1:
         raise ValueError("at least one run is needed")
     data = Dataset.open(spark, source)
     state = data.resumed_in(target)
-    backlog = union_all(journal.unhandled(data, state, f, through_seq).select("seq") for f in FEEDS)
+    due = Backlog.of(data, state)
+    seqs = union_all(changes.select("seq") for changes in due.changes.values())
+    if through_seq is not None:
+        seqs = seqs.where(F.col("seq") <= through_seq)
     shares = [run / runs for run in range(1, runs + 1)]
-    cuts, last = backlog.agg(F.approx_percentile("seq", shares), F.max("seq")).first()
+    cuts, last = seqs.agg(F.approx_percentile("seq", shares), F.max("seq")).first()
     if last is not None:
-        for cut in [*sorted({cut for cut in cuts[:-1] if cut < last}), last]:
-            _book_instalment(data, state, cut, wage)
-            state = Dataset.open(spark, state.folder)
+        for after, through in pairwise([None, *sorted({*cuts[:-1], last})]):
+            state = _book_instalment(state, due.part(after, through), wage)
     return ledger.with_wide_cost(state["shifts"])
 
 
-def booked_tables(
-    due: dict[str, DataFrame], entries: DataFrame, moves: DataFrame, before: Rewound
-) -> dict[str, Upsert]:
-    """The writes that post saved entries and price moves: costs, prices and the journal.
-
-    Undone entries that are not among them stay undone.
-    """
-    posted, key = materialize(ledger.post(entries)), SHIFTS.key_columns
-    closed = ledger.per_shift(posted, ledger.closing_cost())
-    withdrawn = without(before.entries, posted, ledger.ENTRY_ORDER)
-    reopened = matching(before.shifts, by_name(without(withdrawn, posted, SHIFT), SHIFTS), key)
-    last_price = F.max_by("new_price", "seq").alias("price_per_unit")
-    new_prices = moves.groupBy(F.col("ingredient").alias("name")).agg(last_price)
-    return {
-        "shifts": Upsert(closed.unionByName(reopened), key),
-        "ingredients": Upsert(new_prices, ["name"]),
-        **journal.record(due, union_all([posted, withdrawn]), moves),
-    }
-
-
 @scratch_scope()
-def _book_instalment(data: Dataset, state: Dataset, through_seq: int, wage: Decimal) -> None:
-    due = {name: journal.unhandled(data, state, name, through_seq) for name in FEEDS}
-    before = journal.rewind(state, journal.first_seq(*due.values()))
-    replay = _replay(state, before, *due.values(), wage)
-    state.write(
-        **booked_tables(due, replay.entries, replay.moves, before),
-        **{f"refused_bookings/{name}": Append(rows) for name, rows in replay.skipped.items()},
-    ).publish(journal.marks(due) | journal.APART)
-
-
-def _replay(
-    state: Dataset,
-    before: Rewound,
-    production: DataFrame,
-    roster: DataFrame,
-    prices: DataFrame,
-    wage: Decimal,
-) -> _Replay:
-    """Screen and price the changes of three feeds, together with those that were undone."""
-    lines = priced_lines(state["ingredients_in_recipes"], before.ingredients)
-    costable, wages, screened_prices = materialize_all(
-        lines.select("recipe").distinct(),
-        ledger.wage_entries(once(roster), before.shifts, wage),
-        pricing.screen_prices(union_all([prices, before.price_changes]), before.ingredients),
-    )
-    output, moves = materialize_all(
-        ledger.output_legs(once(production), before.shifts, costable),
-        pricing.price_moves(accepted(screened_prices)),
+def _book_instalment(state: Dataset, due: Backlog, wage: Decimal) -> Dataset:
+    production, roster, _ = due.changes.values()
+    shifts = ledger.on_changed_days(state["shifts"], production, roster)
+    entries, skipped = _screened_entries(state, shifts, production, roster, wage)
+    prices = reprice(state, due)
+    entries = ledger.priced(union_all([entries, prices.overtaken]), prices.lines, prices.moves)
+    refusals = zip(FEEDS, [*skipped, prices.refused], strict=True)
+    return state.write(
+        **post_entries(state, entries, due.first_seq()),
+        **prices.writes,
+        **due.record(),
+        **{f"refused_bookings/{name}": Append(rows) for name, rows in refusals},
+    ).publish(due.marks() | journal.APART)
+
+
+def _screened_entries(
+    state: Dataset, shifts: DataFrame, production: DataFrame, roster: DataFrame, wage: Decimal
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The saved entries of two feeds, output still unpriced, and each feed's skipped changes."""
+    lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
+    costable, wages = materialize_all(
+        lines.select("recipe").distinct(), ledger.wage_entries(once(roster), shifts, wage)
     )
-    undone = ledger.with_opening(before.entries, before.shifts)
-    entries = ledger.priced(union_all([accepted(output), accepted(wages), undone]), lines, moves)
+    output = materialize(ledger.output_legs(once(production), shifts, costable))
     skipped = [
         quarantine(production, PRODUCTION_CHANGES, output),
         quarantine(roster, ROSTER_CHANGES, wages),
-        refused(screened_prices),
     ]
-    return _Replay(entries, moves, dict(zip(FEEDS, skipped, strict=True)))
+    return union_all([accepted(output), accepted(wages)]), skipped
 
 
 def _book_feed(
-    state: Dataset,
-    before: Rewound,
-    feed: Feed,
-    due: DataFrame,
-    screened: DataFrame,
-    coming: str,
-    going: str,
+    state: Dataset, feed: Feed, due: Backlog, screened: DataFrame, coming: str, going: str
 ) -> DataFrame:
-    """Post one feed's entries, and publish all shifts with counts of the new ones by sign."""
-    screened = materialize(screened)
-    new = accepted(screened).withColumn("new_sign", F.col("sign"))
-    undone = ledger.with_opening(before.entries, before.shifts)
-    posted = materialize(ledger.post(union_all([new, undone])))
-    counts = {coming: F.count_if(F.col("new_sign") > 0), going: F.count_if(F.col("new_sign") < 0)}
-    measures = [count.alias(name) for name, count in counts.items()]
-    booked = ledger.per_shift(posted, *measures, ledger.closing_cost())
-    untouched = state["shifts"].withColumns(dict.fromkeys(counts, F.lit(0)))
-    report = f"bookings/{feed.name}"
-    tables = {
-        report: update_by_key(untouched, booked, SHIFTS.key_columns).select(*booked.columns),
-        f"refused_bookings/{feed.name}": Append(quarantine(due, feed, screened)),
-        **journal.record({feed.name: due}, posted),
-    }
-    marks = journal.marks({feed.name: due}) | journal.APART
-    return state.write(**tables).with_columns_of(report, SHIFTS).publish(marks)[report]
+    """Post one feed's entries, and return all shifts with counts of the new entries by sign."""
+    screened, report = materialize(screened), f"bookings/{feed.name}"
+    entries, is_coming = accepted(screened), F.col("sign") > 0
+    counts = F.count_if(is_coming).alias(coming), F.count_if(~is_coming).alias(going)
+    # Only output is rounded, so only its entries have to be kept in order.
+    first_output = due.first_seq(PRODUCTION_CHANGES.name)
+    skipped = quarantine(due.changes[feed.name], feed, screened)
+    state = state.write(
+        **post_entries(state, entries, first_output, feeds=["production"]),
+        **due.record(),
+        **{report: ledger.per_shift(entries, *counts)},
+        **{f"refused_bookings/{feed.name}": Append(skipped)},
+    ).publish(due.marks() | journal.APART)
+    key = SHIFTS.key_columns
+    shifts = ledger.with_wide_cost(state["shifts"]).join(state[report], key, "left")
+    return shifts.fillna(0, [coming, going]).select(*key, coming, going, "cost")

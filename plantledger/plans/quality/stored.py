@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.money import total_kilos
 from plantledger.operators.costing import priced_lines, with_recipe_facts
-from plantledger.operators.joins import union_all, without
+from plantledger.operators.joins import union_all
 from plantledger.operators.profiles import count_table, estimated_profile, exact_profile
-from plantledger.operators.rules import all_present, by_role, listed_keys, with_broken_rules
+from plantledger.operators.rules import ORPHAN_COLUMNS, by_role, orphans, with_broken_rules
 from plantledger.schema import EMPLOYEES, INGREDIENTS, PRODUCTION, ROSTER, TABLES
 from plantledger.sources.dataset import Dataset, Source
 
@@ -17,17 +17,11 @@ from plantledger.sources.dataset import Dataset, Source
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Orphan rows under all eight foreign keys, once per broken key. A null key passes."""
     data = Dataset.open(spark, source)
-    orphans = union_all(
-        without(
-            by_role(data[child.name], child).where(all_present(link.parent.key)),
-            listed_keys(data, link.parent),
-            link.parent.key,
-        ).withColumns({"child_table": F.lit(child.name), "parent_table": F.lit(link.parent.name)})
+    return union_all(
+        orphans(data[child.name], child, data[link.parent.name], link.parent)
         for child in TABLES
         for link in child.foreign_keys
-    )
-    values = ["employee", "department", "shift_date", "recipe", "ingredient"]
-    return orphans.select("child_table", "parent_table", *values)
+    ).select(ORPHAN_COLUMNS)
 
 
 def check_positive(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,11 +17,12 @@ from plantledger.operators.changes import accepted, refused
 from plantledger.operators.costing import WAGE
 from plantledger.operators.joins import flag_matching, lookup, matching, union_all, without
 from plantledger.operators.requests import requested_rows
-from plantledger.operators.rules import by_name, listed_keys
+from plantledger.operators.rules import by_name, by_role, listed_keys, on_days_of
 from plantledger.plans.writes import marks
 from plantledger.schema import (
     DEPARTMENTS,
     EMPLOYEES,
+    INGREDIENTS,
     INSERT,
     LINES,
     PRODUCTION,
@@ -74,14 +75,16 @@ def validated_insert(
         new_rows[table] = rows.drop("request_id")
         new_marks |= mark
 
-    appended = state.write(
-        **{table.name: Append(rows) for table, rows in new_rows.items()},
+    # New shifts are written together with the costs, so all tables can be written side by side.
+    changes = {table.name: Append(rows) for table, rows in new_rows.items()}
+    booked = _with_added_costs(state, new_rows, wage)
+    changes[SHIFTS.name] = Upsert(booked, SHIFTS.key_columns, partition=SHIFTS.day)
+    written = state.write(
+        **changes,
         **marks.refusals(decided.where(F.size("broken_rules") > 0)),
         insert_batches=Upsert(batches, ["batch_id"]),
         rejected_inserts=Append(decided.where(~F.col("accepted")).drop("accepted")),
     )
-    booked = _with_added_costs(appended, new_rows[PRODUCTION], new_rows[ROSTER], wage)
-    written = appended.write(shifts=Upsert(booked, SHIFTS.key_columns))
     return written.publish(new_marks)["insert_batches"]
 
 
@@ -191,16 +194,17 @@ def _judged_batches(inbox: marks.Inbox, state: Dataset) -> DataFrame:
     return flagged.withColumn("broken_rules", rules).drop("was_refused")
 
 
-def _with_added_costs(
-    state: Dataset, production: DataFrame, roster: DataFrame, wage: Decimal
-) -> DataFrame:
-    """The shifts that new output or workers add to, with their new cost."""
-    lines = matching(state[LINES.name], production.select("recipe").distinct(), ["recipe"])
-    units = costing.unit_costs(lines, state["ingredients"])
-    activity = costing.shift_activity(production, roster, units, wage)
+def _with_added_costs(state: Dataset, new_rows: dict[Table, DataFrame], wage: Decimal) -> DataFrame:
+    """The new shifts, and those that new output or workers add to, with their new cost."""
+    production, roster, new_shifts = (new_rows[table] for table in (PRODUCTION, ROSTER, SHIFTS))
+    lines, prices = (union_all([state[t.name], new_rows[t]]) for t in (LINES, INGREDIENTS))
+    lines = matching(lines, production.select("recipe").distinct(), ["recipe"])
+    activity = costing.shift_activity(production, roster, costing.unit_costs(lines, prices), wage)
+    stored = by_role(state[SHIFTS.name], SHIFTS).where(on_days_of(union_all([production, roster])))
+    shifts = union_all([by_name(stored, SHIFTS), new_shifts.withColumn("is_new", F.lit(True))])
     return (
-        costing.with_recomputed_cost(state["shifts"], activity)
-        .dropna(subset="recomputed_cost")
+        costing.with_recomputed_cost(shifts, activity)
+        .where("is_new OR recomputed_cost IS NOT NULL")
         .withColumn("cost", to_money(F.zeroifnull("cost") + F.col("recomputed_cost")))
-        .drop("recomputed_cost")
+        .select(SHIFTS.columns)
     )

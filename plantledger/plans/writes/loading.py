@@ -5,53 +5,58 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from plantledger.operators.costing import shift_sheets
 from plantledger.operators.joins import union_all
-from plantledger.operators.profiles import count_table
 from plantledger.operators.rules import with_broken_rules
 from plantledger.schema import TABLES, TIERS, Table
 from plantledger.session import side_by_side
-from plantledger.sources.dataset import Dataset, Source, TableFiles
-from plantledger.sources.layouts import LAYOUTS, with_copies
+from plantledger.sources import files
+from plantledger.sources.buckets import BUCKETED, shift_by_shift, with_buckets
+from plantledger.sources.dataset import Dataset, Source
+from plantledger.sources.layouts import LAYOUTS
+from plantledger.sources.scratch import scratch_scope
+from plantledger.sources.table_files import PART, TableFiles, in_day_order
+
+_COUNTS = "table_name string, rows_read bigint, rows_loaded bigint, rows_set_aside bigint"
 
 
 def load_dataset(
-    spark: SparkSession, source: Source, target: str | None = None, check_keys: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    check_keys: bool = False,
+    read_back: bool = False,
 ) -> DataFrame:
     """Load typed copies of the eight tables that obey the declared rules, and count the outcome.
 
     Parents load before children, so the children of a row that is set aside are set aside too. Such
     rows go to ``set_aside/<table>`` with the rules they break. A copy from a database has sound
     keys; for other sources, ``check_keys`` also sets aside all rows that share one.
+
+    Shifts, production and the roster are partitioned by day. Rows are counted by the tasks that
+    write them; ``read_back`` counts the loaded ones from their files instead.
     """
     data = Dataset.open(spark, source)
     typed = dict(zip(TABLES, side_by_side(spark, partial(_typed, data), TABLES), strict=True))
 
-    def load(parents: Dataset, table: Table) -> dict[str, TableFiles]:
+    def load(parents: Dataset, table: Table) -> tuple[dict[str, TableFiles], tuple]:
         judged = with_broken_rules(typed[table], table, parents, check_keys)
-        aside = f"set_aside/{table.name}"
-        route = F.when(F.size("broken_rules") == 0, table.name).otherwise(aside)
-        columns = {table.name: table.columns, aside: judged.columns}
-        return parents.write_routed(judged, route, columns)
+        loaded, aside, counts = _write_apart(judged, table, parents.new_path(table.name))
+        sound = loaded.read(spark).count() if read_back else counts["read"] - counts["set_aside"]
+        written = {table.name: loaded, f"set_aside/{table.name}": aside}
+        return written, (table.name, counts["read"], sound, counts["set_aside"])
 
-    state = data.into(target, replacing=[table.name for table in TABLES])
+    state, report = data.into(target, replacing=[table.name for table in TABLES]), []
     for tier in TIERS:
-        for tables in side_by_side(spark, partial(load, state), tier):
+        for tables, counts in side_by_side(spark, partial(load, state), tier):
             state = state.with_tables(tables)
-    state = state.publish()
-    return count_table(
-        {
-            table.name: {
-                "rows_read": typed[table],
-                "rows_loaded": state[table.name],
-                "rows_set_aside": state[f"set_aside/{table.name}"],
-            }
-            for table in TABLES
-        }
-    )
+            report.append(counts)
+    state.publish()
+    return spark.createDataFrame(report, _COUNTS)
 
 
 def clustered_write(
@@ -64,11 +69,11 @@ def clustered_write(
 ) -> DataFrame:
     """Store copies of employees and production sorted by their lookup keys, in place of indexes.
 
-    The lookups by name, amount and recipe use these copies for as long as they are current.
+    Lookups by name, amount and recipe use these copies, and every later job keeps them current.
     Returns, per copy as read back, its rows, its distinct keys and the rows that a trial lookup of
     ``first_name``, ``amount`` or ``recipe`` finds.
     """
-    state = with_copies(Dataset.open(spark, source).into(target), LAYOUTS).publish()
+    state = Dataset.open(spark, source).into(target).with_copies(LAYOUTS, anew=True).publish()
     sought = {"name": first_name, "amount": amount, "recipe": recipe}
     rows = F.col("count")
     return union_all(
@@ -85,6 +90,40 @@ def clustered_write(
     ).fillna(0)
 
 
+@scratch_scope()
+def bucket_by_shift(
+    spark: SparkSession, source: Source, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store production, the roster and the shifts bucketed by shift, for joins without a shuffle.
+
+    ``production_with_shifts`` uses these copies until one of its tables changes, so they suit
+    closed periods that are reported on often. Returns every shift with its rows, kilos, workers and
+    cost, as grouped and joined from the copies.
+    """
+    state = with_buckets(Dataset.open(spark, source).into(target), buckets).publish()
+    return shift_by_shift(state, shift_sheets, *BUCKETED)
+
+
+def _write_apart(
+    judged: DataFrame, table: Table, path: str
+) -> tuple[TableFiles, TableFiles, dict[str, int]]:
+    """Write the sound rows and the others in one pass, and count them on the way."""
+    spark, is_broken, counts = judged.sparkSession, F.size("broken_rules") > 0, Observation()
+    # Observed above the last shuffle, a row counts once even if a lost stage is run again.
+    arranged = in_day_order(judged, table.day, table.key_columns).observe(
+        counts, F.count("*").alias("read"), F.count_if(is_broken).alias("set_aside")
+    )
+    folders = [PART, table.day] if table.day else [PART]
+    routed = arranged.withColumn(PART, F.when(is_broken, "set_aside").otherwise("loaded"))
+    routed.write.parquet(path, partitionBy=folders)
+
+    def written(route: str, columns: list[str]) -> TableFiles:
+        files.make_folder(spark, folder := f"{path}/{PART}={route}")
+        return TableFiles.found_in(spark, folder, judged.select(*columns).schema, table.day)
+
+    return written("loaded", table.columns), written("set_aside", judged.columns), counts.get
+
+
 def _typed(data: Dataset, table: Table) -> DataFrame:
     """The table in its declared types. A declared schema alone reads a missing column as nulls."""
     rows = data.as_found(table.name)

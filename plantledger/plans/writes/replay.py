@@ -15,7 +15,7 @@ from plantledger.operators.write_log.outcome import rewritten_tables
 from plantledger.operators.write_log.statements import History, in_order
 from plantledger.operators.write_log.verdicts import judge_log
 from plantledger.plans.writes import marks
-from plantledger.schema import DEPARTMENTS, EMPLOYEES, INSERT, PRODUCTION, ROSTER, TABLES, Table
+from plantledger.schema import INSERT, PRODUCTION, ROSTER, TABLES
 from plantledger.sources.dataset import Append, Dataset, Source
 from plantledger.sources.scratch import materialize, scratch_scope
 
@@ -40,7 +40,7 @@ def replay_write_log(
     before = data.resumed_in(target)
     inbox = marks.Inbox(data["write_requests"], before)
     requests = materialize(typed(inbox.requests))
-    last_ids = _last_ids(before)
+    last_ids = marks.last_ids(before)
     statements = materialize(in_order(requests, last_ids))
 
     faults = statements.select("request_id", "batch_id", F.explode("faults").alias("rule"))
@@ -68,15 +68,6 @@ def replay_write_log(
     return _summary(before, written.publish(id_marks | inbox.marks()))
 
 
-def _last_ids(data: Dataset) -> dict[Table, int]:
-    """The ids to count on from. A new department must not inherit the shifts of an unlisted one."""
-    on_calendar = data["shifts"].agg(F.max("department")).first()[0]
-    return {
-        EMPLOYEES: marks.last_id(data, EMPLOYEES),
-        DEPARTMENTS: max(marks.last_id(data, DEPARTMENTS), on_calendar or 0),
-    }
-
-
 def _batches(requests: DataFrame) -> DataFrame:
     return requests.select("batch_id").distinct()
 

@@ -89,6 +89,11 @@ class Table:
     def key_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.role in self.key]
 
+    @property
+    def day(self) -> str | None:
+        """The column that the table is partitioned by, if it grows by the day."""
+        return next((field.name for field in self.fields if field.type == DAY), None)
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

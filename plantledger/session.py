@@ -18,8 +18,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write loaded and set-aside rows side by side, without sorting them apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # List a year of day folders in a few tasks, rather than in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A stream's state has a row per booking or ingredient, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,8 +5,8 @@ write over those. They write to new folders, ``<name>/<unique id>``, and then pu
 one small file under ``_editions`` that says which folders make up each table. Readers take the
 latest edition, so a job that stops half way changes nothing and can simply be run again.
 
-A large table that takes many small changes is *partitioned*, by day or by a range of its key, with
-a folder per partition. A change then reads and writes only the partitions that it touches.
+Tables that grow by the day are partitioned by day (see ``table_files``), so a change reads and
+writes only the days that it touches.
 """
 
 from __future__ import annotations
@@ -14,36 +14,24 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from plantledger.operators.joins import matching
 from plantledger.schema import SCHEMAS, Table
 from plantledger.session import side_by_side
 from plantledger.sources import files
+from plantledger.sources.layouts import LAYOUTS, sorted_copy, updated_copy
 from plantledger.sources.scratch import materialize, temporary_folder
+from plantledger.sources.table_files import PART, TableFiles, in_day_order, is_plain
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows, as a patch. After this many, the table is written anew.
-MAX_PATCHES = 16
-
-# Under this many rows, reading a whole table is cheaper than keeping a folder for each day of it.
-MIN_PARTITIONED_ROWS = 2_000_000
-
-# Beyond a few spare ones, a table spans no more ranges than it has rows to fill.
-_MIN_RANGE_WIDTH, _MIN_RANGE_ROWS, _SPARE_RANGES = 2**24, 250_000, 16
-
-_PATCH_FIELDS = [StructField("_patch", IntegerType()), StructField("_removed", BooleanType())]
-_PART = "_part"
-
 
 class TargetAheadError(RuntimeError):
     """Publishing would undo changes that the target has and the source lacks."""
@@ -56,76 +44,21 @@ class Append:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Ranges:
-    """Partitions by ranges of an integer column, which are widened if its values are sparse."""
-
-    column: str
-
-
 @dataclass(frozen=True)
 class Upsert:
     """Rows, one per key, that replace a table's rows of that key, or delete them if ``removed``.
 
-    ``partition`` is SQL that gives each key's day, or else ``Ranges`` of a key column. Once the
-    table is large, it is kept partitioned by that.
+    A table without partitions is written anew as a whole. If ``partition`` names a date column
+    that follows from the key, it is partitioned by that, and so is rewritten only this once.
     """
 
     rows: DataFrame
     key: Sequence[str]
     removed: Column | bool = False
-    partition: str | Ranges | None = None
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table's rows are. ``patches`` override ``paths`` by ``key``, the last one winning.
-
-    A table with a ``partition`` has a path per value of it, and no patches. ``copy_of`` is the
-    version of another table that this one was copied from.
-    """
-
-    schema: StructType
-    paths: Sequence[str]
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
     partition: str | None = None
-    copy_of: str | None = None
-
-    def to_listing(self, folder: str) -> dict[str, Any]:
-        """As saved in an edition. Paths inside the folder are relative, so that it can be moved."""
-        return {
-            "schema": self.schema.jsonValue(),
-            "paths": [path.replace(f"{folder}/", "./", 1) for path in self.paths],
-            "patches": [path.replace(f"{folder}/", "./", 1) for path in self.patches],
-            "key": self.key,
-            "partition": self.partition,
-            "copy_of": self.copy_of,
-        }
 
-    @classmethod
-    def from_listing(cls, listing: Mapping[str, Any], folder: str) -> TableFiles:
-        """The reverse of ``to_listing``."""
-        paths, patches = (
-            [folder + path[1:] if path.startswith("./") else path for path in listing[kind]]
-            for kind in ("paths", "patches")
-        )
-        schema, key = StructType.fromJson(listing["schema"]), listing["key"]
-        return cls(schema, paths, patches, key, listing.get("partition"), listing.get("copy_of"))
-
-    def is_written_in(self, folder: str) -> bool:
-        """Whether a job has written some of the table's files into the folder."""
-        paths = [*self.paths, *self.patches]
-        return any(path.startswith(f"{folder}/") and not _is_plain(path) for path in paths)
-
-    def touched_by(self, keys: DataFrame) -> TableFiles:
-        """Just the partitions that can hold these keys. Only their names are collected."""
-        if not self.partition or not self.paths:
-            return self
-        parts = keys.selectExpr(f"concat('{_PART}=', {self.partition})").distinct().collect()
-        names = {part[0] for part in parts}
-        paths = [path for path in self.paths if path.rpartition("/")[2] in names]
-        return dataclasses.replace(self, paths=paths)
+
+Change = DataFrame | Append | Upsert
 
 
 @dataclass(frozen=True)
@@ -197,49 +130,50 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._read(self.tables[name])
+            self._frames[name] = self.tables[name].read(self.spark)
         return self._frames[name]
 
     def fetch(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that match ``keys``, whose columns are part of its upsert key.
+        """The rows of a table that match ``keys``, read from the days of those keys alone."""
+        return matching(self.tables[name].on_days_of(keys).read(self.spark), keys, keys.columns)
 
-        Only the partitions that can hold the keys are read, and before any patches are applied.
-        """
-        touched = self.tables[name].touched_by(keys)
-        return self._read(touched, lambda rows: matching(rows, keys, keys.columns))
+    def for_lookup(self, layout: str) -> DataFrame:
+        """The rows of one of ``LAYOUTS``: from the copy if that is current, else from its table."""
+        table, _ = LAYOUTS[layout]
+        return self[layout if self.is_made_from(layout, table) else table]
 
-    def version(self, name: str) -> str:
-        """A digest that changes whenever a table does, also if its plain files are replaced."""
-        table = self.tables[name]
-        stamps = [files.stamp(self.spark, path) for path in table.paths if _is_plain(path)]
-        return sha256(repr([*table.paths, *table.patches, *stamps]).encode()).hexdigest()
+    def is_made_from(self, derived: str, name: str) -> bool:
+        """Whether there is a table ``derived``, and it reflects the named one as that is now."""
+        seen = self.tables[derived].made_from if derived in self else None
+        return seen is not None and set(seen) == set(self.tables[name].stamps(self.spark))
 
     def as_found(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have, rather than the declared ones."""
-        table = self.tables[name]
-        is_plain = bool(table.paths) and all(map(_is_plain, [*table.paths, *table.patches]))
-        return self.spark.read.parquet(*table.paths) if is_plain else self[name]
+        paths = self.tables[name].paths
+        is_delivered = paths and all(map(is_plain, paths))
+        return self.spark.read.parquet(*paths) if is_delivered else self[name]
 
-    def write(self, **changes: DataFrame | Append | Upsert) -> Dataset:
+    def write(self, **changes: Change) -> Dataset:
         """Write changes to the named tables; a plain DataFrame replaces the table.
 
-        The returned state reads the new files. Nobody else sees them until it is published.
+        A partitioned table stays so. The returned state reads the new files, which nobody else
+        sees until it is published.
         """
-        written = side_by_side(self.spark, lambda item: self._apply(*item), changes.items())
+        written = side_by_side(self.spark, lambda item: self._changed(*item), changes.items())
         return self.with_tables(dict(zip(changes, written, strict=True)))
 
-    def write_routed(
-        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
-    ) -> dict[str, TableFiles]:
-        """Write several tables in one pass; ``route`` names the table that each row goes to."""
-        path = self.new_path(next(iter(columns)))
-        route_no = F.array_position(F.lit(list(columns)), route)
-        rows.withColumn("route", route_no).write.partitionBy("route").parquet(path)
-        tables = {}
-        for number, (name, kept) in enumerate(columns.items(), start=1):
-            files.make_folder(self.spark, f"{path}/route={number}")
-            tables[name] = TableFiles(rows.select(*kept).schema, [f"{path}/route={number}"])
-        return tables
+    def with_copies(self, layouts: Iterable[str], anew: bool = False) -> Dataset:
+        """This state with current copies in these ``LAYOUTS``; ``anew`` sorts each as a whole."""
+
+        def copy(layout: str) -> TableFiles:
+            name, key = LAYOUTS[layout]
+            original = self.spark, self.tables[name], key, self.new_path(layout)
+            if anew or layout not in self:
+                return sorted_copy(*original, by_day=not anew)
+            return updated_copy(*original, self.tables[layout])
+
+        due = [name for name in layouts if anew or not self.is_made_from(name, LAYOUTS[name][0])]
+        return self.with_tables(dict(zip(due, side_by_side(self.spark, copy, due), strict=True)))
 
     def with_tables(self, tables: Mapping[str, TableFiles]) -> Dataset:
         """This state with some tables replaced by files that are already written."""
@@ -252,10 +186,14 @@ class Dataset:
         return self.with_tables({table.name: dataclasses.replace(wider, schema=schema)})
 
     def publish(self, marks: Mapping[str, int] | None = None) -> Dataset:
-        """Make this state the folder's latest; fails if another job has published meanwhile."""
+        """Make this state the folder's latest, with the lookup copies that it has up to date.
+
+        Fails if another job has published meanwhile.
+        """
         raised = {name: max(to, self.marks.get(name, to)) for name, to in (marks or {}).items()}
-        state = dataclasses.replace(self, edition=self.edition + 1, marks={**self.marks, **raised})
-        tables = {name: table.to_listing(self.folder) for name, table in self.tables.items()}
+        state = self.with_copies(LAYOUTS.keys() & self.tables.keys())
+        state = dataclasses.replace(state, edition=self.edition + 1, marks={**self.marks, **raised})
+        tables = {name: table.to_listing(self.folder) for name, table in state.tables.items()}
         listing = {"marks": state.marks, "tables": tables}
         path = _edition_path(state.folder, state.edition)
         files.create_text(self.spark, path, json.dumps(listing))
@@ -264,92 +202,22 @@ class Dataset:
 
     def new_path(self, name: str) -> str:
         """An unused folder for files of the named table."""
-        return f"{self.folder}/{name}/{self.edition + 1:06d}-{uuid4().hex[:12]}"
-
-    def _read(
-        self, table: TableFiles, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        rows = narrow(self.spark.read.schema(table.schema).parquet(*table.paths))
-        if not table.patches:
-            return rows
-        patch_schema = StructType([*table.schema.fields, *_PATCH_FIELDS])
-        patches = narrow(self.spark.read.schema(patch_schema).parquet(*table.patches))
-        latest = patches.withColumn("_last", F.max("_patch").over(Window.partitionBy(*table.key)))
-        kept = latest.where((F.col("_patch") == F.col("_last")) & ~F.col("_removed"))
-        untouched = rows.join(patches, list(table.key), "left_anti")
-        return untouched.select(*rows.columns).union(kept.select(*rows.columns))
-
-    def _apply(self, name: str, change: DataFrame | Append | Upsert) -> TableFiles:
-        if isinstance(change, Append):
-            return self._append(name, change.rows)
+        return f"{self.folder}/{name}/{PART}={self.edition + 1:06d}-{uuid4().hex[:12]}"
+
+    def _changed(self, name: str, change: Change) -> TableFiles:
+        rows = change if isinstance(change, DataFrame) else change.rows
+        table = self.tables.get(name, TableFiles(rows.schema, []))
+        stale, partition, key = table.paths, table.partition, ()
+        if not isinstance(change, DataFrame):
+            # This gives the rows the table's columns, each in the wider of the two types.
+            blank = dataclasses.replace(table, paths=[]).read(self.spark).limit(0)
+            rows, stale = blank.unionByName(rows, allowMissingColumns=True), ()
         if isinstance(change, Upsert):
-            return self._upsert(name, change)
-        return self._replace(name, change)
-
-    def _replace(self, name: str, rows: DataFrame) -> TableFiles:
-        return TableFiles(rows.schema, [self._save(name, rows)])
-
-    def _append(self, name: str, rows: DataFrame) -> TableFiles:
-        if name not in self:
-            return self._replace(name, rows)
-        table = self.tables[name]
-        if table.patches or table.partition:
-            return self._upsert(name, Upsert(rows, table.key))
-        rows = self._aligned(name, rows)
-        return TableFiles(rows.schema, [*table.paths, self._save(name, rows)])
-
-    def _upsert(self, name: str, change: Upsert) -> TableFiles:
-        removed = F.lit(change.removed)
-        if name not in self:
-            return self._replace(name, change.rows.where(~removed))
-        table = self.tables[name]
-        if table.partition or (change.partition and self._file_rows(table) >= MIN_PARTITIONED_ROWS):
-            return self._rewrite_partitions(name, change, change.partition or table.partition)
-        rows = self._aligned(name, change.rows)
-        patch = rows.withColumns({"_patch": F.lit(len(table.patches)), "_removed": removed})
-        patches = [*table.patches, self._save(name, patch)]
-        patched = TableFiles(rows.schema, table.paths, patches, change.key)
-        return patched if len(patches) < MAX_PATCHES else self._replace(name, self._read(patched))
-
-    def _rewrite_partitions(self, name: str, change: Upsert, partition: str | Ranges) -> TableFiles:
-        table, rows = self.tables[name], self._aligned(name, change.rows)
-        changed = materialize(rows.withColumn("_removed", F.lit(change.removed)))
-        if isinstance(partition, Ranges):
-            partition = self._fitting_ranges(table, changed, partition.column)
-        stale = table.touched_by(changed) if table.partition == partition else table
-        untouched = self._read(stale).join(changed, list(change.key), "left_anti")
-        rewritten = changed.where("NOT _removed").drop("_removed").unionByName(untouched)
-
-        # Ranges of the key split a large partition over several tasks, and keep a small one whole.
-        path, tasks = self.new_path(name), self.spark.sparkContext.defaultParallelism
-        placed = rewritten.withColumn(_PART, F.expr(partition))
-        placed.repartitionByRange(tasks, _PART, *change.key).write.partitionBy(_PART).parquet(path)
-        paths = {*table.paths, *files.folders(self.spark, path)} - {*stale.paths}
-        return TableFiles(rows.schema, sorted(paths), (), change.key, partition)
-
-    def _fitting_ranges(self, table: TableFiles, changed: DataFrame, column: str) -> str:
-        """The table's present ranges, unless the change would leave too many of them too empty."""
-        width = int(table.partition.split()[-1]) if table.partition else _MIN_RANGE_WIDTH
-        held = [int(path.rpartition("=")[2]) * width for path in table.paths if table.partition]
-        low, high, count = changed.agg(F.min(column), F.max(column), F.count("*")).first()
-        if count and not (held and min(held) <= low and high < max(held) + width):
-            allowed = _SPARE_RANGES + (count + self._file_rows(table)) // _MIN_RANGE_ROWS
-            while (max([high, *held]) - min([low, *held])) // width > allowed:
-                width *= 16
-        return f"{column} DIV {width}"
-
-    def _file_rows(self, table: TableFiles) -> int:
-        return self.spark.read.schema(table.schema).parquet(*table.paths, *table.patches).count()
-
-    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows with the table's columns, each in the wider of the two types."""
-        nothing = self.spark.read.schema(self.tables[name].schema).parquet()
-        return nothing.limit(0).unionByName(rows, allowMissingColumns=True)
-
-    def _save(self, name: str, rows: DataFrame) -> str:
+            partition, key = partition or change.partition, change.key
+            rows, stale = _upserted(table, rows.withColumn("_removed", F.lit(change.removed)), key)
         path = self.new_path(name)
-        rows.write.parquet(path)
-        return path
+        written = TableFiles.write(in_day_order(rows, partition, key), path, partition)
+        return table.swapped(stale, written)
 
 
 Source = str | Dataset
@@ -361,8 +229,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return nothing.select("row.*").limit(0)
 
 
-def _is_plain(path: str) -> bool:
-    return path.endswith(".parquet")
+def _upserted(
+    table: TableFiles, changed: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, Sequence[str]]:
+    """The next rows of the folders that a change touches, and those folders."""
+    if not table.paths:
+        return changed.where("NOT _removed").drop("_removed"), ()
+    changed = materialize(changed)
+    stale = table.on_days_of(changed)
+    untouched = stale.read(changed.sparkSession).join(changed, list(key), "left_anti")
+    kept = changed.where("NOT _removed").select(*table.schema.names)
+    return kept.unionByName(untouched), stale.paths
 
 
 def _edition_path(folder: str, edition: int) -> str:

@@ -3,65 +3,143 @@
 Changes arrive late and arrive twice, so the highest seq does not say what is done. Every job that
 advances costs or prices from the feeds publishes with them:
 
+- ``handled_files/<feed>``: each delivered file that it has worked off, and will not read again;
 - ``handled/<feed>``: the seq of each change that it booked or quarantined;
-- ``booked_entries``: each cost entry, with the ``gain`` by which it moved its shift's cost;
+- ``booked_entries``: each cost entry, with the ``gain`` by which it moved its shift's cost, and
+  whether that ``was_null`` before;
 - ``price_log``: each accepted price update, with the old and the new price.
 
-The last two let a state be *rewound*. A late change is booked by rewinding to its seq and posting
-again what came after, and a job that replays a feed rewinds to the feed's start, so nothing counts
-twice. Once large, all three are partitioned by seq, so a run touches only its own stretch.
+The last two let a state be *rewound*. A late change is booked by rewinding the shifts that it
+reaches and posting their later entries again, and a job that replays a feed rewinds to the feed's
+start, so nothing counts twice. Entries are partitioned by the day of their shift, and changes by
+the day on which they were made, so a run touches only its own days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import to_money
-from plantledger.operators.joins import union_all, without
+from plantledger.operators.changes import once
+from plantledger.operators.joins import lookup, union_all, without
+from plantledger.operators.ledger import ENTRY_KEY, ENTRY_ORDER
 from plantledger.operators.pricing import as_price_changes, before_moves
-from plantledger.operators.rules import by_name
+from plantledger.operators.rules import by_name, by_role, on_days_of
 from plantledger.schema import SHIFT, SHIFTS
-from plantledger.sources.dataset import Dataset, Ranges, Upsert, no_rows
+from plantledger.session import side_by_side
+from plantledger.sources.dataset import Append, Change, Dataset, Upsert, no_rows
+from plantledger.sources.scratch import materialize
 
 FEEDS = ("production_changes", "roster_changes", "price_changes")
 ENTRIES, PRICE_LOG = "booked_entries", "price_log"
-SEQ_RANGE = Ranges("seq")
 
 # Marks a state in which a feed has moved the rows without the costs, or the costs without the rows.
 APART = {"rows_and_costs_apart": 1}
 
-_ENTRY_KEY = ("seq", "feed", "leg")
+_DAY = "changed_on"
 _SCHEMAS = {
     ENTRIES: """seq bigint, feed string, leg int, sign int, shift_date date, department bigint,
-        recipe string, amount decimal(6,2), delta decimal(20,4), gain decimal(18,2)""",
-    PRICE_LOG: "seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2)",
+        recipe string, amount decimal(6,2), delta decimal(20,4), gain decimal(18,2),
+        was_null boolean""",
+    PRICE_LOG: """seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2),
+        changed_at timestamp_ntz""",
 }
 
 
 @dataclass(frozen=True)
-class Rewound:
-    """Shifts and prices as they were before some seq, and what was undone to get there."""
+class Backlog:
+    """Each feed's saved, distinct ``changes`` that a state lacks, and the ``files`` they finish."""
+
+    changes: Mapping[str, DataFrame]
+    files: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, data: Dataset, state: Dataset, feeds: Sequence[str] = FEEDS) -> Backlog:
+        """What ``state`` has neither booked nor quarantined of some of ``data``'s feeds."""
+        found = side_by_side(state.spark, lambda feed: _unhandled(data, state, feed), feeds)
+        changes, files = (dict(zip(feeds, frames, strict=True)) for frames in zip(*found))
+        return cls(changes, files)
+
+    def first_seq(self, *feeds: str) -> int | None:
+        """The lowest seq, of all feeds or of some; None if they have no change."""
+        spans = [span for feed, span in self._spans.items() if feed in (feeds or self.changes)]
+        return min((first for first, _ in spans), default=None)
+
+    def part(self, after: int | None, through: int) -> Backlog:
+        """The changes in a stretch of seq, for when all that come before it are handled."""
+        seq = F.col("seq")
+        inside = seq <= through if after is None else seq.between(after + 1, through)
+        is_rest = all(last <= through for _, last in self._spans.values())
+        changes = {feed: rows.where(inside) for feed, rows in self.changes.items()}
+        return Backlog(changes, self.files if is_rest else {})
+
+    def record(self) -> dict[str, Change]:
+        """The writes that note the changes and the files as handled."""
+        seqs = {feed: self.changes[feed].select("seq", "changed_at") for feed in self._spans}
+        return {
+            **{f"handled/{feed}": logged(rows) for feed, rows in seqs.items()},
+            **{f"handled_files/{feed}": Append(rows) for feed, rows in self.files.items()},
+        }
+
+    def marks(self) -> dict[str, int]:
+        """The marks to publish with ``record``: the highest seq of each feed that has a change."""
+        return {_seq_mark(feed): last for feed, (_, last) in self._spans.items()}
+
+    @cached_property
+    def _spans(self) -> dict[str, tuple[int, int]]:
+        seqs = union_all(r.select(F.lit(f).alias("feed"), "seq") for f, r in self.changes.items())
+        spans = seqs.groupBy("feed").agg(F.min("seq"), F.max("seq")).collect()
+        return {feed: (first, last) for feed, first, last in spans}
+
+
+class Rewound(NamedTuple):
+    """Some days' ``shifts`` as they were before the ``entries`` that were undone."""
 
     shifts: DataFrame
-    ingredients: DataFrame
     entries: DataFrame
-    price_changes: DataFrame
 
 
-def rewind(
-    state: Dataset, to_seq: int | None, feeds: Sequence[str] = ("production", "roster")
-) -> Rewound:
-    """Undo the price updates, and the entries of some feeds, from a seq on; nothing for None."""
-    entries = _since(state, ENTRIES, to_seq).where(F.col("feed").isin(*feeds))
-    gains = by_name(entries.groupBy(*SHIFT).agg(F.sum("gain").alias("gain")), SHIFTS)
-    cost = to_money(F.coalesce(F.zeroifnull("cost") - F.col("gain"), "cost"))
-    shifts = state["shifts"].join(gains, SHIFTS.key_columns, "left").withColumn("cost", cost)
-    ingredients, price_changes = rewind_prices(state, to_seq)
-    return Rewound(shifts.drop("gain"), ingredients, entries.drop("gain"), price_changes)
+def logged(rows: DataFrame, key: Sequence[str] = ("seq",)) -> Upsert:
+    """The write that adds rows to a log, or corrects them, under the day of their change."""
+    return Upsert(with_day(rows), key, partition=_DAY)
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add ``changed_on``, the day of each row's change, by which logs are partitioned."""
+    return rows.withColumn(_DAY, F.to_date("changed_at"))
+
+
+def entered(posted: DataFrame) -> Upsert:
+    """The write that enters posted entries. One without a ``gain`` is struck from the journal."""
+    blank = no_rows(posted.sparkSession, _SCHEMAS[ENTRIES])
+    entries = union_all([blank, posted]).select(*blank.columns)
+    return Upsert(entries, ENTRY_KEY, F.isnull("gain"), "shift_date")
+
+
+def rewind(state: Dataset, reached: DataFrame, to_seq: int | None, feeds: Sequence[str]) -> Rewound:
+    """Undo some feeds' entries in the ``reached`` shifts, in each from its lowest ``seq`` on.
+
+    ``to_seq`` is at most the lowest of those; with None, nothing is undone.
+    """
+    is_reached_day = on_days_of(reached)
+    since = reached.groupBy(*SHIFT).agg(F.min("seq").alias("since"))
+    later = entries_since(state, to_seq).where(is_reached_day & F.col("feed").isin(*feeds))
+    undone = lookup(later, since, SHIFT, "inner").where("seq >= since").drop("since")
+    if has_reached(state, to_seq):
+        undone = materialize(undone)
+    shifts = by_role(state["shifts"], SHIFTS).where(is_reached_day)
+    return Rewound(_without_gains(shifts, undone), undone.drop("gain", "was_null"))
+
+
+def entries_since(state: Dataset, seq: int | None) -> DataFrame:
+    """The booked entries from a seq on; none for None."""
+    return _since(state, ENTRIES, seq)
 
 
 def rewind_prices(state: Dataset, to_seq: int | None) -> tuple[DataFrame, DataFrame]:
@@ -70,18 +148,12 @@ def rewind_prices(state: Dataset, to_seq: int | None) -> tuple[DataFrame, DataFr
     return before_moves(state["ingredients"], moves), as_price_changes(moves)
 
 
-def before_feeds(data: Dataset) -> Rewound:
-    """The start for replaying a dataset's whole feeds, which bring all undone changes back."""
-    return replace(
-        rewind(data, None), shifts=opening_shifts(data), ingredients=opening_prices(data)
-    )
-
-
 def opening_shifts(data: Dataset) -> DataFrame:
     """The shifts without the costs of the changes that are in the dataset's feeds."""
     if ENTRIES not in data:
         return data["shifts"]
-    return rewind(data, first_seq(data["production_changes"], data["roster_changes"])).shifts
+    undone = entries_since(data, first_seq(data["production_changes"], data["roster_changes"]))
+    return _without_gains(by_role(data["shifts"], SHIFTS), undone)
 
 
 def opening_prices(data: Dataset) -> DataFrame:
@@ -91,48 +163,6 @@ def opening_prices(data: Dataset) -> DataFrame:
     return rewind_prices(data, first_seq(data["price_changes"]))[0]
 
 
-def unhandled(
-    data: Dataset, state: Dataset, feed: str, through_seq: int | None = None
-) -> DataFrame:
-    """The changes in one of ``data``'s feeds that ``state`` has not booked or quarantined."""
-    seq = F.col("seq")
-    changes = data[feed] if through_seq is None else data[feed].where(seq <= through_seq)
-    if (last := state.marks.get(_seq_mark(feed))) is None:
-        return changes
-    late = without(changes.where(seq <= last), state[f"handled/{feed}"], ["seq"])
-    return changes.where(seq > last).union(late)
-
-
-def record(
-    handled: Mapping[str, DataFrame],
-    posted: DataFrame | None = None,
-    moves: DataFrame | None = None,
-) -> dict[str, Upsert]:
-    """The writes that note each feed's changes as handled, with the entries and moves they made.
-
-    An entry without a ``gain`` is struck from the journal.
-    """
-    writes = {
-        f"handled/{feed}": Upsert(changes.select("seq").distinct(), ["seq"], partition=SEQ_RANGE)
-        for feed, changes in handled.items()
-    }
-    if posted is not None:
-        blank = no_rows(posted.sparkSession, _SCHEMAS[ENTRIES])
-        entries = union_all([blank, posted]).select(*blank.columns)
-        writes[ENTRIES] = Upsert(entries, _ENTRY_KEY, F.isnull("gain"), SEQ_RANGE)
-    if moves is not None:
-        writes[PRICE_LOG] = Upsert(moves, ["seq"], partition=SEQ_RANGE)
-    return writes
-
-
-def marks(handled: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The marks to publish with ``record``: the highest seq of each feed that had a change."""
-    seqs = union_all(
-        rows.select(F.lit(feed).alias("feed"), "seq") for feed, rows in handled.items()
-    )
-    return {_seq_mark(feed): last for feed, last in seqs.groupBy("feed").max("seq").collect()}
-
-
 def first_seq(*changes: DataFrame) -> int | None:
     """The lowest seq among the changes, if there are any."""
     return union_all(rows.select("seq") for rows in changes).agg(F.min("seq")).first()[0]
@@ -143,8 +173,32 @@ def has_reached(state: Dataset, seq: int | None) -> bool:
     return seq is not None and any(state.marks.get(_seq_mark(f), seq - 1) >= seq for f in FEEDS)
 
 
+def _unhandled(data: Dataset, state: Dataset, feed: str) -> tuple[DataFrame, DataFrame]:
+    """The new changes of a feed, read from its new files alone, and the list of those files."""
+    spark, table = state.spark, data.tables[feed]
+    delivered = spark.read.format("binaryFile").load(list(table.paths)).drop("content")
+    if (known := f"handled_files/{feed}") in state:
+        delivered = without(delivered, state[known], delivered.columns)
+    new_files = delivered.toArrow()
+    changes = spark.read.schema(table.schema).parquet(*new_files["path"].to_pylist())
+    if (handled := f"handled/{feed}") in state:
+        seen = state.tables[handled].on_days_of(with_day(changes)).read(spark)
+        changes = changes.join(seen, "seq", "left_anti")
+    return materialize(once(changes)), spark.createDataFrame(new_files, delivered.schema)
+
+
+def _without_gains(shifts: DataFrame, undone: DataFrame) -> DataFrame:
+    """Shifts, given by role, without what the entries did to them. Other jobs' bookings stay."""
+    undoing = undone.groupBy(*SHIFT).agg(
+        F.sum("gain").alias("gain"), F.min_by("was_null", F.struct(*ENTRY_ORDER)).alias("was_null")
+    )
+    left = F.zeroifnull("cost") - F.col("gain")
+    cost = F.when(F.col("was_null") & (left == 0), None).otherwise(F.coalesce(left, "cost"))
+    rewound = shifts.join(undoing, list(SHIFT), "left")
+    return by_name(rewound.select(*SHIFT, to_money(cost).alias("cost")), SHIFTS)
+
+
 def _since(state: Dataset, name: str, seq: int | None) -> DataFrame:
-    """The entries, or the logged prices, from a seq on."""
     if name in state and has_reached(state, seq):
         return state[name].where(F.col("seq") >= seq)
     return no_rows(state.spark, _SCHEMAS[name])

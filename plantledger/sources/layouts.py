@@ -1,18 +1,21 @@
 """Copies of tables that are sorted by a lookup key, and so do the work of an index.
 
-Each file of a copy covers one range of the key, so Parquet statistics let a lookup skip the others.
-A copy remembers the version of the table that it was made from, and is used only while that is
-still the table's version.
+Each file of a copy covers one range of the key, so Parquet's minimum and maximum let a lookup skip
+the others. Within its range, a row group that lacks the value is skipped too: by its dictionary if
+it has few distinct keys, and otherwise by a Bloom filter.
+
+Every edition brings its copies up to date. Appended rows become a further sorted run. The copy of a
+partitioned table is sorted within each day, so other changes sort only the days that they touch.
 """
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from plantledger.sources.dataset import MAX_PATCHES, Dataset, Upsert
+from plantledger.sources.table_files import TableFiles, in_day_order
 
 # Each copy's table and the columns that it is looked up by.
 LAYOUTS = {
@@ -22,40 +25,33 @@ LAYOUTS = {
 }
 
 
-def for_lookup(data: Dataset, layout: str) -> DataFrame:
-    """The rows of a layout's table: from the copy if that is current, else from the table."""
-    return data[layout if is_current(data, layout) else LAYOUTS[layout][0]]
-
-
-def is_current(data: Dataset, layout: str) -> bool:
-    """Whether there is a copy in this layout that has exactly the rows of its table."""
-    return layout in data and data.tables[layout].copy_of == data.version(LAYOUTS[layout][0])
-
-
-def with_copies(state: Dataset, layouts: Iterable[str]) -> Dataset:
-    """The state with these copies written anew."""
-    copies = {name: _clustered(state[LAYOUTS[name][0]], LAYOUTS[name][1]) for name in layouts}
-    return _as_current(state.write(**copies), copies)
-
-
-def with_copies_changed(before: Dataset, after: Dataset, table: str, change: Upsert) -> Dataset:
-    """Make the change that led from one state of a table to the next in its current copies too.
-
-    Only the changed rows are written. A copy that has taken many changes is sorted anew.
-    """
-    current = [name for name in LAYOUTS if LAYOUTS[name][0] == table and is_current(before, name)]
-    worn = [name for name in current if len(before.tables[name].patches) + 1 >= MAX_PATCHES]
-    patched = {name: change for name in current if name not in worn}
-    return with_copies(_as_current(after.write(**patched), patched), worn)
-
-
-def _clustered(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows in key ranges. The other columns break ties, so a hot key spans several files."""
-    return rows.orderBy(*key, *[name for name in rows.columns if name not in key])
-
-
-def _as_current(state: Dataset, layouts: Iterable[str]) -> Dataset:
-    versions = {name: state.version(LAYOUTS[name][0]) for name in layouts}
-    return state.with_tables(
-        {name: dataclasses.replace(state.tables[name], copy_of=v) for name, v in versions.items()}
-    )
+def sorted_copy(
+    spark: SparkSession, table: TableFiles, key: Sequence[str], path: str, by_day: bool
+) -> TableFiles:
+    """A new copy, sorted as a whole or else ``by_day``, if the table is partitioned."""
+    stamps = table.stamps(spark)
+    copy = _write_sorted(table.read(spark), key, path, table.partition if by_day else None)
+    return replace(copy, made_from=stamps)
+
+
+def updated_copy(
+    spark: SparkSession, table: TableFiles, key: Sequence[str], path: str, copy: TableFiles
+) -> TableFiles:
+    """An earlier copy of the table with just the difference sorted in, wherever that can be."""
+    outdated, fresh, stamps = table.since(spark, copy.made_from)
+    if outdated and not (copy.partition and table.partition):
+        return sorted_copy(spark, table, key, path, by_day=True)
+    void = copy.on_days(outdated).paths if outdated else ()
+    added = _write_sorted(fresh.read(spark), key, path, copy.partition)
+    return replace(copy.swapped(void, added), made_from=stamps)
+
+
+def _write_sorted(
+    rows: DataFrame, key: Sequence[str], path: str, partition: str | None
+) -> TableFiles:
+    # The other columns break ties, so a hot key spans several files.
+    order = list(dict.fromkeys([*key, *rows.columns]))
+    arranged = in_day_order(rows, partition, key) if partition else rows.orderBy(*order)
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in key}
+    sized_to_fit = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    return TableFiles.write(arranged, path, partition, **filters, **sized_to_fit)

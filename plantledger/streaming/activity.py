@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import to_money, total_kilos
-from plantledger.operators import changes
+from plantledger.operators import changes, ledger
 from plantledger.operators.costing import priced_lines
 from plantledger.operators.rules import listed_keys
 from plantledger.schema import PRODUCTION_CHANGES, RECIPES, ROSTER, ROSTER_CHANGES, SHIFT, SHIFTS
@@ -72,14 +72,15 @@ def stream_production_quarantine(
     """
     data = Dataset.open(spark, source)
     lines = priced_lines(data["ingredients_in_recipes"], data["ingredients"])
-    known = {
-        "unknown_shift": listed_keys(data, SHIFTS),
+    recipes = {
         "unknown_recipe": listed_keys(data, RECIPES),
         "no_lines": materialize(lines.select("recipe").distinct()),
     }
 
     def sort_out(state: Dataset, batch: DataFrame) -> Dataset:
         arrived = of_feed(batch, "production_changes")
+        shifts = {SHIFTS.name: ledger.on_changed_days(data[SHIFTS.name], arrived)}
+        known = {"unknown_shift": listed_keys(shifts, SHIFTS), **recipes}
         screened = changes.screen_legs(arrived, PRODUCTION_CHANGES, known)
         unusable = materialize(changes.quarantine(arrived, PRODUCTION_CHANGES, screened))
         return state.write(
@@ -106,7 +107,7 @@ def stream_shift_headcount(
     """Keep the roster and ``headcounts``, the workers per shift, current from the roster feed.
 
     The stream's state remembers the highest seq of each booking, removed ones included, so a late
-    insert never revives one. Both tables are partitioned by day once they are large.
+    insert never revives one. Both tables are partitioned by day.
     """
     data = Dataset.open(spark, source)
 

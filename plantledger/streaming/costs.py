@@ -1,7 +1,8 @@
 """Streams that keep shift costs current.
 
 They start from the costs and prices before the feeds, also where the source has booked some changes
-already. Large tables are partitioned by day, so a batch rewrites only the days that it concerns.
+already. A batch reads only the days of the shifts that it concerns. The costs, which have just one
+row per shift, are partitioned by ``month``, and the entries by day.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from plantledger.functions.money import cents_half_up, from_cents, to_money
 from plantledger.operators import ledger, pricing
 from plantledger.operators.changes import accepted
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
-from plantledger.operators.joins import lookup, union_all
+from plantledger.operators.joins import union_all
 from plantledger.schema import SHIFT, SHIFTS
-from plantledger.sources.dataset import Append, Dataset, Source, Upsert, no_rows
-from plantledger.sources.journal import FEEDS, opening_prices, opening_shifts
+from plantledger.sources.dataset import Dataset, Source, Upsert
+from plantledger.sources.journal import FEEDS, logged, opening_prices, opening_shifts
 from plantledger.sources.scratch import materialize, materialize_all, scratch_scope
 from plantledger.streaming.runner import BATCHES, FeedStream, of_feed
 
-_RUNNING_COSTS = "date_of_shift date, department bigint, legs bigint, cost decimal(18,2)"
+_COST_KEY = ["month", *SHIFTS.key_columns]
+_SHIFT = "month date, date_of_shift date, department bigint"
+_PRICE_HISTORY = """seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2),
+    changed_at timestamp_ntz, changed_on date"""
 _ENTRIES = """feed string, seq bigint, leg int, sign int, shift_date date, department bigint,
     opening decimal(18,2), recipe string, amount decimal(6,2), delta decimal(20,4)"""
 
@@ -42,10 +46,11 @@ def stream_shift_cost(
     in any order. While a cost stays positive, that is the same as rounding it after every leg.
     """
     data = Dataset.open(spark, source)
-    shifts, key = opening_shifts(data), SHIFTS.key_columns
+    all_shifts, key = opening_shifts(data), _COST_KEY
     units = materialize(unit_costs(data["ingredients_in_recipes"], opening_prices(data)).dropna())
 
     def add_batch(state: Dataset, batch: DataFrame) -> Dataset:
+        shifts = ledger.on_changed_days(all_shifts, batch)
         output = ledger.output_legs(of_feed(batch, "production_changes"), shifts, units)
         wages = ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)
         added = materialize(
@@ -54,19 +59,19 @@ def stream_shift_cost(
                 F.zeroifnull(F.first("opening")).alias("opening"),
                 F.count("*").alias("new_legs"),
                 from_cents(F.sum(cents_half_up(F.col("delta")))).alias("added"),
-            )
+            ).transform(_with_month)
         )
         costs = added.join(state.fetch("running_costs", added.select(*key)), key, "left").select(
             *key,
             (F.zeroifnull("legs") + F.col("new_legs")).alias("legs"),
             to_money(F.coalesce("cost", "opening") + F.col("added")).alias("cost"),
         )
-        return state.write(running_costs=Upsert(costs, key, partition="date_of_shift"))
+        return state.write(running_costs=Upsert(costs, key, partition="month"))
 
     stream = FeedStream("shift_cost", data, target, batches)
-    stream.start_with(running_costs=no_rows(spark, _RUNNING_COSTS))
+    stream.start_empty(running_costs=f"{_SHIFT}, legs bigint, cost decimal(18,2)")
     feeds = ["production_changes", "roster_changes"]
-    return stream.run_on_new_changes(feeds, add_batch, poll_seconds)["running_costs"]
+    return stream.run_on_new_changes(feeds, add_batch, poll_seconds)["running_costs"].drop("month")
 
 
 @scratch_scope()
@@ -80,11 +85,11 @@ def stream_priced_shift_cost(
 ) -> DataFrame:
     """Keep ``priced_costs`` exact from all three feeds, pricing each change as of its own time.
 
-    The job keeps every entry. A batch prices its own entries and those that its price changes
-    precede, and then posts again only the shifts that these belong to.
+    The job keeps every entry, and the latest prices with their history. A batch prices its own
+    entries and those that its price changes precede, and posts again only the shifts of these.
     """
     data = Dataset.open(spark, source)
-    shifts, stored_prices = opening_shifts(data), opening_prices(data)
+    all_shifts, stored_prices = opening_shifts(data), opening_prices(data)
     lines = data["ingredients_in_recipes"]
     costable = materialize(priced_lines(lines, stored_prices).select("recipe").distinct())
 
@@ -94,53 +99,45 @@ def stream_priced_shift_cost(
         if horizon is None:
             return state
         is_recent = F.col("seq") >= horizon
-        new_prices, history = of_feed(batch, "price_changes"), state["price_history"]
-        earlier_prices = pricing.repriced(stored_prices, history.where(~is_recent))
-        recent_prices = history.where(is_recent).union(new_prices)
+        new_output, new_crews, new_prices = (of_feed(batch, name) for name in FEEDS)
+        undone = state["price_history"].where(is_recent)
+        earlier_prices = pricing.before_moves(state["latest_prices"], undone)
+        recent_prices = new_prices.union(pricing.as_price_changes(undone))
 
-        new_output = of_feed(batch, "production_changes")
+        shifts = ledger.on_changed_days(all_shifts, batch)
         arrived = accepted(ledger.output_legs(new_output, shifts, costable))
-        overtaken = _overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
+        overtaken = pricing.overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
         output, wages, prices = materialize_all(
             arrived.union(overtaken.select(*arrived.columns)),
-            accepted(ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)),
+            accepted(ledger.wage_entries(new_crews, shifts, wage)),
             accepted(pricing.screen_prices(recent_prices, earlier_prices)),
         )
-        priced = pricing.with_unit_cost_as_of(
-            output, priced_lines(lines, earlier_prices), pricing.price_moves(prices)
-        )
+        moves = pricing.price_moves(prices, "changed_at")
+        priced = pricing.with_unit_cost_as_of(output, priced_lines(lines, earlier_prices), moves)
         entries = union_all([ledger.at_unit_cost(priced), wages])
         state = state.write(
-            priced_entries=Upsert(entries, [*SHIFT, *ledger.ENTRY_ORDER], partition="shift_date"),
-            price_history=Append(new_prices),
+            priced_entries=Upsert(entries, ledger.ENTRY_KEY, partition="shift_date"),
+            price_history=logged(moves),
+            latest_prices=Upsert(pricing.after_moves(moves), ["name"]),
         )
         return _post_again(state, union_all([output, wages]).select(*SHIFT).distinct())
 
     stream = FeedStream("priced_shift_cost", data, target, batches)
-    stream.start_with(
-        priced_costs=ledger.with_wide_cost(shifts.limit(0)),
-        priced_entries=no_rows(spark, _ENTRIES),
-        price_history=data["price_changes"].limit(0),
+    stream.start_with(latest_prices=stored_prices)
+    stream.start_empty(
+        priced_costs=f"{_SHIFT}, cost decimal(18,2)",
+        priced_entries=_ENTRIES,
+        price_history=_PRICE_HISTORY,
     )
-    return stream.run_on_new_changes(list(FEEDS), recost, poll_seconds)["priced_costs"]
-
-
-def _overtaken(entries: DataFrame, lines: DataFrame, new_prices: DataFrame) -> DataFrame:
-    """The entries that were priced without a price change that precedes them."""
-    changed = (
-        new_prices.where(F.col("price_per_unit") > 0)
-        .groupBy(F.col("name").alias("ingredient"))
-        .agg(F.min("seq").alias("repriced_at"))
-    )
-    recipes = (
-        lookup(lines, changed, ["ingredient"], "inner")
-        .groupBy("recipe")
-        .agg(F.min("repriced_at").alias("repriced_at"))
-    )
-    return lookup(entries, recipes, ["recipe"], "inner").where(F.col("seq") > F.col("repriced_at"))
+    state = stream.run_on_new_changes(list(FEEDS), recost, poll_seconds)
+    return state["priced_costs"].drop("month")
 
 
 def _post_again(state: Dataset, shifts: DataFrame) -> Dataset:
     posted = ledger.post(materialize(state.fetch("priced_entries", shifts)))
-    costs = ledger.per_shift(posted, ledger.closing_cost())
-    return state.write(priced_costs=Upsert(costs, SHIFTS.key_columns, partition="date_of_shift"))
+    costs = _with_month(ledger.per_shift(posted, ledger.closing_cost()))
+    return state.write(priced_costs=Upsert(costs, _COST_KEY, partition="month"))
+
+
+def _with_month(shifts: DataFrame) -> DataFrame:
+    return shifts.withColumn("month", F.trunc(SHIFTS.day, "month"))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantledger.operators import costing, pricing
 from plantledger.operators.changes import accepted
-from plantledger.operators.joins import matching
-from plantledger.sources.dataset import Dataset, Source, Upsert, no_rows
-from plantledger.sources.journal import SEQ_RANGE, first_seq, opening_prices
+from plantledger.operators.joins import matching, union_all, update_by_key
+from plantledger.sources.dataset import Dataset, Source, Upsert
+from plantledger.sources.journal import first_seq, logged, opening_prices
 from plantledger.sources.scratch import materialize
 from plantledger.streaming.runner import BATCHES, FeedStream
 
-_AUDIT_LOG = (
-    "seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2), message string"
-)
+_AUDIT_LOG = """seq bigint, ingredient string, old_price decimal(6,2), new_price decimal(6,2),
+    message string, changed_at timestamp_ntz, changed_on date"""
 
 
 def stream_price_audit(
@@ -27,31 +30,31 @@ def stream_price_audit(
 ) -> DataFrame:
     """Write ``price_audit`` as price updates arrive. A late one corrects the row after it.
 
-    ``audited_prices`` holds the prices after the log. A batch goes back from those only as far as
-    its own earliest change, so it reads and rewrites just the end of the log.
+    The stream's state has each ingredient's latest price. A batch goes back from those only as far
+    as its own earliest change, so it reads and rewrites just the last days of the log.
     """
     data = Dataset.open(spark, source)
+    stored = opening_prices(data)
 
     def log_batch(state: Dataset, batch: DataFrame) -> Dataset:
-        arrived, horizon = batch.select("seq", "name", "price_per_unit"), first_seq(batch)
-        if horizon is None:
+        arrived, known = batch.where("seq IS NOT NULL"), batch.where("seq IS NULL")
+        if (horizon := first_seq(arrived)) is None:
             return state
         names = arrived.select("name").distinct()
+        listed = matching(stored, names, ["name"])
+        latest = update_by_key(listed, known.select(*stored.columns), ["name"])
         recent = state["price_audit"].where(F.col("seq") >= horizon)
         undone = matching(recent, names.toDF("ingredient"), ["ingredient"])
-        opening = pricing.before_moves(state.fetch("audited_prices", names), undone)
         unsettled = arrived.union(pricing.as_price_changes(undone))
-        changes = materialize(accepted(pricing.screen_prices(unsettled, opening)))
-        audit = pricing.with_audit_message(pricing.price_moves(changes))
-        latest = pricing.latest_prices(changes).selectExpr("name", "latest_price AS price_per_unit")
-        return state.write(
-            price_audit=Upsert(audit, ["seq"], partition=SEQ_RANGE),
-            audited_prices=Upsert(latest, ["name"]),
-        )
+        screened = pricing.screen_prices(unsettled, pricing.before_moves(latest, undone))
+        moves = pricing.price_moves(materialize(accepted(screened)), "changed_at")
+        return state.write(price_audit=logged(pricing.with_audit_message(moves)))
 
     stream = FeedStream("price_audit", data, target, batches)
-    stream.start_with(price_audit=no_rows(spark, _AUDIT_LOG), audited_prices=opening_prices(data))
-    return stream.run(stream.read("price_changes"), log_batch, poll_seconds)["price_audit"]
+    stream.start_empty(price_audit=_AUDIT_LOG)
+    changes = stream.read("price_changes")
+    state = stream.run(union_all([changes, _known_prices(changes)]), log_batch, poll_seconds)
+    return state["price_audit"].drop("changed_at", "changed_on")
 
 
 def stream_unit_cost(
@@ -86,6 +89,37 @@ def stream_unit_cost(
     return stream.run(prices, recost, poll_seconds)["unit_costs"]
 
 
+def _known_prices(changes: DataFrame) -> DataFrame:
+    """In each micro-batch, the price that earlier ones left for each ingredient that it reprices.
+
+    Every task first keeps only its last change of each ingredient, so a hot one is no burden on the
+    task that has its state. The functions are closures, so executors need not have this package.
+    """
+
+    def last_of_each(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values("seq").drop_duplicates("name", keep="last")
+
+    def remember(
+        name: tuple[str], frames: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        known = [tuple(state.get)] if state.exists else []
+        arrived = max(max(zip(frame.seq.tolist(), frame.cents.tolist())) for frame in frames)
+        state.update(max([*known, arrived]))
+        yield from (pd.DataFrame({"name": name, "cents": [cents]}) for _, cents in known)
+
+    cents = changes.selectExpr("name", "seq", "bigint(price_per_unit * 100) AS cents")
+    by_name = cents.where("cents > 0").mapInPandas(last_of_each, cents.schema).groupBy("name")
+    remembered = by_name.applyInPandasWithState(
+        remember,
+        outputStructType="name string, cents bigint",
+        stateStructType="seq bigint, cents bigint",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return remembered.selectExpr("name", "CAST(cents * 0.01 AS decimal(6,2)) AS price_per_unit")
+
+
 def _unit_costs(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return (
         costing.priced_lines(lines, prices)

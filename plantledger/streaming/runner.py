@@ -8,14 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantledger.operators.joins import union_all, without
 from plantledger.schema import SCHEMAS
 from plantledger.session import side_by_side, stream_session
-from plantledger.sources import files
-from plantledger.sources.dataset import Dataset, Upsert
-from plantledger.sources.journal import SEQ_RANGE
+from plantledger.sources import files, journal
+from plantledger.sources.dataset import Dataset
 from plantledger.sources.scratch import materialize, scratch_scope, write_scratch
+from plantledger.sources.table_files import TableFiles
 
 BATCHES = 3
 
@@ -25,6 +26,7 @@ MAX_FILES_PER_BATCH = 4096
 Step = Callable[[Dataset, DataFrame], Dataset]
 
 _CHANGE_KEY = ["feed", "seq"]
+_SEEN = "feed string, seq bigint, changed_at timestamp_ntz, changed_on date"
 
 
 class FeedStream:
@@ -49,6 +51,12 @@ class FeedStream:
         if self._mark not in self.state.marks:
             self.state = self.state.write(**tables)
 
+    def start_empty(self, **schemas: str) -> None:
+        """Give the job's tables their columns and no rows, unless it has run before."""
+        if self._mark not in self.state.marks:
+            blank = {name: TableFiles(StructType.fromDDL(ddl), []) for name, ddl in schemas.items()}
+            self.state = self.state.with_tables(blank)
+
     def read(self, feed: str) -> DataFrame:
         """A feed as a stream of its files, with the declared schema."""
         spark, schema = self._session, SCHEMAS[feed]
@@ -63,10 +71,9 @@ class FeedStream:
         """``run`` on several feeds, marked by ``feed``, with each change only the first time.
 
         A change may be repeated any time later, so every seq is kept. They are in a table that is
-        partitioned by ranges of seq, of which a batch reads and writes only its own.
+        partitioned by the day of the change, of which a batch reads and writes only its own days.
         """
-        blank = self.data[feeds[0]].limit(0).withColumn("feed", F.lit(feeds[0]))
-        self.start_with(**{self._seen: blank.select(*_CHANGE_KEY)})
+        self.start_empty(**{self._seen: _SEEN})
         marked = union_all(self.read(feed).withColumn("feed", F.lit(feed)) for feed in feeds)
         return self.run(marked, partial(self._on_new_changes, step), poll_seconds)
 
@@ -107,9 +114,9 @@ class FeedStream:
         return Dataset.open(spark, folder)
 
     def _on_new_changes(self, step: Step, state: Dataset, batch: DataFrame) -> Dataset:
-        seen = state.fetch(self._seen, batch.select(*_CHANGE_KEY))
+        seen = state.tables[self._seen].on_days_of(journal.with_day(batch)).read(state.spark)
         new = materialize(batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti"))
-        note = {self._seen: Upsert(new.select(*_CHANGE_KEY), _CHANGE_KEY, partition=SEQ_RANGE)}
+        note = {self._seen: journal.logged(new.select(*_CHANGE_KEY, "changed_at"), _CHANGE_KEY)}
         writes = [partial(step, state, new), partial(state.write, **note)]
         advanced, noted = side_by_side(state.spark, lambda write: write(), writes)
         return advanced.with_tables({self._seen: noted.tables[self._seen]})

@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plantledger.session import open_session
 from tests.datasets import messy_tables, small_plant
 from tests.support import write_dataset
 
 # The tables are tiny, so the JVM's optimising compiler would never earn its keep.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
@@ -52,9 +53,16 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def partitioned(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Let even the tiniest table count as large enough to be partitioned."""
-    monkeypatch.setattr("plantledger.sources.dataset.MIN_PARTITIONED_ROWS", 0)
+def final_plan(capsys: pytest.CaptureFixture, setting: Callable) -> Callable[[DataFrame], str]:
+    """Run a DataFrame, and return the physical plan that adaptive execution ended with."""
+    setting("spark.sql.maxMetadataStringLength", 1000)
+
+    def explain(frame: DataFrame) -> str:
+        frame.collect()
+        frame.explain()
+        return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
+
+    return explain
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +87,26 @@ def stop_at_publication(number: int, after: bool = False) -> Iterator[None]:
         yield
 
 
+def folders_of(state: Dataset, names: Iterable[str], *days: date) -> set[str]:
+    """The folders that some partitioned tables have for some days."""
+    endings = tuple(f"={when}" for when in days)
+    return {path for name in names for path in state.tables[name].paths if path.endswith(endings)}
+
+
+@contextmanager
+def spoilt(folders: Iterable[str]) -> Iterator[None]:
+    """Corrupt the Parquet files in the folders during the block, so that reading one fails."""
+    files = [file for folder in folders for file in Path(urlparse(folder).path).glob("*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"spoilt for the test")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows, or some of their columns, as sorted tuples."""
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)

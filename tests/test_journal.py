@@ -1,15 +1,27 @@
 """However a feed is delivered, and whichever jobs have seen it, each change counts once."""
 
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from plantledger import specs
 from plantledger.jobs import catalogue
+from plantledger.operators import ledger
 from plantledger.sources.dataset import Dataset
-from plantledger.sources.journal import ENTRIES, FEEDS, PRICE_LOG
+from plantledger.sources.journal import ENTRIES, FEEDS, PRICE_LOG, Backlog
 from tests.datasets import messy_tables
-from tests.support import assert_same_rows, change, day, price, rows_of, sql_rows, write_dataset
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    change,
+    day,
+    price,
+    rows_of,
+    sql_rows,
+    write_dataset,
+)
 
 JOBS = catalogue()
 
@@ -22,7 +34,6 @@ JOBS = catalogue()
         ("apply_roster_changes", FEEDS[1:2]),
     ],
 )
-@pytest.mark.usefixtures("partitioned")
 def test_a_feed_in_two_parts_costs_the_same_as_in_one(spark, tmp_path, target, name, feeds):
     tables, options = messy_tables(seed=3), {"runs": 1} if feeds == FEEDS else {}
     early = {feed: tables[feed][::2] for feed in FEEDS}
@@ -57,3 +68,58 @@ def test_no_job_in_a_chain_applies_a_feed_again(spark, plant):
     assert run("stream_shift_cost", "cost") == [at_old_price]
     assert run("price_change_audit", "message") == run("stream_price_audit", "message") == audit
     assert ("leg", 99) in rows_of(Dataset.open(spark, source)["ingredients"])
+
+
+@pytest.mark.parametrize(
+    ("name", "reposted"),
+    [
+        ("apply_production_changes", [2, 4]),
+        ("refresh_shift_costs", [2, 4, 6]),
+        ("apply_costed_changes", [2, 4, 6]),
+    ],
+)
+def test_late_changes_repost_only_what_they_reach(
+    spark, plant, target, monkeypatch, name, reposted
+):
+    def made(seq, department, recipe):
+        return change(seq, "I", new=(day(9), department, recipe, "1"))
+
+    def run(**feeds):
+        lines = [(recipe, "oats", "1") for recipe in "abc"] + [("d", "leg", "1")]
+        source = plant(
+            shifts=[(day(9), department, None) for department in (1, 2, 3)],
+            recipes=[(recipe,) for recipe in "abcd"],
+            ingredients_in_recipes=lines,
+            **feeds,
+        )
+        JOBS[name](spark, source, target, **({"runs": 1} if name.startswith("refresh") else {}))
+
+    def noting(entries):
+        posted.extend(row.seq for row in entries.collect())
+        return post(entries)
+
+    on_time = [made(1, 1, "a"), made(4, 1, "b"), made(5, 2, "a"), made(6, 3, "d")]
+    run(production_changes=on_time)
+    post, posted = ledger.post_undoably, []
+    monkeypatch.setattr(ledger, "post_undoably", noting)
+    run(production_changes=[*on_time, made(2, 1, "c")], price_changes=[price(3, "leg", "20")])
+    assert sorted(posted) == reposted
+    costs = [Decimal("0.75"), Decimal("2.25"), 20 if 6 in reposted else 14]
+    assert rows_of(Dataset.open(spark, target)["shifts"], "cost") == [(cost,) for cost in costs]
+
+
+def test_a_feed_file_that_is_worked_off_is_not_read_again(spark, tmp_path):
+    feed, prices = tmp_path / "price_changes.parquet", [price(5, "leg", "1"), price(2, "leg", "2")]
+    feed.mkdir()
+    pq.write_table(arrow_table("price_changes", prices[:1]), feed / "first")
+    data = Dataset.open(spark, str(tmp_path))
+    due = Backlog.of(data, data, ["price_changes"])
+    state = data.write(**due.record()).publish(due.marks())
+
+    # The first file is corrupted for the test, but keeps its size and its time.
+    found = (feed / "first").stat()
+    (feed / "first").write_bytes(b"x" * found.st_size)
+    os.utime(feed / "first", ns=(found.st_atime_ns, found.st_mtime_ns))
+    pq.write_table(arrow_table("price_changes", prices), feed / "second")
+    due = Backlog.of(state, state, ["price_changes"])
+    assert rows_of(due.changes["price_changes"], "seq") == [(2,)]

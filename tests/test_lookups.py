@@ -1,4 +1,4 @@
-"""Lookups use a sorted copy while it is current, and never after."""
+"""Lookups use sorted copies, which follow every write and are never read while stale."""
 
 from decimal import Decimal
 from urllib.parse import urlparse
@@ -6,10 +6,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from plantledger.plans.reports import production, staffing
+from plantledger.plans.reports.lookups import indexed_lookups
+from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.loading import clustered_write
 from plantledger.plans.writes.merges import merge_production_changes
 from plantledger.sources.dataset import Dataset
-from tests.support import change, day, rows_of
+from tests.support import change, day, request_log, rows_of
 
 
 def rows_to_read(result, column, value):
@@ -37,7 +39,7 @@ def test_the_same_rows_come_from_less_data(spark, sample, setting, target):
         assert rows_to_read(indexed, column, value) < rows_to_read(plain, column, value) / 2
 
 
-def test_a_copy_follows_a_merge_and_is_dropped_after_any_other_change(spark, plant, target):
+def test_a_copy_follows_every_write_and_is_never_used_while_stale(spark, plant, target):
     def found():
         result = production.production_by_amount(spark, target)
         from_copy = any("production_by_amount" in name for name in result.inputFiles())
@@ -54,4 +56,50 @@ def test_a_copy_follows_a_merge_and_is_dropped_after_any_other_change(spark, pla
     assert found() == ([("pie",), ("roll",)], True)
     state = Dataset.open(spark, target)
     state.write(production=state["production"].where("recipe = 'roll'")).publish()
-    assert found() == ([("roll",)], False)
+    assert found() == ([("roll",)], True)
+
+
+def test_appended_rows_are_a_further_sorted_run_of_the_copy(spark, plant, target):
+    hire = ("I", "employees", {"name": "Tam", "surname": "Ash"})
+    source = plant(write_requests=request_log([hire]))
+    clustered_write(spark, source, target)
+    before = Dataset.open(spark, target).tables["employees_by_name"].paths
+    validated_insert(spark, source, target)
+    assert set(before) < set(Dataset.open(spark, target).tables["employees_by_name"].paths)
+    found = staffing.surname_counts(spark, target, "Tam")
+    assert rows_of(found) == [("Ash", 1), ("Reed", 1)]
+    assert all("employees_by_name" in name for name in found.inputFiles())
+
+
+def test_a_bloom_filter_skips_row_groups_whose_range_allows_an_absent_key(spark, plant, setting):
+    source = plant(employees=[(n, f"Orla {2 * n:05d}", "Finch", None) for n in range(5000)])
+    clustered_write(spark, source, source)
+
+    def rows_scanned(name):
+        employees = Dataset.open(spark, source).for_lookup("employees_by_name")
+        found = employees.where(f"name = '{name}'")
+        found.collect()
+        assert rows_to_read(found, "name", name) > 0
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned("Orla 04243") == 0 < rows_scanned("Orla 04242")
+    setting("parquet.filter.bloom.enabled", False)
+    assert rows_scanned("Orla 04243") > 0
+
+
+def test_indexed_lookups_by_hand_and_again(spark, plant, target):
+    trial, ham = (day(1), 1, "pudding", "1.00"), (day(2), 1, "smoked ham", "1.10")
+    source = plant(
+        production=[trial],
+        production_changes=[change(1, "D", trial), change(2, "I", new=ham)],
+    )
+    nothing = (None,) * 5
+    for _ in range(2):
+        assert rows_of(indexed_lookups(spark, source, target, "Tam", recipe="smoked ham")) == [
+            ("after", "by_name", "Reed", 1, *nothing),
+            ("after", "by_recipe", None, None, *ham[:3], Decimal("1.10"), "leg"),
+            ("after", "by_recipe", None, None, *ham[:3], Decimal("1.10"), "pepper"),
+            ("before", "by_amount", None, None, *trial[:3], 1, None),
+            ("before", "by_name", "Reed", 1, *nothing),
+        ]

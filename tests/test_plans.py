@@ -11,18 +11,6 @@ from plantledger.plans.reports import production, staffing
 from tests.support import rows_of
 
 
-@pytest.fixture
-def final_plan(capsys, setting):
-    setting("spark.sql.maxMetadataStringLength", 1000)
-
-    def explain(frame):
-        frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
-
-    return explain
-
-
 def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, setting, final_plan):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)

@@ -2,8 +2,8 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +20,7 @@ from tests.support import (
     day,
     price,
     rows_of,
+    spoilt,
     stop_at_publication,
 )
 
@@ -38,7 +39,6 @@ STREAMS = [name for name in catalogue() if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-@pytest.mark.usefixtures("partitioned")
 def test_a_stream_resumes_without_losing_or_repeating_a_change(
     spark, messy, tmp_path, target, name
 ):
@@ -100,7 +100,6 @@ def test_a_polling_stream_picks_up_a_late_delivery(spark, tmp_path, target, is_o
     ]
 
 
-@pytest.mark.usefixtures("partitioned")
 def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, plant, target):
     job, feed = catalogue()["stream_shift_headcount"], [change(1, "I", new=(1, day(3), 1))]
     job(spark, plant(roster_changes=feed), target)
@@ -109,17 +108,34 @@ def test_a_batch_of_one_day_reads_and_rewrites_only_that_day(spark, plant, targe
         tables = Dataset.open(spark, target).tables
         return {path for name in ("workers_on_shifts", "headcounts") for path in tables[name].paths}
 
-    # The files of the other days are spoilt for the test, so that reading one would fail.
     before = partitions()
     other_days = {path for path in before if not path.endswith(str(day(2)))}
-    files = [file for path in other_days for file in Path(urlparse(path).path).glob("*.parquet")]
-    contents = {file: file.read_bytes() for file in files}
-    for file in files:
-        file.write_bytes(b"spoilt")
-    job(spark, plant(roster_changes=[*feed, change(2, "I", new=(2, day(2), 1))]), target)
-    for file, content in contents.items():
-        file.write_bytes(content)
+    with spoilt(other_days):
+        job(spark, plant(roster_changes=[*feed, change(2, "I", new=(2, day(2), 1))]), target)
 
     assert len(before) == 6 and before & partitions() == other_days
     counts = rows_of(Dataset.open(spark, target)["headcounts"])
     assert counts == [(day(1), 1, 2), (day(2), 1, 2), (day(3), 1, 1)]
+
+
+def test_daily_bookings_by_hand(spark, plant):
+    ham, more_ham = (day(1), 1, "smoked ham", "10"), (day(1), 2, "smoked ham", "12.50")
+    feed = [change(1, "I", new=ham), change(2, "U", ham, more_ham), change(3, "X", ham, ham)]
+    bookings = catalogue()["stream_daily_bookings"](
+        spark, plant(production_changes=feed * 2), batches=2
+    )
+    assert rows_of(bookings) == [
+        (day(10), 1, 1, 1, 10, 10, 0),
+        (day(10), 2, 1, 0, Decimal("12.50"), 0, Decimal("12.50")),
+    ]
+
+
+def test_a_late_price_recosts_only_the_output_after_it_by_hand(spark, plant, target):
+    job = catalogue()["stream_priced_shift_cost"]
+    output = [change(seq, "I", new=(day(seq), 1, "smoked ham", "10")) for seq in (1, 3)]
+    costs = job(spark, plant(production_changes=output), target, batches=1)
+    assert rows_of(costs, "cost") == [(Decimal("401.85"),), (Decimal("924.28"),)]
+    # With the leg at 20, ham costs 43 / 2.05 = 20.98 a kilo rather than 15.12.
+    late = plant(production_changes=output, price_changes=[price(2, "leg", "20")])
+    costs = job(spark, late, target, batches=1)
+    assert rows_of(costs) == [(day(1), 1, Decimal("924.28")), (day(3), 1, Decimal("460.45"))]

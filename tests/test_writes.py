@@ -160,11 +160,11 @@ def test_deletes_apply_together_or_not_at_all(spark, plant):
     assert rows_of(Dataset.open(spark, source)["refused_deletes"]) == [(3, "recipes", 3)]
 
 
-def test_merging_again_or_as_a_patch_gives_the_same_table(spark, messy, target):
+def test_merging_again_or_by_day_gives_the_same_table(spark, messy, target):
     for merge in (merges.merge_production_changes, merges.merge_roster_changes):
         merged = rows_of(merge(spark, messy, target))
         assert rows_of(merge(spark, target, target)) == merged
-        assert rows_of(merge(spark, messy, target, patch=True)) == merged
+        assert rows_of(merge(spark, messy, target, by_day=True)) == merged
 
 
 def test_a_merge_quarantines_each_flawed_change_once(spark, tmp_path, target):
