@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,17 +84,61 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls and estimated distinct values. Only small sketches are shuffled."""
 
     def statistics(table: str, column: str) -> Column:
-        # The sketch skips empty text and takes neither dates nor decimals, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(column)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.hll_sketch_estimate(_sketch(column)).alias("distinct_estimate"),
         )
 
     return union_all(
         rows.agg(F.array(*[statistics(name, column) for column in rows.columns]).alias("columns"))
         for name, rows in tables.items()
     ).select(F.inline("columns"))
+
+
+def column_sketches(rows: DataFrame, day: str | None) -> DataFrame:
+    """Per ``day`` and ``column_name``: rows, nulls, and a ``sketch`` of the distinct values.
+
+    ``day`` names a date column. Without one, all rows are of the day null.
+    """
+
+    def summary(column: str) -> Column:
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            _sketch(column).alias("sketch"),
+        )
+
+    days = rows.groupBy((F.col(day) if day else F.lit(None).cast("date")).alias("day"))
+    summaries = days.agg(F.array(*map(summary, rows.columns)).alias("columns"))
+    return summaries.select("day", F.inline("columns"))
+
+
+def merged_sketches(sketches: DataFrame, *by: str) -> DataFrame:
+    """One of ``column_sketches`` for each column, and each value of the columns ``by``."""
+    return sketches.groupBy(*by, "column_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_count").alias("null_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+
+
+def sketched_profile(sketches: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """``estimated_profile`` of one table, from its ``column_sketches`` alone."""
+    one_row = sketches.sparkSession.range(0, 1, numPartitions=1)
+    every_column = one_row.select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return merged_sketches(union_all([sketches, every_column])).select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        F.zeroifnull("row_count").alias("row_count"),
+        F.zeroifnull("null_count").alias("null_count"),
+        F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
+    )
+
+
+def _sketch(column: str) -> Column:
+    # A sketch skips empty text and takes neither dates nor decimals, so it is fed hashes.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
