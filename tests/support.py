@@ -98,8 +98,8 @@ def spoilt(folders: Iterable[str]) -> Iterator[None]:
     """Corrupt the Parquet files in the folders during the block, so that reading one fails."""
     files = [file for folder in folders for file in Path(urlparse(folder).path).glob("*.parquet")]
     contents = {file: file.read_bytes() for file in files}
-    for file in files:
-        file.write_bytes(b"spoilt for the test")
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     try:
         yield
     finally:
