@@ -1,174 +1,256 @@
 """Finding benchmark items in training texts by spaced seeds, even with some words replaced.
 
 Both sides are hashed under fixed masks that ignore some word positions (Ma, Tromp and Li,
-"PatternHunter", 2002). Where hashes meet, the item is laid along the text and compared word by
-word. The benchmark is joined in blocks of bounded size, each held by every task, so no training
-text and none of its hashes is ever shuffled.
+"PatternHunter", 2002), and the hashes, or *seeds*, are joined. At each hit the item is laid along
+the text and compared word by word.
+
+The corpus is hashed once, whatever the size of the benchmark. A Bloom filter of the benchmark's
+seeds, of bounded size, turns nearly all of a text's seeds away. Only the others reach the join,
+each with the *piece* of 64 words that it is in or next to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.llm.arrays import GOLDEN, chunks, ranges, run_offsets
+from plantledger.llm.arrays import GOLDEN, chunks, list_array, mix, owners, ranges, run_offsets
 from plantledger.llm.tables import (
+    attach,
     broadcast_model,
     bytes_of,
     keyed_bytes,
     map_batches,
     with_findings,
 )
-from plantledger.llm.words import Words, runs_of
-from plantledger.operators.joins import union_all
+from plantledger.llm.words import Words, is_unspaced, runs_of
+from plantledger.operators.joins import lookup, tiled_join
 from plantledger.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # An overlap is this many consecutive words of an item, or all of a shorter one, with at most
-# ``allowed_substitutions`` of them replaced. Still shorter items are everyday phrases, not
-# evidence.
-OVERLAP_WORDS, MIN_ITEM_WORDS = 15, 8
+# ``allowed_substitutions`` of them replaced.
+OVERLAP_WORDS = 15
 
 # Words are hashed at the ones. However the substitutions fall, one of the masks fits between them.
+# An item that is shorter than all of them is hashed whole.
 MASKS = ("1110111", "110011011", "11010000111")
 
-_FILTER_BITS = 24
-_HITS_PER_STEP = 1 << 20
-_OVERLAP = ["item_id", "start", "end", "matched_words", "item_words"]
+# A piece has a margin on either side, which holds the rest of any overlap that reaches into it.
+_PIECE_WORDS, _MARGIN = 64, OVERLAP_WORDS - 1
+_SPAN = _PIECE_WORDS + 2 * _MARGIN
+_WORD = np.dtype(np.uint32)
+
+# The filter has a power of two of 64-bit words: from 512 KB to 32 MB.
+_FILTER_POWERS = 16, 22
+
+_SEEDS = "seeds array<struct<seed long, place long>>"
+_ITEMS = f"item long, item_words long, theirs binary, {_SEEDS}"
+_DOCUMENT = "document struct<high long, low long>"
+_PIECES = f"{_DOCUMENT}, piece long, ours binary, bounds binary, {_SEEDS}"
+_MATCHES = f"{_DOCUMENT}, item long, shift long, start int, end int, matched_words long"
 
 
-def allowed_substitutions(window: int) -> int:
+def allowed_substitutions(window: np.ndarray | int) -> np.ndarray | int:
     """How many words of an overlap may differ: 3 of 15, 2 of 12 or more, 1 of 9 or more."""
-    return (window - 6) // 3
+    return np.maximum(window - 6, 0) // 3
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20
-) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_item_words: int = 1) -> DataFrame:
     """``doc_id``, ``contaminated`` and the ``overlaps`` with the benchmark, for each row.
 
-    The benchmark has ``item_id`` and ``text``, and is joined about ``block_bytes`` at a time. Words
-    are runs of letters and digits in lower case. For each item in a text, the overlap with the most
-    ``matched_words`` is listed, the first one on a tie, with its ``start`` and ``end`` in code
-    points. Null and empty texts match nothing. Repeated rows get the same result, repeated items
-    count once, and ids may be null.
+    The benchmark has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
+    or single characters in scripts that are written without spaces. An item of up to 8 words has to
+    match exactly. Items under ``min_item_words``, by default only those without a word, are skipped
+    with a warning that counts them.
+
+    For each item in a text, the overlap with the most ``matched_words`` is listed, the first one on
+    a tie, with its ``start`` and ``end`` in code points. Null and empty texts match nothing.
+    Repeated rows get the same result, repeated items count once, and ids may be null. A text needs
+    about 50 times its size in memory while it is hashed.
     """
     overlaps = F.coalesce("overlaps", F.array()).alias("overlaps")
-    rows = with_findings(docs.select("doc_id", "text"), _overlaps(docs, benchmark, block_bytes))
+    rows = with_findings(docs.select("doc_id", "text"), _overlaps(docs, benchmark, min_item_words))
     return rows.select("row.doc_id", (F.size(overlaps) > 0).alias("contaminated"), overlaps)
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 << 20
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int = 1) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
-    found = _overlaps(docs, benchmark, block_bytes).select("document")
+    found = _overlaps(docs, benchmark, min_item_words).select("document")
     return with_findings(docs, found, "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> DataFrame:
-    items = benchmark.select("item_id", bytes_of().alias("text")).distinct()
-    blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+def _overlaps(docs: DataFrame, benchmark: DataFrame, min_item_words: int) -> DataFrame:
+    named = benchmark.select("item_id", bytes_of().alias("text")).distinct()
+    named = named.withColumn("item", F.xxhash64("item_id", "text"))
     with scratch_scope() as lasting:
-        found = union_all(_search(docs, items.where(block == number)) for number in range(blocks))
-        overlaps = F.sort_array(F.collect_set(F.struct(*_OVERLAP)))
+        hashed = map_batches(named.select("item", "text"), _hash_items, _ITEMS)
+        items = materialize(hashed.join(named.drop("text"), "item"))
+        is_sought = F.col("item_words") >= max(min_item_words, 1)
+        if skipped := items.where(~is_sought).count():
+            log.warning("%d benchmark items have too few words and are not looked for", skipped)
+        items = items.where(is_sought)
+
+        matches = _matches(_pieces_with_likely_seeds(docs, items), items)
+        aligned = matches.groupBy("document", "item", "shift").agg(
+            F.min("start").cast("long").alias("start"),
+            F.max("end").cast("long").alias("end"),
+            F.sum("matched_words").alias("matched_words"),
+        )
+        best = F.expr("min_by(struct(start, end, matched_words), struct(-matched_words, shift))")
+        found = aligned.groupBy("document", "item").agg(best.alias("best"))
+        found = lookup(found, items.select("item", "item_id", "item_words"), ["item"], "inner")
+        overlaps = F.sort_array(F.collect_set(F.struct("item_id", "best.*", "item_words")))
         return lasting(found.groupBy("document").agg(overlaps.alias("overlaps")))
 
 
-def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
-    table = items.toArrow()
-    index = _SeedIndex(table["item_id"].combine_chunks(), table["text"].combine_chunks())
-    shared = broadcast_model(docs.sparkSession, index)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            if found := shared.value.overlaps(runs_of(chunk["text"], str.isalnum)):
-                rows, numbers, *measures = np.array(found, np.int64).T
-                keys = chunk["document"].take(rows), shared.value.item_ids.take(numbers)
-                yield pa.record_batch([*keys, *measures], ["document", *_OVERLAP])
-
-    id_type = items.schema["item_id"].dataType.simpleString()
-    measures = ", ".join(f"{name} long" for name in _OVERLAP[1:])
-    schema = f"document struct<high long, low long>, item_id {id_type}, {measures}"
-    found = materialize(map_batches(keyed_bytes(docs), search, schema))
-    shared.unpersist()
-    return found
-
-
-class _SeedIndex:
-    """The words of some benchmark items, and the places of their seeds in seed order."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array) -> None:
-        words = runs_of(texts, str.isalnum)
-        self.item_ids, self._words, self._offsets = item_ids, words.hashes, words.offsets
+def _pieces_with_likely_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The one pass over the corpus: its distinct pieces that have seeds which pass the filter."""
+    short = F.when(F.col("item_words") < min(map(len, MASKS)), F.col("item_words"))
+    seed_count, short_lengths = items.agg(F.sum(F.size("seeds")), F.collect_set(short)).first()
+    power = int(np.clip((seed_count or 0).bit_length(), *_FILTER_POWERS))
+    seeds = items.select(F.explode("seeds.seed").alias("seed"))
+    marked = map_batches(seeds, partial(_mark_filter, power), "slot long, bits long")
+    used = marked.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    seed_filter = np.zeros(1 << power, np.int64)
+    seed_filter[used["slot"].to_numpy()] = used["bits"].to_numpy()
+
+    masks = [*MASKS, *("1" * length for length in short_lengths)]
+    cut = partial(_cut_pieces, masks, power, broadcast_model(docs.sparkSession, seed_filter))
+    pieces = map_batches(keyed_bytes(docs), cut, _PIECES)
+    return materialize(pieces.dropDuplicates(["document", "piece"]))
+
+
+def _matches(pieces: DataFrame, items: DataFrame) -> DataFrame:
+    """Per piece, ``item`` and the ``shift`` at which it would start: the words that it matches."""
+    ours = pieces.select("document", "piece", F.inline("seeds"))
+    theirs = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
+    hits = tiled_join(ours, theirs, ["seed"])
+    alignments = hits.selectExpr("document", "piece", "item", "place - item_place AS shift")
+    placed = lookup(alignments.distinct(), pieces.drop("seeds"), ["document", "piece"], "inner")
+    first = _SPAN + F.col("piece") * _PIECE_WORDS - _MARGIN - F.col("shift")
+    facing = F.substring("theirs", (first * _WORD.itemsize + 1).cast("int"), _SPAN * _WORD.itemsize)
+    laid = attach(placed, items.select("item", "item_words", "theirs"), ["item"], "inner")
+    return map_batches(laid.withColumn("theirs", facing), _verify, _MATCHES)
+
+
+def _hash_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's seeds, and its words between two spans of blanks."""
+    shortest = min(map(len, MASKS))
+    for chunk in chunks(batches):
+        words, found = _words_of(chunk), []
         lengths = np.diff(words.offsets)
-        seeds, places = [], []
-        for mask in MASKS:
-            counts = np.maximum(lengths - len(mask) + 1, 0) * (lengths >= MIN_ITEM_WORDS)
-            places.append(ranges(words.offsets[:-1], counts))
-            seeds.append(_seeds(words.hashes, mask)[places[-1]])
-        order = np.argsort(np.concatenate(seeds))
-        self._seeds, self._places = np.concatenate(seeds)[order], np.concatenate(places)[order]
-        # Nearly all of a text's seeds are turned away by one bit, before any search.
-        is_used = np.zeros(1 << _FILTER_BITS, bool)
-        is_used[_filter_slots(self._seeds)] = True
-        self._filter = np.packbits(is_used, bitorder="little")
-
-    def overlaps(self, words: Words) -> list[tuple[int, ...]]:
-        """The text's number, the item's number and the measures of each verified overlap."""
-        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        for row, item, shift in self._alignments(words):
-            *_, matched, length = best.get((row, item), (0, 1))
-            overlap = self._verified(words, row, item, shift) if matched < length else None
-            if overlap and overlap[2] > matched:
-                best[row, item] = overlap
-        return [(*key, *overlap) for key, overlap in best.items()]
-
-    def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the word at which the item would start, for all hits, in order."""
-        found = []
-        for ours, theirs in (hits for mask in MASKS for hits in self._hits(words, mask)):
-            items = np.searchsorted(self._offsets, theirs, "right") - 1
-            shifts = ours - theirs + self._offsets[items]
-            hits = pd.DataFrame({"row": words.texts_of(ours), "item": items, "shift": shifts})
-            found.append(hits.drop_duplicates())
-        if found:
-            distinct = pd.concat(found).drop_duplicates().sort_values("shift")
-            yield from distinct.itertuples(index=False, name=None)
-
-    def _hits(self, words: Words, mask: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places in the texts and in the items that have the same seed, some at a time."""
-        seeds = _seeds(words.hashes, mask)
-        slots = _filter_slots(seeds)
-        places = np.flatnonzero((self._filter[slots >> 3] >> (slots & 7)) & 1)
-        firsts = np.searchsorted(self._seeds, seeds[places])
-        counts = np.searchsorted(self._seeds, seeds[places], "right") - firsts
-        places, firsts, counts = (column[counts > 0] for column in (places, firsts, counts))
-        for a, b in pairwise(run_offsets(np.cumsum(counts) // _HITS_PER_STEP)):
-            theirs = self._places[ranges(firsts[a:b], counts[a:b])]
-            yield np.repeat(places[a:b], counts[a:b]), theirs
-
-    def _verified(self, words: Words, row: int, item: int, shift: int) -> tuple[int, ...] | None:
-        """Start, end, matched words and item length, if a window has few enough substitutions."""
-        wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
-        first, end = np.clip(words.offsets[row : row + 2] - shift, 0, len(wanted))
-        agrees = np.zeros(len(wanted), np.int64)
-        agrees[first:end] = words.hashes[shift + first : shift + end] == wanted[first:end]
-        window = np.ones(min(len(wanted), OVERLAP_WORDS), np.int64)
-        needed = len(window) - allowed_substitutions(len(window))
-        passes = np.convolve(agrees, window, "valid") >= needed
-        if not passes.any():
-            return None
-        matched = shift + np.flatnonzero(agrees * np.convolve(passes, window))
-        origin = words.origins[row] + 1
-        start, end = words.starts[matched[0]], words.ends[matched[-1]]
-        return start - origin, end - origin, len(matched), len(wanted)
+        for mask in [*MASKS, *("1" * length for length in range(1, shortest))]:
+            fitting = np.maximum(lengths - len(mask) + 1, 0)
+            counts = fitting * (mask in MASKS or lengths == len(mask))
+            places, rows = ranges(words.offsets[:-1], counts), owners(counts)
+            found.append([rows, _seeds(words.hashes, mask)[places], places - words.offsets[rows]])
+        rows, seeds, places = np.hstack(found)
+        own_words = np.split(_short_hashes(words.hashes), words.offsets[1:-1])
+        columns = {
+            "item": chunk["item"],
+            "item_words": lengths,
+            "theirs": [np.pad(own, _SPAN).tobytes() for own in own_words],
+            "seeds": _seed_lists(rows, seeds, places, len(lengths)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _mark_filter(power: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seeds = batch["seed"].to_numpy()
+        yield pa.record_batch({"slot": _filter_slots(seeds, power), "bits": _filter_bits(seeds)})
+
+
+def _cut_pieces(
+    masks: Sequence[str], power: int, seed_filter: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words, passed = _words_of(chunk), []
+        for mask in masks:
+            seeds = _seeds(words.hashes, mask)
+            bits = _filter_bits(seeds)
+            places = np.flatnonzero(seed_filter.value[_filter_slots(seeds, power)] & bits == bits)
+            passed.append([seeds[places], places])
+        seeds, places = np.hstack(passed)
+        if len(seeds):
+            yield _pieces_around(chunk["document"], words, seeds, places)
+
+
+def _pieces_around(
+    documents: pa.Array, words: Words, seeds: np.ndarray, places: np.ndarray
+) -> pa.RecordBatch:
+    """The one or two pieces that have each seed's place within their span."""
+    rows = words.texts_of(places)
+    places, last_places = places - words.offsets[rows], np.diff(words.offsets)[rows] - 1
+    nearby = [np.clip(places + by, 0, last_places) // _PIECE_WORDS for by in (-_MARGIN, _MARGIN)]
+    listed = np.unique(np.hstack([[rows, piece, seeds, places] for piece in nearby]), axis=1)
+    firsts = run_offsets(words.offsets[listed[0]] + listed[1] * _PIECE_WORDS)
+    rows, pieces = listed[:2, firsts[:-1]]
+
+    first, end = words.offsets[rows, None], words.offsets[rows + 1, None]
+    spanned = first + pieces[:, None] * _PIECE_WORDS + np.arange(-_MARGIN, _SPAN - _MARGIN)
+    inside = np.clip(spanned, first, end - 1)
+    ours = _short_hashes(words.hashes[inside]) * (spanned == inside)
+    bounds = np.stack([words.starts[inside], words.ends[inside]], axis=1)
+    bounds = (bounds - words.origins[rows, None, None] - 1).astype(np.int32)
+    columns = {
+        "document": documents.take(rows),
+        "piece": pieces.copy(),
+        "ours": [span.tobytes() for span in ours],
+        "bounds": [span.tobytes() for span in bounds],
+        "seeds": _seed_lists(owners(np.diff(firsts)), *listed[2:], len(rows)),
+    }
+    return pa.record_batch(columns)
+
+
+def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A piece's words that agree with the item, within a window of few enough substitutions."""
+    place = np.arange(_SPAN)
+    for chunk in chunks(batches, "ours"):
+        ours, theirs = (_matrix(chunk[side], _WORD) for side in ("ours", "theirs"))
+        window = np.minimum(chunk["item_words"].to_numpy(), OVERLAP_WORDS)[:, None]
+        agrees, needed = (ours == theirs) & (theirs > 0), window - allowed_substitutions(window)
+        passes = _counts(agrees, place, place + window) >= needed
+        passes &= _counts(theirs > 0, place, place + window) == window
+        matched = agrees & (_counts(passes, place + 1 - window, place + 1) > 0)
+        matched[:, :_MARGIN] = matched[:, -_MARGIN:] = False
+
+        starts, ends = np.split(_matrix(chunk["bounds"], np.int32), 2, axis=1)
+        measures = {
+            "start": starts.min(axis=1, where=matched, initial=np.iinfo(np.int32).max),
+            "end": ends.max(axis=1, where=matched, initial=0),
+            "matched_words": matched.sum(axis=1),
+        }
+        keys = {name: chunk[name] for name in ("document", "item", "shift")}
+        yield pa.record_batch(keys | measures).filter(matched.any(axis=1))
+
+
+def _counts(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each row of flags, how many are set in each of some ranges."""
+    totals, rows = np.pad(flags.cumsum(axis=1), [(0, 0), (1, 0)]), np.arange(len(flags))[:, None]
+    return totals[rows, np.minimum(ends, flags.shape[1])] - totals[rows, np.maximum(starts, 0)]
+
+
+def _matrix(packed: pa.Array, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind).reshape(len(packed), -1)
+
+
+def _words_of(chunk: pa.RecordBatch) -> Words:
+    return runs_of(chunk["text"], str.isalnum, stands_alone=is_unspaced)
+
+
+def _short_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Word hashes for comparing, of which none is 0, the blank beyond a text or an item."""
+    return hashes.astype(_WORD) | 1
 
 
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -178,8 +260,20 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     for place in (place for place, bit in enumerate(mask) if bit == "1"):
         seeds += hashes[place : place + count]
         seeds *= GOLDEN
-    return seeds
+    return seeds.view(np.int64)
+
+
+def _seed_lists(rows: np.ndarray, seeds: np.ndarray, places: np.ndarray, count: int) -> pa.Array:
+    order = np.argsort(rows, kind="stable")
+    pairs = pa.record_batch({"seed": seeds[order], "place": places[order]}).to_struct_array()
+    return list_array(pairs, np.searchsorted(rows[order], np.arange(count + 1)))
+
+
+def _filter_slots(seeds: np.ndarray, power: int) -> np.ndarray:
+    return (seeds.view(np.uint64) >> (64 - power)).view(np.int64)
 
 
-def _filter_slots(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> (64 - _FILTER_BITS)).view(np.int64)
+def _filter_bits(seeds: np.ndarray) -> np.ndarray:
+    """Four bits of a word for each seed."""
+    mixed, one = mix(seeds.view(np.uint64)), np.uint64(1)
+    return reduce(np.bitwise_or, (one << (mixed >> 6 * n & 63) for n in range(4))).view(np.int64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ from plantledger.llm.arrays import SpanHasher, offsets_of, run_offsets, true_run
 
 NEWLINE, SPACE = ord("\n"), ord(" ")
 
+# How the Unicode names of the characters begin, in scripts that are written without spaces.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 # Some very regular strings of a thousand symbols or more collide under any polynomial hash.
 _LONGEST_POLYNOMIAL = 256
 
@@ -77,20 +81,35 @@ def blank_separated(texts: pa.Array, fold_case: bool = True) -> Words:
     return Words.at(symbols, origins, *true_runs(~is_blank(symbols)))
 
 
-def runs_of(texts: pa.Array, belongs: Callable[[str], bool]) -> Words:
+def is_unspaced(character: str) -> bool:
+    """Whether a character is of a script that puts no spaces between its words."""
+    return unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+
+
+def runs_of(
+    texts: pa.Array,
+    belongs: Callable[[str], bool],
+    stands_alone: Callable[[str], bool] = lambda character: False,
+) -> Words:
     """The runs of the characters that belong in words, as code points in lower case.
 
-    All other symbols become spaces, and every word has a space on either side. Null has no words.
+    All other symbols become spaces, and every run has a space on either side. A character that
+    ``stands_alone`` is a word of its own. Null has no words.
     """
     decoded = [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()]
     codes = code_points(" ".join(["", *decoded, ""]))
     counts = np.bincount(codes)
-    folded = np.full(len(counts), SPACE, np.uint32)
+    folded, is_single = np.full(len(counts), SPACE, np.uint32), np.zeros(len(counts), bool)
     for character in filter(belongs, map(chr, np.flatnonzero(counts))):
         folded[ord(character)] = ord(character.lower()[0])
+        is_single[ord(character)] = stands_alone(character)
     symbols = folded.take(codes)
     origins = offsets_of([len(text) + 1 for text in decoded])
-    return Words.at(symbols, origins, *true_runs(symbols != SPACE))
+    if not is_single.any():
+        return Words.at(symbols, origins, *true_runs(symbols != SPACE))
+    singles = np.flatnonzero(is_single.take(codes))
+    starts, ends = true_runs((symbols != SPACE) & ~is_single.take(codes))
+    return Words.at(symbols, origins, np.union1d(starts, singles), np.union1d(ends, singles + 1))
 
 
 def code_points(text: str) -> np.ndarray:

@@ -6,7 +6,6 @@ import pytest
 
 from plantledger.llm.decontamination import (
     MASKS,
-    MIN_ITEM_WORDS,
     OVERLAP_WORDS,
     allowed_substitutions,
     drop_contaminated,
@@ -24,7 +23,7 @@ def benchmark(spark, items):
 def naive_overlap(text, item):
     ours, theirs = (re.findall(r"[^\W_]+", side.lower()) for side in (text, item))
     window, padded = min(len(theirs), OVERLAP_WORDS), [None] * 3 + ours + [None] * 3
-    return len(theirs) >= MIN_ITEM_WORDS and any(
+    return bool(theirs) and any(
         sum(
             a != b for a, b in zip(padded[i : i + window], theirs[j:])
         ) <= allowed_substitutions(window)
@@ -33,26 +32,27 @@ def naive_overlap(text, item):
     )
 
 
-@pytest.mark.parametrize("window", range(MIN_ITEM_WORDS, OVERLAP_WORDS + 1))
+@pytest.mark.parametrize("window", range(7, OVERLAP_WORDS + 1))
 def test_some_mask_fits_between_any_allowed_substitutions(window):
     placed = [int(mask, 2) << shift for mask in MASKS for shift in range(window - len(mask) + 1)]
     for places in combinations(range(window), allowed_substitutions(window)):
         assert any(not mask & sum(1 << place for place in places) for mask in placed)
 
 
-def test_it_equals_trying_every_alignment_in_several_blocks(spark):
+def test_it_equals_trying_every_alignment(spark):
     draw = random.Random(1)
-    items = [prose(("item", n), size, "south") for n, size in enumerate([7, 8, 9, 12, 15, 20, 30])]
+    sizes = [7, 8, 9, 12, 15, 20, 30, 6]
+    items = [prose(("item", n), size, "south") for n, size in enumerate(sizes)]
 
     def text(n):
         item = draw.choice(items)
         places = draw.sample(range(len(item.split())), draw.randint(0, 6))
-        return " ".join([prose(n, n % 5), *edited(item, places).split()[n % 3 :], prose(-n, n % 7)])
+        quoted = edited(item, places).split()[n % 3 :]
+        return " ".join([prose(n, n % 70), *quoted, prose(-n, n % 7)])
 
     texts = [text(n) for n in range(200)]
-    found = find_contamination(
-        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), 400
-    )
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
     expected = [[i for i, item in enumerate(items) if naive_overlap(text, item)] for text in texts]
     assert [[o.item_id for o in row.overlaps] for row in sorted(found.collect())] == expected
     assert 30 < sum(map(bool, expected)) < 170
@@ -73,6 +73,25 @@ def test_places_and_odd_rows(spark):
     assert set(by_id(kept)) == {None, 9000, 9001, 9002, 9004}
 
 
+def test_short_unspaced_and_long_items(spark, caplog):
+    question, long_item = "Which river runs through the old town?", prose("long item", 300, "south")
+    sum_in_chinese = "小明有5个苹果，又买了3个，现在一共有多少个苹果？"
+    items = benchmark(spark, enumerate([question, sum_in_chinese, "Seven eighths", long_item]))
+    texts = [
+        f"{prose(0, 62)} {question} {prose(1, 9)}",
+        f"今天的作业是{sum_in_chinese.replace('5', '6')}请回答",
+        "It is seven eighths full.",
+        f"{prose(3, 40)} {edited(long_item, [100, 200])}",
+        f"{question.replace('old', 'new')} Seven ninths. 今天的作业是",
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = sorted(find_contamination(docs, items).collect())
+    matched = [[(o.item_id, o.matched_words, o.item_words) for o in row.overlaps] for row in found]
+    assert matched == [[(0, 7, 7)], [(1, 21, 22)], [(2, 2, 2)], [(3, 298, 300)], []]
+    assert set(by_id(drop_contaminated(docs, items, min_item_words=3))) == {2, 4}
+    assert "1 benchmark items have too few words" in caplog.text
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).isEmpty()
     docs = documents(spark, [(1, prose(1, 20))])
