@@ -3,32 +3,38 @@
 A word that the model knows scores by its log frequency in each language. Any other word scores by
 the mean over its longest n-grams that the model knows. A text goes to the language with the best
 mean over all its words (Jauhiainen, Linden and Jauhiainen, "HeLI", 2016).
+
+The model has every word and n-gram that is more frequent than an unseen one is taken to be. The
+most frequent ones are broadcast. If there are more than fit, each text gets the rest of its own by
+a join, with the same result.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from plantledger.llm.arrays import (
-    SpanHasher,
-    chunks,
-    list_sums,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
+from pyspark.sql.types import StructType
+
+from plantledger.llm.arrays import chunks, list_sums, offsets_of, owners, ranges, run_offsets
+from plantledger.llm.tables import (
+    broadcast_model,
+    bytes_of,
+    keyed_bytes,
+    map_batches,
+    with_findings,
 )
-from plantledger.llm.tables import broadcast_model, bytes_of, map_batches
 from plantledger.llm.words import Words, code_points, runs_of
+from plantledger.operators.joins import lookup
 from plantledger.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -36,100 +42,135 @@ UNDETERMINED = "und"
 # What a language is taken to score for a feature that only others have, as a decimal logarithm.
 UNSEEN_LOG_FREQUENCY = -7.0
 
+# A feature's level is 0 for a word, and n for an n-gram.
 _WORDS = 0
-_LONGEST_WORD = 64
 _COUNTS_PER_TASK = 300_000
-_FREQUENCY_STEPS_PER_DOUBLING = 16
+_STEPS_PER_GAIN = 64
+
+_ENTRIES = "key long, language int, gain float"
+_VERDICTS = "lang_pred string, score double, familiarity double, n_words long"
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """For each word, or each n-gram of one length, how far above unseen it is in its languages."""
+    """For the key of each word or n-gram, in order: how far above unseen it is in its languages."""
 
-    hashes: pd.Index
+    keys: np.ndarray
     offsets: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
 
     @classmethod
-    def of(cls, entries: pd.DataFrame) -> FeatureTable:
-        """The table for rows of ``feature``, ``language`` (a number) and ``gain``."""
-        bounds = offsets_of([len(feature) for feature in entries.feature])
-        hashes = SpanHasher(code_points("".join(entries.feature))).spans(bounds[:-1], bounds[1:])
-        order = np.argsort(hashes)
-        offsets = run_offsets(hashes[order])
-        index = pd.Index(hashes[order[offsets[:-1]]])
-        return cls(index, offsets, entries.language.values[order], entries.gain.values[order])
-
-    def mean_gains(self, hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-        """Per word and language, the mean over the known ones of its ``counts`` features."""
-        found = self.hashes.get_indexer(hashes)
-        word, found = owners(counts)[found >= 0], found[found >= 0]
-        spread = self.offsets[found + 1] - self.offsets[found]
-        entries = ranges(self.offsets[found], spread)
-        cells = np.repeat(word, spread) * width + self.languages[entries]
-        sums = np.bincount(cells, self.gains[entries], len(counts) * width).reshape(-1, width)
-        return sums / np.maximum(np.bincount(word, minlength=len(counts)), 1)[:, None]
+    def of(cls, keys: pa.Array, languages: pa.Array, gains: pa.Array) -> FeatureTable:
+        """The table for these entries, of which repeated ones count once."""
+        keys, languages, gains = (column.to_numpy() for column in (keys, languages, gains))
+        order = np.lexsort([languages, keys])
+        order = order[np.union1d(run_offsets(keys[order]), run_offsets(languages[order]))[:-1]]
+        offsets = run_offsets(keys[order]).astype(np.int32)
+        return cls(keys[order[offsets[:-1]]], offsets, languages[order], gains[order])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those of the keys that the table has, and their places in the table."""
+        order = np.argsort(keys)
+        places = np.searchsorted(self.keys, keys[order])
+        order, places = order[places < len(self.keys)], places[places < len(self.keys)]
+        is_known = self.keys[places] == keys[order]
+        return order[is_known], places[is_known]
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The languages in name order, and their tables: of words at 0, and of n-grams at n."""
+class Scorer:
+    """The languages in name order, and their ``frequent`` features, which every task holds."""
 
     languages: list[str]
-    tables: list[FeatureTable]
+    longest_gram: int
+    frequent: FeatureTable
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The language of each text, its score, and the text's number of words."""
+    def verdicts(self, texts: pa.Array, rare: FeatureTable | None) -> dict[str, np.ndarray]:
+        """Each text's language with its score, how familiar the text is, and its words."""
         words = runs_of(texts, str.isalpha)
-        counts = np.diff(words.offsets)
-        if not self.languages:
-            return np.full(len(counts), UNDETERMINED), np.zeros(len(counts)), counts
-        kinds, distinct = pd.factorize(words.hashes)
-        examples = np.empty(len(distinct), np.int64)
-        examples[kinds] = np.arange(len(kinds))
-        gains = self._gains(words, examples)
-        odds = 10.0**gains
-        shares = odds / odds.sum(axis=1, keepdims=True) * gains.any(axis=1, keepdims=True)
-
-        best = list_sums(gains.take(kinds, axis=0), words.offsets).argmax(axis=1)
-        support = list_sums(shares[kinds, np.repeat(best, counts)], words.offsets)
-        names = np.where(counts > 0, np.array(self.languages)[best], UNDETERMINED)
-        return names, support / np.maximum(counts, 1), counts
-
-    def _gains(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        width = len(self.languages)
-        gains = self.tables[_WORDS].mean_gains(words.hashes[chosen], np.ones_like(chosen), width)
-        for length in range(len(self.tables) - 1, _WORDS, -1):
-            unseen = np.flatnonzero(~gains.any(axis=1))
-            starts, ends = words.starts[chosen[unseen]] - 1, words.ends[chosen[unseen]] + 1
-            counts = np.maximum(ends - starts - length + 1, 0)
-            grams = ranges(starts, counts)
-            hashes = words.hasher.spans(grams, grams + length)
-            gains[unseen] = self.tables[length].mean_gains(hashes, counts, width)
-        return gains
+        counts, nothing = np.diff(words.offsets), np.zeros(len(texts))
+        names, support, known = np.full(len(texts), UNDETERMINED), nothing, nothing
+        if self.languages:
+            kinds, distinct = pd.factorize(words.hashes)
+            examples = np.empty(len(distinct), np.int64)
+            examples[kinds] = np.arange(len(kinds))
+            tables = [self.frequent, rare] if rare else [self.frequent]
+            gains, familiarity = self._gains(words, examples, tables)
+            odds = 10.0**gains
+            shares = odds / odds.sum(axis=1, keepdims=True) * (familiarity > 0)[:, None]
+
+            best = list_sums(gains.take(kinds, axis=0), words.offsets).argmax(axis=1)
+            names = np.where(counts > 0, np.array(self.languages)[best], UNDETERMINED)
+            support = list_sums(shares[kinds, np.repeat(best, counts)], words.offsets)
+            known = list_sums(familiarity[kinds], words.offsets)
+        score, familiarity = support / np.maximum(counts, 1), known / np.maximum(counts, 1)
+        return {"lang_pred": names, "score": score, "familiarity": familiarity, "n_words": counts}
+
+    def rare_keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's number and a key that it may need and is not frequent."""
+        words, wanted = runs_of(texts, str.isalpha), []
+        chosen = np.arange(len(words.hashes))
+        chosen = np.delete(chosen, self.frequent.find(_features(words, chosen, _WORDS)[0])[0])
+        for level in range(self.longest_gram + 1):
+            keys, word = _features(words, chosen, level)
+            pairs = [words.texts_of(chosen[word]), keys]
+            wanted.append(np.delete(pairs, self.frequent.find(keys)[0], axis=1))
+        rows, keys = np.unique(np.hstack(wanted), axis=1).copy()
+        return rows, keys
+
+    def _gains(
+        self, words: Words, chosen: np.ndarray, tables: Sequence[FeatureTable]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's mean gains at the first level that knows it, and how early that comes."""
+        width, levels = len(self.languages), [_WORDS, *range(self.longest_gram, 0, -1)]
+        gains, familiarity = np.zeros((len(chosen), width)), np.zeros(len(chosen))
+        for rank, level in enumerate(levels):
+            unseen = np.flatnonzero(familiarity == 0)
+            keys, word = _features(words, chosen[unseen], level)
+            sums, known = np.zeros(len(unseen) * width), np.zeros(len(unseen))
+            for table in tables:
+                asked, found = table.find(keys)
+                spread = table.offsets[found + 1] - table.offsets[found]
+                entries = ranges(table.offsets[found], spread)
+                cells = np.repeat(word[asked], spread) * width + table.languages[entries]
+                sums += np.bincount(cells, table.gains[entries], len(sums))
+                known += np.bincount(word[asked], minlength=len(unseen))
+            gains[unseen] = sums.reshape(-1, width) / np.maximum(known, 1)[:, None]
+            familiarity[unseen[known > 0]] = 1 - rank / len(levels)
+        return gains, familiarity
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A ``scorer`` of bounded size, and a saved table of the ``rare`` entries that it lacks."""
+
+    scorer: Scorer
+    rare: DataFrame | None
 
 
 def fit_language_model(
-    labelled: DataFrame, longest_gram: int = 4, max_entries: int = 1_000_000
+    labelled: DataFrame, longest_gram: int = 4, broadcast_entries: int = 2_000_000
 ) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` that has a ``lang``.
+    """Count the words and n-grams of every whole ``text`` that has a ``lang``.
 
-    Words are runs of letters in lower case. The model has at most ``max_entries`` entries, which
-    the tables of all languages share evenly: each keeps its most frequent features. Repeated rows
-    count again. Without a labelled word, the model knows no language.
+    Words are runs of letters in lower case, of any length. At most ``broadcast_entries`` entries,
+    of 20 bytes each, go to the scorer; that changes no result. Repeated rows count again. Without a
+    labelled word, the model knows no language.
     """
     texts = labelled.select(F.col("lang").cast("string"), bytes_of().alias("text"))
     counted = map_batches(texts.dropna(), _count_words, "lang string, feature string, count long")
-    with scratch_scope():
+    with scratch_scope() as lasting:
         words = materialize(_summed(counted.withColumn("level", F.lit(_WORDS))))
-        grams = materialize(_gram_counts(words, longest_gram))
-        features = words.where(F.length("feature") <= _LONGEST_WORD).unionByName(grams)
-        tables = max(grams.select("lang").distinct().count(), 1) * (longest_gram + 1)
-        entries = _most_frequent(features, max_entries // tables).toArrow().to_pandas()
-    entries["language"], languages = pd.factorize(entries.lang, sort=True)
-    levels = [entries[entries.level == level] for level in range(longest_gram + 1)]
-    return LanguageModel(list(languages), [FeatureTable.of(level) for level in levels])
+        features = words.unionByName(materialize(_gram_counts(words, longest_gram)))
+        totals = materialize(features.groupBy("lang", "level").agg(F.sum("count").alias("total")))
+        languages = sorted(lang for (lang,) in totals.select("lang").distinct().collect())
+        gain = F.log10(F.col("count") / F.col("total")) - UNSEEN_LOG_FREQUENCY
+        gaining = lookup(features, totals, ["lang", "level"]).withColumn("gain", gain.cast("float"))
+        keyed = map_batches(gaining.where("gain > 0"), partial(_as_entries, languages), _ENTRIES)
+        frequent, rare = _split_by_frequency(materialize(keyed), broadcast_entries)
+        scorer = Scorer(languages, longest_gram, FeatureTable.of(*frequent.toArrow().columns))
+        return LanguageModel(scorer, rare and lasting(rare))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,34 +179,96 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the share of the text that speaks for the language: the mean of the words'
     probabilities for it, where a word of unknown letters counts as 0. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to
-    the language that is first by name. Null ids and repeated rows pass through.
+    the language that is first by name. Null ids and repeated rows pass through. A text needs about
+    50 times its size in memory while it is scored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return _judged(texts, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score")
+
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_familiarity: float = 0.4
+) -> DataFrame:
+    """The rows, unchanged, that have a letter and whose words the model knows well enough.
+
+    A word is fully familiar if any language has it, and the less so, the further it has to back
+    off: with 4-grams, 0.8 if one of those is known, and 0.2 if only a letter is. It does not matter
+    how many languages share it. A model that knows no language keeps every row that has a letter.
     """
-    shared = broadcast_model(docs.sparkSession, model)
+    least = min_familiarity if model.scorer.languages else 0.0
+    judged = _judged(docs, model, docs.columns)
+    return judged.where((F.col("n_words") > 0) & (F.col("familiarity") >= least)).select("row.*")
+
+
+def _judged(docs: DataFrame, model: LanguageModel, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of each row as one struct, ``row``, beside the scorer's verdicts."""
+    scorer = broadcast_model(docs.sparkSession, model.scorer)
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"))
+    if model.rare:
+        schema = "document struct<high long, low long>, key long"
+        wanted = map_batches(keyed_bytes(docs), partial(_list_rare_keys, scorer), schema)
+        entries = F.collect_set(F.struct(*model.rare.columns)).alias("rare")
+        found = lookup(wanted, model.rare, ["key"], "inner").groupBy("document").agg(entries)
+        rows = with_findings(docs, materialize(found))
+    row = docs.select(F.struct(*[docs[f"`{name}`"] for name in kept]).alias("row")).schema
+    schema = StructType([*row.toNullable(), *StructType.fromDDL(_VERDICTS)])
+    return map_batches(rows, partial(_judge, scorer, kept), schema)
+
+
+def _judge(
+    scorer: Broadcast, kept: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with_texts = (batch.append_column("text", batch["row"].field("text")) for batch in batches)
+    for chunk in chunks(with_texts):
+        has_rare = "rare" in chunk.column_names
+        rare = FeatureTable.of(*chunk["rare"].flatten().flatten()) if has_rare else None
+        row = pa.StructArray.from_arrays([chunk["row"].field(name) for name in kept], kept)
+        yield pa.record_batch({"row": row, **scorer.value.verdicts(chunk["text"], rare)})
+
+
+def _list_rare_keys(
+    scorer: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        rows, keys = scorer.value.rare_keys(chunk["text"])
+        yield pa.record_batch({"document": chunk["document"].take(rows), "key": keys})
 
-    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            names, scores, _ = shared.value.predict(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": names, "score": scores})
 
-    texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
-    return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
+def _features(words: Words, chosen: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some words' features at a level, and for each, which of the words it is of."""
+    if level == _WORDS:
+        return words.hashes[chosen].view(np.int64), np.arange(len(chosen))
+    starts, ends = words.starts[chosen] - 1, words.ends[chosen] + 1
+    counts = np.maximum(ends - starts - level + 1, 0)
+    grams = ranges(starts, counts)
+    return words.hasher.spans(grams, grams + level).view(np.int64) + level, owners(counts)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, that have a letter and score at least ``min_score`` in some language.
+def _as_entries(
+    languages: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = batch["feature"].to_pylist()
+        bounds = offsets_of(list(map(len, features)))
+        hashes = Words.at(code_points("".join(features)), bounds, bounds[:-1], bounds[1:]).hashes
+        numbers = pd.Index(languages).get_indexer(batch["lang"].to_pylist()).astype(np.int32)
+        keys = hashes.view(np.int64) + batch["level"].to_numpy()
+        yield pa.record_batch({"key": keys, "language": numbers, "gain": batch["gain"]})
 
-    A model that knows no language cannot judge, and keeps every row that has a letter.
-    """
-    shared = broadcast_model(docs.sparkSession, model)
-    least = min_score if model.languages else 0.0
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            _, scores, word_counts = shared.value.predict(chunk["text"])
-            yield chunk.filter((word_counts > 0) & (scores >= least))
+def _split_by_frequency(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """All entries of the most frequent features, ``limit`` at most, and the rest if there are any.
 
-    typed = docs.withColumn("text", F.col("text").cast("string"))
-    return map_batches(typed, keep, typed.schema)
+    The cut is read off a histogram of a few hundred steps, so no vocabulary is ever sorted whole.
+    """
+    if entries.count() <= limit:
+        return entries, None
+    step = F.floor(F.max("gain").over(Window.partitionBy("key")) * _STEPS_PER_GAIN)
+    stepped = materialize(entries.withColumn("step", step))
+    steps, sizes = zip(*sorted(stepped.groupBy("step").count().collect(), reverse=True))
+    is_rare = F.col("step") <= steps[np.searchsorted(np.cumsum(sizes), limit, "right")]
+    return stepped.where(~is_rare).drop("step"), stepped.where(is_rare).drop("step")
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,23 +306,3 @@ def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
 
 def _summed(features: DataFrame) -> DataFrame:
     return features.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count"))
-
-
-def _most_frequent(features: DataFrame, quota: int) -> DataFrame:
-    """Up to ``quota`` features per table, with their ``gain`` over an unseen one.
-
-    The cut is read off a histogram of log counts, which has a thousand steps per table at most, so
-    no vocabulary is ever sorted in one task.
-    """
-    table = Window.partitionBy("lang", "level")
-    stepped = features.withColumn("step", F.floor(F.log2("count") * _FREQUENCY_STEPS_PER_DOUBLING))
-    steps = (
-        stepped.groupBy("lang", "level", "step")
-        .agg(F.count("*").alias("features"), F.sum("count").alias("uses"))
-        .withColumn("total", F.sum("uses").over(table))
-        .withColumn("rank", F.sum("features").over(table.orderBy(F.desc("step"))))
-        .where(F.col("rank") <= quota)
-    )
-    gain = F.log10(F.col("count") / F.col("total")) - UNSEEN_LOG_FREQUENCY
-    kept = stepped.join(F.broadcast(steps), ["lang", "level", "step"])
-    return kept.select("lang", "level", "feature", gain.alias("gain")).where("gain > 0")

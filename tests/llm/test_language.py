@@ -1,5 +1,9 @@
+import math
+import re
 import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +20,55 @@ def model(spark):
     return fit_language_model(documents(spark, [*LABELLED, *odd_rows(), (1, None, "east")]))
 
 
+def naive_verdicts(labelled, texts):
+    def words_of(text):
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    def features(word, level):
+        grams = [f" {word} "[i : i + level] for i in range(len(word) + 3 - level)]
+        return [gram for gram in grams if gram != " "] if level else [word]
+
+    def gains(word):
+        for level in (0, 4, 3, 2, 1):
+            tables = [counts[lang, level] for lang in languages]
+            known = [
+                [math.log10(table[f] / table.total()) + 7 if table[f] else 0 for table in tables]
+                for f in features(word, level)
+                if any(table[f] for table in tables)
+            ]
+            if known:
+                return np.mean(known, axis=0)
+        return np.zeros(len(languages))
+
+    counts, languages = defaultdict(Counter), sorted({lang for _, _, lang in labelled})
+    for _, text, lang in labelled:
+        for level in range(5):
+            counts[lang, level].update(f for word in words_of(text) for f in features(word, level))
+    for text in texts:
+        found = np.array([gains(word) for word in words_of(text)])
+        best = found.sum(axis=0).argmax()
+        shares = 10 ** found[:, best] / (10**found).sum(axis=1) * found.any(axis=1)
+        yield languages[best], pytest.approx(shares.mean(), abs=1e-5)
+
+
+@pytest.mark.parametrize("broadcast_entries", [150, 10**6])
+def test_it_equals_a_plain_scorer_over_the_whole_vocabulary(spark, broadcast_entries):
+    long_word = "thing" * 80
+    labelled = [*LABELLED, (30, f"{prose(30, 90)} {prose(31, 60, 'south')} {long_word}", "mixed")]
+    texts = [f"{prose(-n, n)} {prose(-n, 12 - n, 'south')} ñth xyz" for n in range(13)]
+    texts.append(long_word)
+    model = fit_language_model(documents(spark, labelled), broadcast_entries=broadcast_entries)
+    assert (model.rare is None) == (broadcast_entries > 150)
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+    assert [row[1:] for row in found] == list(naive_verdicts(labelled, texts))
+
+
+def test_close_labels_lose_no_text(spark):
+    dialects = documents(spark, [(n, prose(n, 300), f"north {n % 5}") for n in range(30)])
+    unseen = documents(spark, [(n, prose(-n, 50)) for n in range(1, 11)] + [(0, "zzqx qqa xxz")])
+    assert set(by_id(keep_identified(unseen, fit_language_model(dialects)))) == set(range(1, 11))
+
+
 def test_held_out_documents_are_identified(spark, sample):
     rows = queries.language_id(spark, sample).join(read_table(spark, sample, "documents"), "doc_id")
     rows = rows.drop("text").collect()
@@ -42,7 +95,7 @@ def test_the_whole_text_decides(spark, model):
 def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "Чужие буквы")])
     found = by_id(identify_languages(docs, model))
-    assert model.languages == ["north", "south"]
+    assert model.scorer.languages == ["north", "south"]
     assert {key for key, row in found.items() if row.lang_pred == "und"} == {9000, 9001, 9002}
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
@@ -53,8 +106,8 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name_and_the_model_stays_in_bounds(spark):
     docs = documents(spark, [(1, prose(1, 500), "b"), (2, prose(1, 500), "a")])
-    small = fit_language_model(docs, max_entries=200)
-    assert 0 < sum(len(table.gains) for table in small.tables) <= 200
+    small = fit_language_model(docs, broadcast_entries=200)
+    assert 0 < len(small.scorer.frequent.gains) <= 200
     assert {row.lang_pred for row in identify_languages(docs, small).collect()} == {"a"}
 
 
