@@ -102,8 +102,12 @@ def decontamination(spark: SparkSession, source: str) -> DataFrame:
     return find_contamination(docs, benchmark)
 
 
-def secret_scan(spark: SparkSession, source: str) -> DataFrame:
-    """The secrets in every document as ``kind:start:end``, and a summary of the known shapes."""
+def secret_scan(spark: SparkSession, source: str, samples: str | None = None) -> DataFrame:
+    """The secrets in every document as ``kind:start:end``, and a summary of the known shapes.
+
+    ``samples`` is the path of a Parquet table of ``token`` and ``is_random`` to train on. Without
+    one, samples are made from the corpus.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(
@@ -114,7 +118,8 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     docs = read_table(spark, source, "documents")
-    return scan_secrets(docs, fit_randomness_model(corpus_samples(docs))).select(
+    labelled = spark.read.parquet(samples) if samples else corpus_samples(docs)
+    return scan_secrets(docs, fit_randomness_model(labelled)).select(
         "doc_id",
         *[count(pattern.kind) for pattern in PATTERNS],
         F.sha2(listed(F.filter("spans", lambda s: s.kind != RANDOM)), 256).alias("base_sha256"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.expressions import bind, positions, running
-from plantledger.llm.tables import sample_of, text_of
+from plantledger.llm.tables import text_of
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,15 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
 
 _CODES = 128
-_SAMPLE_WORDS_PER_TEXT = 100
 
-# Added to every count. A model that has seen nothing finds no token more likely than the other
-# does.
+# For sizing a sample: the usual bytes of a word with its space. Of a text that is read for the
+# sample, at least one word in this many is taken.
+_WORD_BYTES, _MAX_WORD_STRIDE = 7, 4
+
+# Spark's manual of settings is short, so it is read this often, with other names made each time.
+_MANUAL_READINGS = 8
+
+# Added to every count, so that two models that have seen nothing agree on every token.
 _SMOOTHING = 0.5
 
 # The most that one unusual step, such as the seam in a compound name, can count towards random.
@@ -88,14 +93,35 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(odds)
 
 
-def corpus_samples(docs: DataFrame, sample_texts: int = 2000) -> DataFrame:
-    """Labelled samples for a corpus that has none, from about ``sample_texts`` of its texts.
+def corpus_samples(docs: DataFrame, sample_words: int = 200_000) -> DataFrame:
+    """Labelled samples for a corpus that has none, made from about ``sample_words`` of its words.
+
+    Every word of every whole text has the same chance of being among them. So that English names
+    are ordinary in any corpus, the names and descriptions of Spark's own settings are added.
+    """
+    texts = docs.select(text_of().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    stride = size // (_WORD_BYTES * sample_words) + 1
+    word_stride = min(stride, _MAX_WORD_STRIDE)
+    texts = texts.withColumn("seed", F.xxhash64("text"))
+    read = texts.where(F.col("seed") % -(-stride // word_stride) == 0).distinct()
+
+    settings = docs.sparkSession.sql("SET -v").selectExpr(
+        "concat_ws(' ', regexp_replace(key, '[.]|(?=[A-Z])', ' '), meaning) AS text",
+        f"explode(sequence(1, {_MANUAL_READINGS})) AS reading",
+    )
+    manual = settings.select("text", F.xxhash64("text", "reading").alias("seed"))
+    return _samples_of_words(read, word_stride).union(_samples_of_words(manual, 1))
+
+
+def _samples_of_words(texts: DataFrame, stride: int) -> DataFrame:
+    """Samples from one word in ``stride``, as the ``seed`` of each ``text`` picks them.
 
-    A hundred words of each are the ordinary ones: as they stand, and joined in the ways in which
-    names and paths are written. The digests of those words, in the usual encodings, are random.
+    The words are the ordinary ones: as they stand, and joined in the ways in which names and paths
+    are written. Their digests, in the usual encodings, are the random ones.
     """
     is_word = F.lit(r"(?<!\S)(?:[A-Za-z][a-z]{0,24}|[A-Z]{2,25})(?=[.,!?]*(?!\S))")
-    words = F.slice(F.regexp_extract_all("text", is_word, 0), 1, _SAMPLE_WORDS_PER_TEXT)
+    words, style = F.regexp_extract_all("text", is_word, 0), F.pmod(F.hash("seed", "place"), 24)
     a, b, place = F.lower("word"), F.lower(F.get("words", F.col("place") + 1)), F.col("place")
     names = F.array(
         F.concat(a, F.initcap(b)),
@@ -111,11 +137,11 @@ def corpus_samples(docs: DataFrame, sample_texts: int = 2000) -> DataFrame:
     keys = F.array(
         as_base64, F.translate(as_base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain), as_hex
     )
-    tokens = F.array("word", names[place % F.size(names)], keys[place % F.size(keys)])
+    tokens = F.array("word", names[style % F.size(names)], keys[style % F.size(keys)])
     return (
-        sample_of(docs.select(text_of().alias("text")), sample_texts)
-        .select(F.xxhash64("text").alias("seed"), words.alias("words"))
+        texts.select("seed", words.alias("words"))
         .select("*", F.posexplode("words").alias("place", "word"))
+        .where(F.xxhash64("seed", "place") % stride == 0)
         .select(F.posexplode(tokens).alias("kind", "token"))
         .select("token", (F.col("kind") == 2).alias("is_random"))
     )

@@ -1,13 +1,19 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
 import hashlib
+import importlib
+import math
 import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
+
+import pytest
+from pyspark.sql import functions as F
 
 from plantledger.llm import queries
-from plantledger.llm.secret_scan import corpus_samples, fit_randomness_model, scan_secrets
+from plantledger.llm.secret_scan import ALPHABET, corpus_samples, fit_randomness_model, scan_secrets
 from plantledger.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, odd_rows
 
@@ -60,6 +66,28 @@ def test_unseen_random_tokens_are_told_from_unseen_names(spark, sample):
     assert sum(caught) >= 0.97 * len(keys)
     assert sum(bool(row.spans) for n, row in found.items() if n >= len(keys)) <= 0.01 * len(names)
 
+    modules = "argparse ast asyncio logging.handlers numpy pyarrow.compute socket ssl unittest"
+    defined = {name for module in modules.split() for name in dir(importlib.import_module(module))}
+    real = ["ObjectMapperFactory", "cryptographically", *(n for n in defined if len(n) >= 16)]
+    flagged = scan_secrets(documents(spark, enumerate(real)), model).where(F.size("spans") > 0)
+    mistaken = [real[row.doc_id] for row in flagged.collect()]
+    assert len(real) > 200 and len(mistaken) <= 0.01 * len(real) and not {*mistaken} & {*real[:2]}
+
+
+def test_the_odds_equal_two_plain_markov_models(spark):
+    samples = [("aZ9kQ2xaZ", True), ("k9Qa", True), ("make_a_cake", False), ("take9", False)]
+    model = fit_randomness_model(spark.createDataFrame(samples, "token string, is_random boolean"))
+
+    def log_chance(step, label):
+        steps = [s for token, is_random in samples if is_random == label for s in pairwise(token)]
+        leaving = sum(first == step[0] for first, _ in steps)
+        return math.log((steps.count(step) + 0.5) / (leaving + 0.5 * len(ALPHABET)))
+
+    tokens = ["aZ9", "cake", "Q2xake_", "a", "--"]
+    scored = documents(spark, enumerate(tokens)).select("doc_id", model.log_odds(F.col("text")))
+    plain = [sum(log_chance(s, True) - log_chance(s, False) for s in pairwise(t)) for t in tokens]
+    assert [odds for _, odds in sorted(scored.collect())] == pytest.approx(plain, abs=1e-3)
+
 
 def test_the_labelled_samples_decide(spark):
     rows = [("ab" * 50, True), ("cd" * 50, False), (None, True), ("ef" * 50, None)]
