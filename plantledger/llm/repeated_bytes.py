@@ -5,6 +5,9 @@ among those of a fixed, shorter length. Equal windows have the same anchor at th
 anchor and offset are the buckets of the suffix array, and each bucket is sorted on its own.
 Consecutive windows mostly share their anchor and travel together, as one *segment* of text. A
 window whose anchor occurs once in the corpus is alone in its bucket, and does not travel at all.
+
+A periodic stretch, such as a rule of dashes, is the same segment over and over. Just two of those
+travel, and the second says how many more windows *echo* them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import (
+    CHUNK_BYTES,
     SpanHasher,
     chunks,
     offsets_of,
@@ -35,7 +40,7 @@ from plantledger.llm.tables import attach, bytes_of, digest, map_batches, shared
 from plantledger.sources.scratch import materialize, scratch_scope
 
 _OWNER = "owner struct<high long, low long>"
-_SEGMENTS = f"{_OWNER}, start long, anchor long, anchor_offset long, text binary"
+_SEGMENTS = f"{_OWNER}, start long, anchor long, anchor_offset long, echo long, text binary"
 _RANGES = f"{_OWNER}, start long, end long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
@@ -49,7 +54,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_bucket: int =
     need not be valid UTF-8. All occurrences go, also overlapping ones within one text, and no match
     crosses from one text into another. Null is the empty text. Repeated rows repeat each other's
     bytes, and ids may be null. The result is exact: hashes only route, and bytes decide. No task
-    holds more than ``max_bucket`` suffixes of one bucket, however often a passage recurs.
+    sorts more than ``max_bucket`` segments of one anchor, however often a passage recurs. A long
+    text is hashed in slices, so it needs only a few times its size in memory.
     """
     texts = docs.select(digest(bytes_of()).alias("owner"), bytes_of().alias("text"), "doc_id")
     windows = _Windows(length, anchor_length=max(length // 3, 1))
@@ -62,7 +68,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_bucket: int =
 def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> DataFrame:
     """Per ``owner``, the ``edges`` at which windows turn repeated or back; equal ones cancel."""
     anchors = texts.select(F.col("owner.low").alias("member"), "text")
-    is_crowded = (F.col("size") > max_bucket) & F.lit(windows.anchor_length < windows.length)
+    is_crowded = F.col("size") > max_bucket
     wanted = materialize(
         shared_keys(map_batches(anchors, windows.anchors, "key long, member long"))
         .groupBy("member", is_crowded.alias("is_crowded"))
@@ -78,32 +84,37 @@ def _repeated_windows(texts: DataFrame, windows: _Windows, max_bucket: int) -> D
     runs = map_batches(by_anchor, windows.sort, _RANGES)
     runs = runs.withColumn("turns", F.array().cast("array<long>"))
     if not wanted.where("is_crowded").isEmpty():
-        runs = runs.unionByName(_crowded_runs(segments("is_crowded"), windows.length))
+        runs = runs.unionByName(_crowded_runs(segments("is_crowded"), windows, max_bucket))
     starts, ends = F.collect_set("start"), F.collect_set("end")
     turns = F.flatten(F.collect_set("turns"))
     edges = F.concat(F.array_except(starts, ends), F.array_except(ends, starts), turns)
     return runs.groupBy("owner").agg(edges.alias("edges"))
 
 
-def _crowded_runs(segments: DataFrame, length: int) -> DataFrame:
+def _crowded_runs(segments: DataFrame, windows: _Windows, max_bucket: int) -> DataFrame:
     """The segments whose anchor is too frequent for one task, as runs with corrections.
 
     Most of them are copies of each other, and so repeated throughout. The distinct ones become a
     small corpus in which every window is its own anchor, which spreads the bucket as far as its
-    windows differ. Only a segment without a copy needs the answer, and gets it as ``turns``.
+    windows differ. A segment that is crowded even there is a single window, so counting its copies
+    settles it. Only a segment without a copy needs the answer, and gets it as ``turns``.
     """
-    end = F.col("start") + F.octet_length("text") - length + 1
+    length = windows.length
+    end = F.col("start") + F.octet_length("text") - length + 1 + F.col("echo")
     segments = materialize(segments.select("owner", "start", end.alias("end"), "text"))
     place = F.min(F.struct("owner", "start", "end")).alias("place")
     kinds = materialize(segments.groupBy("text").agg(place, (F.count("*") > 1).alias("is_copied")))
 
-    twice_if_copied = F.explode(F.array_repeat("text", 1 + F.col("is_copied").cast("int")))
-    corpus = kinds.select(digest("text").alias("owner"), twice_if_copied.alias("text"))
-    found = materialize(_repeated_windows(corpus, _Windows(length, length), 0).toDF("key", "edges"))
     singles = kinds.where("NOT is_copied").select(digest("text").alias("key"), "place.*")
-    inner = F.coalesce(F.transform("edges", lambda edge: F.col("start") + edge), F.array())
-    turns = F.concat(F.array("start", "end"), inner).alias("turns")
-    corrections = attach(singles, found, ["key"]).select("owner", turns)
+    turns = F.array("start", "end")
+    if windows.anchor_length < length:
+        twice_if_copied = F.explode(F.array_repeat("text", 1 + F.col("is_copied").cast("int")))
+        corpus = kinds.select(digest("text").alias("owner"), twice_if_copied.alias("text"))
+        found = _repeated_windows(corpus, _Windows(length, length), max_bucket)
+        singles = attach(singles, materialize(found.toDF("key", "edges")), ["key"])
+        inner = F.transform("edges", lambda edge: F.col("start") + edge)
+        turns = F.concat(turns, F.coalesce(inner, F.array()))
+    corrections = singles.select("owner", turns.alias("turns"))
     return segments.drop("text").unionByName(corrections, allowMissingColumns=True)
 
 
@@ -117,20 +128,20 @@ class _Windows:
     def anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchor of every segment."""
         for chunk in chunks(batches):
-            found = self._segments_of(chunk["text"].to_pylist())
-            members = chunk["member"].take(found.row.values)
-            yield pa.record_batch({"key": found.anchor.values, "member": members})
+            for found in self._segments_of(chunk["text"].to_pylist()):
+                members = chunk["member"].take(found.row.values)
+                yield pa.record_batch({"key": found.anchor.values, "member": members})
 
     def segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The segments that have one of the wanted ``anchors``."""
         for chunk in chunks(batches):
-            texts = chunk["text"].to_pylist()
-            found = self._segments_of(texts)
-            found = found[found.anchor.isin(chunk["anchors"].flatten().to_numpy())]
-            cut = [texts[row][a:b] for row, a, b in zip(found.row, found.start, found.end)]
-            columns = {name: found[name].values for name in ("start", "anchor", "anchor_offset")}
-            owner = chunk["owner"].take(found.row.values)
-            yield pa.record_batch({"owner": owner, **columns, "text": pa.array(cut, pa.binary())})
+            texts, wanted = chunk["text"].to_pylist(), chunk["anchors"].flatten().to_numpy()
+            for found in self._segments_of(texts):
+                found = found[found.anchor.isin(wanted)]
+                cut = [texts[row][a:b] for row, a, b in zip(found.row, found.start, found.end)]
+                places = {n: found[n].values for n in ("start", "anchor", "anchor_offset", "echo")}
+                owner, text = chunk["owner"].take(found.row.values), pa.array(cut, pa.binary())
+                yield pa.record_batch({"owner": owner, **places, "text": text})
 
     def sort(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The runs of windows that tie with a neighbour in the suffix array of their bucket."""
@@ -158,7 +169,8 @@ class _Windows:
             run_counts = np.diff(run_bounds)[kinds]
             rows, runs = owners(run_counts), ranges(run_bounds[kinds], run_counts)
             shift = (chunk["start"].to_numpy() - origins[kinds])[rows]
-            placed = {"start": starts[runs] + shift, "end": ends[runs] + shift}
+            echoes = chunk["echo"].to_numpy()[rows]
+            placed = {"start": starts[runs] + shift, "end": ends[runs] + shift + echoes}
             yield pa.record_batch({"owner": chunk["owner"].take(rows), **placed})
 
     def remove(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,21 +198,45 @@ class _Windows:
                 edges += start, end + self.length - 1
         return edges
 
-    def _segments_of(self, texts: list[bytes]) -> pd.DataFrame:
-        origins = offsets_of(list(map(len, texts)))
-        grams = SpanHasher(np.frombuffer(b"".join(texts), np.uint8)).windows(self.anchor_length)
+    def _segments_of(self, texts: list[bytes]) -> Iterator[pd.DataFrame]:
+        """The segments of some texts, for about ``CHUNK_BYTES`` windows at a time."""
+        places = [
+            (row, start)
+            for row, text in enumerate(texts)
+            for start in range(0, len(text) - self.length + 1, CHUNK_BYTES)
+        ]
+        rows, shifts = np.array(places, np.int64).reshape(-1, 2).T
+        # Every slice but the first of a text opens a new step.
+        for a, b in pairwise(run_offsets(np.cumsum(shifts > 0))):
+            slices = [texts[r][s : s + CHUNK_BYTES + self.length - 1] for r, s in places[a:b]]
+            found = self._segments_in(slices)
+            row, shift = rows[a:b][found.row], shifts[a:b][found.row]
+            yield found.assign(row=row, start=found.start + shift, end=found.end + shift)
+
+    def _segments_in(self, slices: list[bytes]) -> pd.DataFrame:
+        origins, data = offsets_of(list(map(len, slices))), b"".join(slices)
+        hasher = SpanHasher(np.frombuffer(data, np.uint8))
+        grams = hasher.windows(self.anchor_length)
         smallest = smallest_in_windows(grams, self.length - self.anchor_length + 1)
-        windows = ranges(origins[:-1], np.maximum(np.diff(origins) - self.length + 1, 0))
+        windows = ranges(origins[:-1], np.diff(origins) - self.length + 1)
         runs = run_offsets(smallest[windows])
         firsts = windows[runs[:-1]]
-        places = smallest[firsts]
+        ends, places = firsts + np.diff(runs) + self.length - 1, smallest[firsts]
         rows = np.searchsorted(origins, firsts, "right") - 1
-        return pd.DataFrame(
-            {
-                "row": rows,
-                "start": firsts - origins[rows],
-                "end": firsts - origins[rows] + np.diff(runs) + self.length - 1,
-                "anchor": grams[places].view(np.int64),
-                "anchor_offset": places - firsts,
-            }
-        )
+
+        echoes, travels = np.zeros(len(firsts), np.int64), np.ones(len(firsts), bool)
+        streaks = run_offsets(hasher.spans(firsts, ends) + rows.astype(np.uint64))
+        for streak in np.flatnonzero(np.diff(streaks) > 2):
+            first, last = streaks[streak], streaks[streak + 1] - 1
+            if data[firsts[first] : ends[last - 1]] == data[firsts[first + 1] : ends[last]]:
+                echoes[first + 1] = ends[last] - ends[first + 1]
+                travels[first + 2 : last + 1] = False
+        columns = {
+            "row": rows,
+            "start": firsts - origins[rows],
+            "end": ends - origins[rows],
+            "anchor": grams[places].view(np.int64),
+            "anchor_offset": places - firsts,
+            "echo": echoes,
+        }
+        return pd.DataFrame({name: values[travels] for name, values in columns.items()})
