@@ -12,9 +12,9 @@ _RAW_TEXT = "script style title textarea noscript iframe noembed noframes".split
 _UNSHOWN = set("template svg canvas object audio video select button datalist".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FORMATTING = set("b i u s em strong font big small sub sup tt mark".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("nav menu header footer aside dialog".split())
-_BLOCKS = _HEADINGS | _FURNITURE | set(
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+LANDMARKS = set("nav menu header footer aside dialog".split())
+_BLOCKS = HEADINGS | LANDMARKS | set(
     "html head body main article section div p pre blockquote address center hr hgroup figure "
     "figcaption details summary form fieldset legend ul ol li dl dt dd "
     "table caption thead tbody tfoot tr th td".split()
@@ -29,24 +29,13 @@ _ENDS_IMPLIED_BY = {
     "body": ("head",),
 }
 
-# Words by which ids, classes and roles name the things around an article.
-_HEADER_NAMES = set("header masthead banner topbar logo".split())
-_FURNITURE_NAMES = set(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar skip "
-    "footer contentinfo copyright sidebar aside complementary widget related recommended trending "
-    "notice alert cookie cookies consent gdpr dialog modal popup disclaimer "
-    "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored "
-    "form search login signup subscribe newsletter share sharing social "
-    "comment comments reply replies respond disqus".split()
-)
-
 _TAG = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*>?
     | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*) >?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAMING = ("id", "class", "role")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -56,18 +45,13 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None) -> None:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        naming = " ".join(values.get(key, "") for key in ("id", "class", "role")) if values else ""
-        is_named = tag not in _HEADINGS and tag not in ("html", "body")
-        names = {word.lower() for word in _NAME_WORD.findall(naming) if is_named}
-
         self.tag, self.parent, self.style_class = tag, parent, values.get("class", "")
+        self.names = [name for key in _NAMING if key in values for name in values[key].split()]
         self.depth = parent.depth + 1 if parent else 0
         self.box = self if tag in _BLOCKS else parent.box
         self.is_main = tag == "main" or values.get("role") == "main"
         self.is_article = tag == "article" or values.get("itemprop") == "articleBody"
-        self.is_landmark = tag in _FURNITURE or not names.isdisjoint(_HEADER_NAMES)
-        self.is_suspect = tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        self.wraps_page = self.in_furniture = False
+        self.article = self if tag == "article" else parent and parent.article
         self.in_article = self.is_main or self.is_article
         self.in_link = tag == "a" and "href" in values
         self.is_hidden = (
@@ -90,6 +74,11 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def is_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text[-1] in ".!?…。"
+
 
 class Page:
     """The ``blocks`` and the ``elements`` of a page, both in page order, and its ``title``."""
@@ -118,7 +107,6 @@ class Page:
                 self._start(name, tag[3])
         self._add_text(markup[place:])
         self._end_block()
-        self._mark_furniture()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -155,12 +143,3 @@ class Page:
             linked = sum(length for length, element in shown if element.in_link)
             holder = shown[0][1] if shown[0][1] is shown[-1][1] else shown[0][1].box
             self.blocks.append(Block(text, holder, linked / sum(length for length, _ in shown)))
-
-    def _mark_furniture(self) -> None:
-        """A form, or an element named like "with-sidebar", may just be wrapped around the page."""
-        for element in reversed(self.elements[1:]):
-            element.wraps_page |= element.is_main or element.tag == "h1"
-            element.parent.wraps_page |= element.wraps_page
-        for element in self.elements[1:]:
-            is_furniture = element.is_landmark or (element.is_suspect and not element.wraps_page)
-            element.in_furniture = is_furniture or element.parent.in_furniture

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import chunks
+from plantledger.llm.furniture import LIKELY, suspicions
 from plantledger.llm.html_blocks import Block, Element, Page
 from plantledger.llm.min_cut import source_side
 from plantledger.llm.tables import map_batches, sample_of, text_of
@@ -73,13 +74,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> BlockCla
 
     def labelled_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            shapes = [
-                (*_shape(block), not block.element.in_furniture)
-                for markup in chunk["html"].to_pylist()
-                for block in Page(markup).blocks
-                if block.element.in_furniture or block.element.in_article
-            ]
-            if shapes:
+            if shapes := [row for page in chunk["html"].to_pylist() for row in _examples(page)]:
                 yield pa.record_batch(list(zip(*shapes)), names)
 
     sample = sample_of(pages.select(F.make_valid_utf8(text_of("html")).alias("html")), sample_pages)
@@ -113,18 +108,36 @@ def extract_main_text(
 def main_text(markup: str, classifier: BlockClassifier) -> str:
     """The blocks of one page that the minimum cut labels as content."""
     page = Page(markup)
-    container = _container(page)
-    headline = _headline(page, container)
+    suspicion = suspicions(page)
+    furniture = _likely(suspicion)
+    container = _container(page, furniture)
+    headline = _headline(page, container, furniture)
     odds = [
-        classifier.log_odds(block) + _markup_odds(block, container) + HEADLINE * (block is headline)
+        classifier.log_odds(block)
+        + _markup_odds(block, container)
+        + IN_FURNITURE * suspicion[block.element]
+        + HEADLINE * (block is headline)
         for block in page.blocks
     ]
     is_content = source_side([round(x * _CAPACITY_UNITS) for x in odds], _ties(page.blocks))
     return "\n\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
 
 
+def _examples(markup: str) -> Iterator[tuple[int, bool, bool, bool]]:
+    """The shape of each block that the page's markup labels, and whether it is content."""
+    page = Page(markup)
+    furniture = _likely(suspicions(page))
+    for block in page.blocks:
+        if block.element in furniture or block.element.in_article:
+            yield *_shape(block), block.element not in furniture
+
+
+def _likely(suspicion: Mapping[Element, float]) -> set[Element]:
+    return {element for element, value in suspicion.items() if value >= LIKELY}
+
+
 def _shape(block: Block) -> tuple[int, bool, bool]:
-    return min(len(block.text).bit_length(), 10), block.text[-1] in ".!?…。", block.link_share > 0.5
+    return min(len(block.text).bit_length(), 10), block.is_sentence, block.link_share > 0.5
 
 
 def _markup_odds(block: Block, container: set[Element]) -> float:
@@ -132,15 +145,14 @@ def _markup_odds(block: Block, container: set[Element]) -> float:
     return (
         (IN_CONTAINER if block.element in container else OUTSIDE_CONTAINER)
         + IN_ARTICLE * block.element.in_article
-        + IN_FURNITURE * block.element.in_furniture
         + ALL_LINKS * block.link_share
         + STOCK_NOTICE * is_notice
     )
 
 
-def _container(page: Page) -> set[Element]:
+def _container(page: Page, furniture: set[Element]) -> set[Element]:
     """The element that most closely holds the most prose, and everything inside it."""
-    blocks = [block for block in page.blocks if not block.element.in_furniture]
+    blocks = [block for block in page.blocks if block.element not in furniture]
     block_counts = Counter(block.element for block in page.blocks)
     for element in reversed(page.elements[1:]):
         block_counts[element.parent] += block_counts[element]
@@ -176,18 +188,18 @@ def _whole_text_around(part: Element, page: Page) -> Element:
     return part.parent if part.style_class and classes.count(part.style_class) > 1 else part
 
 
-def _headline(page: Page, container: set[Element]) -> Block | None:
+def _headline(page: Page, container: set[Element], furniture: set[Element]) -> Block | None:
     """The article's own ``h1``, which may stand in a header or just outside the container."""
 
     def evidence(block: Block) -> int:
         element = block.element
         speaks_for = 2 * element.in_article + (element in container)
-        speaks_against = element.in_furniture + element.in_link
+        speaks_against = (element in furniture) + element.in_link
         return speaks_for + page.title.startswith(block.text) - speaks_against
 
     headings = [block for block in page.blocks if block.element.box.tag == "h1"]
     best = max(reversed(headings), key=evidence, default=None)
-    return best if best and evidence(best) >= best.element.in_furniture else None
+    return best if best and evidence(best) >= (best.element in furniture) else None
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

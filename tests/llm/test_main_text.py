@@ -39,6 +39,32 @@ LAYOUTS = {
         <form><label>{TEASER}</label><button>Send</button></form>""",
     "interrupted": "<article><h1>The title</h1>"
     + BODY.replace("<h2>", f'<div class="ad">{TEASER}</div><p hidden>No</p><ul>{LINKS}</ul><h2>'),
+    "a category in the article's class": f"""<nav>{LINKS}</nav><main>
+        <article class="post category-social"><h2>The title</h2>{BODY}</article></main>""",
+    "a body that has comments": f"""<article><h1>The title</h1>
+        <div class="entry-content has-comments">{BODY}</div></article>
+        <div id="comments">{COMMENTS}</div>""",
+    "a body without a sidebar": f'<h1>The title</h1><div class="content no-sidebar">{BODY}</div>',
+    "all text in a widget": f'<nav>{LINKS}</nav><div class="widget"><h2>The title</h2>{BODY}</div>',
+    **{
+        f"a section on {topic}": f"<article><h1>The title</h1>{BODY}</section></article>".replace(
+            "<h2>", f'<section id="{topic}"><h2>'
+        )
+        for topic in ("binary-search", "related-work")
+    },
+    "a table's header row": f"<article><h1>The title</h1>{BODY}</article>".replace(
+        "<ul><li>one<li>two</ul>", '<table><tr class="header"><td>one<tr><td>two</table>'
+    ),
+    "partly named boxes": f"""<article><h1>The title</h1>{BODY}
+        <div class="related-posts"><ul>{LINKS}</ul></div></article>""".replace(
+        "<h2>", f'<div class="inline-ad">{TEASER}</div><h2>'
+    ),
+    "comments as nested articles": f"""<article><h1>The title</h1>{BODY}
+        <section><h3>Two thoughts</h3>{f"<article><p>{COMMENT}</p></article>" * 2}</section>""",
+    "comments named in German": f"""<article><h1>The title</h1>{BODY}
+        <div id="kommentare"><p>{COMMENT}</p></div></article>""",
+    "comments under an unknown name": f"""<article><h1>The title</h1>{BODY}
+        <div id="yorumlar"><h3>Four thoughts</h3>{COMMENTS}</div></article>""",
 }
 
 
