@@ -11,7 +11,8 @@ No step lists the pairs of a bucket, and a text is shipped once per neighbourhoo
    regrouped by their rarest shingles, which parts those that merely share boilerplate, and whatever
    is outside a group's largest class is compared with the whole group.
 
-The last step is quadratic only in texts that nearly reach the threshold with a whole crowd.
+The last step is quadratic only in a crowd whose texts have almost no rare shingles, and yet stay
+under the threshold with each other.
 """
 
 from __future__ import annotations
@@ -91,15 +92,29 @@ def _with_texts(groups: DataFrame, items: DataFrame, sources: DataFrame) -> Data
 
 
 def _prefixes(texts: DataFrame, linker: Linker) -> DataFrame:
-    """Each text's rarest shingles as keys: so many that any two similar texts share one."""
+    """Each text's rarest shingles as keys, such that any two similar texts share one.
+
+    If a shingle is the rarest that two texts share, they share at most those from there on. That
+    bounds the size of a partner, the text's *reach* at this shingle (Xiao, Wang, Lin and Yu,
+    "PPJoin", 2008). The smaller text reaches at least its own size, so a shingle at which no text
+    does is no key. That leaves out the boilerplate of pages which each have enough of their own.
+    """
     uses = map_batches(texts.select("item", "text"), linker.list_shingles, "key long, member long")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))
     spare = F.floor(F.count("*") * (100 - linker.percent) / 100).cast("int")
-    counted = lookup(uses, uses.groupBy("key").count(), ["key"], "inner")
-    prefixes = counted.groupBy("member").agg(F.slice(by_rarity, 1, spare + 1).alias("prefix"))
-    return materialize(
-        prefixes.select(F.inline("prefix"), "member").where("count > 1").drop("count")
+    reach = f"(size - pos) * {100 + linker.percent} DIV {linker.percent} - size AS reach"
+    prefixes = materialize(
+        lookup(uses, uses.groupBy("key").count(), ["key"], "inner")
+        .groupBy("member")
+        .agg(F.slice(by_rarity, 1, spare + 1).alias("prefix"), F.count("*").alias("size"))
+        .select("member", "size", F.posexplode("prefix"))
+        .where("col.count > 1")
+        .selectExpr("col.key", "member", "size", reach)
     )
+    smaller = prefixes.where("reach >= size").groupBy("key")
+    bounds = smaller.agg(F.min("size").alias("least"), F.max("reach").alias("most"))
+    fitting = lookup(prefixes, bounds, ["key"], "inner").where("size <= most AND reach >= least")
+    return materialize(fitting.select("key", "member"))
 
 
 def _random_tiles(texts: DataFrame, crowded: DataFrame) -> DataFrame:

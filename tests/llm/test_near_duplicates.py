@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plantledger.llm import queries
+from plantledger.llm import similar_texts
 from plantledger.llm.linking import Linker
 from plantledger.llm.minhash import SYMBOL, MultiIndex
 from plantledger.llm.near_duplicates import (
@@ -71,6 +72,18 @@ def test_crowds_chains_and_the_threshold_in_split_groups(spark, setting, monkeyp
     ]
 
 
+def test_templated_pages_under_the_threshold_are_not_paired_up(spark, monkeypatch):
+    def counting(tiled, linker):
+        shipped.append(tiled.count())
+        return links(tiled, linker)
+
+    links, shipped = similar_texts._links, []
+    monkeypatch.setattr(similar_texts, "_links", counting)
+    pages = documents(spark, [(n, f"{prose('template', 84)} {prose(n, 20)}") for n in range(300)])
+    classes = near_duplicate_classes(pages, Linker(MultiIndex(), strip_bytes=3000))
+    assert all(row.kept for row in classes.collect()) and shipped[1:] == [0]
+
+
 def test_odd_rows(spark):
     long_copy = (1, edited(odd_rows()[-1][1], [5]))
     docs = documents(spark, [*odd_rows(), long_copy, (2, prose("no id", 60))])
