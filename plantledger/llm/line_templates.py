@@ -5,8 +5,9 @@ Lines are parsed as log messages are, in a tree of fixed depth (He, Zhu, Zheng a
 most other tokens share a template, in which the rest are variable fields.
 
 A leaf is never gathered to compare its lines, since one may hold most of the corpus. Each line
-names the few templates of its leaf that it fits, and those are counted. The result so depends
-neither on the order of the lines nor on how they are partitioned.
+names the few templates of its leaf that it fits, and those are counted. One template is *learned*
+from how often each token stands at its place in the leaf. The others leave fixed stretches of the
+line open. The result depends neither on the order of the lines nor on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ from plantledger.llm.arrays import SpanHasher, chunks, list_array, list_sums, mi
 from plantledger.llm.expressions import bind, positions
 from plantledger.llm.tables import attach, keyed_bytes, map_batches, with_findings
 from plantledger.llm.words import NEWLINE, Words, blank_separated, is_between
+from plantledger.operators.joins import lookup, union_all
 from plantledger.sources.scratch import materialize, scratch_scope
 
 _LINES = (
-    "document struct<high long, low long>, doc_id long, line int, "
-    "fits array<struct<template long, is_new boolean>>"
+    "document struct<high long, low long>, doc_id long, row long, line int, "
+    "fits array<struct<template long, is_new boolean>>, tokens binary"
 )
+_TOKEN_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,18 @@ class TemplateTree:
     field, unless its line has no other kind. The tokens after the leading ones are cut into
     ``parts`` equal parts. Any ``variable_parts`` of them may be variable too, provided that
     ``min_constants`` constant tokens remain.
+
+    That is too coarse for a line of up to ``learned_tokens``, which so learns its fields too. They
+    are the tokens that its leaf has at their place rarely, or less than half as often as the line's
+    median token. Half of the tokens must be constant. Fewer than ``min_constants`` may agree by
+    chance, and count only if most lines of that length and first token have them.
     """
 
     leading_tokens: int = 2
     parts: int = 5
     variable_parts: int = 2
     min_constants: int = 5
+    learned_tokens: int = 24
 
     def parse(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per line that has a token. ``is_new`` marks a template once in each document."""
@@ -54,7 +64,8 @@ class TemplateTree:
             words = blank_separated(chunk["text"], fold_case=False)
             lines = words.line_offsets()
             rows = words.texts_of(lines[:-1])
-            templates = self._templates(words, lines)
+            is_constant = _constant_tokens(words, lines)
+            templates = self._templates(words, lines, is_constant)
             is_new = ~pd.Index((templates + rows[:, None].astype(np.uint64)).ravel()).duplicated()
             fits = pa.record_batch({"template": templates.ravel().view(np.int64), "is_new": is_new})
             fit_offsets = np.arange(len(lines)) * templates.shape[1]
@@ -65,12 +76,19 @@ class TemplateTree:
                 .take(rows)
                 .append_column("line", pa.array(own - first + 1, pa.int32()))
                 .append_column("fits", list_array(fits.to_struct_array(), fit_offsets))
+                .append_column("tokens", self._tokens(words.hashes * is_constant, lines))
             )
 
-    def _templates(self, words: Words, lines: np.ndarray) -> np.ndarray:
+    def _tokens(self, hashes: np.ndarray, lines: np.ndarray) -> pa.Array:
+        """The hashed tokens of each line that can learn a template, and null for the others."""
+        counts, offsets = np.diff(lines), (lines * _TOKEN_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(hashes.astype(f"u{_TOKEN_BYTES}"))]
+        learns = (counts > self.leading_tokens) & (counts <= self.learned_tokens)
+        return pc.if_else(learns, pa.Array.from_buffers(pa.binary(), len(counts), buffers), None)
+
+    def _templates(self, words: Words, lines: np.ndarray, is_constant: np.ndarray) -> np.ndarray:
         """The hashes of the templates that each line fits, one per choice of variable parts."""
         starts, counts = lines[:-1], np.diff(lines)
-        is_constant = _constant_tokens(words, lines)
         tokens = SpanHasher(words.hashes * is_constant)
         leading = np.minimum(counts, self.leading_tokens)
         leaves = mix(tokens.spans(starts, starts + leading) + counts.astype(np.uint64))
@@ -99,13 +117,19 @@ def drop_template_lines(
     Lines end at ``\\n``. With ``keep_first``, a template's lines stay in its document of smallest
     ``doc_id``. ``count_as`` names a column for the number of lines dropped. All rows and other
     columns stay, and so do blank lines and null texts. A template counts once per row, however
-    often the row has it; repeated rows each count. A null id is never the smallest.
+    often the row has it; repeated rows each count. A null id is never the smallest. A text needs
+    about 50 times its size in memory while it is parsed, and more if its lines are very short.
     """
     with scratch_scope() as lasting:
-        lines = materialize(map_batches(keyed_bytes(docs), tree.parse, _LINES))
-        fits = lines.select("document", "doc_id", "line", F.inline("fits"))
+        rows = keyed_bytes(docs).withColumn("row", F.monotonically_increasing_id())
+        lines = materialize(map_batches(rows, tree.parse, _LINES))
+        short = lines.where("tokens IS NOT NULL").drop("fits")
+        templates = materialize(_learned_templates(short.select("tokens"), tree, min_docs))
+        learned = attach(short, templates, ["tokens"], "inner").drop("tokens")
+        stretched = lines.select("document", "doc_id", "line", F.inline("fits"))
+        fits = union_all([stretched, learned])
         recurring = materialize(
-            fits.where("is_new")
+            union_all([stretched.where("is_new"), learned.drop("line").distinct()])
             .groupBy("template")
             .agg(F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"))
             .where(F.col("docs") >= min_docs)
@@ -125,6 +149,43 @@ def drop_template_lines(
     return with_findings(docs, dropped).select(row.alias("row")).select("row.*")
 
 
+def _learned_templates(lines: DataFrame, tree: TemplateTree, min_uses: int) -> DataFrame:
+    """The ``template`` of each distinct line of ``tokens`` that has learned one.
+
+    A token is rare if its leaf has it fewer than ``min_uses`` times at its place.
+    """
+    size, leading = F.expr(f"int(length(tokens) / {_TOKEN_BYTES})"), tree.leading_tokens
+
+    def node(depth: int) -> Column:
+        return F.xxhash64(size, F.substring("tokens", 1, depth * _TOKEN_BYTES))
+
+    def with_uses(rows: DataFrame, key: Column, name: str) -> DataFrame:
+        keyed = rows.withColumn("key", key)
+        uses = keyed.groupBy("key").agg(F.sum("count").alias(name)).where(F.col(name) >= min_uses)
+        return attach(keyed, materialize(uses), ["key"], "inner").drop("key")
+
+    kinds = with_uses(materialize(lines.groupBy("tokens").count()), node(1), "in_branch")
+    kinds = materialize(with_uses(kinds, node(leading), "in_leaf"))
+    places = kinds.select("tokens", "count", F.explode(F.sequence(F.lit(leading), size - 1)))
+    token = F.substring("tokens", F.col("col") * _TOKEN_BYTES + 1, _TOKEN_BYTES)
+    cell = F.xxhash64(node(leading), "col", token)
+    frequent = with_uses(places, cell, "uses").groupBy("tokens")
+    frequent = frequent.agg(F.collect_list(F.struct("uses", cell.alias("cell"))).alias("cells"))
+
+    of_leaf = F.struct(F.col("in_leaf").alias("uses"), node(leading).alias("cell"))
+    cells = F.concat(F.array_repeat(of_leaf, leading), F.coalesce("cells", F.array()))
+    median = F.get(F.sort_array("cells.uses", asc=False), ((size - 1) / 2).cast("int"))
+    is_usual = 2 * F.array_min("constants.uses") > F.col("in_branch")
+    return (
+        lookup(kinds, frequent, ["tokens"])
+        .withColumn("cells", cells)
+        .withColumn("median", median)
+        .withColumn("constants", F.filter("cells", lambda found: 2 * found.uses >= F.col("median")))
+        .where((F.size("constants") >= tree.min_constants) | is_usual)
+        .select("tokens", F.xxhash64(F.sort_array("constants.cell")).alias("template"))
+    )
+
+
 def _constant_tokens(words: Words, lines: np.ndarray) -> np.ndarray:
     marks = np.flatnonzero(is_between(words.symbols, "/", "9") | (words.symbols == ord("@")))
     is_plain = np.ones(len(words.hashes), bool)

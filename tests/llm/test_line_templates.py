@@ -8,10 +8,30 @@ from plantledger.llm.tables import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 
 
-def naive_templates(line):
-    tokens = line.split()
-    masked = [None if re.search(r"[0-9@/]", token) else token for token in tokens]
-    masked = masked if any(masked) else tokens
+def masked_tokens(line):
+    masked = [None if re.search(r"[0-9@/]", token) else token for token in line.split()]
+    return masked if any(masked) else line.split()
+
+
+def naive_learned_templates(lines, min_uses):
+    def cells(tokens):
+        leaf = len(tokens), *tokens[:2]
+        return [leaf, leaf, *((leaf, *cell) for cell in enumerate(tokens[2:]))]
+
+    short = [(line, masked_tokens(line)) for line in lines if 2 < len(line.split()) <= 24]
+    branches = Counter((len(tokens), tokens[0]) for _, tokens in short)
+    uses = Counter(cell for _, tokens in short for cell in set(cells(tokens)))
+    for line, tokens in short:
+        median = sorted(uses[cell] for cell in cells(tokens))[len(tokens) // 2]
+        constants = [cell for cell in cells(tokens) if uses[cell] >= max(min_uses, median / 2)]
+        is_usual = all(2 * uses[cell] > branches[len(tokens), tokens[0]] for cell in constants)
+        if median >= min_uses and (len(constants) >= 5 or is_usual):
+            yield line, [tuple(constants)]
+
+
+def naive_templates(line, learned):
+    yield from learned.get(line, [])
+    tokens, masked = line.split(), masked_tokens(line)
     lead = min(len(tokens), 2)
     cuts = [lead + (len(tokens) - lead) * step // 5 for step in range(6)]
     for parts in combinations(range(5), 2) if tokens else []:
@@ -33,17 +53,31 @@ def test_variable_fields_are_generalised(spark):
     assert (spared[0].text, spared[1].text) == (page(0), found[1].text)
 
 
+def test_short_lines_learn_their_fields_and_prose_that_starts_alike_stays(spark):
+    def kept(n):
+        opening = "It was" if n < 12 else f"It {prose(n, 1)}"
+        return f"{prose(n, 12)}\n{opening} {prose(-n, 2)}"
+
+    def page(n):
+        a, b, c = (prose((field, n), 3).replace(" ", "") for field in "abc")
+        byline = f"This story {a} wrote for the {b} desk was edited by {c}"
+        return f"Written by {a}\n{kept(n)}\nShare this on {b} now\n{byline}"
+
+    found = by_id(drop_template_lines(documents(spark, [(n, page(n)) for n in range(40)])))
+    assert [found[n].text for n in range(40)] == [kept(n) for n in range(40)]
+
+
 def test_it_equals_counting_every_template(spark, setting):
     setting(BROADCAST_BYTES_SETTING, 0)
     draw = random.Random(1)
     tokens = ["a", "b", "é", "7", "x/y"]
     lines = [" ".join(draw.choices(tokens, k=draw.randint(0, 9))) for _ in range(2400)]
     texts = {n: lines[n::300] for n in range(300)}
-    counts = Counter(
-        t for own in texts.values() for t in {t for x in own for t in naive_templates(x)}
-    )
+    learned = dict(naive_learned_templates(lines, 4))
+    templates = {line: list(naive_templates(line, learned)) for line in lines}
+    counts = Counter(t for own in texts.values() for t in {t for x in own for t in templates[x]})
     expected = {
-        n: "\n".join(line for line in own if all(counts[t] < 4 for t in naive_templates(line)))
+        n: "\n".join(line for line in own if all(counts[t] < 4 for t in templates[line]))
         for n, own in texts.items()
     }
     docs = documents(spark, [(n, "\n".join(own)) for n, own in texts.items()])
