@@ -75,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_item_words: in
     For each item in a text, the overlap with the most ``matched_words`` is listed, the first one on
     a tie, with its ``start`` and ``end`` in code points. Null and empty texts match nothing.
     Repeated rows get the same result, repeated items count once, and ids may be null. A text needs
-    about 50 times its size in memory while it is hashed.
+    about 35 times its size in memory while it is hashed.
     """
     overlaps = F.coalesce("overlaps", F.array()).alias("overlaps")
     rows = with_findings(docs.select("doc_id", "text"), _overlaps(docs, benchmark, min_item_words))

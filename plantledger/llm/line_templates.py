@@ -118,7 +118,7 @@ def drop_template_lines(
     ``doc_id``. ``count_as`` names a column for the number of lines dropped. All rows and other
     columns stay, and so do blank lines and null texts. A template counts once per row, however
     often the row has it; repeated rows each count. A null id is never the smallest. A text needs
-    about 50 times its size in memory while it is parsed, and more if its lines are very short.
+    about 30 times its size in memory while it is parsed, and more if its lines are very short.
     """
     with scratch_scope() as lasting:
         rows = keyed_bytes(docs).withColumn("row", F.monotonically_increasing_id())

@@ -92,7 +92,8 @@ def extract_main_text(
     Character references are decoded, white space inside a block becomes one space, and the blocks
     are joined in page order by an empty line. Null, empty and all-boilerplate pages give the empty
     text, and a block that could go either way is left out. Rows are independent of each other, and
-    other columns pass through, except for an earlier ``text``.
+    other columns pass through, except for an earlier ``text``. A page of prose needs about five
+    times its size in memory, and one that is mostly tags some hundred bytes for each.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,7 +60,8 @@ def near_duplicate_classes(docs: DataFrame, linker: Linker = HAMMING_JOIN) -> Da
     Texts are linked if their signatures are within the index's radius and their full sets of word
     shingles are similar enough. ``component_id`` is the smallest id that links lead to, and that
     document is the one ``kept``. A null or blank text has no shingle and no link. Repeated rows get
-    the same result. A null id is a component's id only if the component has no other.
+    the same result. A null id is a component's id only if the component has no other. A text needs
+    about 30 times its size in memory while it is hashed.
     """
     with scratch_scope() as lasting:
         return lasting(_classes(docs, linker).drop("document"))

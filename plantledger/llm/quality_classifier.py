@@ -65,7 +65,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id``, and the ``score`` of its whole text: the probability of label 1.
 
     Only the text is read. Null text is empty, and is scored as a text without words. Repeated rows
-    are each returned. A text needs about 40 times its size in memory while it is scored.
+    are each returned. A text needs about 35 times its size in memory while it is scored.
     """
     score = partial(_score, broadcast_model(docs.sparkSession, model))
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))
