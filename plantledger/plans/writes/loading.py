@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -21,7 +22,7 @@ from plantledger.sources.layouts import LAYOUTS
 from plantledger.sources.scratch import scratch_scope
 from plantledger.sources.table_files import PART, TableFiles, in_day_order
 
-_COUNTS = "table_name string, rows_read bigint, rows_loaded bigint, rows_set_aside bigint"
+_COUNTS = ["table_name", "rows_read", "rows_loaded", "rows_set_aside"]
 
 
 def load_dataset(
@@ -56,7 +57,7 @@ def load_dataset(
             state = state.with_tables(tables)
             report.append(counts)
     state.publish()
-    return spark.createDataFrame(report, _COUNTS)
+    return spark.createDataFrame(pa.table(list(zip(*report)), names=_COUNTS))
 
 
 def clustered_write(

@@ -233,13 +233,12 @@ def _upserted(
     table: TableFiles, changed: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, Sequence[str]]:
     """The next rows of the folders that a change touches, and those folders."""
-    if not table.paths:
-        return changed.where("NOT _removed").drop("_removed"), ()
-    changed = materialize(changed)
+    changed = materialize(changed) if table.paths else changed
     stale = table.on_days_of(changed)
-    untouched = stale.read(changed.sparkSession).join(changed, list(key), "left_anti")
-    kept = changed.where("NOT _removed").select(*table.schema.names)
-    return kept.unionByName(untouched), stale.paths
+    rows = changed.where("NOT _removed").select(*table.schema.names)
+    if stale.paths:
+        rows = rows.unionByName(stale.read(rows.sparkSession).join(changed, list(key), "left_anti"))
+    return rows, stale.paths
 
 
 def _edition_path(folder: str, edition: int) -> str:
