@@ -46,7 +46,7 @@ def load_dataset(
 
     def load(parents: Dataset, table: Table) -> tuple[dict[str, TableFiles], tuple]:
         judged = with_broken_rules(typed[table], table, parents, check_keys)
-        loaded, aside, counts = _write_apart(judged, table, parents.new_path(table.name))
+        loaded, aside, counts = _write_apart(parents, judged, table)
         sound = loaded.read(spark).count() if read_back else counts["read"] - counts["set_aside"]
         written = {table.name: loaded, f"set_aside/{table.name}": aside}
         return written, (table.name, counts["read"], sound, counts["set_aside"])
@@ -106,23 +106,31 @@ def bucket_by_shift(
 
 
 def _write_apart(
-    judged: DataFrame, table: Table, path: str
+    state: Dataset, judged: DataFrame, table: Table
 ) -> tuple[TableFiles, TableFiles, dict[str, int]]:
     """Write the sound rows and the others in one pass, and count them on the way."""
-    spark, is_broken, counts = judged.sparkSession, F.size("broken_rules") > 0, Observation()
+    spark, path, day = state.spark, state.new_path(table.name), table.day
+    is_broken, counts = F.size("broken_rules") > 0, Observation()
     # Observed above the last shuffle, a row counts once even if a lost stage is run again.
-    arranged = in_day_order(judged, table.day, table.key_columns).observe(
-        counts, F.count("*").alias("read"), F.count_if(is_broken).alias("set_aside")
+    routed = (
+        in_day_order(judged, day, table.key_columns)
+        .observe(counts, F.count("*").alias("read"), F.count_if(is_broken).alias("set_aside"))
+        .withColumn(PART, F.when(is_broken, "set_aside").otherwise("loaded"))
     )
-    folders = [PART, table.day] if table.day else [PART]
-    routed = arranged.withColumn(PART, F.when(is_broken, "set_aside").otherwise("loaded"))
-    routed.write.parquet(path, partitionBy=folders)
-
-    def written(route: str, columns: list[str]) -> TableFiles:
-        files.make_folder(spark, folder := f"{path}/{PART}={route}")
-        return TableFiles.found_in(spark, folder, judged.select(*columns).schema, table.day)
-
-    return written("loaded", table.columns), written("set_aside", judged.columns), counts.get
+    if day:
+        # The few broken rows share one folder, rather than add a file to every day.
+        routed = routed.withColumns({"_day": F.col(day), day: F.when(~is_broken, F.col(day))})
+    routed.write.parquet(path, partitionBy=[PART, day] if day else [PART])
+
+    sound, broken = (f"{path}/{PART}={route}" for route in ("loaded", "set_aside"))
+    for folder in (sound, broken):
+        files.make_folder(spark, folder)
+    loaded = TableFiles.found_in(spark, sound, judged.select(table.columns).schema, day)
+    if not day:
+        return loaded, TableFiles(judged.schema, [broken]), counts.get
+    undated = spark.read.schema(routed.drop(PART).schema).parquet(broken)
+    dated = undated.withColumn(day, F.col("_day")).select(judged.columns)
+    return loaded, TableFiles.write(dated, state.new_path(f"set_aside/{table.name}")), counts.get
 
 
 def _typed(data: Dataset, table: Table) -> DataFrame:

@@ -106,5 +106,9 @@ def test_a_load_counts_as_it_writes_and_agrees_with_its_files(spark, messy, targ
     assert not counts.inputFiles()
     assert not [path for path in opened if "/production/" in path or "set_aside" in path]
     assert_matches_sql(counts, messy, specs.load("load_dataset"))
+    state = Dataset.open(spark, target)
+    both = state["production"].union(state["set_aside/production"].drop("broken_rules"))
+    kept = "shift_date", "department", "amount"
+    assert rows_of(both, *kept) == rows_of(Dataset.open(spark, messy)["production"], *kept)
     again = load_dataset(spark, target, target, read_back=True)
     assert rows_of(again) == rows_of(counts.selectExpr("table_name", *["rows_loaded"] * 2, "0"))
