@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.operators import profiles
-from plantledger.operators.joins import union_all
-from plantledger.operators.rules import ORPHAN_COLUMNS, by_name, orphans
+from plantledger.operators.joins import matching, union_all, without
+from plantledger.operators.rules import (
+    ORPHAN_COLUMNS,
+    by_name,
+    by_role,
+    listed_keys,
+    named_in,
+    orphans,
+)
 from plantledger.schema import EMPLOYEES, PRODUCTION, ROSTER, TABLES, Table
 from plantledger.sources.dataset import Dataset, Source
+from plantledger.sources.scratch import materialize, scratch_scope
 from plantledger.sources.table_files import Difference, TableFiles
 
 
@@ -48,31 +56,65 @@ def refresh_table_profile(
     )
 
 
+@scratch_scope()
 def refresh_orphans(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep ``orphans``, the findings of ``check_foreign_key``, current from what has changed.
 
     New and rewritten child rows are checked, and earlier findings go if their parent has been
-    added. Other child rows are checked again only where a parent may have been removed: on the
-    days of which shifts were rewritten, or throughout if another parent table was.
+    added. Other child rows are read again only where a parent may have been removed. For shifts,
+    that is on the rewritten days. The keys of the other parents are kept in ``checked_keys/*``, so
+    a change that removes none, such as a new price, reads no child at all. Removed keys are looked
+    for by a filter that reaches the scan.
     """
     state = Dataset.open(spark, source).into(target)
+    links = [(child, link.parent) for child in TABLES for link in child.foreign_keys]
     notes = {table: f"checked/{table.name}" for table in TABLES}
     changes = {table: _difference(state, table, note) for table, note in notes.items()}
+    known = {parent: f"checked_keys/{parent.name}" for _, parent in links if not parent.day}
+    removed = {
+        parent: _removed_keys(state, parent, name)
+        for parent, name in known.items()
+        if name in state and changes[parent].outdated
+    }
 
     def findings(child: Table, parent: Table) -> DataFrame:
-        doubts = _difference(state, child, notes[child], *changes[parent].outdated)
+        doubted_days = () if parent in removed else changes[parent].outdated
+        doubts = _difference(state, child, notes[child], *doubted_days)
         parents = state.tables[parent.name].on_days(doubts.fresh.days())
         new = orphans(doubts.fresh.read(spark), child, _read(state, parents, doubts), parent)
         if "orphans" not in state:
             return new
         is_of_link = (F.col("child_table") == child.name) & (F.col("parent_table") == parent.name)
         earlier = by_name(state["orphans"].where(is_of_link & doubts.spares("shift_date")), child)
-        return union_all([new, orphans(earlier, child, changes[parent].fresh.read(spark), parent)])
-
-    links = [(child, link.parent) for child in TABLES for link in child.foreign_keys]
-    state = state.write(orphans=union_all(findings(*link) for link in links).select(ORPHAN_COLUMNS))
+        found = [new, orphans(earlier, child, changes[parent].fresh.read(spark), parent)]
+        if parent in removed and not removed[parent].isEmpty():
+            found.append(_left_behind(state, child, doubts, parent, removed[parent]))
+        return union_all(found)
+
+    keys = {
+        name: listed_keys(state, parent)
+        for parent, name in known.items()
+        if name not in state or changes[parent].days()
+    }
+    current = union_all(findings(*link) for link in links).select(ORPHAN_COLUMNS)
     noted = {notes[t]: TableFiles(t.schema, [], made_from=changes[t].stamps) for t in TABLES}
-    return state.with_tables(noted).publish()["orphans"]
+    return state.write(orphans=current, **keys).with_tables(noted).publish()["orphans"]
+
+
+def _removed_keys(state: Dataset, parent: Table, known: str) -> DataFrame:
+    """A saved table of the keys in ``known`` that the parent table has no more."""
+    return materialize(without(state[known], listed_keys(state, parent), parent.key))
+
+
+def _left_behind(
+    state: Dataset, child: Table, checked: Difference, parent: Table, removed: DataFrame
+) -> DataFrame:
+    """The children of the removed keys, from the folders that are not ``checked`` anyway."""
+    stored, (role,) = state.tables[child.name], parent.key
+    others = replace(stored, paths=sorted(set(stored.paths).difference(checked.fresh.paths)))
+    suspects = by_role(others.read(state.spark), child).where(named_in(removed, role))
+    link = {"child_table": F.lit(child.name), "parent_table": F.lit(parent.name)}
+    return matching(suspects, removed, parent.key).withColumns(link)
 
 
 def _difference(state: Dataset, table: Table, derived: str, *doubted_days: str) -> Difference:

@@ -97,9 +97,9 @@ def bucket_by_shift(
 ) -> DataFrame:
     """Store production, the roster and the shifts bucketed by shift, for joins without a shuffle.
 
-    ``production_with_shifts`` uses these copies until one of its tables changes, so they suit
-    closed periods that are reported on often. Returns every shift with its rows, kilos, workers and
-    cost, as grouped and joined from the copies.
+    ``production_with_shifts`` uses these copies for all days that have not changed since. A table
+    that is not yet partitioned by day changes as a whole, so load it first. Returns every shift
+    with its rows, kilos, workers and cost, as grouped and joined from the copies.
     """
     state = with_buckets(Dataset.open(spark, source).into(target), buckets).publish()
     return shift_by_shift(state, shift_sheets, *BUCKETED)

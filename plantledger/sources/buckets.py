@@ -6,6 +6,9 @@ name of its own for just as long as it takes to open it.
 
 A bucket is one task, which adaptive execution cannot split. So a *crowded* shift, one that would
 fill a bucket alone, is kept out of the buckets, in plain tables that are joined in the usual way.
+
+Later changes leave the copies as they are. The days that have changed since are read from the
+tables themselves, so only those days are shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from plantledger.schema import PRODUCTION, ROSTER, SHIFT, SHIFTS, Table
 from plantledger.session import side_by_side
 from plantledger.sources.dataset import Dataset
 from plantledger.sources.scratch import materialize
-from plantledger.sources.table_files import TableFiles
+from plantledger.sources.table_files import ANY_DAY, TableFiles, is_on_days
 
 BUCKETED = (PRODUCTION, ROSTER, SHIFTS)
 
@@ -64,17 +67,32 @@ def with_buckets(state: Dataset, buckets: int | None = None) -> Dataset:
 def shift_by_shift(
     data: Dataset, compute: Callable[[Mapping[str, DataFrame]], DataFrame], *tables: Table
 ) -> DataFrame:
-    """``compute`` on the tables, or on their bucketed copies if all of those are current.
+    """``compute`` on the tables, using their bucketed copies for every day on which those hold.
 
-    It must treat each shift on its own, since it is applied to the crowded ones separately.
+    It must treat each shift on its own, since it is applied to the crowded shifts and the changed
+    days separately.
     """
-    names = {table: _names(table) for table in tables}
-    if not all(data.is_made_from(name, table.name) for table, (name, _) in names.items()):
+    changed = {day for table in tables for day in _changed_days(data, table)}
+    if ANY_DAY in changed:
         return compute({table.name: data[table.name] for table in tables})
-    usual = {t.name: _read(data, name, _shift_columns(t)) for t, (name, _) in names.items()}
-    if not any(data.tables[aside].paths for _, aside in names.values()):
-        return compute(usual)
-    return compute(usual).union(compute({t.name: data[aside] for t, (_, aside) in names.items()}))
+
+    bucketed, others = {}, {}
+    for table in tables:
+        (name, aside), has_changed = _names(table), is_on_days(table.day, changed)
+        bucketed[table.name] = _read(data, name, _shift_columns(table)).where(~has_changed)
+        current = data.tables[table.name].on_days(changed).read(data.spark).where(has_changed)
+        others[table.name] = current.unionByName(data[aside].where(~has_changed))
+    if not (changed or any(data.tables[aside].paths for _, aside in map(_names, tables))):
+        return compute(bucketed)
+    return compute(bucketed).union(compute(others))
+
+
+def _changed_days(data: Dataset, table: Table) -> set[str]:
+    """The days on which a table may differ from its bucketed copy; any day if there is none."""
+    name, _ = _names(table)
+    if name not in data:
+        return {ANY_DAY}
+    return data.tables[table.name].since(data.spark, data.tables[name].made_from).days()
 
 
 def _write(rows: DataFrame, path: str, key: list[str], buckets: int) -> TableFiles:

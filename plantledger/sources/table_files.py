@@ -135,9 +135,18 @@ class Difference(NamedTuple):
 
     def spares(self, day: str) -> Column:
         """Whether a derived row, of the day in the named column, still holds."""
-        if ANY_DAY in self.outdated:
-            return F.lit(False)
-        return ~F.coalesce(F.col(day).cast("string"), F.lit(_NULL_DAY)).isin(*self.outdated)
+        return ~is_on_days(day, self.outdated)
+
+    def days(self) -> set[str]:
+        """The days on which rows have been added, changed or removed."""
+        return self.outdated | self.fresh.days()
+
+
+def is_on_days(column: str, days: Collection[str]) -> Column:
+    """Whether a date column holds one of these days, as their folders name them."""
+    if ANY_DAY in days or not days:
+        return F.lit(bool(days))
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_DAY)).isin(*days)
 
 
 def in_day_order(rows: DataFrame, partition: str | None, key: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantledger.plans.quality.monitoring import refresh_orphans, refresh_table_profile
 from plantledger.plans.quality.stored import check_foreign_key, table_profile
-from plantledger.schema import PRODUCTION, RECIPES, ROSTER, SHIFTS
+from plantledger.schema import DEPARTMENTS, EMPLOYEES, PRODUCTION, RECIPES, ROSTER, SHIFTS
 from plantledger.sources.dataset import Append, Dataset, Upsert
 from tests.support import arrow_table, day, folders_of, rows_of, spoilt
 
@@ -90,3 +90,24 @@ def test_new_children_and_removed_parents_give_the_findings_of_a_full_check(spar
 
     found = findings_after([], employees=state["employees"].where("id = 1"))
     assert [finding[2] for finding in found if finding[1] == "employees"] == [day(1), day(3)]
+
+
+def test_rewritten_parents_have_their_children_read_only_for_removed_keys(spark, plant, target):
+    state = by_day(spark, plant())
+    assert refresh_orphans(spark, state.folder, target).isEmpty()
+
+    renamed = Upsert(rows(spark, EMPLOYEES, (2, "Tam", "Finch", None)), ["id"])
+    handed_over = Upsert(rows(spark, DEPARTMENTS, (1, "A", 2)), ["id"])
+    state = state.write(employees=renamed, departments=handed_over).publish()
+    with spoilt(folders_of(state, FACTS, day(1), day(2), day(3))):
+        assert refresh_orphans(spark, state.folder, target).isEmpty()
+
+    booked = Append(rows(spark, ROSTER, (2, day(2), 1)))
+    state = state.write(employees=state["employees"].where("id = 1"), workers_on_shifts=booked)
+    found = refresh_orphans(spark, state.publish().folder, target)
+    assert rows_of(found, "child_table", "parent_table", "employee", "shift_date") == [
+        ("departments", "employees", 2, None),
+        ("workers_on_shifts", "employees", 2, day(1)),
+        ("workers_on_shifts", "employees", 2, day(2)),
+    ]
+    assert rows_of(found) == rows_of(check_foreign_key(spark, state.folder))
