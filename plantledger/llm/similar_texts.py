@@ -34,6 +34,9 @@ from plantledger.sources.scratch import materialize
 # Up to this many links are followed in the memory of one task, and more in distributed passes.
 MAX_TASK_LINKS = 1_000_000
 
+# A task counts about this many index keys. Nearly all differ, so each takes its own table entry.
+TASK_KEYS = 500_000
+
 _MIN_STRIP_TEXTS, _MAX_STRIP_TEXTS = 4, 512
 
 
@@ -44,13 +47,10 @@ def similar_classes(items: DataFrame, sources: DataFrame, linker: Linker) -> Dat
     place: the bytes from ``start`` to ``end`` of the ``text`` of a ``document`` in ``sources``. A
     label is one of its class's items.
     """
-    member = F.col("item").alias("member")
-    contents = items.select(F.col("content").alias("key"), member)
+    contents = items.selectExpr("content AS key", "item AS member")
     copies = materialize(shared_keys(contents).select(F.col("member").alias("item"), "head"))
     distinct = attach(items, copies.where("item != head"), ["item"], "left_anti")
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(linker.index.key_count - 1)))
-    key = linker.index.key(F.col("signature"), F.col("number")).alias("key")
-    groups = _neighbourhoods(distinct.withColumn("number", numbers).select(key, member))
+    groups = _neighbourhoods(_index_keys(distinct, items.count(), linker))
     texts = materialize(_with_texts(groups, items, sources))
     tiles = F.ceil(F.sum(_strip_share(linker)) / 2).alias("tiles")
     crowded = materialize(texts.groupBy("group").agg(tiles).where("tiles > 1"))
@@ -67,6 +67,20 @@ def similar_classes(items: DataFrame, sources: DataFrame, linker: Linker) -> Dat
     return materialize(labels.union(of_copies).distinct())
 
 
+def _index_keys(items: DataFrame, most_items: int, linker: Linker) -> DataFrame:
+    """Rows of ``key`` and ``member``, in tasks that are sized by their keys.
+
+    A signature's keys take tens of times its own memory while they are counted, so tasks that were
+    sized by their input would fill the heap and spill.
+    """
+    index = linker.index
+    tasks = most_items * index.key_count // TASK_KEYS + 1
+    signatures = items.selectExpr("item AS member", "signature").repartition(tasks, "member")
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(index.key_count - 1)))
+    key = index.key(F.col("signature"), F.col("number")).alias("key")
+    return signatures.withColumn("number", numbers).select(key, "member")
+
+
 def _neighbourhoods(keys: DataFrame) -> DataFrame:
     """Rows of ``group`` and ``item`` such that the members of each key share a group.
 
