@@ -50,6 +50,16 @@ def test_signatures_within_the_radius_always_share_a_key(spark):
     assert [row[0] for row in meet.collect()] == [True] * 50 + [False]
 
 
+def test_index_keys_are_spread_over_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "TASK_KEYS", 12_000)
+    items = spark.range(1000, numPartitions=1).selectExpr(
+        "id AS item", "unhex(repeat(md5(string(id)), 15)) AS signature"
+    )
+    keys = similar_texts._index_keys(items, 1000, Linker(MultiIndex()))
+    sizes = [size for _, size in keys.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 * MultiIndex().key_count and max(sizes) < 15_000
+
+
 def test_crowds_chains_and_the_threshold_in_split_groups(spark, setting, monkeypatch):
     setting(BROADCAST_BYTES_SETTING, 0)
     monkeypatch.setattr("plantledger.llm.similar_texts.MAX_TASK_LINKS", 150)
