@@ -46,7 +46,8 @@ def load_dataset(
 
     def load(parents: Dataset, table: Table) -> tuple[dict[str, TableFiles], tuple]:
         judged = with_broken_rules(typed[table], table, parents, check_keys)
-        loaded, aside, counts = _write_apart(parents, judged, table)
+        arranged = in_day_order(judged, table.day, table.key_columns, sized_like=typed[table])
+        loaded, aside, counts = _write_apart(parents, arranged, table)
         sound = loaded.read(spark).count() if read_back else counts["read"] - counts["set_aside"]
         written = {table.name: loaded, f"set_aside/{table.name}": aside}
         return written, (table.name, counts["read"], sound, counts["set_aside"])
@@ -112,17 +113,15 @@ def _write_apart(
     spark, path, day = state.spark, state.new_path(table.name), table.day
     is_broken, counts = F.size("broken_rules") > 0, Observation()
     # Observed above the last shuffle, a row counts once even if a lost stage is run again.
-    routed = (
-        in_day_order(judged, day, table.key_columns)
-        .observe(counts, F.count("*").alias("read"), F.count_if(is_broken).alias("set_aside"))
-        .withColumn(PART, F.when(is_broken, "set_aside").otherwise("loaded"))
-    )
+    measures = F.count("*").alias("read"), F.count_if(is_broken).alias("set_aside")
+    route = F.when(is_broken, "set_aside").otherwise("loaded")
+    routed = judged.observe(counts, *measures).withColumn(PART, route)
     if day:
         # The few broken rows share one folder, rather than add a file to every day.
         routed = routed.withColumns({"_day": F.col(day), day: F.when(~is_broken, F.col(day))})
     routed.write.parquet(path, partitionBy=[PART, day] if day else [PART])
 
-    sound, broken = (f"{path}/{PART}={route}" for route in ("loaded", "set_aside"))
+    sound, broken = (f"{path}/{PART}={name}" for name in ("loaded", "set_aside"))
     for folder in (sound, broken):
         files.make_folder(spark, folder)
     loaded = TableFiles.found_in(spark, sound, judged.select(table.columns).schema, day)

@@ -27,7 +27,7 @@ from plantledger.schema import SCHEMAS, Table
 from plantledger.session import side_by_side
 from plantledger.sources import files
 from plantledger.sources.layouts import LAYOUTS, sorted_copy, updated_copy
-from plantledger.sources.scratch import materialize, temporary_folder
+from plantledger.sources.scratch import materialize, scratch_scope, temporary_folder
 from plantledger.sources.table_files import PART, TableFiles, in_day_order, is_plain
 
 log = logging.getLogger(__name__)
@@ -204,19 +204,18 @@ class Dataset:
         """An unused folder for files of the named table."""
         return f"{self.folder}/{name}/{PART}={self.edition + 1:06d}-{uuid4().hex[:12]}"
 
+    @scratch_scope()
     def _changed(self, name: str, change: Change) -> TableFiles:
         rows = change if isinstance(change, DataFrame) else change.rows
         table = self.tables.get(name, TableFiles(rows.schema, []))
-        stale, partition, key = table.paths, table.partition, ()
+        stale, path = table.paths, self.new_path(name)
         if not isinstance(change, DataFrame):
             # This gives the rows the table's columns, each in the wider of the two types.
             blank = dataclasses.replace(table, paths=[]).read(self.spark).limit(0)
             rows, stale = blank.unionByName(rows, allowMissingColumns=True), ()
         if isinstance(change, Upsert):
-            partition, key = partition or change.partition, change.key
-            rows, stale = _upserted(table, rows.withColumn("_removed", F.lit(change.removed)), key)
-        path = self.new_path(name)
-        written = TableFiles.write(in_day_order(rows, partition, key), path, partition)
+            return _upserted(table, dataclasses.replace(change, rows=rows), path)
+        written = TableFiles.write(in_day_order(rows, table.partition), path, table.partition)
         return table.swapped(stale, written)
 
 
@@ -229,16 +228,19 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return nothing.select("row.*").limit(0)
 
 
-def _upserted(
-    table: TableFiles, changed: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, Sequence[str]]:
-    """The next rows of the folders that a change touches, and those folders."""
-    changed = materialize(changed) if table.paths else changed
+def _upserted(table: TableFiles, change: Upsert, path: str) -> TableFiles:
+    """The table with the folders that a change touches written anew under ``path``."""
+    partition, key = table.partition or change.partition, list(change.key)
+    changed = change.rows.withColumn("_removed", F.lit(change.removed))
+    changed = materialize(changed) if table.paths or partition else changed
     stale = table.on_days_of(changed)
-    rows = changed.where("NOT _removed").select(*table.schema.names)
+    rows = at_most = changed.where("NOT _removed").select(*table.schema.names)
     if stale.paths:
-        rows = rows.unionByName(stale.read(rows.sparkSession).join(changed, list(key), "left_anti"))
-    return rows, stale.paths
+        held = stale.read(rows.sparkSession)
+        at_most = rows.unionByName(held)
+        rows = rows.unionByName(held.join(changed, key, "left_anti"))
+    arranged = in_day_order(rows, partition, key, sized_like=at_most)
+    return table.swapped(stale.paths, TableFiles.write(arranged, path, partition))
 
 
 def _edition_path(folder: str, edition: int) -> str:

@@ -8,6 +8,7 @@ of the days that it touches; a table without partitions counts as a single day.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -29,6 +30,10 @@ ANY_DAY = "*"
 # What Spark calls the folder of the rows whose day is null.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# About how many rows one task of a partitioned write sorts, and so one file holds at most.
+FILE_ROWS_SETTING = "spark.plantledger.fileRows"
+FILE_ROWS = 8_000_000
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -149,15 +154,30 @@ def is_on_days(column: str, days: Collection[str]) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_DAY)).isin(*days)
 
 
-def in_day_order(rows: DataFrame, partition: str | None, key: Sequence[str] = ()) -> DataFrame:
+def in_day_order(
+    rows: DataFrame,
+    partition: str | None,
+    key: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
     """The rows arranged for a partitioned write, sorted by ``key`` within each day.
 
-    Ranges spread a large day over many tasks, and keep a small one in a single file.
+    The rows of each day are counted first, so that tasks and files follow the size of the write
+    and not that of the cluster. Days that fit in a file get one each. If any is larger, all rows
+    are cut into even ranges of day and key instead. Where the rows are costly to compute,
+    ``sized_like`` is a cheaper table with about as many on each day.
     """
     if not partition:
         return rows
-    order = list(dict.fromkeys([partition, *key, *rows.columns]))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spark, order = rows.sparkSession, list(dict.fromkeys([partition, *key, *rows.columns]))
+    file_rows = int(spark.conf.get(FILE_ROWS_SETTING, str(FILE_ROWS)))
+    days = (rows if sized_like is None else sized_like).groupBy(partition).count()
+    sizes = [size for (size,) in days.select("count").collect()] or [1]
+    # Opening a file takes time too, so many small days are still shared among the cores.
+    side_by_side = min(len(sizes), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(sum(sizes) / file_rows), side_by_side)
+    if max(sizes) <= file_rows:
+        return rows.repartition(tasks, partition).sortWithinPartitions(*order)
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 

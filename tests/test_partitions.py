@@ -4,7 +4,11 @@ The tests spoil the files of all other days, so that reading one would fail.
 """
 
 from decimal import Decimal
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from plantledger import specs
@@ -12,8 +16,8 @@ from plantledger.jobs import catalogue
 from plantledger.operators.ledger import on_changed_days
 from plantledger.plans.reports.production import production_since, production_with_shifts
 from plantledger.plans.writes.loading import load_dataset
-from plantledger.sources.dataset import Dataset
-from plantledger.sources.table_files import TableFiles
+from plantledger.sources.dataset import Dataset, Upsert
+from plantledger.sources.table_files import FILE_ROWS_SETTING, TableFiles
 from tests.datasets import small_plant
 from tests.support import (
     assert_matches_sql,
@@ -112,3 +116,32 @@ def test_a_load_counts_as_it_writes_and_agrees_with_its_files(spark, messy, targ
     assert rows_of(both, *kept) == rows_of(Dataset.open(spark, messy)["production"], *kept)
     again = load_dataset(spark, target, target, read_back=True)
     assert rows_of(again) == rows_of(counts.selectExpr("table_name", *["rows_loaded"] * 2, "0"))
+
+
+def bookings(spark, count, day_number):
+    shift_date = f"make_date(2017, 8, int({day_number})) AS shift_date"
+    rows = spark.range(count).selectExpr("id AS employee", shift_date)
+    return Upsert(rows, ["shift_date", "employee"], partition="shift_date")
+
+
+def employees_by_file(folder):
+    files = Path(urlparse(folder).path).glob("*.parquet")
+    return sorted(pq.ParquetFile(file).read()["employee"].to_pylist() for file in files)
+
+
+def test_a_small_day_is_one_file_however_many_cores_there_are(spark, target):
+    state = Dataset.empty(spark, target).write(roster=bookings(spark, 900, "nullif(id % 3, 0)"))
+    state = state.write(roster=bookings(spark, 600, "1"))
+    sizes = [list(map(len, employees_by_file(path))) for path in state.tables["roster"].paths]
+    assert sorted(sizes) == [[300], [300], [700]]
+
+
+def test_a_hot_day_is_cut_into_ranges_by_its_size(spark, setting, target):
+    setting(FILE_ROWS_SETTING, 500)
+    change = bookings(spark, 30_000, "if(id % 3 = 0, 2 + id % 20, 1)")
+    state = Dataset.empty(spark, target).write(roster=change)
+    (hot,) = folders_of(state, ["roster"], day(1))
+    files = employees_by_file(hot)
+    assert 30 <= len(files) <= 50 and max(map(len, files)) <= 1000
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+    assert rows_of(state["roster"]) == rows_of(change.rows)
