@@ -21,12 +21,16 @@ OPS = {
     "production": "IUD",
     ROSTER: "IUD",
 }
+LEDGER_COLUMNS = (
+    "request_id batch_id sign recipe amount unit_cost employee "
+    "shift_date department cost_change cost"
+).split()
 AS_WRITE_REQUESTS = """CREATE OR REPLACE VIEW write_requests AS
     SELECT *, '' AS name, '' AS surname, '' AS phone FROM correction_requests"""
 
 
 class SerialCorrections:
-    """The ``tables`` after all batches, each batch's ``verdicts``, and the ``price_log``.
+    """The ``tables`` after all batches, their ``verdicts``, the ``price_log`` and the ``ledger``.
 
     Each table is a dict from its key to its other values. New departments are listed apart, by
     their managers, since their ids are arbitrary.
@@ -48,6 +52,7 @@ class SerialCorrections:
         for recipe, ingredient in self.tables[LINES]:
             self.ever_used[recipe].add(ingredient)
         self.price_log: list[tuple] = []
+        self.ledger: list[tuple] = []
         self.verdicts = [(batch_id, *self.run(batch)) for batch_id, batch in batches.items()]
 
     def rows(self, name: str) -> list[tuple]:
@@ -63,14 +68,14 @@ class SerialCorrections:
 
     def run(self, batch: list[dict]) -> tuple:
         """Apply one batch, and return its failed request and its change of costs."""
-        self.before, logged = {}, len(self.price_log)
+        self.before, logged, posted = {}, len(self.price_log), len(self.ledger)
         for request in batch:
             try:
                 self.apply(request["target_table"], request["op"], request)
             except Refused:
                 for (table, key), values in self.before.items():
                     self.put(table, key, values)
-                del self.price_log[logged:]
+                del self.price_log[logged:], self.ledger[posted:]
                 return request["request_id"], 0
         shifts = {key: old for (table, key), old in self.before.items() if table == "shifts"}
         now = self.tables["shifts"]
@@ -104,12 +109,17 @@ class SerialCorrections:
             self.ever_used[r["recipe"]].add(r["ingredient"])
         if (table, op) == ("ingredients", "U"):
             self.price_log.append((r["request_id"], *key, *old, *new))
+        request = r["request_id"], r["batch_id"]
+        if table == "shifts":
+            self.ledger.append((*request, 0, None, None, None, None, *shift, -cost_of(old), None))
         for sign, values in (-1, old), (1, new):
             if values and table == ROSTER:
-                self.book((r["parsed_date"], *values), Decimal(10 * sign))
+                entry = *request, sign, None, None, None, r["employee"]
+                self.book(entry, (r["parsed_date"], *values), Decimal(10 * sign))
             if values and table == "production":
                 unit = self.unit_cost(r["recipe"])
-                self.book(shift, None if unit is None else sign * unit * values[0])
+                entry = *request, sign, r["recipe"], values[0], unit, None
+                self.book(entry, shift, None if unit is None else sign * unit * values[0])
 
     def may_add(self, table: str, r: dict, shift: tuple) -> bool:
         has_recipe = fits(r["recipe"]) and self.has("recipes", r["recipe"])
@@ -167,11 +177,13 @@ class SerialCorrections:
         weight = sum(amount for amount, _ in priced)
         return cents(sum(amount * price for amount, price in priced) / weight) if weight else None
 
-    def book(self, shift: tuple, delta: Decimal | None) -> None:
+    def book(self, entry: tuple, shift: tuple, delta: Decimal | None) -> None:
         if self.has("shifts", *shift):
-            cost = None if delta is None else cents(cost_of(self.tables["shifts"][shift]) + delta)
+            held = cost_of(self.tables["shifts"][shift])
+            cost = None if delta is None else cents(held + delta)
             require(abs(cost or 0) < 1_000_000)
             self.put("shifts", shift, (cost,))
+            self.ledger.append((*entry, *shift, (cost or 0) - held, cost))
 
 
 def cost_of(values: tuple | None) -> Decimal:
