@@ -16,10 +16,12 @@ Product = Callable[[np.ndarray], np.ndarray]
 EPSILON = np.finfo(np.float64).eps
 
 _MAX_ITERATIONS = 500
-_MAX_INNER_STEPS = 12
 
-# The search space restarts from its best two blocks of vectors once it would exceed five.
-_KEPT_BLOCKS, _MAX_BLOCKS = 2, 5
+# An inner step costs a pass, as an outer one does, but only the latter widens the search space.
+_MAX_INNER_STEPS = 3
+
+# The search space restarts from its best six blocks of vectors once it would exceed sixteen.
+_KEPT_BLOCKS, _MAX_BLOCKS = 6, 16
 
 # A unit direction with less than this outside the search space adds nothing to it.
 _LEAST_NOVELTY = 1e-8
@@ -35,7 +37,7 @@ def largest_eigenpairs(product: Product, size: int, count: int) -> tuple[np.ndar
 
     ``product`` multiplies the operator, of ``size`` rows, with a matrix of columns. Leading Ritz
     pairs are locked once their residual is down to ``precision``, and the search goes on in the
-    space that is orthogonal to them. Memory is a few times ``size * count`` numbers.
+    space that is orthogonal to them. Memory is some tens of times ``size * count`` numbers.
     """
     draw = np.random.default_rng(0)
     values = np.empty(0)

@@ -2,7 +2,7 @@
 
 The covariance matrix is never formed. The eigensolver asks for its product with a few vectors, and
 each product is one pass in which every task multiplies its own centred rows and Spark adds up the
-results. The driver holds a few times ``dimensions * components`` numbers, whatever the row count.
+results. The driver holds some tens of vectors for each component, whatever the row count.
 
 A vector is *usable* unless it is null or has a null or non-finite entry.
 """

@@ -47,6 +47,23 @@ def test_eigenpairs_equal_those_of_a_dense_solver(values, count):
     assert max(widths) <= count
 
 
+@pytest.mark.parametrize(
+    ("values", "most_passes"), [(1 / np.arange(1, 769), 40), (np.linspace(2, 1, 768), 80)]
+)
+def test_wide_embeddings_take_few_passes(values, most_passes):
+    passes = []
+
+    def product(columns):
+        passes.append(columns.shape[1])
+        return values[:, None] * columns
+
+    found, vectors = largest_eigenpairs(product, len(values), 32)
+    residuals = np.linalg.norm(values[:, None] * vectors - vectors * found, axis=0)
+    assert np.allclose(found, values[:32], rtol=1e-12, atol=0)
+    assert residuals.max() <= 4 * precision(len(values)) * values[0]
+    assert len(passes) <= most_passes
+
+
 def test_minres_solves_an_indefinite_system_for_each_column():
     matrix = symmetric(np.array([-3.0, -1.0, 0.5, 2.0, 4.0, 7.0]))
     targets = np.column_stack([np.arange(6.0), np.ones(6), np.zeros(6)])
