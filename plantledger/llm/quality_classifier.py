@@ -34,7 +34,11 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_examples: int = MAX_EXAMPLES,
+    vectors: WordVectors | None = None,
 ) -> QualityModel:
     """Learn word vectors from all ``docs``, and a network from those that ``labels`` marks 0 or 1.
 
@@ -42,8 +46,11 @@ def fit_quality_model(
     Other labels, null ones included, are ignored, and so are documents with both labels. Of rows
     that share a ``doc_id``, one is an example. Without examples of both labels, all texts get the
     same score, which is one half if there are none.
+
+    Word vectors do not depend on labels. So to learn from new labels without indexing the corpus
+    again, pass the ``vectors`` of an earlier model.
     """
-    vectors = fit_word_vectors(docs)
+    vectors = vectors or fit_word_vectors(docs)
     marks = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     agreed = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     texts = docs.select(F.col("doc_id").cast("long"), bytes_of().alias("text"))

@@ -100,6 +100,18 @@ def test_examples_are_bounded_and_unclear_labels_are_left_out(spark, monkeypatch
     assert seen[0] == [0, 1, 1] and len(seen[1]) == 2
 
 
+def test_new_labels_are_learned_on_earlier_word_vectors(spark, monkeypatch):
+    corpus = list(labelled_corpus(300))
+    docs = documents(spark, [row[:2] for row in corpus])
+    vectors = fit_word_vectors(docs, rows=4096, dimensions=32)
+    monkeypatch.delattr(classifier, "fit_word_vectors")
+    marks = [(number, 1 - good) for number, _, good in corpus[:240]]
+    labels = spark.createDataFrame(marks, "doc_id long, spoilt int")
+    model = classifier.fit_quality_model(docs, labels, "spoilt", vectors=vectors)
+    scored = by_id(classifier.score_quality(docs, model))
+    assert np.mean([(scored[n].score < 0.5) == good for n, _, good in corpus[240:]]) > 0.95
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     nothing = documents(spark, [])
     model = classifier.fit_quality_model(nothing, nothing.selectExpr("doc_id", "1 AS quality"))
