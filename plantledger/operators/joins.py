@@ -61,6 +61,17 @@ def flag_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def unlisted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct, complete keys of the rows that are not among ``keys``.
+
+    These are few where the rows are mostly sound. Once saved, they flag the rows without a shuffle.
+    """
+    # Not an anti join, which Spark would move below the aggregation, and so shuffle every row.
+    sides = rows.selectExpr(*on, "false AS _listed"), keys.selectExpr(*on, "true AS _listed")
+    found = union_all(sides).dropna().groupBy(*on).agg(F.bool_or("_listed").alias("_listed"))
+    return found.where("NOT _listed").select(*on)
+
+
 def update_by_key(rows: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
     """Set the other columns of ``updates``, nulls included, on the rows with the same key.
 

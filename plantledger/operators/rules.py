@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null
-from plantledger.operators.joins import flag_matching, without
+from plantledger.operators.joins import flag_matching, unlisted, without
 from plantledger.schema import LINES, PRODUCTION, TEXT, Table
 from plantledger.sources.dataset import Dataset
+from plantledger.sources.scratch import materialize_all
 
 Tables = Dataset | Mapping[str, DataFrame]
 
@@ -67,7 +68,8 @@ def with_broken_rules(
 ) -> DataFrame:
     """Turn empty text into null, and add ``broken_rules``: the names of the rules the row breaks.
 
-    Looking for repeated keys shuffles the whole table, so callers that trust the keys can skip it.
+    The keys that break a rule are found and saved first, so the rows are joined only with those.
+    Looking for repeated keys shuffles all keys, so callers that trust them can skip it.
     """
     checked = by_role(rows, table).withColumns(
         {f.role: empty_to_null(F.col(f.role)) for f in table.fields if f.type == TEXT}
@@ -81,19 +83,20 @@ def with_broken_rules(
             findings.append((F.length(value) > field.max_length, f"{field.name}_too_long"))
         if field.positive:
             findings.append((value <= 0, f"{field.name}_not_positive"))
+    offenders = {}
     if check_keys:
-        repeated = checked.groupBy(*table.key).count().where(F.col("count") > 1)
-        checked = flag_matching(checked, repeated, table.key, "_repeated")
-        findings.append((F.col("_repeated"), "repeated_key"))
-    for link in table.foreign_keys:
-        parent, found = link.parent, f"_has_{link.parent.noun}"
+        # Keys are nearly all distinct, so counting them before the shuffle would only spill.
+        counts = checked.select(*table.key).repartition(*table.key).groupBy(*table.key).count()
+        offenders["repeated_key"] = counts.where(F.col("count") > 1).drop("count")
+    for parent in (link.parent for link in table.foreign_keys):
         keys = listed_keys(parents, parent)
-        checked = flag_matching(checked, keys.distinct() if check_keys else keys, parent.key, found)
-        findings.append((all_present(parent.key) & ~F.col(found), f"unknown_{parent.noun}"))
+        offenders[f"unknown_{parent.noun}"] = unlisted(checked, keys, parent.key)
     if table is PRODUCTION:
-        made_of_something = parents[LINES.name].select("recipe").distinct()
-        checked = flag_matching(checked, made_of_something, ["recipe"], "_has_line")
-        findings.append((~F.col("_has_line"), "no_lines"))
+        offenders["no_lines"] = unlisted(checked, parents[LINES.name], ["recipe"])
+    saved = materialize_all(*offenders.values()) if offenders else []
+    for rule, keys in zip(offenders, saved, strict=True):
+        checked, is_broken = flag_matching(checked, keys, keys.columns, rule), F.col(rule)
+        findings.append((is_broken | F.isnull("recipe") if rule == "no_lines" else is_broken, rule))
     judged = checked.select(*table.roles, those_that_apply(findings).alias("broken_rules"))
     return by_name(judged, table)
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from plantledger.operators import key_filters
+from plantledger.operators import key_filters, rules
+from plantledger.schema import PRODUCTION
 from tests.support import rows_of
 
 
@@ -27,3 +28,25 @@ def test_an_overfull_key_filter_still_gives_the_exact_rows(spark, monkeypatch):
     rows = spark.range(12_100).select(F.nullif("id", F.lit(7)).alias("id"))
     left = key_filters.unmatched(rows, rows.where("id IS NULL OR id >= 100"), ["id"])
     assert rows_of(left) == rows_of(rows.where("id IS NULL OR id < 100"))
+
+
+def test_rules_are_checked_without_shuffling_the_rows(spark, setting, final_plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", "8k")
+    rows = output(spark, 5000, "nullif(id, 2)")
+    parents = {
+        "shifts": rows.where("department > 0").selectExpr("shift_date date_of_shift", "department"),
+        "recipes": rows.where("department <> 1").selectExpr("recipe AS name"),
+        "ingredients_in_recipes": rows.where("department <> 3"),
+    }
+    twice = rows.union(rows.where("department = 4"))
+    judged = rules.with_broken_rules(twice, PRODUCTION, parents, check_keys=True)
+    assert "Exchange hashpartitioning" not in final_plan(judged)
+    assert rows_of(judged.select("department", F.explode("broken_rules"))) == [
+        (0, "unknown_shift"),
+        (1, "unknown_recipe"),
+        (2, "missing_recipe"),
+        (2, "no_lines"),
+        (3, "no_lines"),
+        (4, "repeated_key"),
+        (4, "repeated_key"),
+    ]
