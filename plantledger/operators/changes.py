@@ -7,15 +7,14 @@ with ``sign`` -1 for the row that goes and 1 for the row that comes.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import lookup, matching, union_all
+from plantledger.operators.joins import flag_matching, lookup, matching, union_all, unlisted
 from plantledger.operators.ordered import Ordering
 from plantledger.schema import Feed
-from plantledger.sources.scratch import materialize
+from plantledger.sources.scratch import materialize, materialize_all
 
 _OP_WITHOUT = {"old": "I", "new": "D"}
 
@@ -72,24 +71,40 @@ def screen_images(
     """Give a ``reason`` to the changes that have none yet and name something unknown.
 
     ``known`` maps reasons, in order of precedence, to tables in which each of the used ``images``
-    has to find its one row, by the columns that they share. The image gains the row's other
-    columns.
+    has to find a row, by the columns that they share. The unknown keys are found and saved first,
+    so the changes, which should be cheap to read again, are joined only with those.
     """
-    for (reason, table), image in product(known.items(), images):
-        shared = [f"{image}_{name}" for name in table.columns if name in feed.table.columns]
-        renamed = table.selectExpr(*[f"{c} AS {image}_{c}" for c in table.columns], "1 AS _found")
-        is_missing = f"op <> '{_OP_WITHOUT[image]}' AND _found IS NULL"
-        first_reason = F.expr(f"coalesce(reason, if({is_missing}, '{reason}', NULL))")
-        changes = lookup(changes, renamed, shared).withColumn("reason", first_reason).drop("_found")
+
+    def unknown_keys(table: DataFrame) -> DataFrame:
+        key = _shared_columns(table, feed)
+        named = union_all(
+            changes.where(_uses(image)).selectExpr(*[f"{image}_{name} AS {name}" for name in key])
+            for image in images
+        )
+        return unlisted(named, table, key)
+
+    for reason, keys in zip(known, materialize_all(*map(unknown_keys, known.values()))):
+        for image in images:
+            key = [f"{image}_{name}" for name in keys.columns]
+            is_unknown = " OR ".join(["_unknown", *[f"{name} IS NULL" for name in key]])
+            found = F.when(F.expr(f"{_uses(image)} AND ({is_unknown})"), reason)
+            flagged = flag_matching(changes, keys.toDF(*key), key, "_unknown")
+            changes = flagged.withColumn("reason", F.coalesce("reason", found)).drop("_unknown")
     return changes
 
 
 def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
-    """The legs of the changes without a flaw, after ``screen_images`` on both images."""
+    """The legs of the changes without a flaw, after ``screen_images`` on both images.
+
+    A leg gains the other columns of its one row in each of the ``known`` tables.
+    """
     sound = changes.where(flaw(feed).isNull()).withColumn("reason", F.lit(None).cast("string"))
-    gained = [name for table in known.values() for name in table.columns]
-    columns = list(dict.fromkeys([*feed.table.columns, *gained]))
-    return split_into_legs(screen_images(sound, feed, known, list(_OP_WITHOUT)), columns, "reason")
+    screened = screen_images(sound, feed, known, list(_OP_WITHOUT))
+    rows = split_into_legs(screened, feed.table.columns, "reason")
+    for table in known.values():
+        if (key := _shared_columns(table, feed)) != table.columns:
+            rows = lookup(rows, table, key)
+    return rows.select(*rows.drop("reason").columns, "reason")
 
 
 def quarantine(changes: DataFrame, feed: Feed, screened_legs: DataFrame | None = None) -> DataFrame:
@@ -131,3 +146,11 @@ def contradictions(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFra
     )
     findings = history.select("seq", problem.alias("problem"), found.alias(f"found_{feed.value}"))
     return findings.dropna(subset="problem")
+
+
+def _uses(image: str) -> str:
+    return f"op <> '{_OP_WITHOUT[image]}'"
+
+
+def _shared_columns(table: DataFrame, feed: Feed) -> list[str]:
+    return [name for name in table.columns if name in feed.table.columns]

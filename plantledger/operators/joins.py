@@ -39,7 +39,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         raise TypeError(f"the columns {list(on)} must have the same types on both sides")
     # The label differs from join to join, so two lookups by one key do not share a shuffle either.
     label = zlib.crc32(" ".join([*row_types, *table_types]).encode())
-    route = f"xxhash64({label}, {', '.join(map(_quoted, on))}) AS _route"
+    # A hash does not compress, so each row carries just two bytes of it.
+    route = f"xxhash64({label}, {', '.join(map(_quoted, on))}) & 65535 AS _route"
     joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *on], how)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table_types if c not in on]
     return joined.selectExpr(*map(_quoted, [*row_types, *added]))

@@ -82,7 +82,8 @@ def cost_ledger(
         return materialize(pricing.price_moves(accepted(screened))), refused(screened)
 
     def screen_legs() -> tuple[DataFrame, list[DataFrame]]:
-        return _screened_entries(data, shifts, production, roster, wage)
+        distinct = materialize_all(once(production), once(roster))
+        return _screened_entries(data, shifts, *distinct, wage)
 
     (moves, bad_prices), (entries, skipped) = side_by_side(
         spark, lambda screen: screen(), [screen_prices, screen_legs]
@@ -147,12 +148,12 @@ def _book_instalment(state: Dataset, due: Backlog, wage: Decimal) -> Dataset:
 def _screened_entries(
     state: Dataset, shifts: DataFrame, production: DataFrame, roster: DataFrame, wage: Decimal
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The saved entries of two feeds, output still unpriced, and each feed's skipped changes."""
+    """The saved entries of two feeds without repeats, output unpriced, and the skipped changes."""
     lines = priced_lines(state["ingredients_in_recipes"], state["ingredients"])
     costable, wages = materialize_all(
-        lines.select("recipe").distinct(), ledger.wage_entries(once(roster), shifts, wage)
+        lines.select("recipe").distinct(), ledger.wage_entries(roster, shifts, wage)
     )
-    output = materialize(ledger.output_legs(once(production), shifts, costable))
+    output = materialize(ledger.output_legs(production, shifts, costable))
     skipped = [
         quarantine(production, PRODUCTION_CHANGES, output),
         quarantine(roster, ROSTER_CHANGES, wages),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from plantledger.operators import key_filters, rules
-from plantledger.schema import PRODUCTION
+from plantledger.operators import changes, key_filters, rules
+from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from tests.support import rows_of
 
 
@@ -50,3 +50,18 @@ def test_rules_are_checked_without_shuffling_the_rows(spark, setting, final_plan
         (4, "repeated_key"),
         (4, "repeated_key"),
     ]
+
+
+def test_changes_are_screened_without_shuffling_them(spark, setting, final_plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", "8k")
+    rows = output(spark, 5000, "nullif(id, 2)")
+    images = [f"{name} AS {image}_{name}" for image in ("old", "new") for name in rows.columns]
+    feed = rows.selectExpr("department AS seq", "'U' AS op", "string(NULL) AS reason", *images)
+    known = {
+        "unknown_shift": rows.where("department > 0").select("shift_date", "department"),
+        "no_lines": rows.where("department > 1").select("recipe"),
+    }
+    screened = changes.screen_images(feed, PRODUCTION_CHANGES, known, ["old", "new"])
+    assert "Exchange hashpartitioning" not in final_plan(screened)
+    reasons = rows_of(changes.refused(screened), "seq", "reason")
+    assert reasons == [(0, "unknown_shift"), (1, "no_lines"), (2, "no_lines")]
