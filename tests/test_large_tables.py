@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from plantledger.operators import changes, key_filters, rules
+from plantledger.operators import changes, key_filters, keyed_changes, rules
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from tests.support import rows_of
 
@@ -16,6 +16,19 @@ def output(spark, count, recipe="id % 1000"):
     )
 
 
+def sizes_given_to(monkeypatch, module, join):
+    """The list to which each later call of a module's join adds the size of its left side."""
+    sizes, original = [], getattr(module, join)
+
+    def counted(rows, *others):
+        sizes.append(rows.count())
+        return original(rows, *others)
+
+    monkeypatch.setattr(module, join, counted)
+    monkeypatch.setattr(key_filters, "MIN_KEYS", 0)
+    return sizes
+
+
 def test_a_key_filter_passes_every_match_and_little_else(spark):
     rows, key = output(spark, 200_000), ["department", "recipe"]
     passed = key_filters.narrowed(rows, rows.where("department % 10 = 0"), key)
@@ -65,3 +78,13 @@ def test_changes_are_screened_without_shuffling_them(spark, setting, final_plan)
     assert "Exchange hashpartitioning" not in final_plan(screened)
     reasons = rows_of(changes.refused(screened), "seq", "reason")
     assert reasons == [(0, "unknown_shift"), (1, "no_lines"), (2, "no_lines")]
+
+
+def test_a_feed_is_joined_only_with_the_stored_rows_that_it_names(spark, monkeypatch):
+    stored, sizes = output(spark, 5000), sizes_given_to(monkeypatch, keyed_changes, "matching")
+    images = [f"{name} AS {image}_{name}" for image in ("old", "new") for name in stored.columns]
+    heading = "department AS seq", "shift_date AS changed_at", "'I' AS op", "string(NULL) AS reason"
+    feed = output(spark, 2).selectExpr(*heading, *images)
+    judged = keyed_changes.judge_under_key(stored, feed, PRODUCTION_CHANGES)
+    assert rows_of(judged, "seq", "reason") == [(0, "key_taken"), (1, "key_taken")]
+    assert max(sizes) < 50
