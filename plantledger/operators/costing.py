@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import money_quotient, to_money, total_kilos, total_money
-from plantledger.operators.joins import lookup, union_all
+from plantledger.operators.joins import even_lookup, lookup, union_all
 from plantledger.operators.rules import Tables, by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.scratch import materialize
@@ -46,9 +46,9 @@ def with_recipe_facts(production: DataFrame, facts: DataFrame, how: str = "left"
     """Join a derived table with one row per recipe onto production, the largest table.
 
     The planner overestimates the result of a join by far, and would shuffle production for it. Once
-    saved, the facts have a known size and are broadcast if that is under the session's threshold.
+    saved, the facts have a known size and are broadcast if they are few.
     """
-    return lookup(production, materialize(facts), ["recipe"], how)
+    return even_lookup(production, materialize(facts), ["recipe"], how)
 
 
 def row_cost(unit: str = "unit_cost") -> Column:

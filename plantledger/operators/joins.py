@@ -6,6 +6,7 @@ under its threshold, and otherwise shuffles.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -21,6 +22,13 @@ TILE_ROWS = 1000
 # Output rows per input row up to which Spark's own sizing of a join's tasks is good enough.
 MAX_PLAIN_FAN_OUT = 64
 
+# The bounds of an even lookup: rows that it broadcasts, rows per task, and keys that are set apart.
+# A million narrow rows are about the 10 MB of Parquet that Spark broadcasts by default.
+MAX_BROADCAST_ROWS = 1_000_000
+TASK_ROWS = 500_000
+MAX_HOT_KEYS = 1000
+_SAMPLE_ROWS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that one of them lacks are null there."""
@@ -46,6 +54,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.selectExpr(*map(_quoted, [*row_types, *added]))
 
 
+def even_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A left or inner ``lookup`` into a narrow, saved table, in tasks that stay of one size.
+
+    Adaptive execution splits a hot key only once it has millions of rows, and never adds tasks for
+    the other keys. Here a short table is broadcast. Of a longer one, only the keys that are
+    frequent in a sample of the rows are, and the other rows get as many tasks as they need.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), on, how)
+    if (count := rows.count()) <= TASK_ROWS:
+        return lookup(rows, table, on, how)
+    key, tasks = F.xxhash64(*on), math.ceil(count / TASK_ROWS)
+    sample = rows.select(key.alias("key")).sample(fraction=min(_SAMPLE_ROWS / count, 1.0), seed=1)
+    frequent = sample.groupBy("key").count().where(F.col("count") > _SAMPLE_ROWS / MAX_HOT_KEYS)
+    is_hot = key.isin([row.key for row in frequent.collect()])
+    hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), on, how)
+    others = rows.where(~is_hot).repartition(tasks, *on)
+    return hot.unionByName(others.join(table.repartition(tasks, *on), list(on), how))
+
+
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is among ``keys``."""
     return lookup(rows, keys, on, "left_semi")

@@ -1,8 +1,9 @@
 """Large tables avoid needless shuffles, and no task grows with them. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from plantledger.operators import changes, key_filters, keyed_changes, rules
+from plantledger.operators import changes, costing, joins, key_filters, keyed_changes, rules
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from tests.support import rows_of
 
@@ -16,6 +17,10 @@ def output(spark, count, recipe="id % 1000"):
     )
 
 
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def sizes_given_to(monkeypatch, module, join):
     """The list to which each later call of a module's join adds the size of its left side."""
     sizes, original = [], getattr(module, join)
@@ -88,3 +93,15 @@ def test_a_feed_is_joined_only_with_the_stored_rows_that_it_names(spark, monkeyp
     judged = keyed_changes.judge_under_key(stored, feed, PRODUCTION_CHANGES)
     assert rows_of(judged, "seq", "reason") == [(0, "key_taken"), (1, "key_taken")]
     assert max(sizes) < 50
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_best_selling_recipe_does_not_end_up_in_one_task(spark, setting, monkeypatch, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    rows = output(spark, 6000, "if(id % 2 = 0, 0, nullif(id % 1000, 1))").repartition(12)
+    facts = spark.range(900).selectExpr("concat('pie ', id) AS recipe", "id AS weight")
+    joined = costing.with_recipe_facts(rows, facts, how)
+    assert max(rows_per_task(joined)) < 1000
+    assert rows_of(joined) == rows_of(rows.join(facts, "recipe", how), *joined.columns)
