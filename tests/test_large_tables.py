@@ -3,9 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plantledger.operators import changes, costing, joins, key_filters, keyed_changes, rules
+from plantledger.operators import (
+    changes,
+    costing,
+    joins,
+    key_filters,
+    keyed_changes,
+    requests,
+    rules,
+)
+from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
-from tests.support import rows_of
+from tests.support import day, request_log, rows_of
 
 
 def output(spark, count, recipe="id % 1000"):
@@ -105,3 +114,21 @@ def test_a_best_selling_recipe_does_not_end_up_in_one_task(spark, setting, monke
     joined = costing.with_recipe_facts(rows, facts, how)
     assert max(rows_per_task(joined)) < 1000
     assert rows_of(joined) == rows_of(rows.join(facts, "recipe", how), *joined.columns)
+
+
+@pytest.fixture
+def busy_plant(plant):
+    """The small plant with much more output, and a request and a correction for one row of it."""
+    row = {"date_text": str(day(1)), "department": 1, "recipe": "pie 1", "number_text": "2"}
+    return plant(
+        production=[(day(1), 1, f"pie {number}", "1") for number in range(2000)],
+        write_requests=request_log([("I", "production", row)]),
+        correction_requests=request_log([("U", "production", row)]),
+    )
+
+
+def test_a_log_is_joined_only_with_the_stored_keys_that_it_names(spark, busy_plant, monkeypatch):
+    sizes = sizes_given_to(monkeypatch, requests, "lookup")
+    summary = replay_write_log(spark, busy_plant).where("rejected_requests > 0")
+    assert rows_of(summary, "rejected_requests", "rows_after") == [(1, 2000)]
+    assert max(sizes) < 50
