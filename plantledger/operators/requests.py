@@ -157,7 +157,7 @@ def key_conflicts(inserts: DataFrame, data: Tables, tables: Sequence[Table]) ->
     """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert."""
     keyed = inserts.select("request_id", "target_table", own_key(tables).alias("key"))
     firsts = materialize(keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id")))
-    taken = among(stored_keys(data, tables, inserts), firsts)
+    taken = stored_among(stored_keys(data, tables, inserts), firsts)
     stored, first = F.col("stored"), F.col("first_request_id")
     return (
         lookup(keyed, flag_matching(firsts, taken, ["key"], "stored"), ["key"], "inner")
@@ -191,7 +191,8 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     parents = list(dict.fromkeys(link.parent for table in TABLES for link in table.foreign_keys))
     stored = stored_keys(data, parents, inserts)
     stored = stored.union(data[LINES.name].select(has_line).distinct())
-    unmet = without(needs, among(stored, needs.select("key").distinct()), ["key"])
+    wanted = materialize(needs.select("key").distinct())
+    unmet = without(needs, stored_among(stored, wanted), ["key"])
 
     offered = F.array(
         own_key(parent for parent in parents if not parent.generated_id),

@@ -12,6 +12,8 @@ from plantledger.operators import (
     requests,
     rules,
 )
+from plantledger.plans.quality.incoming import check_unique
+from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from tests.support import day, request_log, rows_of
@@ -132,3 +134,10 @@ def test_a_log_is_joined_only_with_the_stored_keys_that_it_names(spark, busy_pla
     summary = replay_write_log(spark, busy_plant).where("rejected_requests > 0")
     assert rows_of(summary, "rejected_requests", "rows_after") == [(1, 2000)]
     assert max(sizes) < 50
+
+
+def test_inserts_are_joined_only_with_the_stored_keys_they_name(spark, busy_plant, monkeypatch):
+    sizes = sizes_given_to(monkeypatch, requests, "lookup")
+    assert rows_of(check_unique(spark, busy_plant), "rule_name") == [("stored",)]
+    assert rows_of(validated_insert(spark, busy_plant), "accepted") == [(False,)]
+    assert max(sizes) < 50
