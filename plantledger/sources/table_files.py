@@ -30,10 +30,13 @@ ANY_DAY = "*"
 # What Spark calls the folder of the rows whose day is null.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# About how many rows one task of a partitioned write sorts, and so one file holds at most.
+# About how many rows one file of a partitioned write holds at most.
 FILE_ROWS_SETTING = "spark.plantledger.fileRows"
 FILE_ROWS = 8_000_000
 
+# About how many rows one task sorts, where it is given several whole days.
+TASK_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -177,6 +180,7 @@ def in_day_order(
     side_by_side = min(len(sizes), spark.sparkContext.defaultParallelism)
     tasks = max(math.ceil(sum(sizes) / file_rows), side_by_side)
     if max(sizes) <= file_rows:
+        tasks = max(tasks, min(math.ceil(sum(sizes) / TASK_ROWS), len(sizes)))
         return rows.repartition(tasks, partition).sortWithinPartitions(*order)
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 

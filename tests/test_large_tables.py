@@ -16,6 +16,7 @@ from plantledger.plans.quality.incoming import check_unique
 from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
+from plantledger.sources import table_files
 from tests.support import day, request_log, rows_of
 
 
@@ -141,3 +142,9 @@ def test_inserts_are_joined_only_with_the_stored_keys_they_name(spark, busy_plan
     assert rows_of(check_unique(spark, busy_plant), "rule_name") == [("stored",)]
     assert rows_of(validated_insert(spark, busy_plant), "accepted") == [(False,)]
     assert max(sizes) < 50
+
+
+def test_days_that_fit_in_a_file_are_sorted_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(table_files, "TASK_ROWS", 300)
+    sizes = rows_per_task(table_files.in_day_order(output(spark, 30_000), "shift_date"))
+    assert sum(sizes) == 30_000 and max(sizes) <= 1200
