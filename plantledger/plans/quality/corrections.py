@@ -19,6 +19,7 @@ from plantledger.schema import (
     UPDATE,
 )
 from plantledger.sources.dataset import Dataset, Source
+from plantledger.sources.scratch import materialize
 
 _UPDATED = (INGREDIENTS, LINES, PRODUCTION, ROSTER)
 _DELETED = (PRODUCTION, ROSTER)
@@ -57,11 +58,12 @@ def _unknown_rows(edits: DataFrame, corrections: DataFrame, data: Dataset) -> Da
     key, is_insert = requests.own_key(tables).alias("key"), requests.asks(INSERT, *tables)
     new_shift = F.when(requests.asks(UPDATE, ROSTER), requests.row_key(SHIFTS.noun, SHIFTS.key))
     needed = F.array_compact(F.array(key, new_shift))
-    needs = edits.select(*_REQUEST, F.explode(needed).alias("key"))
+    needs = materialize(edits.select(*_REQUEST, F.explode(needed).alias("key")))
+    wanted = materialize(needs.select("key").distinct())
 
     requested = requests.typed(data["write_requests"].where(is_insert)).select(key)
     known = requests.stored_keys(data, tables, edits).union(requested.distinct())
-    unmet = without(needs, requests.among(known, needs.select("key").distinct()), ["key"])
+    unmet = without(needs, requests.stored_among(known, wanted), ["key"])
     inserted = corrections.where(is_insert).groupBy(key).agg(F.min("request_id").alias("since"))
     return (
         lookup(unmet, inserted, ["key"])

@@ -12,6 +12,7 @@ from plantledger.operators import (
     requests,
     rules,
 )
+from plantledger.plans.quality.corrections import check_corrections
 from plantledger.plans.quality.incoming import check_unique
 from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
@@ -148,3 +149,9 @@ def test_days_that_fit_in_a_file_are_sorted_a_few_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(table_files, "TASK_ROWS", 300)
     sizes = rows_per_task(table_files.in_day_order(output(spark, 30_000), "shift_date"))
     assert sum(sizes) == 30_000 and max(sizes) <= 1200
+
+
+def test_edits_are_joined_only_with_the_stored_keys_they_name(spark, busy_plant, monkeypatch):
+    sizes = sizes_given_to(monkeypatch, requests, "lookup")
+    assert check_corrections(spark, busy_plant).isEmpty()
+    assert max(sizes) < 50
