@@ -12,8 +12,11 @@ from plantledger.operators import (
     requests,
     rules,
 )
+from plantledger.operators.corrections import verdicts
+from plantledger.operators.corrections.timelines import Timelines
 from plantledger.plans.quality.corrections import check_corrections
 from plantledger.plans.quality.incoming import check_unique
+from plantledger.plans.writes.corrections import correction_ledger
 from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
@@ -155,3 +158,24 @@ def test_edits_are_joined_only_with_the_stored_keys_they_name(spark, busy_plant,
     sizes = sizes_given_to(monkeypatch, requests, "lookup")
     assert check_corrections(spark, busy_plant).isEmpty()
     assert max(sizes) < 50
+
+
+def test_a_pass_answers_only_what_an_overturned_batch_reaches(spark, plant, monkeypatch):
+    def made(op, recipe, amount):
+        row = {"date_text": str(day(1)), "department": 1, "recipe": recipe}
+        return op, "production", {**row, "number_text": str(amount)}
+
+    def counted(timelines, undone):
+        sizes.append(timelines.events.count())
+        return answered(timelines, undone)
+
+    doomed = [made("I", "smoked ham", 1), ("I", "recipes", {"recipe": "pudding"})]
+    busy = [[made("U", "pudding", amount)] for amount in range(3, 43)]
+    log = request_log(doomed, [made("I", "smoked ham", 2)], *busy)
+    source = plant(production=[(day(1), 1, "pudding", "1")], correction_requests=log)
+    sizes, answered = [], Timelines.answered
+    monkeypatch.setattr(Timelines, "answered", counted)
+    monkeypatch.setattr(verdicts, "MAX_EVENTS_PER_PASS", 0)
+    bookings = correction_ledger(spark, source).where("entry = 'booking'")
+    assert rows_of(bookings, "request_id", "amount") == [(n + 1, n) for n in range(2, 43)]
+    assert max(sizes[1:]) < 10
