@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import money_quotient, to_money, total_kilos, total_money
-from plantledger.operators.joins import even_lookup, lookup, union_all
+from plantledger.operators.joins import even_lookup, union_all
 from plantledger.operators.rules import Tables, by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.scratch import materialize
@@ -22,9 +22,12 @@ WAGE = Decimal(10)
 
 
 def priced_lines(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """The recipe lines whose ingredient is listed, each with that ingredient's other columns."""
+    """The recipe lines whose ingredient is listed, each with that ingredient's other columns.
+
+    A staple is in most recipes, so its lines are never brought together in one task.
+    """
     prices = ingredients.withColumnRenamed("name", "ingredient")
-    return lookup(lines, prices, ["ingredient"], "inner")
+    return even_lookup(lines, prices, ["ingredient"], "inner")
 
 
 def batch_cost(price: str = "price_per_unit") -> Column:

@@ -179,3 +179,16 @@ def test_a_pass_answers_only_what_an_overturned_batch_reaches(spark, plant, monk
     bookings = correction_ledger(spark, source).where("entry = 'booking'")
     assert rows_of(bookings, "request_id", "amount") == [(n + 1, n) for n in range(2, 43)]
     assert max(sizes[1:]) < 10
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 1000])
+def test_a_staple_does_not_end_up_in_one_task(spark, setting, monkeypatch, broadcast_rows):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    ingredient = "string(if(id % 2 = 0, 0, nullif(id % 1000, 1))) AS ingredient"
+    lines = spark.range(6000, numPartitions=12).selectExpr("string(id) AS recipe", ingredient)
+    prices = spark.range(900).selectExpr("string(id) AS name", "id AS price_per_unit")
+    priced = costing.priced_lines(lines, prices)
+    assert max(rows_per_task(priced)) < 1000
+    assert rows_of(priced) == rows_of(lines.join(prices, F.expr("ingredient = name")).drop("name"))
