@@ -89,7 +89,7 @@ def cost_ledger(
         spark, lambda screen: screen(), [screen_prices, screen_legs]
     )
     entries = ledger.priced(entries, priced_lines(data["ingredients_in_recipes"], opening), moves)
-    posted = ledger.post(entries.drop("sign", "recipe", "amount"))
+    posted = ledger.post(ledger.with_opening(entries.drop("sign", "recipe", "amount"), shifts))
     written = state.write(
         cost_ledger=posted.select("feed", "seq", "leg", *SHIFT, "delta", "balance"),
         **{f"refused_entries/{name}": rows for name, rows in zip(FEEDS, [*skipped, bad_prices])},

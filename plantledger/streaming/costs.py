@@ -53,9 +53,10 @@ def stream_shift_cost(
         shifts = ledger.on_changed_days(all_shifts, batch)
         output = ledger.output_legs(of_feed(batch, "production_changes"), shifts, units)
         wages = ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)
+        entries = accepted(union_all([ledger.at_unit_cost(output), wages]))
         added = materialize(
             ledger.per_shift(
-                accepted(union_all([ledger.at_unit_cost(output), wages])),
+                ledger.with_opening(entries, shifts),
                 F.zeroifnull(F.first("opening")).alias("opening"),
                 F.count("*").alias("new_legs"),
                 from_cents(F.sum(cents_half_up(F.col("delta")))).alias("added"),
@@ -106,10 +107,11 @@ def stream_priced_shift_cost(
 
         shifts = ledger.on_changed_days(all_shifts, batch)
         arrived = accepted(ledger.output_legs(new_output, shifts, costable))
+        arrived = ledger.with_opening(arrived, shifts)
         overtaken = pricing.overtaken(state["priced_entries"].where(is_recent), lines, new_prices)
         output, wages, prices = materialize_all(
             arrived.union(overtaken.select(*arrived.columns)),
-            accepted(ledger.wage_entries(new_crews, shifts, wage)),
+            ledger.with_opening(accepted(ledger.wage_entries(new_crews, shifts, wage)), shifts),
             accepted(pricing.screen_prices(recent_prices, earlier_prices)),
         )
         moves = pricing.price_moves(prices, "changed_at")

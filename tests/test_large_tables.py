@@ -9,6 +9,7 @@ from plantledger.operators import (
     joins,
     key_filters,
     keyed_changes,
+    ledger,
     requests,
     rules,
 )
@@ -21,7 +22,9 @@ from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
 from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from plantledger.sources import table_files
-from tests.support import day, request_log, rows_of
+from plantledger.sources.dataset import Dataset
+from plantledger.sources.journal import Backlog
+from tests.support import change, day, request_log, rows_of
 
 
 def output(spark, count, recipe="id % 1000"):
@@ -192,3 +195,42 @@ def test_a_staple_does_not_end_up_in_one_task(spark, setting, monkeypatch, broad
     priced = costing.priced_lines(lines, prices)
     assert max(rows_per_task(priced)) < 1000
     assert rows_of(priced) == rows_of(lines.join(prices, F.expr("ingredient = name")).drop("name"))
+
+
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """The sizes of the tables whose whole rows are shuffled to drop repeats, as the test goes."""
+    monkeypatch.setattr(key_filters, "MIN_ROWS", 0)
+    return sizes_given_to(monkeypatch, type(spark.range(0)), "dropDuplicates")
+
+
+@pytest.fixture
+def busy_feed(plant):
+    """The small plant with 600 sound changes, one of them sent twice, and one that is refused."""
+    sound = [change(seq, "I", new=(day(1), 1, "pudding", "1")) for seq in range(600)]
+    unsound = change(600, "I", new=(day(9), 1, "pudding", "1"))
+    return plant(production_changes=[*sound, unsound, sound[0]])
+
+
+def test_a_backlog_shuffles_only_its_repeated_changes_whole(spark, busy_feed, compared):
+    data = Dataset.open(spark, busy_feed)
+    (due,) = Backlog.of(data, data, ["production_changes"]).changes.values()
+    assert rows_of(due, "seq") == [(seq,) for seq in range(601)]
+    assert max(compared) < 10
+
+
+def test_an_overfull_filter_drops_exactly_the_repeated_and_seen_keys(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_BLOCKS", 8)
+    rows = spark.range(12_000).selectExpr("nullif(id % 11000, 7) AS seq")
+    left = key_filters.unrepeated(rows, ["seq"], spark.range(900, 1100).toDF("seq"))
+    kept = [seq for seq in range(11_000) if seq != 7 and not 900 <= seq < 1100]
+    assert rows_of(left) == [(seq,) for seq in [None, *kept]]
+
+
+def test_legs_are_not_shuffled_before_they_are_posted(spark, busy_feed, setting, final_plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = Dataset.open(spark, busy_feed)
+    costable = data["recipes"].toDF("recipe")
+    legs = ledger.output_legs(data["production_changes"], data["shifts"], costable)
+    assert "Exchange hashpartitioning" not in final_plan(legs)
+    assert rows_of(changes.refused(legs), "seq", "reason") == [(600, "unknown_shift")]
