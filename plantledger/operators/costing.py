@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.money import money_quotient, to_money, total_kilos, total_money
-from plantledger.operators.joins import even_lookup, union_all
+from plantledger.operators.joins import even_lookup, tasks_needed, union_all
 from plantledger.operators.rules import Tables, by_name, by_role
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.scratch import materialize
@@ -85,7 +85,10 @@ def with_recomputed_cost(shifts: DataFrame, activity: DataFrame) -> DataFrame:
     material, labour = F.col("material_cost"), F.col("labour_cost")
     total = to_money(F.coalesce(material + labour, material, labour))
     costs = activity.select(*SHIFT, total.alias("recomputed_cost"))
-    return by_name(by_role(shifts, SHIFTS).join(costs, list(SHIFT), "left"), SHIFTS)
+    listed = by_role(shifts, SHIFTS)
+    if tasks := tasks_needed(shifts.sparkSession, shifts.count()):
+        listed, costs = listed.repartition(tasks, *SHIFT), costs.repartition(tasks, *SHIFT)
+    return by_name(listed.join(costs, list(SHIFT), "left"), SHIFTS)
 
 
 def shift_sheets(data: Tables) -> DataFrame:

@@ -234,3 +234,14 @@ def test_legs_are_not_shuffled_before_they_are_posted(spark, busy_feed, setting,
     legs = ledger.output_legs(data["production_changes"], data["shifts"], costable)
     assert "Exchange hashpartitioning" not in final_plan(legs)
     assert rows_of(changes.refused(legs), "seq", "reason") == [(600, "unknown_shift")]
+
+
+def test_more_shifts_are_costed_in_more_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    rows = output(spark, 6000)
+    shifts = rows.selectExpr("shift_date AS date_of_shift", "department", "amount AS cost")
+    activity = rows.selectExpr("*", "amount AS material_cost", "amount AS labour_cost")
+    costed = costing.with_recomputed_cost(shifts, activity.where("department > 0"))
+    assert max(rows_per_task(costed)) < 450
+    assert rows_of(costed.groupBy("recomputed_cost").count()) == [(None, 1), (2, 5999)]
