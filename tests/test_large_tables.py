@@ -15,6 +15,7 @@ from plantledger.operators import (
 )
 from plantledger.operators.corrections import verdicts
 from plantledger.operators.corrections.timelines import Timelines
+from plantledger.plans.costing.shifts import shift_cost_drift
 from plantledger.plans.quality.corrections import check_corrections
 from plantledger.plans.quality.incoming import check_unique
 from plantledger.plans.writes.corrections import correction_ledger
@@ -245,3 +246,27 @@ def test_more_shifts_are_costed_in_more_tasks(spark, setting, monkeypatch):
     costed = costing.with_recomputed_cost(shifts, activity.where("department > 0"))
     assert max(rows_per_task(costed)) < 450
     assert rows_of(costed.groupBy("recomputed_cost").count()) == [(None, 1), (2, 5999)]
+
+
+@pytest.fixture
+def recipe_plans(setting, monkeypatch, final_plan):
+    """The plans by which facts about recipes are worked out, when Spark broadcasts nothing."""
+    plans, materialize = [], costing.materialize
+
+    def explained(facts):
+        plans.append(final_plan(facts))
+        return materialize(facts)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(costing, "materialize", explained)
+    return plans
+
+
+def test_drift_is_found_without_gathering_the_lines_of_an_ingredient(spark, plant, recipe_plans):
+    source = plant(
+        shifts=[(day(1), 1, "1000")],
+        production=[(day(1), 1, "pudding", "100")],
+        workers_on_shifts=[],
+    )
+    assert rows_of(shift_cost_drift(spark, source), "recomputed_cost", "drift") == [(626, 374)]
+    assert [plan.count("Exchange hashpartitioning") for plan in recipe_plans] == [1]
