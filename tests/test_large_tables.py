@@ -270,3 +270,25 @@ def test_drift_is_found_without_gathering_the_lines_of_an_ingredient(spark, plan
     )
     assert rows_of(shift_cost_drift(spark, source), "recomputed_cost", "drift") == [(626, 374)]
     assert [plan.count("Exchange hashpartitioning") for plan in recipe_plans] == [1]
+
+
+@pytest.mark.parametrize("department", ["id % 1000", "if(id < 3000, 0, id % 1000)"])
+def test_more_entries_are_posted_in_more_tasks(spark, setting, monkeypatch, department):
+    setting("spark.plantledger.blockRows", 150)
+    monkeypatch.setattr(joins, "TASK_ROWS", 300)
+    entries = spark.range(6000).selectExpr(
+        "id AS seq",
+        "'production' AS feed",
+        "1 AS leg",
+        f"date_from_unix_date(int({department}) % 5) AS shift_date",
+        f"{department} AS department",
+        "5.00 AS opening",
+        "1.0000 AS delta",
+    )
+    posted = ledger.post_undoably(entries).withColumn("task", F.spark_partition_id())
+    balances, tasks = {}, set()
+    for _, shift, balance, task in rows_of(posted, "seq", "department", "balance", "task"):
+        balances[shift] = balances.get(shift, 5) + 1
+        assert balance == balances[shift]
+        tasks.add(task)
+    assert sum(balances.values()) == 5 * 1000 + 6000 and len(tasks) >= 20
