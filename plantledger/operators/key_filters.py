@@ -65,6 +65,15 @@ def unrepeated(rows: DataFrame, on: Sequence[str], seen: DataFrame | None = None
     return marked.where("_may_match IS NOT TRUE").unionByName(cleared).drop("_may_match")
 
 
+def repeated_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that several of the stored rows have. Of most others, only a hash is shuffled."""
+    keys = rows.select(*on)
+    if keys.count() >= MIN_ROWS:
+        shared = _shared_hashes(keys, on)
+        keys = _probed(keys, on, shared, shared.count()).where("_may_match")
+    return keys.groupBy(*on).count().where("count > 1").drop("count")
+
+
 def _shared_hashes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each ``_hash`` of a key that several of the stored rows have, saved."""
     hashes, tasks = _hashes(rows, on), tasks_needed(rows.sparkSession, rows.count())

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null
-from plantledger.operators.joins import flag_matching, unlisted, without
+from plantledger.operators.joins import broadcast_if_short, flag_matching, unlisted, without
+from plantledger.operators.key_filters import repeated_keys
 from plantledger.schema import LINES, PRODUCTION, TEXT, Table
 from plantledger.sources.dataset import Dataset
 from plantledger.sources.scratch import materialize_all
@@ -69,7 +70,7 @@ def with_broken_rules(
     """Turn empty text into null, and add ``broken_rules``: the names of the rules the row breaks.
 
     The keys that break a rule are found and saved first, so the rows are joined only with those.
-    Looking for repeated keys shuffles all keys, so callers that trust them can skip it.
+    Looking for repeated keys shuffles a hash of each, so callers that trust them can skip it.
     """
     checked = by_role(rows, table).withColumns(
         {f.role: empty_to_null(F.col(f.role)) for f in table.fields if f.type == TEXT}
@@ -85,16 +86,14 @@ def with_broken_rules(
             findings.append((value <= 0, f"{field.name}_not_positive"))
     offenders = {}
     if check_keys:
-        # Keys are nearly all distinct, so counting them before the shuffle would only spill.
-        counts = checked.select(*table.key).repartition(*table.key).groupBy(*table.key).count()
-        offenders["repeated_key"] = counts.where(F.col("count") > 1).drop("count")
+        offenders["repeated_key"] = repeated_keys(checked, table.key)
     for parent in (link.parent for link in table.foreign_keys):
         keys = listed_keys(parents, parent)
         offenders[f"unknown_{parent.noun}"] = unlisted(checked, keys, parent.key)
     if table is PRODUCTION:
         offenders["no_lines"] = unlisted(checked, parents[LINES.name], ["recipe"])
     saved = materialize_all(*offenders.values()) if offenders else []
-    for rule, keys in zip(offenders, saved, strict=True):
+    for rule, keys in zip(offenders, map(broadcast_if_short, saved), strict=True):
         checked, is_broken = flag_matching(checked, keys, keys.columns, rule), F.col(rule)
         findings.append((is_broken | F.isnull("recipe") if rule == "no_lines" else is_broken, rule))
     judged = checked.select(*table.roles, those_that_apply(findings).alias("broken_rules"))

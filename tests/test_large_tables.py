@@ -292,3 +292,20 @@ def test_more_entries_are_posted_in_more_tasks(spark, setting, monkeypatch, depa
         assert balance == balances[shift]
         tasks.add(task)
     assert sum(balances.values()) == 5 * 1000 + 6000 and len(tasks) >= 20
+
+
+def test_keys_with_the_same_hash_are_not_taken_for_repeats(spark):
+    # Nulls add nothing to a hash, so the first two of these have the same one.
+    odd = spark.sql("VALUES (1L, NULL), (NULL, 1L), (5L, 5L)")
+    rows = spark.range(12_000).selectExpr("id AS a", "id AS b").union(odd)
+    assert rows_of(key_filters.repeated_keys(rows, ["a", "b"])) == [(5, 5)]
+
+
+def test_offenders_beyond_the_broadcast_threshold_cause_no_shuffle(
+    spark, busy_plant, setting, final_plan
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = Dataset.open(spark, busy_plant)
+    judged = rules.with_broken_rules(data["production"], PRODUCTION, data, check_keys=True)
+    assert "Exchange hashpartitioning" not in final_plan(judged)
+    assert rows_of(judged, "broken_rules") == [(["unknown_recipe", "no_lines"],)] * 2000
