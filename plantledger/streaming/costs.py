@@ -17,6 +17,7 @@ from plantledger.operators import ledger, pricing
 from plantledger.operators.changes import accepted
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
 from plantledger.operators.joins import union_all
+from plantledger.operators.rules import by_name
 from plantledger.schema import SHIFT, SHIFTS
 from plantledger.sources.dataset import Dataset, Source, Upsert
 from plantledger.sources.journal import FEEDS, logged, opening_prices, opening_shifts
@@ -54,14 +55,13 @@ def stream_shift_cost(
         output = ledger.output_legs(of_feed(batch, "production_changes"), shifts, units)
         wages = ledger.wage_entries(of_feed(batch, "roster_changes"), shifts, wage)
         entries = accepted(union_all([ledger.at_unit_cost(output), wages]))
-        added = materialize(
-            ledger.per_shift(
-                ledger.with_opening(entries, shifts),
-                F.zeroifnull(F.first("opening")).alias("opening"),
-                F.count("*").alias("new_legs"),
-                from_cents(F.sum(cents_half_up(F.col("delta")))).alias("added"),
-            ).transform(_with_month)
+        sums = entries.groupBy(*SHIFT).agg(
+            F.count("*").alias("new_legs"),
+            from_cents(F.sum(cents_half_up(F.col("delta")))).alias("added"),
         )
+        opening = F.zeroifnull(to_money(F.first("cost"))).alias("opening")
+        openings = shifts.groupBy(*SHIFTS.key_columns).agg(opening)
+        added = materialize(_with_month(by_name(sums, SHIFTS).join(openings, SHIFTS.key_columns)))
         costs = added.join(state.fetch("running_costs", added.select(*key)), key, "left").select(
             *key,
             (F.zeroifnull("legs") + F.col("new_legs")).alias("legs"),

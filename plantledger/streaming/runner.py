@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantledger.operators.joins import union_all, without
+from plantledger.operators.key_filters import unrepeated
 from plantledger.schema import SCHEMAS
 from plantledger.session import side_by_side, stream_session
 from plantledger.sources import files, journal
@@ -115,7 +116,7 @@ class FeedStream:
 
     def _on_new_changes(self, step: Step, state: Dataset, batch: DataFrame) -> Dataset:
         seen = state.tables[self._seen].on_days_of(journal.with_day(batch)).read(state.spark)
-        new = materialize(batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti"))
+        new = materialize(unrepeated(batch, _CHANGE_KEY, seen))
         note = {self._seen: journal.logged(new.select(*_CHANGE_KEY, "changed_at"), _CHANGE_KEY)}
         writes = [partial(step, state, new), partial(state.write, **note)]
         advanced, noted = side_by_side(state.spark, lambda write: write(), writes)

@@ -1,5 +1,7 @@
 """Large tables avoid needless shuffles, and no task grows with them. All rows are made up."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from plantledger.sources import table_files
 from plantledger.sources.dataset import Dataset
 from plantledger.sources.journal import Backlog
+from plantledger.streaming.costs import stream_shift_cost
 from tests.support import change, day, request_log, rows_of
 
 
@@ -309,3 +312,9 @@ def test_offenders_beyond_the_broadcast_threshold_cause_no_shuffle(
     judged = rules.with_broken_rules(data["production"], PRODUCTION, data, check_keys=True)
     assert "Exchange hashpartitioning" not in final_plan(judged)
     assert rows_of(judged, "broken_rules") == [(["unknown_recipe", "no_lines"],)] * 2000
+
+
+def test_a_stream_shuffles_only_its_repeated_changes_whole(spark, busy_feed, compared):
+    costs = stream_shift_cost(spark, busy_feed, batches=2)
+    assert rows_of(costs) == [(day(1), 1, 600, Decimal("773.08") + 600 * Decimal("6.26"))]
+    assert max(compared) < 10
