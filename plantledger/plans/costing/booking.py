@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.operators import ledger, pricing
-from plantledger.operators.changes import accepted, once, quarantine, refused
+from plantledger.operators.changes import accepted, quarantine, refused
 from plantledger.operators.costing import WAGE, priced_lines, unit_costs
 from plantledger.operators.joins import union_all
+from plantledger.operators.key_filters import unrepeated
 from plantledger.plans.costing.posting import post_entries, reprice
 from plantledger.schema import PRODUCTION_CHANGES, ROSTER_CHANGES, SHIFT, SHIFTS, Feed
 from plantledger.session import side_by_side
@@ -82,14 +83,14 @@ def cost_ledger(
         return materialize(pricing.price_moves(accepted(screened))), refused(screened)
 
     def screen_legs() -> tuple[DataFrame, list[DataFrame]]:
-        distinct = materialize_all(once(production), once(roster))
+        distinct = materialize_all(unrepeated(production, ["seq"]), unrepeated(roster, ["seq"]))
         return _screened_entries(data, shifts, *distinct, wage)
 
     (moves, bad_prices), (entries, skipped) = side_by_side(
         spark, lambda screen: screen(), [screen_prices, screen_legs]
     )
     entries = ledger.priced(entries, priced_lines(data["ingredients_in_recipes"], opening), moves)
-    posted = ledger.post(ledger.with_opening(entries.drop("sign", "recipe", "amount"), shifts))
+    posted = ledger.post_onto(entries.drop("sign", "recipe", "amount"), shifts)
     written = state.write(
         cost_ledger=posted.select("feed", "seq", "leg", *SHIFT, "delta", "balance"),
         **{f"refused_entries/{name}": rows for name, rows in zip(FEEDS, [*skipped, bad_prices])},

@@ -17,6 +17,7 @@ from plantledger.operators import (
 )
 from plantledger.operators.corrections import verdicts
 from plantledger.operators.corrections.timelines import Timelines
+from plantledger.plans.costing.booking import cost_ledger
 from plantledger.plans.costing.shifts import shift_cost_drift
 from plantledger.plans.quality.corrections import check_corrections
 from plantledger.plans.quality.incoming import check_unique
@@ -318,3 +319,9 @@ def test_a_stream_shuffles_only_its_repeated_changes_whole(spark, busy_feed, com
     costs = stream_shift_cost(spark, busy_feed, batches=2)
     assert rows_of(costs) == [(day(1), 1, 600, Decimal("773.08") + 600 * Decimal("6.26"))]
     assert max(compared) < 10
+
+
+def test_a_ledger_shuffles_only_its_repeated_changes_whole(spark, busy_feed, compared):
+    balances = [(seq, Decimal("773.08") + (seq + 1) * Decimal("6.26")) for seq in range(600)]
+    assert rows_of(cost_ledger(spark, busy_feed), "seq", "balance") == balances
+    assert max(compared) < 10
