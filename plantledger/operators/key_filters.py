@@ -35,6 +35,12 @@ def narrowed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows if marked is None else marked.where("_may_match").drop("_may_match")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``narrowed`` however few the keys are, for rows that go on to a shuffle. Types must agree."""
+    marked = _probed(rows, on, _hashes(keys, on), keys.count())
+    return marked.where("_may_match").drop("_may_match")
+
+
 def unmatched(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Exactly the stored rows whose key is not among the saved ``keys``. Few are shuffled."""
     marked = _marked(rows, keys, on)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null, is_number, parse_date, parse_quantity
 from plantledger.operators.joins import flag_matching, lookup, union_all, without
-from plantledger.operators.key_filters import narrowed
+from plantledger.operators.key_filters import narrowed, sifted
 from plantledger.operators.rules import (
     Tables,
     all_present,
@@ -154,13 +154,26 @@ def stored_among(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def key_conflicts(inserts: DataFrame, data: Tables, tables: Sequence[Table]) -> DataFrame:
-    """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert."""
+    """The typed inserts whose key is ``stored``, or ``repeated`` from an earlier insert.
+
+    The keys that come more than once are found and saved first, and only their inserts are joined.
+    """
     keyed = inserts.select("request_id", "target_table", own_key(tables).alias("key"))
-    firsts = materialize(keyed.groupBy("key").agg(F.min("request_id").alias("first_request_id")))
-    taken = stored_among(stored_keys(data, tables, inserts), firsts)
+    keyed = materialize(keyed).where("key IS NOT NULL")
+    held = sifted(stored_keys(data, tables, inserts), keyed, ["key"])
+    clashes = materialize(
+        union_all([keyed, held.withColumn("stored", F.lit(True))])
+        .groupBy("key")
+        .agg(
+            F.min("request_id").alias("first_request_id"),
+            F.bool_or(F.isnotnull("stored")).alias("stored"),
+            F.count("*").alias("claims"),
+        )
+        .where("claims > 1")
+    )
     stored, first = F.col("stored"), F.col("first_request_id")
     return (
-        lookup(keyed, flag_matching(firsts, taken, ["key"], "stored"), ["key"], "inner")
+        lookup(narrowed(keyed, clashes, ["key"]), clashes, ["key"], "inner")
         .where(stored | (first < F.col("request_id")))
         .select(
             "request_id",

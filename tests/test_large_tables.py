@@ -325,3 +325,20 @@ def test_a_ledger_shuffles_only_its_repeated_changes_whole(spark, busy_feed, com
     balances = [(seq, Decimal("773.08") + (seq + 1) * Decimal("6.26")) for seq in range(600)]
     assert rows_of(cost_ledger(spark, busy_feed), "seq", "balance") == balances
     assert max(compared) < 10
+
+
+@pytest.fixture
+def busy_inbox(plant):
+    """The small plant with 600 batches of output. One is stored, one repeats, one lacks a shift."""
+    row = {"date_text": str(day(1)), "recipe": "pudding", "number_text": "2"}
+    departments = [*range(1, 599), 2, 999]
+    batches = [[("I", "production", {**row, "department": number})] for number in departments]
+    shifts = [(day(1), number, None) for number in range(1, 599)]
+    return plant(shifts=shifts, write_requests=request_log(*batches))
+
+
+def test_only_inserts_whose_key_clashes_are_joined(spark, busy_inbox, monkeypatch):
+    sizes = sizes_given_to(monkeypatch, requests, "lookup")
+    found = rows_of(check_unique(spark, busy_inbox), "request_id", "rule_name", "first_request_id")
+    assert found == [(1, "stored", None), (599, "repeated", 2)]
+    assert max(sizes) < 50
