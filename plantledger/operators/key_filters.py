@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.operators.joins import tasks_needed
+from plantledger.operators.joins import lookup, tasks_needed, union_all
 from plantledger.sources.scratch import materialize
 
 # Spark broadcasts so few saved keys itself.
@@ -50,6 +50,15 @@ def unmatched(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return marked.where("_may_match IS NOT TRUE").unionByName(cleared).drop("_may_match")
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` into a saved table that few of the stored rows match. Few are shuffled."""
+    marked = _marked(rows, table, on)
+    if marked is None:
+        return lookup(rows, table, on)
+    joined = lookup(marked.where("_may_match"), table, on)
+    return union_all([joined, marked.where("_may_match IS NOT TRUE")]).drop("_may_match")
+
+
 def unrepeated(rows: DataFrame, on: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
     """One of the stored rows for each key that is not among those ``seen``.
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.text import empty_to_null, is_number, parse_date, parse_quantity
-from plantledger.operators.joins import flag_matching, lookup, union_all, without
-from plantledger.operators.key_filters import narrowed, sifted
+from plantledger.operators.joins import flag_matching, lookup, union_all, unlisted
+from plantledger.operators.key_filters import narrowed, sifted, sparse_lookup
 from plantledger.operators.rules import (
     Tables,
     all_present,
@@ -205,7 +205,8 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
     stored = stored_keys(data, parents, inserts)
     stored = stored.union(data[LINES.name].select(has_line).distinct())
     wanted = materialize(needs.select("key").distinct())
-    unmet = without(needs, stored_among(stored, wanted), ["key"])
+    lacking = materialize(unlisted(wanted, sifted(stored, wanted, ["key"]), ["key"]))
+    unmet = stored_among(needs, lacking)
 
     offered = F.array(
         own_key(parent for parent in parents if not parent.generated_id),
@@ -226,14 +227,14 @@ def missing_parents(inserts: DataFrame, data: Tables) -> DataFrame:
 
 
 def with_broken_rules(inserts: DataFrame, data: Tables, others: DataFrame) -> DataFrame:
-    """Add ``broken_rules`` to typed inserts: every rule that the request breaks, by name.
+    """Add ``broken_rules`` to saved, typed inserts: every rule that the request breaks, by name.
 
     ``others`` are typed inserts that are not judged, but whose keys must not be sent again.
     """
     conflicts = key_conflicts(inserts.unionByName(others), data, NATURAL_KEY_TABLES).select(
         "request_id", F.concat(F.lit("key_"), "rule_name").alias("rule")
     )
-    against_tables = (
+    against_tables = materialize(
         conflicts.union(missing_parents(inserts, data))
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list("rule")).alias("broken_rules"))
@@ -243,7 +244,7 @@ def with_broken_rules(inserts: DataFrame, data: Tables, others: DataFrame) -> Da
         fault_labels(TABLES),
         F.coalesce("broken_rules", F.array()),
     )
-    return inserts.join(against_tables, "request_id", "left").withColumn("broken_rules", broken)
+    return sparse_lookup(inserts, against_tables, ["request_id"]).withColumn("broken_rules", broken)
 
 
 def requested_rows(requests: DataFrame, table: Table, *extra: str) -> DataFrame:

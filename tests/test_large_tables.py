@@ -342,3 +342,12 @@ def test_only_inserts_whose_key_clashes_are_joined(spark, busy_inbox, monkeypatc
     found = rows_of(check_unique(spark, busy_inbox), "request_id", "rule_name", "first_request_id")
     assert found == [(1, "stored", None), (599, "repeated", 2)]
     assert max(sizes) < 50
+
+
+def test_sound_inserts_are_accepted_without_a_join(spark, busy_inbox, monkeypatch, target):
+    sizes = sizes_given_to(monkeypatch, key_filters, "lookup")
+    rejected = validated_insert(spark, busy_inbox, target).where("NOT accepted")
+    assert rows_of(rejected, "batch_id") == [(1,), (599,), (600,)]
+    added = Dataset.open(spark, target)["production"].where("amount = 2")
+    assert rows_of(added, "department") == [(number,) for number in range(2, 599)]
+    assert max(sizes) < 50
