@@ -102,6 +102,11 @@ def screen_images(
     return changes
 
 
+def screen_changes(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
+    """The changes with any ``reason`` against them: a flaw, or what ``screen_images`` finds."""
+    return screen_images(changes.withColumn("reason", flaw(feed)), feed, known, list(_OP_WITHOUT))
+
+
 def screen_legs(changes: DataFrame, feed: Feed, known: Mapping[str, DataFrame]) -> DataFrame:
     """The legs of the changes without a flaw, after ``screen_images`` on both images.
 

@@ -81,11 +81,10 @@ def stream_production_quarantine(
         arrived = of_feed(batch, "production_changes")
         shifts = {SHIFTS.name: ledger.on_changed_days(data[SHIFTS.name], arrived)}
         known = {"unknown_shift": listed_keys(shifts, SHIFTS), **recipes}
-        screened = changes.screen_legs(arrived, PRODUCTION_CHANGES, known)
-        unusable = materialize(changes.quarantine(arrived, PRODUCTION_CHANGES, screened))
+        screened = changes.screen_changes(arrived, PRODUCTION_CHANGES, known)
         return state.write(
-            clean_changes=Append(arrived.join(unusable, "seq", "left_anti")),
-            quarantined_changes=Append(unusable),
+            clean_changes=Append(changes.accepted(screened)),
+            quarantined_changes=Append(changes.refused(screened)),
         )
 
     stream = FeedStream("production_quarantine", data, target, batches)

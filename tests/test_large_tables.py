@@ -28,6 +28,7 @@ from plantledger.schema import PRODUCTION, PRODUCTION_CHANGES
 from plantledger.sources import table_files
 from plantledger.sources.dataset import Dataset
 from plantledger.sources.journal import Backlog
+from plantledger.streaming import activity
 from plantledger.streaming.costs import stream_shift_cost
 from tests.support import change, day, request_log, rows_of
 
@@ -351,3 +352,19 @@ def test_sound_inserts_are_accepted_without_a_join(spark, busy_inbox, monkeypatc
     added = Dataset.open(spark, target)["production"].where("amount = 2")
     assert rows_of(added, "department") == [(number,) for number in range(2, 599)]
     assert max(sizes) < 50
+
+
+def test_changes_are_sorted_out_without_a_shuffle(
+    spark, busy_feed, target, setting, monkeypatch, final_plan
+):
+    def explained(rows):
+        plans.append(final_plan(rows))
+        return append(rows)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, append = [], activity.Append
+    monkeypatch.setattr(activity, "Append", explained)
+    refused = activity.stream_production_quarantine(spark, busy_feed, target, batches=1)
+    assert rows_of(refused) == [(600, "I", "unknown_shift")]
+    assert Dataset.open(spark, target)["clean_changes"].count() == 600
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
