@@ -21,6 +21,7 @@ from plantledger.plans.costing.booking import cost_ledger
 from plantledger.plans.costing.shifts import shift_cost_drift
 from plantledger.plans.quality.corrections import check_corrections
 from plantledger.plans.quality.incoming import check_unique
+from plantledger.plans.quality.stored import check_costable
 from plantledger.plans.writes.corrections import correction_ledger
 from plantledger.plans.writes.inserts import validated_insert
 from plantledger.plans.writes.replay import replay_write_log
@@ -368,3 +369,11 @@ def test_changes_are_sorted_out_without_a_shuffle(
     assert rows_of(refused) == [(600, "I", "unknown_shift")]
     assert Dataset.open(spark, target)["clean_changes"].count() == 600
     assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+def test_recipes_are_weighed_without_gathering_the_lines_of_an_ingredient(
+    spark, plant, recipe_plans
+):
+    source = plant(production=[(day(1), 1, recipe, "1") for recipe in ("pie", "pudding")])
+    assert rows_of(check_costable(spark, source), "recipe", "rule_name") == [("pie", "no_lines")]
+    assert [plan.count("Exchange hashpartitioning") for plan in recipe_plans] == [1]
