@@ -29,6 +29,9 @@ TASK_ROWS = 500_000
 MAX_HOT_KEYS = 1000
 _SAMPLE_ROWS = 100_000
 
+# A task may take so many times ``TASK_ROWS`` of rows that only stream through it.
+MAX_STREAMED_FACTOR = 10
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that one of them lacks are null there."""
@@ -55,23 +58,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def even_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A left or inner ``lookup`` into a narrow, saved table, in tasks that stay of one size.
+    """A left or inner ``lookup`` into a narrow, saved table, in tasks of a bounded size.
 
     Adaptive execution splits a hot key only once it has millions of rows, and never adds tasks for
     the other keys. Here a short table is broadcast. Of a longer one, only the keys that are
-    frequent in a sample of the rows are, and the other rows get as many tasks as they need.
+    frequent in a sample of the rows are. For the others, each task hashes its share of the table
+    and lets the rows stream past, so it holds none of them.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if (keys := table.count()) <= MAX_BROADCAST_ROWS:
         return lookup(rows, F.broadcast(table), on, how)
     if (count := rows.count()) <= TASK_ROWS:
         return lookup(rows, table, on, how)
-    key, tasks = F.xxhash64(*on), math.ceil(count / TASK_ROWS)
+    key, tasks = F.xxhash64(*on), _lookup_tasks(rows.sparkSession, count, keys)
     sample = rows.select(key.alias("key")).sample(fraction=min(_SAMPLE_ROWS / count, 1.0), seed=1)
     frequent = sample.groupBy("key").count().where(F.col("count") > _SAMPLE_ROWS / MAX_HOT_KEYS)
     is_hot = key.isin([row.key for row in frequent.collect()])
     hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), on, how)
     others = rows.where(~is_hot).repartition(tasks, *on)
-    return hot.unionByName(others.join(table.repartition(tasks, *on), list(on), how))
+    shares = table.repartition(tasks, *on).hint("shuffle_hash")
+    return hot.unionByName(others.join(shares, list(on), how))
 
 
 def broadcast_if_short(table: DataFrame) -> DataFrame:
@@ -172,5 +177,16 @@ def join_by_method(left: DataFrame, right: DataFrame, on: Sequence[str], method:
     return left.join(right if method == "auto" else right.hint(method), list(on))
 
 
+def _lookup_tasks(spark: SparkSession, rows: int, keys: int) -> int:
+    """The tasks in which so many rows are looked up among so many keys.
+
+    Up to a set number of tasks, Spark writes shuffled rows straight to disk. For more, each scan
+    first gathers its whole split in memory, so that number is passed only to keep tasks bounded.
+    """
+    direct = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    fewest = math.ceil(max(keys, rows / MAX_STREAMED_FACTOR) / TASK_ROWS)
+    return max(fewest, min(math.ceil(rows / TASK_ROWS), direct))
+
+
 def _quoted(name: str) -> str:
     return f"`{name}`"

@@ -1,5 +1,6 @@
 """Large tables avoid needless shuffles, and no task grows with them. All rows are made up."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -377,3 +378,38 @@ def test_recipes_are_weighed_without_gathering_the_lines_of_an_ingredient(
     source = plant(production=[(day(1), 1, recipe, "1") for recipe in ("pie", "pudding")])
     assert rows_of(check_costable(spark, source), "recipe", "rule_name") == [("pie", "no_lines")]
     assert [plan.count("Exchange hashpartitioning") for plan in recipe_plans] == [1]
+
+
+def shuffles_by_recipe(plan):
+    """The number of tasks that each shuffle by recipe in a plan feeds."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(recipe#\d+, (\d+)\)", plan)]
+
+
+def test_drift_is_found_without_holding_output_in_memory(
+    spark, plant, setting, monkeypatch, final_plan
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    made = [(day(1), shift, f"pie {n}", "1") for shift in (1, 2, 3) for n in range(1000)]
+    source = plant(
+        ingredients=[("flour", "2")],
+        ingredients_in_recipes=[(f"pie {n}", "flour", "1") for n in range(150)],
+        shifts=[(day(1), 1, "1000"), (day(1), 2, "300"), (day(1), 3, None)],
+        production=[*made, (day(1), 1, None, "1")],
+        workers_on_shifts=[],
+    )
+    drifted = shift_cost_drift(spark, source)
+    plan = final_plan(drifted)
+    assert rows_of(drifted) == [(day(1), 1, 1000, 300, 700), (day(1), 3, None, 300, -300)]
+    assert "Sort [recipe" not in plan
+    assert shuffles_by_recipe(plan) == [200, 200]
+
+
+@pytest.mark.parametrize(("count", "recipes"), [(3000, 2500), (25_000, 150)])
+def test_a_lookup_adds_tasks_rather_than_let_them_grow(spark, monkeypatch, capsys, count, recipes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    facts = spark.range(recipes).selectExpr("concat('pie ', id) AS recipe", "id AS weight")
+    costing.with_recipe_facts(output(spark, count), facts).explain()
+    assert shuffles_by_recipe(capsys.readouterr().out) == [250, 250]
