@@ -42,16 +42,26 @@ def check_positive(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_costable(spark: SparkSession, source: Source) -> DataFrame:
-    """Production whose recipe has no listed ingredient, or whose ingredients weigh nothing."""
+    """Production whose recipe has no listed ingredient, or whose ingredients weigh nothing.
+
+    The recipes at fault are found first. As a rule they are few, so no production row is shuffled.
+    """
     data = Dataset.open(spark, source)
-    weights = (
-        priced_lines(data["ingredients_in_recipes"], data["ingredients"])
+    lines = priced_lines(data["ingredients_in_recipes"], data["ingredients"])
+    # Every line gets an amount, so only a recipe without lines has a null weight.
+    weighed = lines.select("recipe", F.zeroifnull("amount").alias("amount"))
+    weight = total_kilos()
+    rule = F.when(weight.isNull(), "no_lines").when(weight == 0, "no_weight")
+    faults = (
+        union_all([weighed, data["production"].select("recipe")])
         .groupBy("recipe")
-        .agg(F.zeroifnull(total_kilos()).alias("weight"))
+        .agg(rule.alias("rule_name"))
+        .dropna()
     )
-    rule = F.when(F.col("weight").isNull(), "no_lines").when(F.col("weight") == 0, "no_weight")
-    judged = with_recipe_facts(data["production"], weights).withColumn("rule_name", rule)
-    return judged.dropna(subset="rule_name").drop("weight")
+    # A null recipe matches no line, and no fault either.
+    broken = F.when(F.col("recipe").isNull(), "no_lines").otherwise(F.col("rule_name"))
+    judged = with_recipe_facts(data["production"], faults).withColumn("rule_name", broken)
+    return judged.dropna(subset="rule_name")
 
 
 def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:

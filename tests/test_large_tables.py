@@ -413,3 +413,33 @@ def test_a_lookup_adds_tasks_rather_than_let_them_grow(spark, monkeypatch, capsy
     facts = spark.range(recipes).selectExpr("concat('pie ', id) AS recipe", "id AS weight")
     costing.with_recipe_facts(output(spark, count), facts).explain()
     assert shuffles_by_recipe(capsys.readouterr().out) == [250, 250]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_output_is_shuffled_only_if_many_recipes_cannot_be_costed(
+    spark, plant, setting, monkeypatch, final_plan, broadcast_rows
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    amounts = {f"pie {number}": ("1", None) for number in range(300)}
+    amounts |= {"blank": (None, None), "even": ("1", "-1"), "short": ("1", "-2"), None: ("1", "1")}
+    lines = [
+        (recipe, ingredient, amount)
+        for recipe, pair in amounts.items()
+        for ingredient, amount in zip(("flour", "lard"), pair, strict=True)
+    ]
+    source = plant(
+        ingredients=[("flour", "2"), ("lard", "3")],
+        ingredients_in_recipes=[*lines, ("rare", "saffron", "1"), ("never made", "lard", "0")],
+        production=[(day(1), 1, recipe, "5") for recipe in [*amounts, "rare", "Pie 1"]],
+    )
+    found = check_costable(spark, source)
+    assert ("Exchange hashpartitioning" in final_plan(found)) == (broadcast_rows == 1)
+    assert rows_of(found, "recipe", "amount", "rule_name") == [
+        (None, 5, "no_lines"),
+        ("Pie 1", 5, "no_lines"),
+        ("blank", 5, "no_weight"),
+        ("even", 5, "no_weight"),
+        ("rare", 5, "no_lines"),
+    ]
